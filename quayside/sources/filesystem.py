@@ -1,0 +1,70 @@
+"""Small bookkeeping files and path checks, on any file system that Spark is configured for."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that serves `path`, and the path as that file system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return filesystem, filesystem.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers for which `path` has a `column=number` subfolder, ascending."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
+    names = (status.getPath().getName().partition("=") for status in filesystem.listStatus(location))
+    return sorted(int(value) for name, _, value in names if name == column)
+
+
+def read_record(spark: SparkSession, path: str) -> Any:
+    """The JSON value in a bookkeeping file, or None if there is no such file."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_record(spark: SparkSession, path: str, record: Any) -> None:
+    """Save a JSON value through a draft and a rename, so that nobody reads half of it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    filesystem, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+    flags = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    flags[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), filesystem.getConf())
+    context.rename(draft, location, flags)
+
+
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Refuse targets that are, hold or lie inside `source`: writing them would damage it."""
+
+    def as_folder(path: str) -> str:
+        return resolve(spark, path)[1].toString().rstrip("/") + "/"
+
+    origin = as_folder(source)
+    for target in targets:
+        folder = as_folder(target)
+        if folder.startswith(origin) or origin.startswith(folder):
+            raise ValueError(f"{target} overlaps {source}, which must stay as it is")

@@ -1,0 +1,63 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts a long lineage, outlives lost executors, and tells the planner its true size,
+so that it is broadcast only while it really is small.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from quayside.sources.filesystem import resolve
+
+_open_scopes: list[list[str]] = []
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder below `spark.checkpoint.dir`."""
+    path = f"{_shared_root(spark)}/quayside-{label}-{uuid.uuid4().hex}"
+    if _open_scopes:
+        _open_scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Write results out before that."""
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for path in made:
+            filesystem, location = resolve(spark, path)
+            filesystem.delete(location, True)
+
+
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` once into a scratch table and return that table."""
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[DataFrame, int]:
+    """Like `materialise`, and evaluate a counting aggregate over the rows as they are written."""
+    observation = Observation()
+    table = materialise(df.observe(observation, counter.alias("counted")), label)
+    return table, observation.get["counted"]
