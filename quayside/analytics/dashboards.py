@@ -15,24 +15,25 @@ from quayside.sources.scratch import materialise
 def imports_cube(silver: DataFrame) -> DataFrame:
     """Rows, distinct commodities and value for every subset of year, country and category.
 
-    `rolled_up` adds 4, 2 and 1 for a year, country and category that is summed over. The rows are
-    summed and gathered by commodity first, so that the eight groupings collapse within each task.
+    `rolled_up` adds 4, 2 and 1 for a year, country and category that is summed over. Spark's `cube`
+    would shuffle eight copies of the rows to count distinct commodities. Here the rows are summed
+    and gathered by commodity first, and each commodity is counted into its groups where it lies.
     """
-    dimensions = ["yearnum", "country", "category"]
-    cells = silver.groupBy("commodity", *dimensions).agg(
-        F.count("*").alias("rows"), F.sum("foodvalue").alias("amount")
+    bits = {"yearnum": 4, "country": 2, "category": 1}
+    per_commodity = (
+        silver.groupBy("commodity", *bits)
+        .agg(F.count("*").alias("fact_rows"), F.sum("foodvalue").alias("amount"))
+        .repartition("commodity")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy("commodity", "rolled_up", *bits)
+        .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("amount").alias("amount"))
     )
-    cube = (
-        cells.repartition("commodity")
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("rows").alias("fact_rows"),
-            F.count_distinct("commodity").alias("commodity_count"),
-            rounded_sum("amount").alias(TOTAL),
-        )
+    return per_commodity.groupBy("rolled_up", *bits).agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count("commodity").alias("commodity_count"),
+        rounded_sum("amount").alias(TOTAL),
     )
-    return cube.select("rolled_up", *dimensions, "fact_rows", "commodity_count", TOTAL)
 
 
 def trend_pivot(silver: DataFrame, first_year: int = 2000, last_year: int = 2024) -> DataFrame:

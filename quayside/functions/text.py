@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
-
 
 def normalize_key(column: ColumnOrName) -> Column:
     """A name in upper case and without outer spaces, so that its spellings group together."""
@@ -16,8 +14,3 @@ def normalize_key(column: ColumnOrName) -> Column:
 def trim_text(column: ColumnOrName) -> Column:
     """Text without outer spaces. Case, tabs and no-break spaces stay."""
     return F.trim(column)
-
-
-def strip_padding(column: ColumnOrName) -> Column:
-    """Text without outer spaces, tabs, line breaks or other controls; null if nothing is left."""
-    return F.nullif(F.btrim(column, F.lit(_SPACE_AND_CONTROLS)), F.lit(""))

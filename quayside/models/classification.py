@@ -12,8 +12,8 @@ _HASHED_TERMS = 1 << 16
 
 
 def name_terms(name: str) -> Column:
-    """The words of a name and its pairs of adjacent words, with case folded."""
-    words = F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"([\p{L}\p{N}]+)"))
+    """The words of a name and its pairs of adjacent words, in upper case."""
+    words = F.regexp_extract_all(F.upper(name), F.lit(r"([\p{L}\p{N}]+)"))
     following = F.slice(words, 2, F.size(words))
     return F.concat(words, F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
 

@@ -38,7 +38,8 @@ def cluster_commodity_trends(silver: DataFrame, clusters: int = 8, starts: int =
         .withColumn("profile", F.transform(F.lit(years), lambda year: F.zeroifnull(F.try_element_at("by_year", year))))
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
     fits = (k_means.setSeed(seed + start).fit(profiles) for start in range(starts))
     grouped = min(fits, key=lambda model: model.summary.trainingCost).transform(profiles)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import computed_once
 from quayside.functions.numbers import lenient_double, lenient_int, nan_to_null
 from quayside.functions.text import normalize_key, trim_text
 from quayside.operators.rows import drop_missing, exclude_values, keep_equal, replace_columns
@@ -36,17 +37,16 @@ MONEY_RULES = CleaningRules()
 ALL_UNIT_RULES = CleaningRules(units=(MONEY, *QUANTITY_UNITS))
 
 
+def read_numbers(raw: DataFrame) -> DataFrame:
+    """Figures with year and value as numbers, null where malformed. Each text is parsed only once."""
+    with_years = replace_columns(raw, {"yearnum": computed_once(lenient_int("yearnum"))})
+    return replace_columns(with_years, {"foodvalue": computed_once(lenient_double("foodvalue"))})
+
+
 def typed(raw: DataFrame) -> DataFrame:
     """Raw figures with numbers read and names normalised. No row is dropped."""
-    return replace_columns(
-        raw,
-        {
-            "commodity": trim_text("commodity"),
-            "country": normalize_key("country"),
-            "yearnum": lenient_int("yearnum"),
-            "foodvalue": lenient_double("foodvalue"),
-        },
-    )
+    names = {"commodity": trim_text("commodity"), "country": normalize_key("country")}
+    return read_numbers(replace_columns(raw, names))
 
 
 def clean_but_for_value(raw: DataFrame, rules: CleaningRules = MONEY_RULES) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import quoted
 from quayside.functions.numbers import rounded_sum
-from quayside.functions.text import strip_padding
 from quayside.lake import Lake
 from quayside.operators import marts
 from quayside.operators.cleaning import MONEY_RULES, TONNES, CleaningRules, clean
@@ -62,8 +60,7 @@ def ingest_bronze(
     text = csv_text(spark, source, encoding, multiline)
     if schema is None:
         schema = infer_csv_schema(spark, source, encoding, multiline)
-    landed = text.select([strip_padding(quoted(name)).alias(name) for name in text.columns])
-    rows = csv_sink(landed, lake.bronze)
+    rows = csv_sink(text, lake.bronze, strip=True)
     write_record(spark, f"{lake.bronze}/{_BRONZE_TYPES}", schema.jsonValue())
     log.info("Landed %d rows in %s", rows, lake.bronze)
     return BronzeReport(rows, schema)
@@ -92,6 +89,11 @@ def build_silver(
     return report
 
 
+def preview_silver(spark: SparkSession, lake: Lake, rows: int = 5) -> DataFrame:
+    """A few rows of the stored silver table."""
+    return sample_rows(parquet_scan(spark, lake.silver), rows)
+
+
 def build_kpi_marts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Write the marts by country and by year and category, and return the five largest countries.
 

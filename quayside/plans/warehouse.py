@@ -72,8 +72,8 @@ def supplier_report(spark: SparkSession, database: str, k: int = 5) -> DataFrame
     return _largest_suppliers(spark, database, k).withColumnRenamed("Country", SUPPLIER_COLUMN)
 
 
-def register_lake(spark: SparkSession, lake: Lake) -> list[str]:
-    """Declare silver and every mart that has been built as external tables; return their names."""
+def _built_tables(spark: SparkSession, lake: Lake) -> dict[str, str]:
+    """The catalog name and folder of silver and of every mart that has been built."""
     folders = {
         "imports": lake.silver,
         COUNTRY_TABLE: lake.country_mart,
@@ -81,13 +81,22 @@ def register_lake(spark: SparkSession, lake: Lake) -> list[str]:
         "category_averages": lake.average_mart,
         "import_quantities": lake.quantity_mart,
     }
-    built = {f"{lake.database}.{name}": path for name, path in folders.items() if exists(spark, path)}
+    return {f"{lake.database}.{name}": path for name, path in folders.items() if exists(spark, path)}
+
+
+def register_lake(spark: SparkSession, lake: Lake, redeclare: bool = True) -> list[str]:
+    """Declare silver and the marts that have been built as external tables; return their names.
+
+    With `redeclare` off, tables that the catalog already has are only synced with their folders.
+    """
+    tables = _built_tables(spark, lake)
     catalog.ensure_database(spark, lake.database, lake.database_location)
-    for table, path in built.items():
-        by_year = ["yearnum"] if partition_values(spark, path, "yearnum") else []
-        catalog.replace_table(spark, table, path, parquet_scan(spark, path).schema, TABLE_PROPERTIES, by_year)
+    for table, path in tables.items():
+        if redeclare or not catalog.table_exists(spark, table):
+            by_year = ["yearnum"] if partition_values(spark, path, "yearnum") else []
+            catalog.replace_table(spark, table, path, parquet_scan(spark, path).schema, TABLE_PROPERTIES, by_year)
         catalog.sync_table(spark, table)
-    return list(built)
+    return list(tables)
 
 
 def table_sizes(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
@@ -103,6 +112,5 @@ def query_lake(
     spark: SparkSession, lake: Lake, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Run an analyst's SQL over the lake's tables, declaring them first if the catalog lacks them."""
-    if not spark.catalog.tableExists(f"{lake.database}.imports"):
-        register_lake(spark, lake)
+    register_lake(spark, lake, redeclare=False)
     return catalog.table_query(spark, sql, parameters, lake.database)

@@ -23,6 +23,11 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
 
 
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has the table `database.table`."""
+    return spark.catalog.tableExists(_identifier(name))
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -55,7 +60,7 @@ def replace_table(
 
     Dropping a managed table takes its files along, so one that owns `path` is refused.
     """
-    if spark.catalog.tableExists(_identifier(name)):
+    if table_exists(spark, name):
         details = dict(spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").drop("comment").collect())
         if details.get("Type") == "MANAGED":
             require_apart(spark, path, details["Location"])

@@ -10,20 +10,23 @@ from quayside.functions.columns import ColumnOrName, quoted
 from quayside.functions.times import EXACT_TIME_FORMATS
 from quayside.session import session_settings
 
-# Spark reads `""` as null unless null has a spelling of its own. These noncharacters give it one
-# that no interchanged text holds; unquoted empty fields are still read as null.
-_NULL_SPELLING = "\ufdd0\ufdd1"
+# By default Spark reads `""` as null and takes NUL for an escape character. Giving both roles to
+# Unicode noncharacters, which no interchanged text holds, lets values through unchanged.
+READ_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "escape": '"',
+    "nullValue": "\ufdd0",
+    "charToEscapeQuoteEscaping": "\ufdd1",
+}
+
+# A file with quoted line breaks is read by one task, so files are kept to about a task's worth of rows.
+ROWS_PER_FILE = 1_000_000
 
 
 def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:
-    return spark.read.options(
-        header=True,
-        enforceSchema=False,
-        encoding=encoding,
-        multiLine=multiline,
-        escape='"',
-        nullValue=_NULL_SPELLING,
-    )
+    return spark.read.options(**READ_OPTIONS).options(encoding=encoding, multiLine=multiline)
 
 
 def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = True) -> DataFrame:
@@ -82,16 +85,23 @@ def csv_scan(
     return apply_types(text, schema)
 
 
-def csv_sink(df: DataFrame, path: str) -> int:
-    """Overwrite a folder with UTF-8 CSV, values verbatim, and return the number of rows written."""
+def csv_sink(df: DataFrame, path: str, strip: bool = False, rows_per_file: int | None = ROWS_PER_FILE) -> int:
+    """Overwrite a folder with UTF-8 CSV and return the number of rows written.
+
+    Text is written verbatim. With `strip` it loses outer characters up to U+0020 (spaces, tabs and
+    line breaks), and becomes null if nothing is left.
+    """
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.options(
+    writer = df.observe(written, F.count("*").alias("rows")).write.options(
         header=True,
         escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        ignoreLeadingWhiteSpace=strip,
+        ignoreTrailingWhiteSpace=strip,
+        emptyValue="" if strip else '""',
+        maxRecordsPerFile=rows_per_file or 0,
         **EXACT_TIME_FORMATS,
-    ).csv(path, mode="overwrite")
+    )
+    writer.csv(path, mode="overwrite")
     return written.get["rows"]
 
 
@@ -100,8 +110,7 @@ def single_csv_sink(df: DataFrame, path: str, order_by: Sequence[ColumnOrName])
 
     Meant for marts: the work that leads up to `df` stays parallel, but one task writes the file.
     """
-    with session_settings(df.sparkSession, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        return csv_sink(df.repartition(1).sortWithinPartitions(*order_by), path)
+    return csv_sink(df.repartition(1).sortWithinPartitions(*order_by), path, rows_per_file=None)
 
 
 def numbered_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

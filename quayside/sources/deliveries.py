@@ -17,8 +17,7 @@ from quayside.functions.csv_text import (
     split_lines,
     unquote,
 )
-from quayside.functions.numbers import lenient_double, lenient_int
-from quayside.operators.rows import replace_columns
+from quayside.operators.cleaning import read_numbers
 from quayside.schemas import FIGURE_COLUMNS
 
 DELIVERED_COLUMNS = (*FIGURE_COLUMNS, "tariffcode")
@@ -111,5 +110,4 @@ def sound_records(lines: DataFrame, columns: Sequence[str] = DELIVERED_COLUMNS)
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """The sound lines of all files under one schema. Only years and values are typed, so codes keep their zeros."""
-    records = sound_records(judge_lines(deliveries))
-    return replace_columns(records, {"yearnum": lenient_int("yearnum"), "foodvalue": lenient_double("foodvalue")})
+    return read_numbers(sound_records(judge_lines(deliveries)))

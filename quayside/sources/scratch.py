@@ -8,12 +8,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.sources.filesystem import resolve
 
-_open_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -30,8 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below `spark.checkpoint.dir`."""
     path = f"{_shared_root(spark)}/quayside-{label}-{uuid.uuid4().hex}"
-    if _open_scopes:
-        _open_scopes[-1].append(path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
@@ -39,11 +39,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. Write results out before that."""
     made: list[str] = []
-    _open_scopes.append(made)
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _made_in_scope.reset(outer)
         for path in made:
             filesystem, location = resolve(spark, path)
             filesystem.delete(location, True)

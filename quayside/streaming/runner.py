@@ -1,6 +1,6 @@
 """Opening streams and starting their sinks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from quayside.session import session_settings
+from quayside.sources.csv_files import READ_OPTIONS
 from quayside.sources.deliveries import as_deliveries
 from quayside.sources.parquet import parquet_sink
 
@@ -43,10 +44,15 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """A stream of the rows in Parquet files as they appear below `folder`."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """A stream of the rows in Parquet or headered CSV files of one `schema`, as they appear below `folder`."""
+    dialect = READ_OPTIONS if file_format == "csv" else {}
+    return _reader(spark, files_per_batch).load(folder, file_format, schema, **dialect)
 
 
 def watch_csv_files(
@@ -56,6 +62,17 @@ def watch_csv_files(
     return as_deliveries(_reader(spark, files_per_batch).load(folder, "binaryFile", _BINARY_FILES), charset)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of a job's sinks have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     """Start a sink. Unless the session chooses a state store, state goes to RocksDB, off the heap."""
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
