@@ -1,5 +1,7 @@
 """Reports over the commodity catalogue: rankings, headings and families."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from quayside.functions.numbers import is_positive, rounded_sum
 from quayside.operators.graphs import ancestors, connected_components
 from quayside.operators.marts import TOTAL, commodity_totals
 from quayside.operators.running import running_sums
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 
 def commodity_pareto(silver: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def commodity_pareto(silver: DataFrame) -> DataFrame:
     return ranked.select("commodity", TOTAL, "value_rank", share.alias("cumulative_share"))
 
 
-def commodity_tree_rollup(silver: DataFrame, commodities: DataFrame) -> DataFrame:
+def commodity_tree_rollup(silver: DataFrame, commodities: DataFrame, by: Sequence[str] = ("yearnum",)) -> DataFrame:
     """Yearly totals of every product line and of every heading above it, without subtotal rows.
 
     Only rows filed against a leaf of the catalogue count, once for each heading even if links loop.
@@ -31,12 +33,12 @@ def commodity_tree_rollup(silver: DataFrame, commodities: DataFrame) -> DataFram
     parents = commodities.select(F.col("parent_id").alias("node")).dropna().distinct()
     links = commodities.select("commodity_id", "parent_id").dropna().toDF("node", "target")
     paths = ancestors(listed.join(parents, "node", "left_anti"), links)
-    by_line = silver.groupBy(F.col("commodity_id").alias("node"), "yearnum").agg(
+    by_line = silver.groupBy(F.col("commodity_id").alias("node"), *by).agg(
         F.count("*").alias("rows"), F.sum("foodvalue").alias("amount")
     )
     return (
         by_line.join(paths.join(listed.toDF("target"), "target", "left_semi"), "node")
-        .groupBy(F.col("target").alias("commodity_id"), "yearnum")
+        .groupBy(F.col("target").alias("commodity_id"), *by)
         .agg(F.count("*").alias("leaf_count"), F.sum("rows").alias("fact_rows"), rounded_sum("amount").alias(TOTAL))
     )
 

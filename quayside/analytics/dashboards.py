@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from quayside.functions import retractable
 from quayside.functions.numbers import is_finite, round_measure, rounded_sum
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
+from quayside.operators.joins import spread_join
 from quayside.operators.marts import TOTAL, totals_by
 from quayside.operators.quantiles import percentile_of_ranked, ranked_values
 from quayside.operators.revisions import ranked_revision, revised_figures
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 
 def imports_cube(silver: DataFrame) -> DataFrame:
@@ -89,8 +90,7 @@ def category_totals_by_release(
     first_revised = materialise(revisions.groupBy("record_id").agg(F.min("release_date").alias("until")), "revised")
     stay = [*group, "foodvalue", "release_date", "until"]
     figures = (
-        clean(raw, rules)
-        .join(first_revised, "record_id", "left")
+        spread_join(clean(raw, rules), first_revised, ["record_id"], "left")
         .where(F.col("until").isNull() | (F.col("release_date") < F.col("until")))
         .select(stay)
         .union(revised_figures(_reigns(revisions), rules).select(stay))

@@ -96,7 +96,8 @@ def supplier_turnover(silver: DataFrame) -> DataFrame:
         return F.sum(F.col(count) + F.col("kept_count")).over(Window.partitionBy("year")) > 0
 
     comparable = turnover.withColumn("both_years", any_category_has("new_count") & any_category_has("lost_count"))
-    return comparable.where("both_years").select("category", year.try_cast("int").alias("yearnum"), *turnover.columns[2:])
+    measures = turnover.drop("category", "year").columns
+    return comparable.where("both_years").select("category", year.try_cast("int").alias("yearnum"), *measures)
 
 
 def similar_suppliers(silver: DataFrame, k: int = 5) -> DataFrame:

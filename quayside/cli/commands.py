@@ -12,7 +12,7 @@ from quayside.models import (
     sketches,
 )
 from quayside.plans import corrections, document_sync, exports, intake, layers, outputs, refresh, warehouse, yearly
-from quayside.quality import country_names, double_counting, outliers, profiling, rejections
+from quayside.quality import country_names, double_counting, outliers, profiling, rejections, salvage
 from quayside.sources import catalog, deliveries
 from quayside.streaming import corrections as correction_streams
 from quayside.streaming import landing, pairing, totals
@@ -41,6 +41,7 @@ COMMANDS = (
     yearly.store_by_year,
     yearly.append_by_year,
     yearly.backfill_years,
+    yearly.compact_years,
     yearly.declare_by_year,
     corrections.merge_revisions,
     corrections.build_revision_history,
@@ -59,6 +60,8 @@ COMMANDS = (
     double_counting.totals_without_subtotals,
     double_counting.latest_figures,
     double_counting.reconcile_world_totals,
+    double_counting.reconcile_subtotals,
+    salvage.salvage_rejected_values,
     country_names.repair_country_names,
     outliers.flag_value_outliers,
     dashboards.imports_cube,

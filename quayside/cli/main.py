@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.cli.commands import COMMANDS
 from quayside.cli.options import declare
+from quayside.runtime.filesystem import require_apart
+from quayside.runtime.scratch import scratch_scope
 from quayside.sources.parquet import parquet_sink
-from quayside.sources.scratch import scratch_scope
 from quayside.streaming.runner import await_all
 
 
@@ -31,6 +32,16 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _protect_inputs(spark: SparkSession, options: Namespace) -> None:
+    """Refuse to write over an input table. Beside input tables, a job's required text is always a target."""
+    parameters = inspect.signature(options.job).parameters.values()
+    inputs = [parameter.name for parameter in parameters if parameter.annotation is DataFrame]
+    written = [each.name for each in parameters if each.annotation is str and each.default is each.empty]
+    targets = list(filter(None, map(vars(options).get, [*written, "output", "checkpoint"])))
+    for name in inputs:
+        require_apart(spark, getattr(options, name), *targets)
+
+
 def _present(result: object, options: Namespace) -> None:
     parts = result if isinstance(result, list) else [result]
     if isinstance(result, DataFrame) and options.output:
@@ -50,6 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("quayside").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"quayside {options.job.__name__}")
     spark = (builder.enableHiveSupport() if options.hive else builder).getOrCreate()
+    _protect_inputs(spark, options)
     with scratch_scope(spark):
         values = {name: build(spark, options) for name, build in options.builders.items()}
         _present(options.job(**values), options)

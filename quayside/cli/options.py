@@ -69,7 +69,8 @@ def _declare_run(parser: ArgumentParser) -> ValueBuilder:
     group.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress and state")
     group.add_argument("--interval", help="keep running and look for input this often, such as '1 minute'")
     group.add_argument("--files-per-batch", type=int)
-    return lambda _, options: StreamRun(options.checkpoint, options.interval)
+    group.add_argument("--state-partitions", type=int)
+    return lambda _, options: StreamRun(options.checkpoint, options.interval, options.state_partitions)
 
 
 def _declare_input(parser: ArgumentParser, name: str) -> ValueBuilder:

@@ -16,4 +16,6 @@ EXACT_TIME_FORMATS = {
 
 def time_slot(column: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that a time falls in, when all time is cut into slots of whole days."""
+    if length.days < 1:
+        raise ValueError("A time slot must be at least one day long")
     return F.floor(F.unix_date(as_column(column).cast("date")) / length.days)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_positive, round_measure, rounded_sum
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise, materialise_counted
 
 _ROW = ["yearnum", "commodity"]
 _COLUMN = ["yearnum", "country"]
+_CELLS_PER_TASK = 2_000_000
 
 
 def _targets(amounts: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -37,15 +38,15 @@ def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     if sweeps < 1:
         raise ValueError("Balancing needs at least one sweep")
     groups = silver.where(F.col("commodity").isNotNull()).groupBy("yearnum", "commodity", "country")
-    amounts = materialise(groups.agg(F.sum("foodvalue").alias("amount")), "amounts")
+    amounts, size = materialise_counted(groups.agg(F.sum("foodvalue").alias("amount")), "amounts", F.count("*"))
+    tasks = max(silver.sparkSession.sparkContext.defaultParallelism, size // _CELLS_PER_TASK)
     factors = materialise(_targets(amounts, _COLUMN, "country_target").withColumn("factor", F.lit(1.0)), "factors")
-    seeds = amounts.select(
-        F.try_add("yearnum", F.lit(1)).alias("yearnum"), "commodity", "country", round_measure("amount").alias("seed_value")
-    )
+    next_year = F.try_add("yearnum", F.lit(1)).alias("yearnum")
     cells = (
-        seeds.where(is_positive("seed_value"))
-        .repartition(*_ROW)
+        amounts.select(next_year, "commodity", "country", round_measure("amount").alias("seed_value"))
+        .where(is_positive("seed_value"))
         .join(_targets(amounts, _ROW, "commodity_target"), _ROW)
+        .repartition(tasks, *_ROW)
         .sortWithinPartitions(*_ROW)
         .persist()
     )
@@ -56,4 +57,4 @@ def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     finally:
         cells.unpersist()
     balanced = (F.col("scaled") * F.col("factor")).alias("balanced_value")
-    return fitted.drop("factor").join(factors, _COLUMN).select("yearnum", "commodity", "country", "seed_value", balanced)
+    return fitted.drop("factor").join(factors, _COLUMN).select(*_ROW, "country", "seed_value", balanced)

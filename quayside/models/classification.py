@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.scratch import materialise_counted
+from quayside.runtime.scratch import materialise_counted
 
 _HASHED_TERMS = 1 << 16
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.marts import TOTAL, commodity_weights
 from quayside.operators.similarity import nearest_neighbours, sparse_vectors, unit_length
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 
 def similar_commodities(silver: DataFrame, k: int = 5, quality: float = 0.95) -> DataFrame:
@@ -31,13 +31,13 @@ def cluster_commodity_trends(silver: DataFrame, clusters: int = 8, starts: int =
     shapes = materialise(unit_length(courses), "shapes")
     years = sorted(year for (year,) in shapes.select(F.explode("features")).distinct().collect())
     if not years:
-        return shapes.select(F.col("id").alias("commodity"), F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+        return shapes.select("id", F.lit(0), F.lit(0.0)).toDF("commodity", "cluster_id", "distance")
+
+    by_year = shapes.select(F.col("id").alias("commodity"), F.map_from_arrays("features", "weights").alias("shares"))
+    profile = F.transform(F.lit(years), lambda year: F.zeroifnull(F.try_element_at("shares", year)))
+    profiles = materialise(by_year.select("commodity", profile.alias("profile")), "profiles")
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
-    profiles = (
-        shapes.select(F.col("id").alias("commodity"), F.map_from_arrays("features", "weights").alias("by_year"))
-        .withColumn("profile", F.transform(F.lit(years), lambda year: F.zeroifnull(F.try_element_at("by_year", year))))
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
     # The block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
     fits = (k_means.setSeed(seed + start).fit(profiles) for start in range(starts))

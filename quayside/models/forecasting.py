@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quayside.analytics.series import along_series
 from quayside.functions.numbers import is_finite, is_positive, rounded_sum
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 _FEATURES = ("constant", "repeats", "jump", "modest_jump", "drift")
 _MODEST_JUMP = 0.7

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite, nan_to_null
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean_but_for_value
-from quayside.sources.scratch import materialise
+from quayside.operators.joins import spread_join
+from quayside.runtime.scratch import materialise
 
 SUNDAY = 6
 _CELL = ["commodity", "country", "yearnum"]
@@ -26,7 +27,8 @@ def _cell_estimates(figures: DataFrame, known: Column) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     progress = F.try_divide(year - before["year"], after["year"] - before["year"])
     between = before["level"] + (after["level"] - before["level"]) * progress
-    return surrounded.select(*_CELL, level, F.coalesce(between, before["level"], after["level"], "usual").alias("estimate"))
+    estimate = F.coalesce(between, before["level"], after["level"], "usual")
+    return surrounded.select(*_CELL, level, estimate.alias("estimate"))
 
 
 def impute_missing_values(
@@ -44,9 +46,8 @@ def impute_missing_values(
     known = ~held_out & (F.col("foodvalue") >= 0) & is_finite("foodvalue")
     cells = materialise(_cell_estimates(figures, known), "estimates")
 
-    cell = F.struct(*_CELL).alias("cell")
-    wanted = figures.where(held_out | F.col("foodvalue").isNull()).select("record_id", cell, "foodvalue")
+    wanted = figures.where(held_out | F.col("foodvalue").isNull())
     estimate = F.coalesce("estimate", cells.agg(F.avg("level")).scalar(), F.lit(0.0))
-    return wanted.join(cells.select(cell, "estimate"), "cell").select(
-        "record_id", "cell.*", F.col("foodvalue").alias("actual_value"), F.expm1(estimate).alias("estimated_value")
+    return spread_join(wanted, cells.drop("level"), _CELL).select(
+        "record_id", *_CELL, F.col("foodvalue").alias("actual_value"), F.expm1(estimate).alias("estimated_value")
     )

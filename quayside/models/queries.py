@@ -12,7 +12,7 @@ from quayside.models import (
     sampling,
     sketches,
 )
-from quayside.sources.scratch import scratch_folder
+from quayside.runtime.scratch import scratch_folder
 from quayside.sources.tables import load_facts, load_silver, load_table
 
 

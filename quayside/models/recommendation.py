@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import spread_join
 from quayside.operators.matrix_blocks import dense
 from quayside.operators.similarity import gram_matrix, sparse_vectors
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 # The model is a square matrix over the official countries; this bound keeps it within 32 MB.
 MAX_COUNTRIES = 2000
@@ -40,8 +41,8 @@ def recommend_suppliers(
     Spark counts in one pass; a second pass scores the commodities block by block.
     """
     present = countries.where(F.col("successor").isNull()).select("country")
-    pairs = silver.where(F.col("commodity").isNotNull() & (F.col("yearnum") <= last_year)).select("commodity", "country")
-    supplied = pairs.join(present, "country", "left_semi").distinct()
+    past = silver.where(F.col("commodity").isNotNull() & (F.col("yearnum") <= last_year))
+    supplied = spread_join(past.select("commodity", "country"), present, ["country"], "left_semi").distinct()
     baskets = materialise(sparse_vectors(supplied, "commodity", "country", F.lit(1.0)), "baskets")
     names, weights = _fit(baskets, shrinkage)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
+from quayside.operators.joins import null_safe_join
 from quayside.operators.ordering import top_k_per_group
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.parquet import parquet_sink
@@ -26,10 +27,8 @@ def estimate_country_totals(sample: DataFrame) -> DataFrame:
 def stratified_sample(silver: DataFrame, rows_per_stratum: int = 20, seed: int = 1) -> DataFrame:
     """An audit sample of equal size from every year and category, drawn without replacement."""
     rows = silver.select("record_id", *FIGURE_COLUMNS)
-    stratum = F.struct("yearnum", "category").alias("stratum")
-    sizes = rows.groupBy("yearnum", "category").count().select(stratum, F.col("count").alias("stratum_rows"))
-    drawn = top_k_per_group(
-        rows.withColumn("lot", F.rand(seed)), ["yearnum", "category"], ["lot"], rows_per_stratum, "draw"
-    )
+    stratum = ["yearnum", "category"]
+    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    drawn = top_k_per_group(rows.withColumn("lot", F.rand(seed)), stratum, ["lot"], rows_per_stratum, "draw")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(rows_per_stratum))
-    return drawn.select("*", stratum).join(sizes, "stratum").select(*rows.columns, "stratum_rows", weight.alias("weight"))
+    return null_safe_join(drawn.drop("lot", "draw"), sizes, stratum).withColumn("weight", weight)

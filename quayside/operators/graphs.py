@@ -6,7 +6,7 @@ Every pass is stored, which keeps plans short and lets Spark split the joins of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.scratch import materialise, materialise_counted
+from quayside.runtime.scratch import materialise, materialise_counted
 
 
 def _followed(paths: DataFrame, links: DataFrame) -> DataFrame:

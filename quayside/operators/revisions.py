@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
+from quayside.operators.joins import spread_join
 from quayside.schemas import FIGURE_COLUMNS
 
 REVISION_FIELDS = ("revised_at", "revision_id", "change_kind", *FIGURE_COLUMNS)
@@ -31,9 +32,6 @@ def revised_figures(winners: DataFrame, rules: CleaningRules = MONEY_RULES) -> D
 
 
 def apply_revisions(silver: DataFrame, winners: DataFrame, rules: CleaningRules = MONEY_RULES) -> DataFrame:
-    """Silver with every row of a revised record replaced by what its winning revision brings.
-
-    Pass `winners` as a stored table: Spark can then split the join of a record with very many copies.
-    """
-    untouched = silver.join(winners.select("record_id"), "record_id", "left_anti")
+    """Silver with every row of a revised record replaced by what its winning revision brings."""
+    untouched = spread_join(silver, winners.select("record_id"), ["record_id"], "left_anti")
     return untouched.unionByName(revised_figures(winners, rules), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 _GROUP, _SLICE = "_group", "_slice"
 

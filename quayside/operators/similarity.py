@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import ColumnOrName, as_column, hash_bucket
 from quayside.operators.matrix_blocks import best_matches, feature_products
 from quayside.operators.ordering import top_k_per_group
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 BLOCK_ROWS = 2000
 _MATCHES = "id string, other string, similarity double"

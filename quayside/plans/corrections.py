@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.functions import retractable
-from quayside.functions.columns import same_keys
 from quayside.functions.numbers import lenient_double, nan_to_null, round_measure
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
+from quayside.operators.joins import null_safe_join, spread_join
 from quayside.operators.revisions import is_withdrawal, latest_revisions, ranked_revision, revised_figures
 from quayside.operators.running import with_neighbours
 from quayside.plans.yearly import open_by_year
+from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.sources.parquet import parquet_scan, parquet_sink
 from quayside.sources.partitioned import PartitionedTable
-from quayside.sources.scratch import materialise, scratch_scope
 
 TREND_GROUP = ("yearnum", "country", "category")
 
@@ -124,13 +124,12 @@ def update_trend_mart(
     movements = (
         signed(revised_figures(accepted.select("winner.*"), rules), 1)
         .union(signed(revised_figures(accepted.select("displaced.*"), rules), -1))
-        .union(signed(silver.join(first_revised, "record_id", "left_semi"), -1))
+        .union(signed(spread_join(silver, first_revised, ["record_id"], "left_semi"), -1))
     )
     with scratch_scope(spark):
         by_group = movements.groupBy(*TREND_GROUP).agg(*retractable.sum_as_parts("foodvalue", F.col("sign")))
         deltas = materialise(by_group, "deltas")
-        stored = mart.read()
-        affected = stored.join(deltas, same_keys(stored, deltas, TREND_GROUP), "left_semi")
+        affected = null_safe_join(mart.read(), deltas, TREND_GROUP, "left_semi")
         updated = affected.select(deltas.columns).union(deltas).groupBy(*TREND_GROUP).agg(*retractable.combine_parts())
         mart.merge(deltas.select(*TREND_GROUP), _with_total(updated.where(F.col("fact_rows") > 0)))
     return _published(mart)

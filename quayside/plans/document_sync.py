@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.marts import totals_by
-from quayside.sources.filesystem import require_apart
+from quayside.runtime.filesystem import require_apart
 from quayside.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from quayside.sources.parquet import parquet_sink
 

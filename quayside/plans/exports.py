@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import round_measure, rounded_sum, to_decimal
 from quayside.lake import Lake
 from quayside.operators import marts
+from quayside.runtime.filesystem import require_apart
+from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.sources.csv_files import single_csv_sink
 from quayside.sources.documents import document_sink
-from quayside.sources.filesystem import require_apart
 from quayside.sources.parquet import parquet_scan
-from quayside.sources.scratch import materialise, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -6,12 +6,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZTyp
 
 from quayside.functions.columns import quoted
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
+from quayside.runtime.filesystem import read_record, require_apart, write_record
+from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS, schema_of
 from quayside.sources.deliveries import field_named, judge_lines, sound_lines, sound_records
-from quayside.sources.filesystem import read_record, require_apart, write_record
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.partitioned import PartitionedTable
-from quayside.sources.scratch import materialise, scratch_scope
 
 LEDGER = schema_of(
     file_id=LongType(),

@@ -15,11 +15,11 @@ from quayside.lake import Lake
 from quayside.operators import marts
 from quayside.operators.cleaning import MONEY_RULES, TONNES, CleaningRules, clean
 from quayside.operators.ordering import sample_rows, top_k
+from quayside.runtime.filesystem import read_record, require_apart, write_record
+from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.csv_files import apply_types, csv_sink, csv_text, infer_csv_schema
-from quayside.sources.filesystem import read_record, require_apart, write_record
 from quayside.sources.parquet import parquet_scan, parquet_sink
-from quayside.sources.scratch import materialise, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,9 @@ def build_kpi_marts(spark: SparkSession, lake: Lake) -> DataFrame:
         subtotals = materialise(groups.agg(F.sum("foodvalue").alias("foodvalue")), "subtotals")
         by_country = parquet_sink(marts.total_by_country(subtotals), lake.country_mart)
         parquet_sink(marts.total_by_year_category(subtotals), lake.category_mart)
-    return top_k(by_country, marts.COUNTRY_TOTAL)
+    largest = top_k(by_country, marts.COUNTRY_TOTAL)
+    log.info("Largest countries: %s", dict(largest.collect()))
+    return largest
 
 
 def build_average_mart(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -9,11 +9,11 @@ from quayside.operators.rows import lower_names
 from quayside.plans import corrections, document_sync, exports, intake, layers, outputs, warehouse, yearly
 from quayside.plans.trial import lake_with_country_mart, lake_with_silver, trial_lake
 from quayside.quality.profiling import column_fill
+from quayside.runtime.scratch import materialise, scratch_folder
 from quayside.schemas import COUNTRY_MART, FIGURE_COLUMNS, YEARLY_TREND, schema_of
 from quayside.sources import catalog
 from quayside.sources.csv_files import numbered_records
 from quayside.sources.documents import read_documents
-from quayside.sources.scratch import materialise, scratch_folder
 from quayside.sources.tables import load_facts, load_silver, load_table
 
 DEPENDENCE_ON_LARGE_SUPPLIERS = """

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quayside.lake import Lake
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
 from quayside.plans import exports, layers, warehouse
-from quayside.sources.filesystem import read_record, write_record
+from quayside.runtime.filesystem import read_record, write_record
 
 log = logging.getLogger(__name__)
 

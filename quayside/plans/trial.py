@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from quayside.lake import Lake
 from quayside.operators.marts import total_by_country
+from quayside.runtime.scratch import scratch_folder
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.parquet import parquet_sink
-from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import load_silver
 
 

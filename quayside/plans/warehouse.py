@@ -10,9 +10,9 @@ from quayside.lake import Lake
 from quayside.operators.cleaning import WORLD_PATTERN
 from quayside.operators.marts import COUNTRY_TOTAL, row_count, summary_stats
 from quayside.operators.ordering import top_k, top_k_report
+from quayside.runtime.filesystem import exists, partition_values
 from quayside.schemas import COUNTRY_MART
 from quayside.sources import catalog
-from quayside.sources.filesystem import exists, partition_values
 from quayside.sources.parquet import parquet_scan
 
 # The published table, its storage property, and the name of the country column in the supplier report.

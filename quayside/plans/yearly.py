@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import rounded_sum
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
 from quayside.operators.marts import TOTAL
+from quayside.runtime.scratch import materialise
 from quayside.schemas import SILVER
 from quayside.sources import catalog
 from quayside.sources.parquet import parquet_scan
 from quayside.sources.partitioned import PartitionedTable
-from quayside.sources.scratch import materialise
 
 
 def _table_for(silver: DataFrame, path: str) -> PartitionedTable:
@@ -68,6 +68,20 @@ def backfill_years(
     return _compared(before, table.read())
 
 
+def compact_years(spark: SparkSession, path: str, small_file_mb: float = 8.0) -> DataFrame:
+    """Rewrite the years that appends have left in small files; report every year's rows before and after.
+
+    A year is rewritten if it has several files and they average less than `small_file_mb`.
+    """
+    table = open_by_year(spark, path)
+    before = _row_counts(table.read())
+    if table.partitions():
+        files = spark.read.load(path, "binaryFile").groupBy("yearnum")
+        scattered = files.agg(((F.count("*") > 1) & (F.avg("length") < small_file_mb * 2**20)).alias("scattered"))
+        table.compact(row.yearnum for row in scattered.where("scattered").collect())
+    return _compared(before, table.read())
+
+
 def declare_by_year(spark: SparkSession, table: str, path: str) -> None:
     """Declare the silver table at `path` as the external, partitioned table `database.table`."""
     catalog.register_table(spark, table, path, open_by_year(spark, path).schema, partition_by=["yearnum"])

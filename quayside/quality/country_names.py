@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import rounded_sum
 from quayside.operators.marts import TOTAL
 from quayside.operators.spelling import closest_names
-from quayside.sources.scratch import materialise
+from quayside.runtime.scratch import materialise
 
 
 def repair_country_names(silver: DataFrame, countries: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.analytics.commodities import commodity_tree_rollup
 from quayside.functions import retractable
 from quayside.functions.numbers import round_measure, rounded_sum, rounded_sum_where
 from quayside.operators.cleaning import MONEY_RULES, REST_OF_WORLD, WORLD, CleaningRules, clean
+from quayside.operators.marts import TOTAL, totals_by
 
 
 def totals_without_subtotals(silver: DataFrame, subtotal_prefix: str = "Total ") -> DataFrame:
@@ -59,3 +61,17 @@ def reconcile_world_totals(raw: DataFrame, rules: CleaningRules = MONEY_RULES) -
         .where(F.col("world_total").isNotNull())
         .withColumn("gap", round_measure(F.col("world_total") - F.col("rest_total") - F.col("country_total")))
     )
+
+
+def reconcile_subtotals(silver: DataFrame, commodities: DataFrame) -> DataFrame:
+    """Compare each subtotal filed against a heading with the sum of the product lines below it."""
+    cell = ["commodity_id", "country", "yearnum"]
+    parents = commodities.select(F.col("parent_id").alias("commodity_id")).distinct()
+    headings = parents.join(commodities, "commodity_id", "left_semi")
+    return (
+        totals_by(silver.dropna(subset="commodity_id"), cell, "stated_total")
+        .join(headings, "commodity_id", "left_semi")
+        .join(commodity_tree_rollup(silver, commodities, by=cell[1:]), cell, "left")
+        .select(*cell, "stated_total", F.zeroifnull(TOTAL).alias("lines_total"))
+        .withColumn("gap", round_measure(F.col("stated_total") - F.col("lines_total")))
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
+from quayside.operators.joins import spread_join
 from quayside.operators.quantiles import exact_percentiles
-from quayside.sources.scratch import materialise, materialise_counted
+from quayside.runtime.scratch import materialise, materialise_counted
 
 SERIES = ["commodity", "country"]
 
@@ -30,7 +31,7 @@ def _levels_by_ranking(rows: DataFrame) -> DataFrame:
     """Median and deviation of series that are spread over many tasks."""
 
     def with_median(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.join(materialise(exact_percentiles(df, SERIES, column, {name: 0.5}), "medians"), SERIES)
+        return spread_join(df, materialise(exact_percentiles(df, SERIES, column, {name: 0.5}), "medians"), SERIES)
 
     centred = with_median(rows, "foodvalue", "series_median").withColumn("deviation", _deviation())
     return with_median(centred, "deviation", "series_mad").drop("deviation")
@@ -50,8 +51,8 @@ def flag_value_outliers(
     sizes = rows.groupBy(*SERIES).agg(F.count("*").alias("series_rows"))
     large, large_count = materialise_counted(sizes.where(F.col("series_rows") > rows_per_task), "large", F.count("*"))
     if large_count:
-        levels = _levels_by_window(rows.join(large, SERIES, "left_anti"))
-        levels = levels.unionByName(_levels_by_ranking(materialise(rows.join(large, SERIES), "large-rows")))
+        ranked = _levels_by_ranking(materialise(spread_join(rows, large, SERIES), "large-rows"))
+        levels = _levels_by_window(spread_join(rows, large, SERIES, "left_anti")).unionByName(ranked)
     else:
         levels = _levels_by_window(rows)
     score = F.try_divide(_MODIFIED_Z * (F.col("foodvalue") - F.col("series_median")), F.col("series_mad"))

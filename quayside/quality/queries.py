@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.quality import country_names, double_counting, outliers, profiling, rejections
+from quayside.quality import country_names, double_counting, outliers, profiling, rejections, salvage
+from quayside.runtime.scratch import scratch_folder
 from quayside.schemas import FIGURE_COLUMNS
-from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import load_facts, load_silver, load_table
 
 
@@ -47,6 +47,17 @@ def reconcile_world_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return double_counting.reconcile_world_totals(load_facts(spark, tables_dir))
 
 
+def reconcile_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source's commodity subtotals against the sum of the lines below them."""
+    catalogue = load_table(spark, tables_dir, "commodities")
+    return double_counting.reconcile_subtotals(load_silver(spark, tables_dir), catalogue)
+
+
+def salvage_rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected values that can be read after all, such as those with a decimal comma."""
+    return salvage.salvage_rejected_values(load_facts(spark, tables_dir))
+
+
 def repair_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlisted country names and the official names nearest to them."""
     official = load_table(spark, tables_dir, "countries")

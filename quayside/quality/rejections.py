@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean, rejection_reason
-from quayside.sources.filesystem import require_apart
+from quayside.operators.joins import spread_join
+from quayside.runtime.filesystem import require_apart
 from quayside.sources.parquet import parquet_sink
 
 
@@ -43,7 +44,6 @@ def release_quality_gate(
     """Write and return the quality report, and publish to `silver` only the releases that passed."""
     require_apart(raw.sparkSession, silver, report)
     verdicts = parquet_sink(release_quality(raw, max_invalid_share, rules), report)
-    held_back = verdicts.where(~F.col("passed"))
-    admitted = raw.join(held_back, raw["release_date"].eqNullSafe(held_back["release_date"]), "left_anti")
-    parquet_sink(clean(admitted, rules), silver)
+    passed = verdicts.where("passed").select("release_date")
+    parquet_sink(spread_join(clean(raw, rules), passed, ["release_date"], "left_semi"), silver)
     return verdicts

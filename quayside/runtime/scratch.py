@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quayside.sources.filesystem import resolve
+from quayside.runtime.filesystem import resolve
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
-from quayside.sources.filesystem import require_apart
+from quayside.runtime.filesystem import require_apart
 
 
 def _identifier(name: str) -> str:

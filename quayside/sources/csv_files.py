@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField,
 
 from quayside.functions.columns import ColumnOrName, quoted
 from quayside.functions.times import EXACT_TIME_FORMATS
-from quayside.session import session_settings
+from quayside.runtime.session import session_settings
 
 # By default Spark reads `""` as null and takes NUL for an escape character. Giving both roles to
 # Unicode noncharacters, which no interchanged text holds, lets values through unchanged.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import quoted, same_keys
-from quayside.sources.filesystem import partition_values, read_record, write_record
+from quayside.functions.columns import quoted
+from quayside.operators.joins import spread_join
+from quayside.runtime.filesystem import partition_values, read_record, write_record
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,12 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files, leaving the existing ones as they are."""
+        self.recover()
         self._writer(self._clustered(rows)).save(self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Make `partitions` hold just their share of `rows`, which must not come from this table."""
+        self.recover()
         chosen = list(partitions)
         self._install(self._clustered(rows.where(F.col(self.column).isin(chosen))), chosen)
 
@@ -58,16 +61,16 @@ class PartitionedTable:
         """
         current = self.recover()
         stored = self.read()
-        matches = same_keys(stored, keys, keys.columns)
-        losing = stored.join(keys, matches, "left_semi").select(self.column)
+        losing = spread_join(stored, keys, keys.columns, "left_semi").select(self.column)
         touched = [row[0] for row in losing.union(rows.select(self.column)).distinct().collect()]
-        if touched:
-            kept = stored.where(F.col(self.column).isin(touched)).join(keys, matches, "left_anti")
-            merged = kept.unionByName(rows, allowMissingColumns=True).to(self.schema)
-            self._clustered(merged).write.parquet(self._staged_rows, mode="overwrite")
-        state = {"version": current + 1 if version is None else version, "pending": touched}
-        write_record(self.spark, self._state, state)
-        self.recover()
+        kept = spread_join(stored.where(F.col(self.column).isin(touched)), keys, keys.columns, "left_anti")
+        merged = kept.unionByName(rows, allowMissingColumns=True).to(self.schema)
+        self._rewrite(merged, touched, current + 1 if version is None else version)
+
+    def compact(self, partitions: Iterable[int]) -> None:
+        """Rewrite `partitions` with the same rows in files of a good size, as safely as `merge` does."""
+        version, chosen = self.recover(), list(partitions)
+        self._rewrite(self.read().where(F.col(self.column).isin(chosen)), chosen, version)
 
     def recover(self) -> int:
         """Finish a merge that was stopped halfway, and return the table's version: 0 before any merge."""
@@ -94,9 +97,15 @@ class PartitionedTable:
         return rows.hint("rebalance", self.column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer whose folder names spell the column as this table does, whatever case `rows` use."""
         spelled = rows.withColumnRenamed(self.column, self.column)
         return spelled.write.format(self.file_format).partitionBy(self.column)
 
+    def _rewrite(self, rows: DataFrame, partitions: list[int], version: int) -> None:
+        self._clustered(rows).write.parquet(self._staged_rows, mode="overwrite")
+        write_record(self.spark, self._state, {"version": version, "pending": partitions})
+        self.recover()
+
     def _install(self, rows: DataFrame, partitions: list[int]) -> None:
         written = Observation()
         self._writer(rows.observe(written, F.collect_set(self.column).alias("filled"))).save(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.marts import average_by_category, yearly_trend
 from quayside.operators.rows import lower_names
+from quayside.runtime.scratch import scratch_folder
 from quayside.schemas import SILVER, YEARLY_TREND
 from quayside.sources.csv_files import csv_scan, csv_sink, numbered_records, single_csv_sink
 from quayside.sources.deliveries import scan_deliveries
 from quayside.sources.documents import document_sink, json_documents, read_documents
 from quayside.sources.parquet import parquet_scan, parquet_sink
-from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import load_silver, load_table
 
 

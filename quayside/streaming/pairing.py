@@ -8,52 +8,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import time_slot
 from quayside.operators.cleaning import ALL_UNIT_RULES, MONEY, clean
+from quayside.operators.joins import spread_join
 from quayside.sources.parquet import parquet_sink
 from quayside.streaming.runner import StreamRun, for_each_batch_with_history
 
 _FIGURE = ["commodity", "country", "yearnum"]
 
 
-def pair_value_quantity(values: DataFrame, quantities: DataFrame, within: timedelta) -> DataFrame:
-    """Pair the money rows of `values` with the other rows of `quantities` that were filed close by.
+def _pairs_completed_by(figures: DataFrame, batch_no: int, within: timedelta) -> DataFrame:
+    """The pairs of a money row and a quantity row, filed close together, whose later half is in this batch.
 
     Time slots are part of the join key, so rows filed far apart never meet. A slot is as long as
     the span that a quantity can match, which therefore touches exactly two of them.
     """
-    money = values.where(F.col("uom") == MONEY).select(
+    money = figures.where(F.col("uom") == MONEY).select(
         *_FIGURE,
         time_slot("reported_at", 2 * within).alias("slot"),
         F.col("record_id").alias("value_record_id"),
         F.col("foodvalue").alias("value_millionusd"),
         F.col("reported_at").alias("valued_at"),
+        F.col("batch_no").alias("value_batch_no"),
     )
     earliest, latest = F.col("reported_at") - F.lit(within), F.col("reported_at") + F.lit(within)
-    amounts = quantities.where(F.col("uom") != MONEY).select(
-        *_FIGURE,
-        F.explode(F.array(time_slot(earliest, 2 * within), time_slot(latest, 2 * within))).alias("slot"),
-        F.col("record_id").alias("quantity_record_id"),
-        "uom",
-        F.col("foodvalue").alias("quantity"),
-        "reported_at",
+    quantities = (
+        figures.where(F.col("uom") != MONEY)
+        .withColumn("slot", F.explode(F.array(time_slot(earliest, 2 * within), time_slot(latest, 2 * within))))
+        .withColumnsRenamed({"record_id": "quantity_record_id", "foodvalue": "quantity"})
+    )
+    return (
+        spread_join(money, quantities, [*_FIGURE, "slot"], hot_right=True)
+        .where(F.col("valued_at").between(earliest, latest) & (F.greatest("value_batch_no", "batch_no") == batch_no))
+        .select(*_FIGURE, "value_record_id", "value_millionusd", "quantity_record_id", "uom", "quantity")
     )
-    pairs = money.join(amounts, [*_FIGURE, "slot"]).where(F.col("valued_at").between(earliest, latest))
-    return pairs.drop("slot", "valued_at", "reported_at")
 
 
 def stream_pair_value_quantity(raw: DataFrame, path: str, run: StreamRun, within_days: int = 14) -> StreamingQuery:
     """Append each pair of a money figure and its quantity to `path` once both have arrived.
 
     No pair may be lost to lateness, so every figure has to be kept. They are kept as Parquet, not
-    in a state store: the join then reads only the years that a batch mentions, and Spark can split
-    hot keys. Each batch writes its own `batch_no=` folder, which a replay overwrites.
+    in a state store: the join then reads only the years that a batch mentions, and can split hot
+    keys. Each batch writes its own `batch_no=` folder, which a replay overwrites.
     """
     within = timedelta(days=within_days)
 
-    def append_pairs(batch: DataFrame, history: DataFrame, batch_no: int) -> None:
-        years = [year for (year,) in batch.select("yearnum").distinct().collect()]
-        earlier = history.where(F.col("yearnum").isin(years))
-        with_new_value = pair_value_quantity(batch, batch.union(earlier), within)
-        parquet_sink(with_new_value.union(pair_value_quantity(earlier, batch, within)), f"{path}/batch_no={batch_no}")
+    def append_pairs(history: DataFrame, batch_no: int) -> None:
+        arrived = history.where(F.col("batch_no") == batch_no)
+        years = [year for (year,) in arrived.select("yearnum").distinct().collect()]
+        pairs = _pairs_completed_by(history.where(F.col("yearnum").isin(years)), batch_no, within)
+        parquet_sink(pairs, f"{path}/batch_no={batch_no}")
 
     figures = clean(raw, ALL_UNIT_RULES).dropna(subset=["commodity", "reported_at"])
     kept = figures.select(*_FIGURE, "record_id", "uom", "foodvalue", "reported_at")

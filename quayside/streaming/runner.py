@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.session import session_settings
+from quayside.runtime.scratch import scratch_scope
+from quayside.runtime.session import session_settings
 from quayside.sources.csv_files import READ_OPTIONS
 from quayside.sources.deliveries import as_deliveries
 from quayside.sources.parquet import parquet_sink
@@ -26,11 +27,13 @@ class StreamRun:
     """How a stream runs: where it keeps its progress, and when it looks for new input.
 
     Without an `interval` such as "1 minute", it takes what has arrived and stops. A checkpoint and
-    the output written under it belong together; keep both or start both afresh.
+    the output written under it belong together; keep both or start both afresh. State is divided
+    into `state_partitions`, by default the session's shuffle partitions, for the checkpoint's life.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "StreamRun":
         """The same settings for one of several sinks that a job feeds."""
@@ -76,7 +79,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     """Start a sink. Unless the session chooses a state store, state goes to RocksDB, off the heap."""
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with session_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE):
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ON_DISK_STATE)
+    if run.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    with session_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{run.checkpoint}/progress")
 
 
@@ -97,15 +103,16 @@ def for_each_batch(
 
     def store_and_handle(batch: DataFrame, batch_no: int) -> None:
         parquet_sink(batch, latest)
-        handle(spark.read.schema(batch.schema).parquet(latest), batch_no)
+        with scratch_scope(spark):
+            handle(spark.read.schema(batch.schema).parquet(latest), batch_no)
 
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(store_and_handle), run)
 
 
 def for_each_batch_with_history(
-    stream: DataFrame, handle: Callable[[DataFrame, DataFrame, int], None], run: StreamRun, sort_by: str
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun, sort_by: str
 ) -> StreamingQuery:
-    """Call `handle` with the rows of each batch, those of all earlier batches, and the batch's number.
+    """After each batch, call `handle` with all rows so far, each with its `batch_no`, and the batch's number.
 
     Batches are kept beside the checkpoint, sorted so that filters on `sort_by` skip most of them.
     """
@@ -114,8 +121,7 @@ def for_each_batch_with_history(
 
     def store_and_handle(batch: DataFrame, batch_no: int) -> None:
         parquet_sink(batch.sortWithinPartitions(sort_by), f"{history}/batch_no={batch_no}")
-        stored = spark.read.schema(batch.schema).parquet(history)
-        current, earlier = stored["batch_no"] == batch_no, stored["batch_no"] < batch_no
-        handle(stored.where(current).drop("batch_no"), stored.where(earlier).drop("batch_no"), batch_no)
+        with scratch_scope(spark):
+            handle(spark.read.schema(batch.schema).parquet(history), batch_no)
 
     return _start(spark, stream.writeStream.foreachBatch(store_and_handle), run)

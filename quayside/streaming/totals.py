@@ -1,5 +1,7 @@
 """Running totals over arriving figures. Their state holds one row per country or week."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,11 @@ from quayside.sources.parquet import parquet_sink
 from quayside.streaming.runner import StreamRun, append_to_folder, for_each_batch
 
 
+def _with_small_state(run: StreamRun) -> StreamRun:
+    """The reading tasks do the summing, so a few partitions suffice for the state, at any scale."""
+    return replace(run, state_partitions=run.state_partitions or 4)
+
+
 def country_collection(spark: SparkSession, path: str) -> KeyedTable:
     """The folder of JSON lines that holds one document per country."""
     return KeyedTable(spark, path, COUNTRY_MART, ["Country"], "json")
@@ -27,7 +34,11 @@ def stream_country_documents(
     """
     documents = country_collection(raw.sparkSession, collection)
     totals = totals_by(clean(raw, rules), ["Country"], COUNTRY_TOTAL)
-    return for_each_batch(totals, lambda changed, _: documents.upsert(changed, changed), run, "update")
+
+    def publish(changed: DataFrame, _: int) -> None:
+        documents.upsert(changed, changed)
+
+    return for_each_batch(totals, publish, _with_small_state(run), "update")
 
 
 def stream_weekly_intake(
@@ -52,7 +63,11 @@ def stream_weekly_intake(
         rounded_sum_where(~late, "foodvalue").alias("timely_value"),
         rounded_sum_where(late, "foodvalue").alias("late_value"),
     )
+
+    def publish(all_weeks: DataFrame, _: int) -> None:
+        parquet_sink(all_weeks, report)
+
     return [
-        for_each_batch(weeks, lambda table, _: parquet_sink(table, report), run.branch("report"), "complete"),
+        for_each_batch(weeks, publish, _with_small_state(run.branch("report")), "complete"),
         append_to_folder(silver.where(late), late_rows, run.branch("late_rows")),
     ]

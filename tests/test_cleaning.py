@@ -8,7 +8,7 @@ import pytest
 from quayside import CleaningRules
 from quayside.operators import marts, ordering
 from quayside.operators.cleaning import TONNES, clean, rejection_reason
-from quayside.session import session_settings
+from quayside.runtime.session import session_settings
 from tests.builders import fact, frame, listed, raw_of, silver_of
 
 EDGE_ROWS = [

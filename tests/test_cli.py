@@ -12,7 +12,8 @@ from tests.builders import HEADER, listed
 def landing(tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "a.csv").write_text(f'{HEADER},Code\nTea,North,Million $,Drinks,2020,2.5,007\nTea,South,"1,000 mt",,2020,9,1\n')
+    lines = [f"{HEADER},Code", "Tea,North,Million $,Drinks,2020,2.5,007", 'Tea,South,"1,000 mt",,2020,9,1']
+    (folder / "a.csv").write_text("\n".join(lines))
     return str(folder)
 
 
@@ -49,6 +50,11 @@ def test_a_stream_runs_until_it_has_caught_up(spark, landing, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/bronze").count() == 2
 
 
+def test_an_input_is_never_overwritten(spark, landing):
+    with pytest.raises(ValueError, match="overlaps"):
+        main(["store-by-year", "--raw", landing, "--raw-format", "csv", "--path", landing])
+
+
 def test_a_failure_is_not_swallowed(spark, tmp_path):
     with pytest.raises(RefreshFailed):
         main(["refresh-lake", "--source", f"{tmp_path}/missing.csv", "--lake", f"{tmp_path}/lake"])

@@ -13,12 +13,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from quayside.session import session_settings
+from quayside.runtime.filesystem import exists, read_record, require_apart, write_record
+from quayside.runtime.scratch import materialise, scratch_folder, scratch_scope
+from quayside.runtime.session import session_settings
 from quayside.sources.csv_files import csv_scan, csv_sink, csv_text, numbered_records, single_csv_sink
 from quayside.sources.documents import document_sink, json_documents, read_documents
-from quayside.sources.filesystem import exists, read_record, require_apart, write_record
 from quayside.sources.parquet import parquet_sink
-from quayside.sources.scratch import materialise, scratch_folder, scratch_scope
 from tests.builders import bag, files_in, frame, listed
 
 
@@ -87,7 +87,8 @@ def test_single_file_is_sorted_and_has_one_header(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         single_csv_sink(table, str(tmp_path), ["n"])
     (part,) = files_in(tmp_path)
-    assert list(csv.reader(part.read_text().splitlines())) == [["n", "text"], ["1", ""], ["2", " x "], ["3", 'a "b", c']]
+    records = list(csv.reader(part.read_text().splitlines()))
+    assert records == [["n", "text"], ["1", ""], ["2", " x "], ["3", 'a "b", c']]
     assert listed(numbered_records(spark, str(tmp_path), table.schema), "line_no", "n") == [(1, 1), (2, 2), (3, 3)]
 
 
@@ -123,7 +124,8 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/q")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions import retractable
 from quayside.functions.numbers import is_positive, lenient_double, lenient_int, round_measure, share_of, to_decimal
 from quayside.functions.text import normalize_key, trim_text
-from quayside.session import session_settings
+from quayside.runtime.session import session_settings
 from tests.builders import frame, listed
 
 INF = math.inf

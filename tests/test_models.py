@@ -211,7 +211,7 @@ def test_suggestions_beat_the_most_common_suppliers(spark, large_tables):
 
 
 def test_only_present_unused_countries_are_suggested(spark):
-    countries = frame(spark, [("A", None, None), ("B", None, None), ("LATE", None, None), ("OLD", None, "A")], COUNTRIES)
+    countries = frame(spark, [("A",), ("B",), ("LATE",), ("OLD", None, "A")], COUNTRIES)
     rows = [fact(country=country, yearnum=2010) for country in ("A", "B", "OLD", "UNLISTED")]
     silver = silver_of(spark, *rows, fact(commodity="Nuts", country="A", yearnum=2015), fact(country="LATE"))
     assert listed(recommendation.recommend_suppliers(silver, countries)) == [("Nuts", 1, "B")]

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import graphs, matrix_blocks
+from quayside.operators.joins import spread_join
 from quayside.operators.quantiles import exact_percentiles
 from quayside.operators.running import running_sums, with_neighbours
 from quayside.operators.similarity import gram_matrix, nearest_neighbours, sparse_vectors
 from quayside.operators.spelling import closest_names
-from quayside.session import session_settings
+from quayside.runtime.session import session_settings
 from tests.builders import bag, frame, listed
 
 LINKS = "node long, target long"
@@ -64,6 +65,21 @@ def test_percentiles_are_exact_across_slices(spark, groups):
     assert found == {key: pytest.approx(np.quantile(values, list(fractions.values()))) for key, values in tied.items()}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_without_changing_the_join(spark, how):
+    left = spark.range(0, 3000, 1, 8).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
+    partners = [(None, "hot"), (None, "also hot"), *[(3, "copy")] * 500, (4, "unmatched")]
+    right = frame(spark, partners, "key long, tag string")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        joined = spread_join(left, right, ["key"], how, hot_right=how == "inner", rows_per_task=100)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    plain = left.join(right, left["key"].eqNullSafe(right["key"]), how).drop(right["key"])
+    assert Counter(row[:-1] for row in rows) == bag(plain)
+    assert len({row.task for row in rows if row.key is None}) != 1
+
+
 def walk(node, links):
     """The nodes on the way up from `node`, and whether the way ends."""
     seen = [node]
@@ -120,7 +136,8 @@ def test_no_close_name_is_missed(spark, chance, limit):
 
     names, official = words(500), words(40)
     nearest = {name: min((edit_distance(name, other), other) for other in official) for name in names}
-    found = closest_names(frame(spark, zip(names), "name string"), frame(spark, zip(official), "listed_name string"), limit)
+    tables = frame(spark, zip(names), "name string"), frame(spark, zip(official), "listed_name string")
+    found = closest_names(*tables, limit)
     assert bag(found, "name", "distance", "listed_name") == Counter(
         (name, *best) for name, best in nearest.items() if best[0] <= limit
     )
@@ -149,7 +166,7 @@ def test_gram_matrix(spark, matrix):
 
 def test_wide_blocks_are_multiplied_in_parts(matrix, monkeypatch):
     monkeypatch.setattr(matrix_blocks, "_MAX_CELLS", 100)
-    block = pa.record_batch({"features": [np.flatnonzero(row) for row in matrix], "weights": [row[row > 0] for row in matrix]})
+    block = pa.RecordBatch.from_pylist([{"features": np.flatnonzero(row), "weights": row[row > 0]} for row in matrix])
     found = np.zeros((40, 40))
     for part in matrix_blocks.feature_products([block]):
         np.add.at(found, (np.asarray(part["feature"]), np.asarray(part["other"])), np.asarray(part["product"]))

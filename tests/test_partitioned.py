@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import yearly
-from quayside.session import session_settings
+from quayside.runtime.session import session_settings
 from quayside.sources import catalog, partitioned
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.parquet import parquet_sink
@@ -89,6 +89,18 @@ def test_backfill_refuses_a_table_that_is_not_stored_by_year(spark, tmp_path):
         yearly.backfill_years(raw_of(spark, fact()), str(tmp_path), [2020])
 
 
+def test_compaction_rewrites_only_scattered_years(spark, tmp_path):
+    yearly.store_by_year(raw_of(spark, fact(1, yearnum=2019), fact(2)), str(tmp_path))
+    for _ in range(2):
+        yearly.append_by_year(raw_of(spark, fact(3)), str(tmp_path))
+    rows, untouched = bag(spark.read.parquet(str(tmp_path))), files_in(tmp_path / "yearnum=2019")
+
+    assert set(bag(yearly.compact_years(spark, str(tmp_path)))) == {(2019, 1, 1, 1.0), (2020, 3, 3, 3.0)}
+    assert bag(spark.read.parquet(str(tmp_path))) == rows
+    assert len(files_in(tmp_path / "yearnum=2020")) == 1
+    assert files_in(tmp_path / "yearnum=2019") == untouched
+
+
 def test_sync_reveals_files_in_new_and_existing_years(spark, lake):
     table = f"{lake.database}.imports"
     catalog.ensure_database(spark, lake.database, lake.database_location)

@@ -4,7 +4,7 @@ import math
 import random
 from datetime import date
 
-from quayside.quality import double_counting, outliers, profiling, rejections
+from quayside.quality import double_counting, outliers, profiling, rejections, salvage
 from tests.builders import bag, fact, listed, raw_of, silver_of
 from tests.comparison import assert_same_table
 
@@ -34,6 +34,13 @@ def test_overcount_is_unaffected_by_an_infinite_latest_figure(spark):
     assert listed(double_counting.latest_figures(silver), "foodvalue", "fact_rows", "overcount") == [(math.inf, 2, 2.5)]
 
 
+def test_only_unambiguous_values_are_salvaged(spark):
+    readable = {"1,234.5": 1234.5, "1,234": 1234.0, " -12,5 ": -12.5, "7.5*": 7.5, "0,25*": 0.25}
+    rows = [fact(foodvalue=text) for text in (*readable, "0,125", "1,234,5", "withheld", "NaN", "3.5")]
+    salvaged = salvage.salvage_rejected_values(raw_of(spark, *rows, fact(foodvalue="12,5", country="World")))
+    assert listed(salvaged, "raw_value", "foodvalue") == list(readable.items())
+
+
 def test_outliers_are_the_same_when_a_series_is_split_over_tasks(spark):
     chance = random.Random(4)
     rows = [
