@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_positive, rounded_sum_where
 from quayside.operators.cleaning import WORLD_PATTERN
+from quayside.operators.joins import spread_join
 from quayside.operators.marts import TOTAL, commodity_totals, commodity_weights
 from quayside.operators.ordering import top_k_per_group
 from quayside.operators.rows import exclude_like
 from quayside.operators.similarity import gram_matrix, sparse_vectors
+from quayside.runtime.scratch import materialise
 
 
 def _positive_cells(silver: DataFrame) -> DataFrame:
@@ -42,18 +44,13 @@ def supplier_concentration(silver: DataFrame) -> DataFrame:
 
 def country_specialisation(silver: DataFrame) -> DataFrame:
     """Revealed comparative advantage: a country's share of a commodity over its share of all imports."""
-    cells = _positive_cells(silver)
-    weights = (
-        cells.groupBy("yearnum", "country")
-        .agg(F.sum(TOTAL).alias("amount"))
-        .withColumn("overall_share", F.col("amount") / F.sum("amount").over(Window.partitionBy("yearnum")))
-    )
     market_share = F.col(TOTAL) / F.sum(TOTAL).over(Window.partitionBy("commodity", "yearnum"))
-    return (
-        cells.withColumn("market_share", market_share)
-        .join(weights, ["yearnum", "country"])
-        .withColumn("advantage", F.try_divide("market_share", "overall_share"))
-        .select("yearnum", "country", "commodity", TOTAL, "market_share", "advantage")
+    cells = materialise(_positive_cells(silver).withColumn("market_share", market_share), "cells")
+    overall_share = F.sum(TOTAL) / F.sum(F.sum(TOTAL)).over(Window.partitionBy("yearnum"))
+    overall = materialise(cells.groupBy("yearnum", "country").agg(overall_share.alias("overall_share")), "shares")
+    advantage = F.try_divide("market_share", "overall_share").alias("advantage")
+    return spread_join(cells, overall, ["yearnum", "country"]).select(
+        "yearnum", "country", "commodity", TOTAL, "market_share", advantage
     )
 
 

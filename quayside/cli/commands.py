@@ -11,7 +11,18 @@ from quayside.models import (
     sampling,
     sketches,
 )
-from quayside.plans import corrections, document_sync, exports, intake, layers, outputs, refresh, warehouse, yearly
+from quayside.plans import (
+    corrections,
+    document_sync,
+    exports,
+    intake,
+    layers,
+    outputs,
+    refresh,
+    trend_mart,
+    warehouse,
+    yearly,
+)
 from quayside.quality import country_names, double_counting, outliers, profiling, rejections, salvage
 from quayside.sources import catalog, deliveries
 from quayside.streaming import corrections as correction_streams
@@ -45,8 +56,8 @@ COMMANDS = (
     yearly.declare_by_year,
     corrections.merge_revisions,
     corrections.build_revision_history,
-    corrections.start_trend_mart,
-    corrections.update_trend_mart,
+    trend_mart.start_trend_mart,
+    trend_mart.update_trend_mart,
     document_sync.publish_supply_totals,
     document_sync.sync_supply_totals,
     deliveries.scan_deliveries,

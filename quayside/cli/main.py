@@ -18,7 +18,11 @@ from quayside.streaming.runner import await_all
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    parser = ArgumentParser(prog="quayside", description="Build, audit and query a lake of import figures.")
+    parser = ArgumentParser(
+        prog="quayside",
+        description="Build, audit and query a lake of import figures. @FILE reads options from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:

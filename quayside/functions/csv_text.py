@@ -8,8 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_UNQUOTED = r'[^",]*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_AND_COMMA = f'"?((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?,'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -34,15 +37,14 @@ def first_line(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. An empty or badly quoted line has none."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of a line, with inner quotes still doubled. An empty or badly quoted line has none."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
     return F.when((line != "") & line.rlike(_RECORD), fields).otherwise(F.array().cast("array<string>"))
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text that one of the `split_fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(header: Column) -> Column:

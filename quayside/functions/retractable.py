@@ -7,11 +7,19 @@ counted apart from the ordinary ones and leave no trace once they are gone.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from quayside.functions.columns import ColumnOrName, as_column
 from quayside.functions.numbers import is_finite
 
-PARTS = ("fact_rows", "ordinary_sum", "outsized_rows", "outsized_sum", "plus_infinities", "minus_infinities")
+PARTS = {
+    "fact_rows": LongType(),
+    "ordinary_sum": DoubleType(),
+    "outsized_rows": LongType(),
+    "outsized_sum": DoubleType(),
+    "plus_infinities": LongType(),
+    "minus_infinities": LongType(),
+}
 
 # Beyond this size, adding and subtracting a double starts to disturb the decimals of the others.
 _OUTSIZED = 1e10

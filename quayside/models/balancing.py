@@ -1,9 +1,13 @@
-"""Estimating a year's commodity-by-country detail from its margins, by iterative proportional fitting."""
+"""Estimating a year's commodity-by-country detail from its margins, by iterative proportional fitting.
+
+Each year is a matrix with a row per commodity and a column per country. All years are fitted at once.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_positive, round_measure, rounded_sum
+from quayside.operators.joins import spread_join
 from quayside.runtime.scratch import materialise, materialise_counted
 
 _ROW = ["yearnum", "commodity"]
@@ -11,21 +15,25 @@ _COLUMN = ["yearnum", "country"]
 _CELLS_PER_TASK = 2_000_000
 
 
-def _targets(amounts: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return amounts.groupBy(*keys).agg(rounded_sum("amount").alias(name)).where(is_positive(name))
+def _margin(amounts: DataFrame, keys: list[str], axis: str) -> DataFrame:
+    """The positive targets along one axis, numbered so that the sweeps need not compare names."""
+    targets = amounts.groupBy(*keys).agg(rounded_sum("amount").alias(f"{axis}_target"))
+    numbered = targets.where(is_positive(f"{axis}_target")).withColumn(f"{axis}_id", F.monotonically_increasing_id())
+    return materialise(numbered, "margin")
 
 
-def _fit_commodities(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Give each cell its seed, `scaled` so that, times its country's factor, it meets its commodity's target."""
-    row_sum = F.sum(F.col("seed_value") * F.col("factor")).over(Window.partitionBy(*_ROW))
-    scale = F.try_divide(F.col("commodity_target"), row_sum)
-    return cells.join(factors, _COLUMN).withColumn("scaled", F.col("seed_value") * scale)
+def _fit_rows(cells: DataFrame, factors: DataFrame) -> DataFrame:
+    """Give each cell its seed, `scaled` so that, times the column factors, every row meets its target."""
+    row_sum = F.sum(F.col("seed_value") * F.col("factor")).over(Window.partitionBy("row_id"))
+    scaled = F.col("seed_value") * F.try_divide(F.col("row_target"), row_sum)
+    return spread_join(cells, factors, ["column_id"]).withColumn("scaled", scaled).drop("factor")
 
 
-def _fit_countries(fitted: DataFrame) -> DataFrame:
-    """The factor with which each country's scaled cells meet its target."""
-    sums = fitted.groupBy(*_COLUMN).agg(F.max("country_target").alias("country_target"), F.sum("scaled").alias("sum"))
-    return sums.select(*_COLUMN, "country_target", F.try_divide("country_target", "sum").alias("factor"))
+def _fit_columns(fitted: DataFrame) -> DataFrame:
+    """The factor with which each column's scaled cells meet its target."""
+    target = F.max("column_target")
+    factor = F.try_divide(target, F.sum("scaled"))
+    return fitted.groupBy("column_id").agg(target.alias("column_target"), factor.alias("factor"))
 
 
 def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -37,24 +45,22 @@ def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("Balancing needs at least one sweep")
-    groups = silver.where(F.col("commodity").isNotNull()).groupBy("yearnum", "commodity", "country")
-    amounts, size = materialise_counted(groups.agg(F.sum("foodvalue").alias("amount")), "amounts", F.count("*"))
+    groups = silver.where(F.col("commodity").isNotNull()).groupBy(*_ROW, "country")
+    amounts = materialise(groups.agg(F.sum("foodvalue").alias("amount")), "amounts")
+    rows, columns = _margin(amounts, _ROW, "row"), _margin(amounts, _COLUMN, "column")
+
+    seeds = amounts.withColumns({"yearnum": F.try_add("yearnum", F.lit(1)), "seed_value": round_measure("amount")})
+    placed = spread_join(seeds.where(is_positive("seed_value")), columns, _COLUMN).join(rows, _ROW)
+    cells, size = materialise_counted(placed.drop("amount", "column_target"), "cells", F.count("*"))
+
     tasks = max(silver.sparkSession.sparkContext.defaultParallelism, size // _CELLS_PER_TASK)
-    factors = materialise(_targets(amounts, _COLUMN, "country_target").withColumn("factor", F.lit(1.0)), "factors")
-    next_year = F.try_add("yearnum", F.lit(1)).alias("yearnum")
-    cells = (
-        amounts.select(next_year, "commodity", "country", round_measure("amount").alias("seed_value"))
-        .where(is_positive("seed_value"))
-        .join(_targets(amounts, _ROW, "commodity_target"), _ROW)
-        .repartition(tasks, *_ROW)
-        .sortWithinPartitions(*_ROW)
-        .persist()
-    )
+    numbers = cells.drop(*_ROW, "country").repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
+    factors = columns.drop(*_COLUMN).withColumn("factor", F.lit(1.0))
     try:
         for _ in range(sweeps):
-            fitted = _fit_commodities(cells, factors)
-            factors = materialise(_fit_countries(fitted), "factors")
+            earlier, factors = factors, materialise(_fit_columns(_fit_rows(numbers, factors)), "factors")
     finally:
-        cells.unpersist()
-    balanced = (F.col("scaled") * F.col("factor")).alias("balanced_value")
-    return fitted.drop("factor").join(factors, _COLUMN).select(*_ROW, "country", "seed_value", balanced)
+        numbers.unpersist()
+    return spread_join(_fit_rows(cells, earlier), factors.drop("column_target"), ["column_id"]).select(
+        *_ROW, "country", "seed_value", (F.col("scaled") * F.col("factor")).alias("balanced_value")
+    )

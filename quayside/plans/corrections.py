@@ -1,30 +1,26 @@
-"""Jobs that carry corrections into stored tables. Any of them can be stopped and run again."""
+"""Jobs that carry corrections into silver and keep their history."""
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quayside.functions import retractable
-from quayside.functions.numbers import lenient_double, nan_to_null, round_measure
+from quayside.functions.numbers import lenient_double, nan_to_null
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
-from quayside.operators.joins import null_safe_join, spread_join
-from quayside.operators.revisions import is_withdrawal, latest_revisions, ranked_revision, revised_figures
+from quayside.operators.revisions import is_withdrawal, latest_revisions, revised_figures
 from quayside.operators.running import with_neighbours
 from quayside.plans.yearly import open_by_year
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.sources.parquet import parquet_scan, parquet_sink
-from quayside.sources.partitioned import PartitionedTable
-
-TREND_GROUP = ("yearnum", "country", "category")
 
 
 def merge_revisions(revisions: DataFrame, path: str, rules: CleaningRules = MONEY_RULES) -> DataFrame:
     """Merge corrections, new figures and withdrawals into silver stored by year; return the table.
 
-    A record's latest revision replaces all its rows and leaves its id in `revision_id`. The table
-    remembers the revisions it has seen, so they may come in any order, in any number of merges.
+    A record's latest revision replaces all its rows and leaves its id in `revision_id`; columns that
+    revisions lack become null. The table remembers the revisions it has seen, so they may come in any
+    order and any number of merges, and a merge that was stopped can simply be run again.
     """
     spark = revisions.sparkSession
     table = open_by_year(spark, path)
@@ -64,72 +60,3 @@ def build_revision_history(revisions: DataFrame, path: str) -> DataFrame:
     """Write the history table of corrected figures, and return it."""
     with scratch_scope(revisions.sparkSession):
         return parquet_sink(revision_versions(revisions), path)
-
-
-def _with_total(parts: DataFrame) -> DataFrame:
-    return parts.withColumn("yearlyvalue_millionusd", round_measure(retractable.total_of_parts()))
-
-
-def _trend_rows(silver: DataFrame) -> DataFrame:
-    return _with_total(silver.groupBy(*TREND_GROUP).agg(*retractable.sum_as_parts("foodvalue")))
-
-
-def _trend_table(silver: DataFrame, path: str) -> PartitionedTable:
-    return PartitionedTable(silver.sparkSession, path, "yearnum", _trend_rows(silver).schema.toNullable())
-
-
-def _published(mart: PartitionedTable) -> DataFrame:
-    return mart.read().select(*TREND_GROUP, "fact_rows", "yearlyvalue_millionusd")
-
-
-def start_trend_mart(silver: DataFrame, path: str) -> DataFrame:
-    """Write totals by year, country and category in a form that takes corrections; return the mart."""
-    mart = _trend_table(silver, path)
-    mart.create(_trend_rows(silver))
-    return _published(mart)
-
-
-def _accept(spark: SparkSession, revisions: DataFrame, path: str, step: int) -> DataFrame:
-    """Record, per record, the `winner` that beats all earlier steps and the revision it `displaced`."""
-    offered = revisions.select("record_id", ranked_revision().alias("winner"), F.lit(step).alias("step"))
-    log = PartitionedTable(spark, f"{path}/_revisions/accepted", "step", offered.schema.toNullable())
-    earlier = F.col("step") < step
-    holders = log.read().where(earlier).join(revisions.select("record_id").distinct(), "record_id", "left_semi")
-    contest = (
-        offered.unionByName(holders)
-        .groupBy("record_id")
-        .agg(F.max("winner").alias("winner"), F.max(F.when(earlier, F.col("winner"))).alias("displaced"))
-    )
-    changed = ~F.col("winner.revision_id").eqNullSafe(F.col("displaced.revision_id"))
-    return parquet_sink(contest.where(changed), f"{log.path}/step={step}")
-
-
-def update_trend_mart(
-    silver: DataFrame, revisions: DataFrame, path: str, rules: CleaningRules = MONEY_RULES
-) -> DataFrame:
-    """Apply a batch of revisions to the groups of the trend mart that it affects; return the mart.
-
-    `silver` is the unrevised table that the mart started from. Each revision that becomes its
-    record's latest adds its figure and takes out the one it displaces. Accepted revisions count
-    only once the mart has taken them, so a replayed or stopped batch is never applied twice.
-    """
-    spark = silver.sparkSession
-    mart = _trend_table(silver, path)
-    accepted = _accept(spark, revisions, path, step=mart.recover() + 1)
-
-    def signed(figures: DataFrame, sign: int) -> DataFrame:
-        return figures.select(*TREND_GROUP, "foodvalue", F.lit(sign).alias("sign"))
-
-    first_revised = accepted.where(F.col("displaced").isNull()).select("record_id")
-    movements = (
-        signed(revised_figures(accepted.select("winner.*"), rules), 1)
-        .union(signed(revised_figures(accepted.select("displaced.*"), rules), -1))
-        .union(signed(spread_join(silver, first_revised, ["record_id"], "left_semi"), -1))
-    )
-    with scratch_scope(spark):
-        by_group = movements.groupBy(*TREND_GROUP).agg(*retractable.sum_as_parts("foodvalue", F.col("sign")))
-        deltas = materialise(by_group, "deltas")
-        affected = null_safe_join(mart.read(), deltas, TREND_GROUP, "left_semi")
-        updated = affected.select(deltas.columns).union(deltas).groupBy(*TREND_GROUP).agg(*retractable.combine_parts())
-        mart.merge(deltas.select(*TREND_GROUP), _with_total(updated.where(F.col("fact_rows") > 0)))
-    return _published(mart)

@@ -55,8 +55,9 @@ def run_stages(spark: SparkSession, stages: Stages, journal: str | None = None)
             write_record(spark, journal, {"attempts": attempt_no, "finished": list(map(asdict, reports))})
 
     def note(name: str, outcome: str, started: float) -> None:
-        reports.append(StageReport(len(reports) + 1, name, outcome, attempt_no, time.monotonic() - started))
-        log.info("Stage %d (%s) %s after %.1f s", len(reports), name, outcome, reports[-1].seconds)
+        seconds = round(time.monotonic() - started, 2)
+        reports.append(StageReport(len(reports) + 1, name, outcome, attempt_no, seconds))
+        log.info("Stage %d (%s) %s after %.2f s", len(reports), name, outcome, seconds)
 
     save()
     for name, run in list(stages.items())[len(reports) :]:

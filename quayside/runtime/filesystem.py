@@ -14,6 +14,11 @@ def resolve(spark: SparkSession, path: str):
     return filesystem, filesystem.makeQualified(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and working directory spelled out."""
+    return resolve(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = resolve(spark, path)
@@ -61,7 +66,7 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Refuse targets that are, hold or lie inside `source`: writing them would damage it."""
 
     def as_folder(path: str) -> str:
-        return resolve(spark, path)[1].toString().rstrip("/") + "/"
+        return absolute(spark, path).rstrip("/") + "/"
 
     origin = as_folder(source)
     for target in targets:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
-from quayside.runtime.filesystem import require_apart
+from quayside.runtime.filesystem import absolute, require_apart
 
 
 def _identifier(name: str) -> str:
@@ -17,10 +17,15 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path in its warehouse, so the clause names it in full."""
+    return f"LOCATION {_literal(absolute(spark, path))}"
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists. The session's current database does not change."""
-    place = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
+    place = _location(spark, location) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -41,7 +46,7 @@ def register_table(
     clauses = [f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    clauses.append(f"LOCATION {_literal(path)}")
+    clauses.append(_location(spark, path))
     if properties:
         pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")

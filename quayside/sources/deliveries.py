@@ -95,7 +95,7 @@ def field_named(name: str) -> Column:
     The first of two equal names wins. An absent column or an empty field gives null.
     """
     field = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-    return F.nullif(unquote(field), F.lit("")).alias(name)
+    return unquote(F.nullif(field, F.lit(""))).alias(name)
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def test_every_command_explains_itself(capsys):
 
 def test_refresh_then_report(spark, lake, landing, tmp_path, capsys):
     silver, growth = str(tmp_path / "elsewhere"), str(tmp_path / "growth")
-    place = ["--lake", str(tmp_path / "lake"), "--silver", silver, "--database", lake.database]
+    (tmp_path / "settings").write_text(f"--lake={tmp_path}/lake\n--silver={silver}\n--database={lake.database}\n")
+    place = [f"@{tmp_path}/settings"]
     main(["refresh-lake", "--source", landing, "--schema", "Code string", "--no-multiline", *place])
     main(["supplier-report", "--database", lake.database, "--k", "1"])
     main(["query-lake", "--sql", "SELECT Code FROM imports WHERE Country = :c", "--parameters", "c=NORTH", *place])

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from quayside.analytics.dashboards import category_totals_by_release
-from quayside.plans import corrections, document_sync, yearly
+from quayside.plans import corrections, document_sync, trend_mart, yearly
 from quayside.sources import partitioned
 from tests.builders import bag, fact, files_in, listed, raw_of, revision, revisions_of, silver_of
 from tests.failures import stopped_at
@@ -41,12 +41,12 @@ def test_merges_in_any_order_give_the_same_silver(spark, tmp_path, batches):
 @pytest.mark.parametrize(("batches", "committed"), [((NEWER, OLDER), False), ((OLDER, NEWER), True)])
 def test_the_trend_mart_equals_a_rebuild_despite_stops_and_replays(spark, tmp_path, batches, committed):
     silver, path = silver_of(spark, *FACTS), str(tmp_path)
-    assert (2020, "NORTH", "Drinks", 5, math.inf) in listed(corrections.start_trend_mart(silver, path))
+    assert (2020, "NORTH", "Drinks", 5, math.inf) in listed(trend_mart.start_trend_mart(silver, path))
     untouched = files_in(tmp_path / "yearnum=2018")
     with stopped_at(partitioned, "write_record", after=committed):
-        corrections.update_trend_mart(silver, revisions_of(spark, *batches[0]), path)
+        trend_mart.update_trend_mart(silver, revisions_of(spark, *batches[0]), path)
     for batch in batches:
-        mart = corrections.update_trend_mart(silver, revisions_of(spark, *batch), path)
+        mart = trend_mart.update_trend_mart(silver, revisions_of(spark, *batch), path)
 
     assert set(bag(mart)) == {
         (2018, "NORTH", "Drinks", 1, 1.0),

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -198,6 +199,12 @@ def test_publishing_replaces_a_declaration_and_the_overview_does_not(spark, lake
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_mart_at_a_relative_path_is_found_by_its_table(spark, lake):
+    nearby = replace(lake, country_mart=os.path.relpath(lake.country_mart))
+    write_mart(spark, nearby.country_mart, ("A", 1.0))
+    assert listed(warehouse.publish_catalog(spark, nearby), "Country") == [("A",)]
+
+
 def test_overview_of_an_empty_table(spark, lake):
     write_mart(spark, lake.country_mart)
     assert listed(warehouse.catalog_overview(spark, lake)) == [(None, None, 0, None, None, None, None)]
