@@ -43,6 +43,10 @@ def _pairs(entries: Sequence[str] | None) -> dict[str, str]:
     return dict(entry.split("=", 1) for entry in entries or ())
 
 
+def _schema(ddl: str | None) -> StructType | None:
+    return StructType.fromDDL(ddl) if ddl else None
+
+
 def _declare_lake(parser: ArgumentParser) -> ValueBuilder:
     group = parser.add_argument_group("lake", "Every layer lies below --lake unless its own option moves it.")
     group.add_argument("--lake", required=True, metavar="ROOT")
@@ -76,19 +80,21 @@ def _declare_run(parser: ArgumentParser) -> ValueBuilder:
 def _declare_input(parser: ArgumentParser, name: str) -> ValueBuilder:
     parser.add_argument(_flag(name), required=True, metavar="PATH")
     parser.add_argument(_flag(f"{name}_format"), choices=("parquet", "csv"), default="parquet")
+    parser.add_argument(_flag(f"{name}_schema"), metavar="DDL", help="for CSV or streams with other columns")
     if name == "deliveries":
         parser.add_argument("--charset", choices=("utf-8", "iso-8859-1"), help="encoding of loose CSV files")
 
     def build(spark: SparkSession, options: Namespace) -> DataFrame:
         path, file_format = getattr(options, name), getattr(options, f"{name}_format")
+        schema = _schema(getattr(options, f"{name}_schema")) or _INPUT_SCHEMAS.get(name)
         loose_files = name == "deliveries" and file_format == "csv"
         if "checkpoint" in options:
             if loose_files:
                 return watch_csv_files(spark, path, options.charset, options.files_per_batch)
-            return watch_table(spark, path, _INPUT_SCHEMAS[name], options.files_per_batch, file_format)
+            return watch_table(spark, path, schema, options.files_per_batch, file_format)
         if loose_files:
             return read_delivery_folder(spark, path, options.charset)
-        return csv_scan(spark, path, _INPUT_SCHEMAS.get(name)) if file_format == "csv" else parquet_scan(spark, path)
+        return csv_scan(spark, path, schema) if file_format == "csv" else parquet_scan(spark, path)
 
     return build
 
@@ -101,7 +107,7 @@ def _declare_value(parser: ArgumentParser, parameter: Parameter, kind: type) ->
         settings = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is StructType:
         parser.add_argument(_flag(name), metavar="DDL", help="such as 'code string, filed date'")
-        return lambda _, options: StructType.fromDDL(getattr(options, name)) if getattr(options, name) else None
+        return lambda _, options: _schema(getattr(options, name))
     if get_origin(kind) is Mapping:
         parser.add_argument(_flag(name), nargs="+", metavar="KEY=VALUE")
         return lambda _, options: _pairs(getattr(options, name))

@@ -1,4 +1,4 @@
-"""Decoding delivered files and judging their lines by RFC 4180.
+"""Decoding delivered files and checking their lines against RFC 4180.
 
 Spark's CSV reader repairs or pads a broken line without saying so, and takes one encoding and one
 column order for all files. These expressions let a job tell sound lines from broken ones.

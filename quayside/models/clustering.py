@@ -14,7 +14,8 @@ from quayside.runtime.scratch import materialise
 def similar_commodities(silver: DataFrame, k: int = 5, quality: float = 0.95) -> DataFrame:
     """Each commodity's `k` nearest by the cosine of their supplier mixes: those that share its supply risk.
 
-    Single neighbours may be missed, but the similarities add up to at least `quality` of the best possible.
+    Single neighbours may be missed. An exact search takes over unless an audit shows that the similarities
+    add up to well over `quality` of the best possible.
     """
     mixes = sparse_vectors(commodity_weights(silver, "country"), "commodity", "country", TOTAL)
     neighbours = nearest_neighbours(mixes, k, quality).select("id", "rank", "other", "similarity")

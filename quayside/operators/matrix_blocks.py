@@ -34,12 +34,12 @@ def dense(block: Block, features: pa.Array) -> np.ndarray:
     return matrix
 
 
-def best_per_row(scores: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of each row's `k` highest scores above `floor`."""
+def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of each row's `k` highest positive scores."""
     k = min(k, scores.shape[1])
     rows = np.repeat(np.arange(len(scores)), k)
     columns = np.argpartition(-scores, k - 1, axis=1)[:, :k].ravel()
-    good = scores[rows, columns] > floor
+    good = scores[rows, columns] > 0
     return rows[good], columns[good]
 
 
@@ -61,11 +61,11 @@ def feature_products(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def best_matches(seekers: Block, candidates: Block, k: int) -> pa.Table:
-    """For each seeker, the `k` other candidates with the largest positive dot product."""
+    """For each seeker, the `k` other candidates with the largest positive cosine. All have length 1."""
     features = features_of(seekers)
     scores = dense(seekers, features) @ dense(candidates, features).T
     itself = np.asarray(pc.index_in(seekers["id"], candidates["id"]).fill_null(-1))
     scores[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0.0
-    rows, columns = best_per_row(scores, k, floor=0.0)
-    matches = [seekers["id"].take(rows), candidates["id"].take(columns), scores[rows, columns]]
+    rows, columns = _best_per_row(scores, k)
+    matches = [seekers["id"].take(rows), candidates["id"].take(columns), np.minimum(scores[rows, columns], 1.0)]
     return pa.table(matches, names=["id", "other", "similarity"])

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, as_column, hash_bucket
+from quayside.operators.joins import spread_join
 from quayside.operators.matrix_blocks import best_matches, feature_products
 from quayside.operators.ordering import top_k_per_group
-from quayside.runtime.scratch import materialise
+from quayside.runtime.scratch import materialise, materialise_counted
 
 BLOCK_ROWS = 2000
+AUDITED_ROWS = 500
 _MATCHES = "id string, other string, similarity double"
-_GRADES = 1000
 
 
 def sparse_vectors(entries: DataFrame, key: str, feature: str, weight: ColumnOrName) -> DataFrame:
@@ -55,27 +56,30 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Up to `k` neighbours per vector by cosine: `id`, `other`, exact `similarity` and `rank`.
 
-    Weights are positive. The similarities are guaranteed to add up to at least `quality` times
-    those of the true nearest neighbours; `quality=1` makes the search exact.
-
-    A first pass compares vectors that sort close together. No cosine exceeds 1, so the guarantee
-    already holds for any set of vectors whose neighbours average `quality`. The worst-served
-    vectors outside that set get an exact search. Their share falls as the data gets denser.
+    Weights are positive. A first pass compares vectors that sort close together, in linear time.
+    It is audited by searching a random sample exactly. If its similarities add up to well over
+    `quality` of the true ones, only vectors short of `k` neighbours go on to an exact search.
+    Otherwise every vector does whose neighbours average less than `quality`, which secures that
+    share because no cosine exceeds 1. So `quality=1` gives the exact answer, in quadratic time.
     """
     units = materialise(unit_length(vectors), "vectors")
     nearby = materialise(_best(_nearby_matches(units, k, block_rows), k), "nearby")
-    served = nearby.groupBy("id").agg(
-        F.floor(F.sum("similarity") / k * _GRADES).alias("grade"),
-        F.when(F.count("*") == k, F.min("similarity")).alias("to_beat"),
+    complete = F.count("*") == k
+    trusted = _audited_loss(units, nearby, k, block_rows) < (1 - quality) / 2
+    standing = nearby.groupBy("id").agg(
+        (complete if trusted else complete & (F.avg("similarity") >= quality)).alias("settled"),
+        F.when(complete, F.min("similarity")).alias("to_beat"),
     )
-    graded = units.join(served, "id", "left").fillna(0, ["grade", "to_beat"])
-    seekers = graded.where(F.col("grade") < _passing_grade(graded, quality))
-    return _best(nearby.drop("rank").unionByName(_exact_matches(seekers, units, k, block_rows)), k)
+    unsettled = units.join(standing, "id", "left").fillna({"settled": False, "to_beat": 0.0}).where(~F.col("settled"))
+    seekers, remaining = materialise_counted(unsettled, "seekers", F.count("*"))
+    if not remaining:
+        return nearby
+    both = nearby.drop("rank").unionByName(_exact_matches(seekers, units, k, block_rows))
+    return _best(both.groupBy("id", "other").agg(F.max("similarity").alias("similarity")), k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    distinct = matches.groupBy("id", "other").agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    return top_k_per_group(distinct, ["id"], [F.desc("similarity"), "other"], k, "rank")
+    return top_k_per_group(matches, ["id"], [F.desc("similarity"), "other"], k, "rank")
 
 
 def _nearby_matches(units: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -92,14 +96,21 @@ def _nearby_matches(units: DataFrame, k: int, block_rows: int) -> DataFrame:
     return units.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(slide, _MATCHES)
 
 
-def _passing_grade(graded: DataFrame, quality: float) -> int:
-    """The lowest grade such that the vectors at or above it average `quality`."""
-    surplus = 0.0
-    for grade, vectors in sorted(graded.groupBy("grade").count().collect(), reverse=True):
-        surplus += vectors * (grade / _GRADES - quality)
-        if surplus < 0:
-            return grade + 1
-    return 0
+def _audited_loss(units: DataFrame, found: DataFrame, k: int, block_rows: int) -> float:
+    """The share of the best possible similarity that `found` misses, on a random sample of vectors."""
+    lot = F.xxhash64("id")
+    sample = units.withColumn("lot", lot).orderBy("lot").limit(AUDITED_ROWS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                yield from best_matches(sample, batch[start : start + block_rows], k).to_batches()
+
+    def total(matches: DataFrame) -> float:
+        return matches.agg(F.sum("similarity")).first()[0] or 0.0
+
+    possible = total(_best(units.mapInArrow(search, _MATCHES), k))
+    return 1 - total(found.where(lot <= pc.max(sample["lot"]).as_py())) / possible if possible else 0.0
 
 
 def _exact_matches(seekers: DataFrame, units: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -120,7 +131,7 @@ def _exact_matches(seekers: DataFrame, units: DataFrame, k: int, block_rows: int
         return best_matches(tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"])), k)
 
     seeks = F.col("seeks")
-    probes = materialise(entries(seekers, F.filter("features", is_heavy), True), "probes")
+    probes = entries(seekers, F.filter("features", is_heavy), True)
     sides = probes.unionByName(entries(units, "features", False))
     grid = sides.groupBy("feature").agg(
         F.ceil(F.count_if(seeks) / block_rows).cast("int").alias("tile_rows"),
@@ -132,7 +143,7 @@ def _exact_matches(seekers: DataFrame, units: DataFrame, k: int, block_rows: int
         return F.explode(F.when(own_axis, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        sides.join(materialise(grid.where(F.col("tile_rows") > 0), "grid"), "feature")
+        spread_join(sides, materialise(grid.where(F.col("tile_rows") > 0), "grid"), ["feature"])
         .withColumn("tile_row", tiles(seeks, "tile_rows"))
         .withColumn("tile_column", tiles(~seeks, "tile_columns"))
         .groupBy("feature", "tile_row", "tile_column")

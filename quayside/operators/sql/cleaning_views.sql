@@ -8,7 +8,7 @@ typed_rows AS (
     )
     FROM (SELECT * FROM import_facts UNION ALL BY NAME SELECT * FROM import_revisions)
 ),
-judged_rows AS (
+checked_rows AS (
     SELECT *, coalesce(
         yearnum IS NOT NULL AND NOT isnan(foodvalue)
         AND country NOT IN ('WORLD', 'WORLD (QUANTITY)', 'REST OF WORLD'), false
@@ -16,7 +16,7 @@ judged_rows AS (
     FROM typed_rows
 ),
 typed_facts AS (
-    SELECT * EXCLUDE (revision_id, change_kind, revised_at) FROM judged_rows WHERE revision_id IS NULL
+    SELECT * EXCLUDE (revision_id, change_kind, revised_at) FROM checked_rows WHERE revision_id IS NULL
 ),
 figures AS (SELECT * EXCLUDE (usable) FROM typed_facts WHERE usable),
 silver AS (SELECT * FROM figures WHERE uom = 'Million $'),
@@ -27,7 +27,7 @@ series_totals AS (
 ),
 revisions AS (
     SELECT DISTINCT *, coalesce(usable AND uom = 'Million $' AND change_kind <> 'delete', false) AS adds_row
-    FROM judged_rows WHERE revision_id IS NOT NULL
+    FROM checked_rows WHERE revision_id IS NOT NULL
 ),
 revised_silver AS (
     SELECT record_id, commodity, country, uom, category, yearnum, foodvalue, NULL::BIGINT AS revision_id

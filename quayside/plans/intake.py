@@ -9,7 +9,7 @@ from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
 from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS, schema_of
-from quayside.sources.deliveries import field_named, judge_lines, sound_lines, sound_records
+from quayside.sources.deliveries import field_named, check_lines, sound_lines, sound_records
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.partitioned import PartitionedTable
 
@@ -55,7 +55,7 @@ def load_new_files(deliveries: DataFrame, bronze: str, ledger: str) -> DataFrame
         originals = materialise(known.union(arrivals).groupBy("digest").agg(earliest), "originals")
 
         wanted = originals.where(F.col("original.run_no") == run_no).select("original.file_id")
-        lines = judge_lines(deliveries.join(wanted, "file_id", "left_semi"))
+        lines = check_lines(deliveries.join(wanted, "file_id", "left_semi"))
         landed = parquet_sink(sound_records(lines), f"{bronze}/run_no={run_no}")
 
         resent = F.col("original.file_id") != F.col("file_id")
@@ -79,7 +79,7 @@ def load_new_files(deliveries: DataFrame, bronze: str, ledger: str) -> DataFrame
 def quarantine_csv_lines(deliveries: DataFrame, bronze: str, quarantine: str) -> DataFrame:
     """Land the sound lines in `bronze`; write and return the broken ones with their place and reason."""
     require_apart(deliveries.sparkSession, bronze, quarantine)
-    lines = judge_lines(deliveries)
+    lines = check_lines(deliveries)
     parquet_sink(sound_records(lines), bronze)
     broken = lines.where(F.col("reason").isNotNull())
     return parquet_sink(broken.select("file_id", "line_no", "reason", "raw_line"), quarantine)
@@ -100,7 +100,7 @@ def evolve_silver_schema(deliveries: DataFrame, path: str, rules: CleaningRules
     The table has every named column of every file that contributes a row; those beyond the figure
     columns stay text. Without any such file it is empty and has just the figure columns.
     """
-    lines = sound_lines(judge_lines(deliveries))
+    lines = sound_lines(check_lines(deliveries))
     contributed = _contributed_columns(lines, rules) or set(FIGURE_COLUMNS)
     columns = [*FIGURE_COLUMNS, *sorted(contributed.difference(FIGURE_COLUMNS))]
     silver = clean(lines.select(*map(field_named, columns)), rules)

@@ -19,6 +19,7 @@ from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.csv_files import apply_types, csv_sink, csv_text, infer_csv_schema
+from quayside.sources.csv_splitting import split_csv_files, worth_splitting
 from quayside.sources.parquet import parquet_scan, parquet_sink
 
 log = logging.getLogger(__name__)
@@ -55,19 +56,25 @@ def ingest_bronze(
     Every row is kept. Text loses its outer padding and empty text becomes null; nothing else is
     respelled. Column types are inferred, unless `schema` gives them and saves that pass, and are
     stored beside bronze so that later jobs need not infer them again.
+
+    A file too large for one task is cut up first. If no field holds a line break, `multiline=False`
+    lets Spark read it in parallel without that step.
     """
     require_apart(spark, source, lake.bronze)
-    text = csv_text(spark, source, encoding, multiline)
-    if schema is None:
-        schema = infer_csv_schema(spark, source, encoding, multiline)
-    rows = csv_sink(text, lake.bronze, strip=True)
+    with scratch_scope(spark):
+        if multiline and worth_splitting(spark, source, encoding):
+            source = split_csv_files(spark, source)
+        text = csv_text(spark, source, encoding, multiline)
+        if schema is None:
+            schema = infer_csv_schema(spark, source, encoding, multiline)
+        rows = csv_sink(text, lake.bronze, strip=True)
     write_record(spark, f"{lake.bronze}/{_BRONZE_TYPES}", schema.jsonValue())
     log.info("Landed %d rows in %s", rows, lake.bronze)
     return BronzeReport(rows, schema)
 
 
 def read_bronze(spark: SparkSession, lake: Lake, schema: StructType | None = None) -> DataFrame:
-    """Bronze with the figure columns as raw text, for cleaning to judge, and further columns typed.
+    """Bronze with the figure columns as raw text, for cleaning to read, and further columns typed.
 
     The types come from `schema`, else from what landing stored, else from inference.
     """

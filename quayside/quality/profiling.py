@@ -53,7 +53,7 @@ def column_fill(table: DataFrame) -> DataFrame:
 
 
 def check_headers(deliveries: DataFrame, required: Sequence[str] = FIGURE_COLUMNS) -> DataFrame:
-    """Judge each file's header against the required columns, whatever their order and case."""
+    """Check each file's header against the required columns, whatever their order and case."""
     names, expected = F.col("names"), F.lit([name.lower() for name in required])
     missing = F.array_except(expected, names)
     status = (

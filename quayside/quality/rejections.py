@@ -15,8 +15,8 @@ def quarantine_rejected_facts(
     """Write the kept rows to `silver`; write and return the others, unchanged, with their `reason`."""
     require_apart(raw.sparkSession, silver, quarantine)
     parquet_sink(clean(raw, rules), silver)
-    judged = raw.withColumn("reason", rejection_reason(rules))
-    return parquet_sink(judged.where(F.col("reason").isNotNull()), quarantine)
+    checked = raw.withColumn("reason", rejection_reason(rules))
+    return parquet_sink(checked.where(F.col("reason").isNotNull()), quarantine)
 
 
 def release_quality(

@@ -1,0 +1,75 @@
+"""Cutting huge CSV files into parts that many tasks can read.
+
+Spark gives a whole file to one task when its fields may hold line breaks, because a task that
+started in the middle could not tell whether it was inside quotes.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import spread_join
+from quayside.runtime.scratch import materialise, scratch_folder
+
+_ASCII_COMPATIBLE = ("utf-8", "iso-8859-1", "us-ascii")
+_SMALLEST_WORTH_CUTTING = 512 * 2**20
+_COST_IN_READS = 4
+
+# Inside a quoted field, the next lone quote closes the field, so a comma or the line's end must
+# follow it. A line on which something else follows can therefore only be the start of a record.
+_SURELY_STARTS_RECORD = r'\A[^"]*+(?:""[^"]*+)*+"[^,\r]'
+
+
+def worth_splitting(spark: SparkSession, path: str, encoding: str = "utf-8") -> bool:
+    """Whether one task would spend longer on the largest file than the cluster needs to cut all of them.
+
+    Files in `name=value` folders are never cut, as their parts would lose that column.
+    """
+    files = spark.read.load(path, "binaryFile").drop("path", "modificationTime", "content")
+    if encoding.lower() not in _ASCII_COMPATIBLE or files.columns != ["length"]:
+        return False
+    largest, total = files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+    return largest > max(_SMALLEST_WORTH_CUTTING, _COST_IN_READS * total / spark.sparkContext.defaultParallelism)
+
+
+def _cuts(lines: DataFrame) -> DataFrame:
+    """Per block: the line at which it is safe to `cut`, if any, the part open before it, and the header.
+
+    Until a file has left a quote open at the end of some line, every line starts a record.
+    """
+    line, place = F.col("line"), F.col("place")
+    blocks = lines.groupBy("file", "block").agg(
+        F.min(place).alias("first"),
+        F.min(F.when(line.rlike(_SURELY_STARTS_RECORD), place)).alias("sure_start"),
+        F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1).alias("leaves_quote_open"),
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    cut = F.when(F.bool_or("leaves_quote_open").over(earlier), F.col("sure_start")).otherwise(F.col("first"))
+    headers = lines.where((F.col("block") == 0) & line.rlike(r"\S")).groupBy("file")
+    return (
+        blocks.select("file", "block", cut.alias("cut"))
+        .withColumn("open_part", F.last("cut", ignorenulls=True).over(earlier))
+        .join(headers.agg(F.min_by(line, place).alias("header")), "file")
+    )
+
+
+def split_csv_files(spark: SparkSession, path: str) -> str:
+    """Copy CSV files to scratch space as parts of about one block, cut between records; return their path.
+
+    Every part repeats its file's header, which must be one line. The bytes are otherwise unchanged.
+    """
+    text = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    lines = materialise(text, "lines")
+    cuts = materialise(_cuts(lines), "cuts")
+
+    part = F.when(F.col("place") >= F.col("cut"), F.col("cut")).otherwise(F.col("open_part")).alias("part")
+    bodies = spread_join(lines, cuts, ["file", "block"]).select(part, "block", "place", "line")
+    headers = cuts.where((F.col("block") > 0) & F.col("cut").isNotNull()).select("cut", F.lit(-1), F.lit(0), "header")
+    folder = scratch_folder(spark, "csv-parts")
+    in_order = bodies.union(headers).repartition("part").sortWithinPartitions("part", "block", "place")
+    in_order.select("part", "line").write.partitionBy("part").option("maxRecordsPerFile", 0).text(folder)
+    return f"{folder}/part=*/*.txt"

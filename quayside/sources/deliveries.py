@@ -65,7 +65,7 @@ def _line_blocks(deliveries: DataFrame, lines_per_block: int) -> DataFrame:
     )
 
 
-def judge_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def check_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Every non-empty line after a header, with the `reason` it is broken or null if it is sound.
 
     The other columns are `file_id`, `line_no` (from 1, counting the header and empty lines),
@@ -90,7 +90,7 @@ def judge_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
 
 
 def field_named(name: str) -> Column:
-    """The verbatim text that a row of `judge_lines` has under a lower-case header name.
+    """The verbatim text that a row of `check_lines` has under a lower-case header name.
 
     The first of two equal names wins. An absent column or an empty field gives null.
     """
@@ -99,15 +99,15 @@ def field_named(name: str) -> Column:
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:
-    """The rows of `judge_lines` that have no fault."""
+    """The rows of `check_lines` that have no fault."""
     return lines.where(F.col("reason").isNull())
 
 
 def sound_records(lines: DataFrame, columns: Sequence[str] = DELIVERED_COLUMNS) -> DataFrame:
-    """The sound rows of `judge_lines` as `file_id` and the text of `columns`."""
+    """The sound rows of `check_lines` as `file_id` and the text of `columns`."""
     return sound_lines(lines).select("file_id", *map(field_named, columns))
 
 
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """The sound lines of all files under one schema. Only years and values are typed, so codes keep their zeros."""
-    return read_numbers(sound_records(judge_lines(deliveries)))
+    return read_numbers(sound_records(check_lines(deliveries)))

@@ -30,7 +30,7 @@ file_headers AS (
     SELECT file_id, raw_line AS header, [lower(trim(f, ' ')) FOR f IN fields] AS headings
     FROM file_lines WHERE line_no = 1
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *, CASE
         WHEN raw_line = header THEN 'repeated_header'
         WHEN len(fields) = 0 THEN 'bad_quoting'
@@ -49,5 +49,5 @@ delivered AS (
            nullif(fields[list_position(headings, 'yearnum')], '') AS yearnum,
            nullif(fields[list_position(headings, 'foodvalue')], '') AS foodvalue,
            nullif(fields[list_position(headings, 'tariffcode')], '') AS tariffcode
-    FROM judged_lines WHERE reason IS NULL
+    FROM checked_lines WHERE reason IS NULL
 )

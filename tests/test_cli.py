@@ -51,6 +51,13 @@ def test_a_stream_runs_until_it_has_caught_up(spark, landing, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/bronze").count() == 2
 
 
+def test_a_stream_takes_the_schema_of_its_own_csv(spark, landing, tmp_path):
+    columns = ", ".join(f"{name} string" for name in [*HEADER.split(","), "Code"])
+    paths = ["--silver", f"{tmp_path}/silver", "--checkpoint", f"{tmp_path}/checkpoint"]
+    main(["stream-silver", "--raw", landing, "--raw-format", "csv", "--raw-schema", columns, *paths])
+    assert listed(spark.read.parquet(f"{tmp_path}/silver"), "Country", "Code") == [("NORTH", "007")]
+
+
 def test_an_input_is_never_overwritten(spark, landing):
     with pytest.raises(ValueError, match="overlaps"):
         main(["store-by-year", "--raw", landing, "--raw-format", "csv", "--path", landing])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import decode_file, split_fields, unquote
 from quayside.plans import intake
-from quayside.sources.deliveries import judge_lines, read_delivery_folder, scan_deliveries
+from quayside.sources.deliveries import check_lines, read_delivery_folder, scan_deliveries
 from tests.builders import HEADER, bag, deliveries_of, delivery, frame, listed
 from tests.failures import stopped_at
 
@@ -42,7 +42,7 @@ def test_fields_come_back_as_a_csv_writer_got_them(spark):
 
 def test_line_numbers_run_on_across_blocks(spark):
     body = [LINE, "", "short", HEADER, LINE, '"open', LINE + ",", LINE]
-    lines = judge_lines(deliveries_of(spark, delivery(1, "\r\n".join([HEADER, *body]))), lines_per_block=3)
+    lines = check_lines(deliveries_of(spark, delivery(1, "\r\n".join([HEADER, *body]))), lines_per_block=3)
     assert dict(listed(lines, "line_no", "reason")) == {
         2: None,
         4: "too_few_fields",

@@ -17,6 +17,7 @@ from quayside.runtime.filesystem import exists, read_record, require_apart, writ
 from quayside.runtime.scratch import materialise, scratch_folder, scratch_scope
 from quayside.runtime.session import session_settings
 from quayside.sources.csv_files import csv_scan, csv_sink, csv_text, numbered_records, single_csv_sink
+from quayside.sources.csv_splitting import split_csv_files, worth_splitting
 from quayside.sources.documents import document_sink, json_documents, read_documents
 from quayside.sources.parquet import parquet_sink
 from tests.builders import bag, files_in, frame, listed
@@ -46,6 +47,24 @@ def test_stripping_removes_only_outer_spaces_and_controls(spark, tmp_path):
     assert bag(csv_text(spark, str(tmp_path))) == stripped
 
 
+@pytest.mark.parametrize(("encoding", "ending"), [("utf-8", "\n"), ("iso-8859-1", "\r\n")])
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_a_file_cut_into_parts_has_the_same_records(spark, tmp_path, encoding, ending, quoted_line_breaks):
+    rows = random_texts(4000)[:-1] if quoted_line_breaks else [(number, "\xe9") for number in range(6000)]
+    if quoted_line_breaks:
+        rows.insert(2000, ("spans several blocks", "looks like,a record\n" * 900))
+    for name in ("one.csv", "two.csv"):
+        with open(tmp_path / name, "w", encoding=encoding, errors="replace", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([("a", "b"), *rows])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        parts = csv_text(spark, split_csv_files(spark, str(tmp_path)), encoding)
+
+    assert len(parts.inputFiles()) > 10
+    assert bag(parts) == bag(csv_text(spark, str(tmp_path), encoding))
+    assert not worth_splitting(spark, str(tmp_path))
+
+
 def test_any_text_survives_documents(spark, tmp_path):
     rows = random_texts(2000)
     table = frame(spark, rows, "a string, b string")

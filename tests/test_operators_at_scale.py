@@ -173,8 +173,8 @@ def test_wide_blocks_are_multiplied_in_parts(matrix, monkeypatch):
     np.testing.assert_allclose(found, np.triu(matrix.T @ matrix))
 
 
-@pytest.mark.parametrize("quality", [0.95, 1.0])
-def test_neighbours_keep_their_guarantee_even_with_tiny_blocks(spark, matrix, quality):
+@pytest.mark.parametrize("quality", [0.1, 0.95, 1.0])
+def test_neighbours_are_complete_and_good_enough_even_with_tiny_blocks(spark, matrix, quality):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, 0)
@@ -183,4 +183,5 @@ def test_neighbours_keep_their_guarantee_even_with_tiny_blocks(spark, matrix, qu
 
     assert [row.similarity for row in found] == pytest.approx([cosines[int(row.id), int(row.other)] for row in found])
     assert len({(row.id, row.other) for row in found}) == len({(row.id, row.rank) for row in found}) == len(found)
+    assert len(found) == np.minimum((cosines > 0).sum(axis=1), 5).sum()
     assert sum(row.similarity for row in found) >= quality * np.sort(cosines)[:, -5:].sum() - 1e-9
