@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import is_positive, rounded_sum
-from quayside.operators.graphs import ancestors, connected_components
+from quayside.functions.numbers import is_positive, round_measure
+from quayside.operators.graphs import connected_components, sum_upward
 from quayside.operators.marts import TOTAL, commodity_totals
 from quayside.operators.running import running_sums
 from quayside.runtime.scratch import materialise
@@ -29,18 +29,17 @@ def commodity_tree_rollup(silver: DataFrame, commodities: DataFrame, by: Sequenc
 
     Only rows filed against a leaf of the catalogue count, once for each heading even if links loop.
     """
-    listed = commodities.select(F.col("commodity_id").alias("node"))
-    parents = commodities.select(F.col("parent_id").alias("node")).dropna().distinct()
-    links = commodities.select("commodity_id", "parent_id").dropna().toDF("node", "target")
-    paths = ancestors(listed.join(parents, "node", "left_anti"), links)
+    catalogue = commodities.select("commodity_id", "parent_id").toDF("node", "target")
+    parents = catalogue.select(F.col("target").alias("node")).distinct()
+    leaves, headings = catalogue.join(parents, "node", "left_anti"), catalogue.join(parents, "node", "left_semi")
     by_line = silver.groupBy(F.col("commodity_id").alias("node"), *by).agg(
-        F.count("*").alias("rows"), F.sum("foodvalue").alias("amount")
-    )
-    return (
-        by_line.join(paths.join(listed.toDF("target"), "target", "left_semi"), "node")
-        .groupBy(F.col("target").alias("commodity_id"), *by)
-        .agg(F.count("*").alias("leaf_count"), F.sum("rows").alias("fact_rows"), rounded_sum("amount").alias(TOTAL))
+        F.lit(1).cast("long").alias("leaf_count"), F.count("*").alias("fact_rows"), F.sum("foodvalue").alias(TOTAL)
     )
+    lines = materialise(by_line.join(leaves, "node"), "lines")
+    handed_up = lines.withColumn("node", F.col("target")).drop("target").dropna(subset="node")
+    above = sum_upward(handed_up, headings.dropna(), by).join(catalogue, "node", "left_semi")
+    totals = lines.drop("target").unionByName(above)
+    return totals.withColumnRenamed("node", "commodity_id").withColumn(TOTAL, round_measure(TOTAL))
 
 
 def commodity_families(commodities: DataFrame, recodes: DataFrame) -> DataFrame:

@@ -3,34 +3,14 @@
 Every pass is stored, which keeps plans short and lets Spark split the joins of much-linked nodes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.runtime.scratch import materialise, materialise_counted
 
 
-def _followed(paths: DataFrame, links: DataFrame) -> DataFrame:
-    """`paths` with every `target` moved one link further; paths that cannot go on are dropped."""
-    onward = links.select(F.col("node").alias("target"), F.col("target").alias("beyond"))
-    return paths.join(onward, "target").withColumn("target", F.col("beyond")).select(paths.columns)
-
-
-def ancestors(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair each `node` of `starts` with every `target` on its way up, itself included, once each.
-
-    `links` has at most one `target` per `node`. Its stride doubles with every pass.
-    """
-    reached = starts.select("node", F.col("node").alias("target"), F.lit(True).alias("reached"))
-    strides = links.select("node", "target", F.lit(False).alias("reached"))
-    state, pairs = materialise_counted(reached.union(strides), "ancestors", F.count_if("reached"))
-    earlier = 0
-    while pairs > earlier:
-        earlier = pairs
-        grown = state.where("reached").union(_followed(state, state.where(~F.col("reached"))))
-        state, pairs = materialise_counted(grown.distinct(), "ancestors", F.count_if("reached"))
-    return state.where("reached").select("node", "target")
-
-
 def chain_ends(links: DataFrame) -> DataFrame:
     """Pair each `node` with the `target` at which its chain of links stops.
 
@@ -82,3 +62,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(contractions):
         labels = _renamed(leaders, "component", labels)
     return labels
+
+
+def _strides(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """The links over 1, 2, 4, ... steps, until every way has ended or looped, and any nodes on loops."""
+    strides, earlier = [], None
+    while True:
+        stride = materialise(links, "stride")
+        targets = stride.select(F.col("target").alias("node")).distinct()
+        remaining = targets.count()
+        if remaining in (0, earlier):
+            return strides, targets if remaining else None
+        strides.append(stride)
+        earlier = remaining
+        links = stride.toDF("node", "halfway").join(stride.toDF("halfway", "target"), "halfway").drop("halfway")
+
+
+def sum_upward(amounts: DataFrame, links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the amounts of each `node` to every node on its way up, once each and apart for each of `keys`.
+
+    `links` has at most one `target` per `node`; the other columns of `amounts` are summed. Sums move
+    up by 1, 2, 4, ... steps, so no pass holds more rows than the result, however deep the tree is.
+    A loop is summed as one node, whose total all its members share.
+    """
+    strides, looping = _strides(links)
+    if looping is not None:
+        loops = materialise(connected_components(links.join(looping, "node")), "loops")
+        forest = _renamed(links.join(looping, "node", "left_anti"), "target", loops)
+        totals = sum_upward(_renamed(amounts, "node", loops), forest, keys)
+        return _renamed(totals, "node", loops.select("component", "node"))
+
+    sums = [F.sum(name).alias(name) for name in amounts.drop("node", *keys).columns]
+    totals = amounts.groupBy("node", *keys).agg(*sums)
+    for stride in strides:
+        shared = totals.join(stride, "node", "left").withColumn("node", F.explode(F.array("node", "target")))
+        totals = shared.dropna(subset="node").groupBy("node", *keys).agg(*sums)
+    return totals

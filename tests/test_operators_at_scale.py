@@ -94,10 +94,13 @@ def links(chance):
     return {**tangle, **{node: node + 1 for node in range(100, 170)}, 200: 201, 201: 200, 202: 202}
 
 
-def test_ancestors_of_long_chains_and_loops(spark, links):
-    starts = [*range(0, 70, 3), 100, 200, 202]
-    found = graphs.ancestors(frame(spark, zip(starts), "node long"), frame(spark, links.items(), LINKS))
-    assert bag(found) == Counter((node, above) for node in starts for above in walk(node, links)[0])
+def test_amounts_reach_each_node_above_once_through_long_chains_and_loops(spark, links, chance):
+    amounts = [(node, chance.choice(["a", None]), chance.randrange(1, 99)) for node in [*links, *links, 999]]
+    expected = Counter()
+    for node, key, amount in amounts:
+        expected.update({(above, key): amount for above in walk(node, links)[0]})
+    tables = frame(spark, amounts, "node long, key string, amount long"), frame(spark, links.items(), LINKS)
+    assert bag(graphs.sum_upward(*tables, ["key"])) == Counter((*cell, total) for cell, total in expected.items())
 
 
 def test_chain_ends_of_long_chains_and_loops(spark, links):
