@@ -1,6 +1,6 @@
 """Estimates for money figures that were withheld or cannot be read."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite, nan_to_null
@@ -12,10 +12,9 @@ SUNDAY = 6
 _CELL = ["commodity", "country", "yearnum"]
 
 
-def _cell_estimates(figures: DataFrame, known: Column) -> DataFrame:
-    """Per commodity, country and year, the mean log `level` of its known figures, and an `estimate`."""
+def _with_estimates(cells: DataFrame) -> DataFrame:
+    """Give each cell an `estimate` from its own `level`, or else from the levels around it."""
     level, year = F.col("level"), F.col("yearnum").cast("double")
-    cells = figures.groupBy(*_CELL).agg(F.avg(F.when(known, F.log1p("foodvalue"))).alias("level"))
 
     def nearest_known(order: Column) -> Column:
         up_to_here = Window.partitionBy("commodity", "country").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -28,7 +27,7 @@ def _cell_estimates(figures: DataFrame, known: Column) -> DataFrame:
     progress = F.try_divide(year - before["year"], after["year"] - before["year"])
     between = before["level"] + (after["level"] - before["level"]) * progress
     estimate = F.coalesce(between, before["level"], after["level"], "usual")
-    return surrounded.select(*_CELL, level, estimate.alias("estimate"))
+    return surrounded.select(*cells.columns, estimate.alias("estimate"))
 
 
 def impute_missing_values(
@@ -44,10 +43,14 @@ def impute_missing_values(
     figures = clean_but_for_value(raw, rules).withColumn("foodvalue", nan_to_null("foodvalue"))
     held_out = F.weekday("reported_at").eqNullSafe(held_out_weekday)
     known = ~held_out & (F.col("foodvalue") >= 0) & is_finite("foodvalue")
-    cells = materialise(_cell_estimates(figures, known), "estimates")
-
-    wanted = figures.where(held_out | F.col("foodvalue").isNull())
-    estimate = F.coalesce("estimate", cells.agg(F.avg("level")).scalar(), F.lit(0.0))
-    return spread_join(wanted, cells.drop("level"), _CELL).select(
-        "record_id", *_CELL, F.col("foodvalue").alias("actual_value"), F.expm1(estimate).alias("estimated_value")
+    wanted = held_out | F.col("foodvalue").isNull()
+    cells = figures.groupBy(*_CELL).agg(
+        F.avg(F.when(known, F.log1p("foodvalue"))).alias("level"), F.bool_or(wanted).alias("wanted")
+    )
+    overall = Observation()
+    estimated = _with_estimates(cells).observe(overall, F.avg("level").alias("level"))
+    estimates = materialise(estimated.where("wanted").select(*_CELL, "estimate"), "estimates")
+    value = F.expm1(F.coalesce("estimate", F.lit(overall.get["level"] or 0.0)))
+    return spread_join(figures.where(wanted), estimates, _CELL).select(
+        "record_id", *_CELL, F.col("foodvalue").alias("actual_value"), value.alias("estimated_value")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
-from quayside.operators.joins import null_safe_join
+from quayside.operators.joins import spread_join
 from quayside.operators.ordering import top_k_per_group
+from quayside.runtime.scratch import materialise
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.parquet import parquet_sink
 
@@ -25,10 +26,15 @@ def estimate_country_totals(sample: DataFrame) -> DataFrame:
 
 
 def stratified_sample(silver: DataFrame, rows_per_stratum: int = 20, seed: int = 1) -> DataFrame:
-    """An audit sample of equal size from every year and category, drawn without replacement."""
-    rows = silver.select("record_id", *FIGURE_COLUMNS)
-    stratum = ["yearnum", "category"]
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
-    drawn = top_k_per_group(rows.withColumn("lot", F.rand(seed)), stratum, ["lot"], rows_per_stratum, "draw")
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(rows_per_stratum))
-    return null_safe_join(drawn.drop("lot", "draw"), sizes, stratum).withColumn("weight", weight)
+    """An audit sample of equal size from every year and category, drawn without replacement.
+
+    Every row draws a lot and the lowest lots win. Lots too high to have a chance are discarded
+    before sorting (Meng, "Scalable simple random sampling and stratified sampling", 2013); the
+    odds that this leaves a stratum short are below 1e-50.
+    """
+    rows, stratum = silver.select("record_id", *FIGURE_COLUMNS), ["yearnum", "category"]
+    sizes = materialise(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")), "strata")
+    lots = spread_join(rows.withColumn("lot", F.rand(seed)), sizes, stratum)
+    contenders = lots.where(F.col("lot") * F.col("stratum_rows") < 4 * rows_per_stratum + 150)
+    drawn = top_k_per_group(contenders, stratum, ["lot"], rows_per_stratum, "draw").drop("lot", "draw")
+    return drawn.withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(rows_per_stratum)))

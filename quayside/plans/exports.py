@@ -1,6 +1,7 @@
 """Jobs that hand the lake's contents to dashboards and document stores."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,13 @@ def publish_documents(spark: SparkSession, lake: Lake) -> int:
     return written
 
 
-def export_fact_documents(silver: DataFrame, target: str, format: str = "json") -> int:
+def export_fact_documents(
+    silver: DataFrame, target: str, format: str = "json", options: Mapping[str, str] | None = None
+) -> int:
     """Replace a collection with one flat document per silver row; return how many were written."""
     present = {name.lower() for name in silver.columns}
     fields = [F.col(name).alias(name) for name in FACT_FIELDS if name.lower() in present]
-    return document_sink(silver.select(fields), target, format)
+    return document_sink(silver.select(fields), target, format, **(options or {}))
 
 
 def commodity_profiles(silver: DataFrame) -> DataFrame:
@@ -86,6 +89,8 @@ def commodity_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
-def export_commodity_profiles(silver: DataFrame, target: str, format: str = "json") -> int:
+def export_commodity_profiles(
+    silver: DataFrame, target: str, format: str = "json", options: Mapping[str, str] | None = None
+) -> int:
     """Replace a collection with one nested document per commodity; return how many were written."""
-    return document_sink(commodity_profiles(silver), target, format)
+    return document_sink(commodity_profiles(silver), target, format, **(options or {}))

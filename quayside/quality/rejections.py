@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import computed_once
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean, rejection_reason
 from quayside.operators.joins import spread_join
 from quayside.runtime.filesystem import require_apart
@@ -15,7 +16,7 @@ def quarantine_rejected_facts(
     """Write the kept rows to `silver`; write and return the others, unchanged, with their `reason`."""
     require_apart(raw.sparkSession, silver, quarantine)
     parquet_sink(clean(raw, rules), silver)
-    checked = raw.withColumn("reason", rejection_reason(rules))
+    checked = raw.withColumn("reason", computed_once(rejection_reason(rules)))
     return parquet_sink(checked.where(F.col("reason").isNotNull()), quarantine)
 
 
