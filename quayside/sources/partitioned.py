@@ -61,8 +61,11 @@ class PartitionedTable:
         """
         current = self.recover()
         stored = self.read()
-        losing = spread_join(stored, keys, keys.columns, "left_semi").select(self.column)
-        touched = [row[0] for row in losing.union(rows.select(self.column)).distinct().collect()]
+        touched = self._partitions_of(rows)
+        others = set(self.partitions()).difference(touched)
+        if others:
+            elsewhere = stored.where(F.col(self.column).isin(others))
+            touched += self._partitions_of(spread_join(elsewhere, keys, keys.columns, "left_semi"))
         kept = spread_join(stored.where(F.col(self.column).isin(touched)), keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows, allowMissingColumns=True).to(self.schema)
         self._rewrite(merged, touched, current + 1 if version is None else version)
@@ -88,6 +91,9 @@ class PartitionedTable:
     def _staged_rows(self) -> str:
         return f"{self.path}/_merge/rows"
 
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [value for (value,) in rows.select(self.column).distinct().collect()]
+
     def _no_rows(self) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(columns).limit(0)

@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from quayside.plans import exports, layers, outputs, refresh, warehouse, yearly
+from quayside.runtime.session import session_settings
 from quayside.schemas import COUNTRY_MART
 from quayside.sources import catalog
 from quayside.sources.parquet import parquet_scan, parquet_sink
@@ -56,6 +58,15 @@ def test_landing_keeps_every_row_and_never_doubles(spark, source, lake):
     assert listed(bronze, "Country")[2] == (None,)
 
 
+def test_a_source_that_is_cut_up_lands_the_same(spark, source, lake, monkeypatch):
+    whole = layers.ingest_bronze(spark, source, lake), bag(layers.read_bronze(spark, lake))
+    monkeypatch.setattr(layers, "worth_splitting", lambda *_: True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "80"}):
+        assert (layers.ingest_bronze(spark, source, lake), bag(layers.read_bronze(spark, lake))) == whole
+    assert len(files_in(lake.bronze)) > 1
+    assert Path(source).read_text() == SOURCE
+
+
 def test_a_declared_schema_keeps_codes_through_to_silver(spark, source, lake):
     layers.ingest_bronze(spark, source, lake, StructType.fromDDL("Code string"))
     report = layers.build_silver(spark, lake)
@@ -159,6 +170,36 @@ def test_documents_outlast_an_unreadable_mart_but_not_an_empty_one(spark, lake):
     assert documents_in(lake.documents) == []
 
 
+def test_a_connector_gets_the_collection_its_options_and_the_rows(spark, lake, tmp_path):
+    class Recorder(DataSourceWriter):
+        def __init__(self, options, overwrite):
+            self.options, self.overwrite = options, overwrite
+
+        def write(self, rows):
+            for row in rows:
+                received = [self.options["collection"], self.overwrite, row.asDict()]
+                Path(self.options["connection.uri"]).write_text(json.dumps(received))
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        """A made-up connector that notes what it is sent."""
+
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def writer(self, schema, overwrite):
+            return Recorder(dict(self.options), overwrite)
+
+    spark.dataSource.register(StandIn)
+    write_mart(spark, lake.country_mart, ("A", 1.0))
+    options = {"connection.uri": str(tmp_path / "received")}
+    remote = replace(lake, documents="totals", document_format="mongodb", document_options=options)
+    assert exports.publish_documents(spark, remote) == 1
+    received = json.loads((tmp_path / "received").read_text())
+    assert received == ["totals", True, {"Country": "A", "TotalValue_MillionUSD": 1.0}]
+
+
 def test_fact_documents_have_the_published_fields(spark, tmp_path):
     silver = silver_of(spark, fact(1, category=None, footnote=""), fact(2, commodity=None, footnote='a\n"b"'))
     assert exports.export_fact_documents(silver, str(tmp_path)) == 2
