@@ -14,7 +14,7 @@ def _money_and_quantity(raw: DataFrame, keys: list[str]) -> DataFrame:
     quantities = F.map_from_arrays(F.lit(list(QUANTITY_UNITS)), F.array(totals[1:]))
     return (
         clean(raw, ALL_UNIT_RULES)
-        .dropna(subset=[key for key in keys if key not in ("country", "yearnum")])
+        .dropna(subset=keys)
         .groupBy(*keys)
         .agg(totals[0].alias(TOTAL), quantities.alias("quantities"))
         .select(*keys, TOTAL, F.explode("quantities").alias("uom", "quantity"))

@@ -12,7 +12,6 @@ from quayside.operators.marts import TOTAL
 from quayside.runtime.scratch import materialise
 from quayside.schemas import SILVER
 from quayside.sources import catalog
-from quayside.sources.parquet import parquet_scan
 from quayside.sources.partitioned import PartitionedTable
 
 
@@ -21,11 +20,11 @@ def _table_for(silver: DataFrame, path: str) -> PartitionedTable:
 
 
 def open_by_year(spark: SparkSession, path: str) -> PartitionedTable:
-    """The existing silver table at `path`, with any merge that was stopped halfway completed."""
+    """The existing silver table at `path`, with the columns of all its files and any stopped merge completed."""
     table = PartitionedTable(spark, path, "yearnum", SILVER)
     table.recover()
     if table.partitions():
-        return replace(table, schema=parquet_scan(spark, path).schema)
+        return replace(table, schema=spark.read.parquet(path, mergeSchema=True).schema)
     if spark.read.schema(SILVER).parquet(path).inputFiles():
         raise ValueError(f"{path} is not stored by year")
     return table

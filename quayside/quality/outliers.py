@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
-from quayside.operators.joins import spread_join
+from quayside.operators.joins import ROWS_PER_TASK, spread_join
 from quayside.operators.quantiles import exact_percentiles
 from quayside.runtime.scratch import materialise, materialise_counted
 
@@ -38,7 +38,7 @@ def _levels_by_ranking(rows: DataFrame) -> DataFrame:
 
 
 def flag_value_outliers(
-    silver: DataFrame, threshold: float = 3.5, min_rows: int = 5, rows_per_task: int = 100_000
+    silver: DataFrame, threshold: float = 3.5, min_rows: int = 5, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The rows whose modified z-score within their commodity and country exceeds `threshold`.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField, StructType
 
@@ -25,8 +25,8 @@ READ_OPTIONS = {
 ROWS_PER_FILE = 1_000_000
 
 
-def _reader(spark: SparkSession, encoding: str, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**READ_OPTIONS).options(encoding=encoding, multiLine=multiline)
+def _read(spark: SparkSession, path: str, encoding: str, multiline: bool, **options: bool) -> DataFrame:
+    return spark.read.options(**READ_OPTIONS).csv(path, encoding=encoding, multiLine=multiline, **options)
 
 
 def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = True) -> DataFrame:
@@ -35,9 +35,12 @@ def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8", multiline:
     Files whose headers disagree are an error. A file that may hold line breaks inside quotes has to
     be read from its start by one task; pass `multiline=False` to let Spark split large files.
     """
-    text = _reader(spark, encoding, multiline).csv(path)
+    text = _read(spark, path, encoding, multiline)
     if not text.columns:
         raise ValueError(f"{path} has no CSV header")
+    # Spark appends its position to a nameless or repeated column, and no header would then match.
+    if any(name.endswith(str(place)) for place, name in enumerate(text.columns)):
+        return _read(spark, path, encoding, multiline, enforceSchema=True)
     return text
 
 
@@ -49,7 +52,7 @@ def infer_csv_schema(
     Columns that look like decimals or booleans remain text, since Spark would take `12,5` for 125.
     """
     with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        inferred = _reader(spark, encoding, multiline).csv(path, inferSchema=True).schema
+        inferred = _read(spark, path, encoding, multiline, inferSchema=True).schema
     doubtful = (DecimalType, BooleanType)
     return StructType(
         [

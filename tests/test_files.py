@@ -101,6 +101,11 @@ def test_files_with_other_headers_are_not_misread(spark, tmp_path):
         csv_text(spark, str(tmp_path)).collect()
 
 
+def test_nameless_and_repeated_columns_get_numbered_names(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",a,a\n1,2,3\n")
+    assert csv_text(spark, str(tmp_path)).first().asDict() == {"_c0": "1", "a1": "2", "a2": "3"}
+
+
 def test_single_file_is_sorted_and_has_one_header(spark, tmp_path):
     table = frame(spark, [(3, 'a "b", c'), (1, None), (2, " x ")], "n int, text string").repartition(3)
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):

@@ -101,6 +101,14 @@ def test_compaction_rewrites_only_scattered_years(spark, tmp_path):
     assert files_in(tmp_path / "yearnum=2019") == untouched
 
 
+def test_compaction_keeps_columns_that_only_some_files_have(spark, tmp_path):
+    yearly.store_by_year(raw_of(spark, fact(1, yearnum=2019), fact(2)), str(tmp_path))
+    yearly.append_by_year(raw_of(spark, fact(3)).withColumn("port", F.lit("Quay")), str(tmp_path))
+    yearly.compact_years(spark, str(tmp_path))
+    compacted = spark.read.parquet(str(tmp_path / "yearnum=2020"))
+    assert dict(listed(compacted, "record_id", "port")) == {2: None, 3: "Quay"}
+
+
 def test_sync_reveals_files_in_new_and_existing_years(spark, lake):
     table = f"{lake.database}.imports"
     catalog.ensure_database(spark, lake.database, lake.database_location)
