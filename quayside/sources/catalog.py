@@ -82,7 +82,11 @@ def sync_table(spark: SparkSession, name: str) -> None:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by its name. A missing table is an error."""
+    """A catalog table by its name. A missing table is an error.
+
+    The session's cached file listing is dropped first, as a job may have rebuilt the folder since.
+    """
+    spark.catalog.refreshTable(_identifier(name))
     return spark.table(_identifier(name))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayside import Lake
+from quayside.runtime.scratch import scratch_scope
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
@@ -30,6 +31,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def own_scratch_space(spark):
+    with scratch_scope(spark):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     database = f"test_{uuid.uuid4().hex}"

@@ -240,6 +240,13 @@ def test_publishing_replaces_a_declaration_and_the_overview_does_not(spark, lake
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_reports_follow_a_mart_that_was_rebuilt_in_the_same_session(spark, lake):
+    write_mart(spark, lake.country_mart, ("OLD", 1.0))
+    warehouse.publish_catalog(spark, lake)
+    write_mart(spark, lake.country_mart, ("NEW", 1.0))
+    assert listed(warehouse.supplier_report(spark, lake.database), "Pais_Origen") == [("NEW",)]
+
+
 def test_a_mart_at_a_relative_path_is_found_by_its_table(spark, lake):
     nearby = replace(lake, country_mart=os.path.relpath(lake.country_mart))
     write_mart(spark, nearby.country_mart, ("A", 1.0))
