@@ -146,11 +146,12 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert not exists(spark, str(Path(inner.inputFiles()[0]).parent))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(tmp_path):
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/q")
+    shared = tmp_path.as_uri()
+    assert scratch_folder(cluster({"spark.checkpoint.dir": f"{shared}/"}), "x").startswith(f"{shared}/quayside-x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
