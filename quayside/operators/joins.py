@@ -22,12 +22,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _salted(
     large: DataFrame, other: DataFrame, keys: list[str], salt: str, rows_per_task: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -60,14 +54,12 @@ def spread_join(
 ) -> DataFrame:
     """`null_safe_join` for a left side in which one key may hold any share of the rows.
 
-    A small right side is broadcast. Otherwise a sample finds the hot keys, which are salted.
+    A sample finds the hot keys, which are salted. Spark still broadcasts a side that it knows to be small.
     Adaptive execution alone would not do: it goes by compressed size, and so overlooks millions
     of copies of one row. With `hot_right`, for inner joins, the right side is salted as well.
     """
     if hot_right and how != "inner":
         raise ValueError("Only an inner join can be salted on both sides")
-    if not hot_right and _fits_broadcast(right):
-        return null_safe_join(left, F.broadcast(right), keys, how)
     left, right, join_keys = _salted(left, right, list(keys), "_left_salt", rows_per_task)
     if hot_right:
         right, left, join_keys = _salted(right, left, join_keys, "_right_salt", rows_per_task)

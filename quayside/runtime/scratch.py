@@ -4,28 +4,32 @@ A written table cuts a long lineage, outlives lost executors, and tells the plan
 so that it is broadcast only while it really is small.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.runtime.filesystem import resolve
+from quayside.runtime.session import session_settings
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder. A one-process session without one uses the folder that ends with it."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -49,11 +53,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a scratch table and return that table."""
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession, label))
 
 
 def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[DataFrame, int]:
@@ -61,3 +69,10 @@ def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[Dat
     observation = Observation()
     table = materialise(df.observe(observation, counter.alias("counted")), label)
     return table, observation.get["counted"]
+
+
+def materialise_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `steps` returns, and release the scratch tables that it made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _stored(steps(), path)
