@@ -2,10 +2,12 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.chat import format_conversations, thread_messages
 from quayside.llm.decontamination import flag_contamination
+from quayside.llm.pages.extraction import extract_main_text, starter_model
 from quayside.llm.quality import fit_language_references, judge_quality
 from quayside.llm.sentence_dedup import remove_repeated_sentences
 from quayside.llm.simhash import near_duplicate_groups
@@ -14,19 +16,27 @@ from quayside.llm.suffix_dedup import remove_repeated_bytes
 from quayside.llm.tables import load_corpus_table
 from quayside.llm.text import or_empty
 from quayside.llm.token_counts import count_tokens
+from quayside.llm.toxicity import fit_toxicity_model, score_toxicity
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+TOXIC_FROM = 0.7
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_corpus_table(spark, tables_dir, "documents")
 
 
-def _n_bytes():
+def _n_bytes() -> Column:
     return F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
 
 
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's article as plain text, and its length."""
+    pages = extract_main_text(load_corpus_table(spark, tables_dir, "pages"), starter_model())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(_documents(spark, tables_dir))
@@ -56,6 +66,20 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity with its evidence. A third of the labels is held out to test the scores on."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity_model(docs, load_corpus_table(spark, tables_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "neighbours", "cues")
+
+
+def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation as training text, in reply order and without quotations."""
+    return format_conversations(thread_messages(load_corpus_table(spark, tables_dir, "conversations")))
+
+
 def contamination_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, with the first such passage as evidence."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
