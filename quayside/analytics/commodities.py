@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_positive, round_measure
 from quayside.operators.graphs import connected_components, sum_upward
+from quayside.operators.joins import spread_join
 from quayside.operators.marts import TOTAL, commodity_totals
 from quayside.operators.running import running_sums
 from quayside.runtime.scratch import materialise
@@ -45,9 +46,9 @@ def commodity_tree_rollup(silver: DataFrame, commodities: DataFrame, by: Sequenc
 def commodity_families(commodities: DataFrame, recodes: DataFrame) -> DataFrame:
     """Group lines that were renamed, split or merged into families, each named by its smallest id."""
     links = recodes.select("old_commodity_id", "new_commodity_id").toDF("node", "target")
-    linked = materialise(connected_components(links), "components")
+    linked = connected_components(links)
     families = linked.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
-    members = linked.join(materialise(families, "families"), "component")
+    members = spread_join(linked, families, ["component"])
     named = links.select(F.explode(F.array("node", "target")).alias("node")).dropna()
     lines = named.union(commodities.select("commodity_id")).distinct()
     return lines.join(members, "node", "left").select(

@@ -1,38 +1,43 @@
 """Following links to any depth. Each routine needs about log(n) passes and tolerates loops.
 
-Every pass is stored, which keeps plans short and lets Spark split the joins of much-linked nodes.
+Every pass is stored, which keeps plans short. The joins of much-linked nodes are salted, so that no
+task gets much over `rows_per_task` rows of one node.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.runtime.scratch import materialise, materialise_counted
+from quayside.operators.joins import ROWS_PER_TASK, spread_join
+from quayside.runtime.scratch import materialise, materialise_counted, materialise_outcome
 
 
-def chain_ends(links: DataFrame) -> DataFrame:
+def chain_ends(links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Pair each `node` with the `target` at which its chain of links stops.
 
     `links` has at most one `target` per `node`. Nodes whose chain runs into a loop are left out.
     """
-    state = links.select("node", "target", F.lit(False).alias("ended"))
-    ended, earlier = 0, -1
-    while ended > earlier:
-        earlier = ended
-        onward = state.toDF("target", "beyond", "ended_beyond")
-        moved = state.join(onward, "target", "left").select(
-            "node",
-            F.coalesce("beyond", "target").alias("target"),
-            F.coalesce("ended_beyond", F.lit(True)).alias("ended"),
-        )
-        state, ended = materialise_counted(moved, "chains", F.count_if("ended"))
-    return state.where("ended").select("node", "target")
-
-
-def _renamed(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+
+    def follow() -> DataFrame:
+        unfollowed = links.select("node", "target", F.lit(False).alias("ended"))
+        state, size = materialise_counted(unfollowed, "chains", F.count("*"))
+        ended, earlier = 0, -1
+        while earlier < ended < size:
+            earlier = ended
+            onward = state.toDF("target", "beyond", "ended_beyond")
+            moved = spread_join(state, onward, ["target"], "left", rows_per_task=rows_per_task, rows_per_key=size)
+            moved = moved.select("node", F.coalesce("beyond", "target"), F.coalesce("ended_beyond", F.lit(True)))
+            state, ended = materialise_counted(moved.toDF(*state.columns), "chains", F.count_if("ended"))
+        return state.where("ended").select("node", "target")
+
+    return materialise_outcome(links.sparkSession, "chain-ends", follow)
+
+
+def _renamed(df: DataFrame, column: str, leaders: DataFrame, join: Callable[..., DataFrame] = spread_join) -> DataFrame:
     """Replace the nodes in `column` by their leader, where they have one."""
-    joined = df.join(leaders.toDF(column, "_leader"), column, "left")
+    joined = join(df, leaders.toDF(column, "_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).select(df.columns)
 
 
@@ -42,55 +47,63 @@ def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return materialise_counted(ends.distinct(), "edges", F.count("*"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label every `node` that is linked to another with a `component`: one of the component's nodes.
 
     Direction does not matter. Each pass merges every node into its neighbour with the lowest hash,
     which shrinks the graph by a constant factor on average, whatever its shape. This is randomised
     contraction (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, remaining = _simple_edges(links)
-    contractions = []
-    while remaining:
-        neighbours = edges.select(F.explode(F.array("node", "target")).alias("member"), "node", "target")
-        choices = neighbours.select("member", F.explode(F.array("node", "target")).alias("choice"))
-        lot = F.xxhash64(F.lit(len(contractions)), "choice")
-        leaders = materialise(choices.groupBy("member").agg(F.min_by("choice", lot).alias("leader")), "leaders")
-        contractions.append(leaders.toDF("node", "component"))
-        edges, remaining = _simple_edges(_renamed(_renamed(edges, "node", leaders), "target", leaders))
-    labels = edges.toDF("node", "component")
-    for leaders in reversed(contractions):
-        labels = _renamed(leaders, "component", labels)
-    return labels
-
-
-def _strides(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+
+    def contract() -> DataFrame:
+        edges, remaining = _simple_edges(links)
+        contractions = []
+        while remaining:
+            join = partial(spread_join, rows_per_task=rows_per_task, rows_per_key=remaining + 1)
+            neighbours = edges.select(F.explode(F.array("node", "target")).alias("member"), "node", "target")
+            choices = neighbours.select("member", F.explode(F.array("node", "target")).alias("choice"))
+            lot = F.xxhash64(F.lit(len(contractions)), "choice")
+            leaders = materialise(choices.groupBy("member").agg(F.min_by("choice", lot).alias("leader")), "leaders")
+            contractions.append((leaders.toDF("node", "component"), join))
+            edges, remaining = _simple_edges(_renamed(_renamed(edges, "node", leaders, join), "target", leaders, join))
+        labels = contractions.pop()[0] if contractions else edges.toDF("node", "component")
+        for leaders, join in reversed(contractions):
+            labels = _renamed(leaders, "component", labels, join)
+        return labels
+
+    return materialise_outcome(links.sparkSession, "components", contract)
+
+
+def _strides(links: DataFrame, rows_per_task: int) -> tuple[list[DataFrame], DataFrame | None]:
     """The links over 1, 2, 4, ... steps, until every way has ended or looped, and any nodes on loops."""
     strides, earlier = [], None
     while True:
-        stride = materialise(links, "stride")
+        stride, size = materialise_counted(links, "stride", F.count("*"))
         targets = stride.select(F.col("target").alias("node")).distinct()
-        remaining = targets.count()
+        remaining = size and targets.count()
         if remaining in (0, earlier):
             return strides, targets if remaining else None
         strides.append(stride)
         earlier = remaining
-        links = stride.toDF("node", "halfway").join(stride.toDF("halfway", "target"), "halfway").drop("halfway")
+        halves = stride.toDF("node", "halfway"), stride.toDF("halfway", "target")
+        links = spread_join(*halves, ["halfway"], rows_per_task=rows_per_task, rows_per_key=size).drop("halfway")
 
 
-def sum_upward(amounts: DataFrame, links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def sum_upward(
+    amounts: DataFrame, links: DataFrame, keys: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add the amounts of each `node` to every node on its way up, once each and apart for each of `keys`.
 
     `links` has at most one `target` per `node`; the other columns of `amounts` are summed. Sums move
     up by 1, 2, 4, ... steps, so no pass holds more rows than the result, however deep the tree is.
     A loop is summed as one node, whose total all its members share.
     """
-    strides, looping = _strides(links)
+    strides, looping = _strides(links, rows_per_task)
     if looping is not None:
-        loops = materialise(connected_components(links.join(looping, "node")), "loops")
+        loops = connected_components(links.join(looping, "node"), rows_per_task)
         forest = _renamed(links.join(looping, "node", "left_anti"), "target", loops)
-        totals = sum_upward(_renamed(amounts, "node", loops), forest, keys)
-        return _renamed(totals, "node", loops.select("component", "node"))
+        totals = sum_upward(_renamed(amounts, "node", loops), forest, keys, rows_per_task)
+        return _renamed(materialise(totals, "totals"), "node", loops.select("component", "node"))
 
     sums = [F.sum(name).alias(name) for name in amounts.drop("node", *keys).columns]
     totals = amounts.groupBy("node", *keys).agg(*sums)

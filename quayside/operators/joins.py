@@ -1,10 +1,11 @@
-"""Equi-joins that treat null as a key, and that spread hot keys over many tasks."""
+"""Equi-joins that treat null as a key and spread hot keys over many tasks, and lookups that read little."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import quoted
 from quayside.runtime.scratch import materialise_counted
 
 ROWS_PER_TASK = 50_000
@@ -13,6 +14,7 @@ ROWS_PER_TASK = 50_000
 # Any other key holds less than a ten-thousandth of the rows, and joins as usual.
 _HOTTEST_KEYS = 10_000
 _SAMPLED_PER_TASK = 50
+_PUSHED_RANGES = 64
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,26 +24,43 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def _salted(
-    large: DataFrame, other: DataFrame, keys: list[str], salt: str, rows_per_task: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut the hot keys of `large` into pieces, and copy their partners in `other` to every piece."""
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
+    """The keys that a sample shows to overfill a task, each with the number of `_pieces` it needs."""
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.least(F.ceil(F.count("*") / (fraction * rows_per_task)), F.lit(tasks)).cast("int")
-    sampled = large.select(keys).sample(fraction, seed=1).groupBy(keys).agg(pieces.alias("_pieces"))
+    sampled = rows.select(keys).sample(fraction, seed=1).groupBy(keys).agg(pieces.alias("_pieces"))
     hottest = sampled.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(_HOTTEST_KEYS)
     hot, found = materialise_counted(hottest, "hot-keys", F.count("*"))
-    if not found:
-        return large, other, keys
+    return hot if found else None
 
-    def with_pieces(df: DataFrame) -> DataFrame:
-        return null_safe_join(df, F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
 
+def _with_pieces(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return null_safe_join(rows, F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
+
+
+def _cut(rows: DataFrame, hot: DataFrame, keys: list[str], salt: str) -> DataFrame:
     # The input partition picks the piece, so a retried task sends each row the same way again.
-    cut = with_pieces(large).withColumn(salt, F.spark_partition_id() % F.col("_pieces"))
-    copied = with_pieces(other).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return cut.drop("_pieces"), copied.drop("_pieces"), [*keys, salt]
+    return _with_pieces(rows, hot, keys).withColumn(salt, F.spark_partition_id() % F.col("_pieces")).drop("_pieces")
+
+
+def salt_hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, list[str]]:
+    """The rows, and columns that divide them into groups which fit a task: `keys`, with a salt if any is hot."""
+    hot = _hot_keys(rows, list(keys), rows_per_task)
+    return (rows, list(keys)) if hot is None else (_cut(rows, hot, list(keys), "_salt"), [*keys, "_salt"])
+
+
+def _salted(
+    large: DataFrame, other: DataFrame, keys: list[str], salt: str, rows_per_task: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut the hot keys of `large` into pieces, and copy their partners in `other` to every piece."""
+    hot = _hot_keys(large, keys, rows_per_task)
+    if hot is None:
+        return large, other, keys
+    copied = _with_pieces(other, hot, keys).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return _cut(large, hot, keys, salt), copied.drop("_pieces"), [*keys, salt]
 
 
 def spread_join(
@@ -51,18 +70,36 @@ def spread_join(
     how: str = "inner",
     hot_right: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    rows_per_key: int | None = None,
 ) -> DataFrame:
     """`null_safe_join` for a left side in which one key may hold any share of the rows.
 
     A sample finds the hot keys, which are salted. Spark still broadcasts a side that it knows to be small.
     Adaptive execution alone would not do: it goes by compressed size, and so overlooks millions
-    of copies of one row. With `hot_right`, for inner joins, the right side is salted as well.
+    of copies of one row. With `hot_right`, for inner joins, the right side is salted as well. No sample
+    is drawn if `rows_per_key`, a bound that the caller knows for the left side, fits one task.
     """
     if hot_right and how != "inner":
         raise ValueError("Only an inner join can be salted on both sides")
-    left, right, join_keys = _salted(left, right, list(keys), "_left_salt", rows_per_task)
+    join_keys = list(keys)
+    if rows_per_key is None or rows_per_key > rows_per_task:
+        left, right, join_keys = _salted(left, right, join_keys, "_left_salt", rows_per_task)
     if hot_right:
         right, left, join_keys = _salted(right, left, join_keys, "_right_salt", rows_per_task)
         # Copies can make a side look far smaller on disk than it is, so neither may be broadcast.
         right = right.hint("merge")
     return null_safe_join(left, right, join_keys, how).drop("_left_salt", "_right_salt")
+
+
+def around_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` within a few ranges of the integer `column` that cover all its values in `keys`.
+
+    The ranges reach the scan, so a table stored in the order of `column` is read only around the keys.
+    """
+    lowest, highest = keys.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return table.limit(0)
+    stretch = F.floor(F.col(column) / ((highest - lowest) // _PUSHED_RANGES + 1))
+    ranges = keys.dropna(subset=column).groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    name = quoted(column)
+    return table.where(" OR ".join(f"({name} >= {low} AND {name} <= {high})" for _, low, high in sorted(ranges)))
