@@ -7,6 +7,11 @@ import numpy as np
 import pyarrow as pa
 
 
+def values_of(column: pa.Array) -> Iterator:
+    """The values of a column, each turned into a Python object only when its turn comes."""
+    return (value.as_py() for value in column)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
     """The rows as tuples, of which only `at_once` are Python objects at any time."""
     for batch in batches:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import computed_once
 from quayside.llm.reply_order import in_reply_order
 from quayside.llm.text import let, or_empty, sentences, tokens
-from quayside.operators.joins import null_safe_join, spread_join
+from quayside.operators.joins import spread_join
 from quayside.operators.running import with_neighbours
-from quayside.runtime.scratch import materialise, materialise_outcome
+from quayside.runtime.scratch import materialise, materialise_counted, materialise_outcome
 
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -22,7 +22,6 @@ _LINE = r"(?dms)^```.*?^```[^\n]*|^[^\n]*"
 _QUOTE_MARKS = r"^(?:[ \t]*>)++"
 # How mail and forum software introduces a quotation in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió)\s*:\s*$"
-_MESSAGE = ["conv_id", "place"]
 
 
 def _lines(text: Column) -> Column:
@@ -42,35 +41,62 @@ def _lines(text: Column) -> Column:
     return let(F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), parsed), without_attributions)
 
 
-def _own_text(text: Column, lines: Column) -> Column:
+def _own_text(text: Column) -> Column:
     """The text without quotations and the gaps that they leave. A text that quotes nothing stays as it is."""
-    own = F.concat_ws("\n", F.filter(lines, lambda line: line["depth"] == 0)["body"])
-    tidied = F.btrim(F.regexp_replace(own, r"\n(?:[ \t\r]*+\n){2,}+", "\n\n"), F.lit("\r\n"))
-    return F.when(F.array_max(lines["depth"]) > 0, tidied).otherwise(text)
+
+    def unquoted(lines: Column) -> Column:
+        own = F.concat_ws("\n", F.filter(lines, lambda line: line["depth"] == 0)["body"])
+        tidied = F.btrim(F.regexp_replace(own, r"\n(?:[ \t\r]*+\n){2,}+", "\n\n"), F.lit("\r\n"))
+        return F.when(F.array_max(lines["depth"]) > 0, tidied).otherwise(text)
+
+    return F.when(text.contains(">"), let(_lines(text), unquoted)).otherwise(text)
 
 
 def _passages(messages: DataFrame, min_words: int) -> DataFrame:
     """The hashed sentences and lines of each quote level. Sentences survive re-wrapping; lines need no stops."""
-    levels = messages.select(*_MESSAGE, "turn", "lines", F.explode(F.array_distinct("lines.depth")).alias("depth"))
-    bodies = F.transform(
-        "lines",
-        lambda line: F.when((line["depth"] == F.col("depth")) & line["body"].rlike(r"\S"), line["body"]).otherwise("\n"),
-    )
+    parsed = messages.select("message", computed_once(_lines(F.col("text"))).alias("lines"))
+    levels = parsed.withColumn("depth", F.explode(F.array_distinct("lines.depth")))
+
+    def body_at_this_level(line: Column) -> Column:
+        return F.when((line["depth"] == F.col("depth")) & line["body"].rlike(r"\S"), line["body"]).otherwise("\n")
 
-    def digest(passage: Column) -> Column:
-        return let(tokens(passage), lambda found: F.struct(F.xxhash64(found).alias("passage"), F.size(found).alias("words")))
+    def digest(found: Column) -> Column:
+        return F.struct(F.xxhash64(found).alias("passage"), F.size(found).alias("words"))
 
-    pieces = let(bodies, lambda bodies: F.concat(sentences(F.concat_ws(" ", bodies)), bodies))
-    hashed = levels.select(*_MESSAGE, "turn", "depth", F.inline(F.array_distinct(F.transform(pieces, digest))))
+    def pieces(bodies: Column) -> Column:
+        return F.concat(sentences(F.concat_ws(" ", bodies)), bodies)
+
+    digests = F.transform(let(F.transform("lines", body_at_this_level), pieces), lambda one: let(tokens(one), digest))
+    hashed = levels.select("message", "message.conv_id", "depth", F.inline(F.array_distinct(digests)))
     return hashed.where(F.col("words") >= min_words)
 
 
 def _quotation_links(passages: DataFrame) -> DataFrame:
-    """For each quoting message the `origin` that it quotes at the outermost level, then the most, then the latest."""
-    written = passages.where("depth = 0").groupBy("conv_id", "passage").agg(F.min(F.struct("place", "turn")).alias("origin"))
-    matches = spread_join(passages.where("depth > 0"), written, ["conv_id", "passage"]).where("origin.place < place")
-    quoted = matches.groupBy(*_MESSAGE, "origin", "depth").agg(F.sum("words").alias("words"))
-    return quoted.groupBy(*_MESSAGE).agg(F.max(F.struct(-F.col("depth"), "words", "origin"))["origin"].alias("origin"))
+    """For each quoting `message` the `origin` that it quotes at the outermost level, then the most, then the latest."""
+    written = passages.where("depth = 0").groupBy("conv_id", "passage").agg(F.min("message").alias("origin"))
+    quoted = materialise(passages.where("depth > 0").distinct(), "quotations")
+    matches = spread_join(quoted, written, ["conv_id", "passage"]).where("origin < message")
+    shares = matches.groupBy("message", "origin", "depth").agg(F.sum("words").alias("words"))
+    return shares.groupBy("message").agg(F.max(F.struct(-F.col("depth"), "words", "origin"))["origin"].alias("origin"))
+
+
+def _replies(messages: DataFrame, min_words: int) -> DataFrame:
+    """Per distinct `message`, its `place` in time and the `parent` place that it answers. No text is shuffled."""
+    order = ["turn", "tie"]
+    in_time = with_neighbours(messages.select("message", "message.*").distinct(), ["conv_id"], order)
+    places = materialise(in_time.selectExpr("message", "conv_id", "position AS place", "previous"), "places")
+    links = _quotation_links(materialise(_passages(messages, min_words), "passages"))
+    links, n_links = materialise_counted(links, "links", F.count("*"))
+    origins = places.selectExpr("message AS origin", "place AS quoted_place")
+    by_quotation = F.col("origin").isNotNull()
+    return places.join(spread_join(links, origins, ["origin"], rows_per_key=n_links), "message", "left").select(
+        "message",
+        "conv_id",
+        "place",
+        F.coalesce("quoted_place", F.col("place") - 1).alias("parent"),
+        F.when(by_quotation, F.col("origin.turn")).otherwise(F.col("previous.turn")).alias("reply_to"),
+        by_quotation.alias("by_quotation"),
+    )
 
 
 def thread_messages(messages: DataFrame, min_words: int = 3) -> DataFrame:
@@ -82,27 +108,15 @@ def thread_messages(messages: DataFrame, min_words: int = 3) -> DataFrame:
 
     Repeated rows are one message, and other columns are ignored. A null text is empty, a null
     `conv_id` is one conversation, a null turn comes first, and equal turns go by a hash of role and
-    text. No conversation has to fit into one task.
+    text. An empty table gives no rows. No conversation has to fit into one task.
     """
-
-    def threaded() -> DataFrame:
-        distinct = messages.select("conv_id", "turn", "role", or_empty("text").alias("text")).distinct()
-        tied = distinct.withColumn("tie", F.xxhash64(F.isnull("role"), "role", "text"))
-        ordered = with_neighbours(tied, ["conv_id"], ["turn", "tie"]).withColumnRenamed("position", "place")
-        parsed = ordered.withColumn("lines", computed_once(_lines(F.col("text"))))
-        parsed = materialise(parsed.withColumn("text", _own_text(F.col("text"), F.col("lines"))), "messages")
-        links = _quotation_links(materialise(_passages(parsed, min_words), "passages"))
-        by_quotation = F.col("origin").isNotNull()
-        linked = null_safe_join(parsed, links, _MESSAGE, "left").select(
-            *_MESSAGE,
-            F.coalesce("origin.place", F.col("place") - 1).alias("parent"),
-            F.when(by_quotation, F.col("origin.turn")).otherwise(F.col("previous.turn")).alias("reply_to"),
-            by_quotation.alias("by_quotation"),
-        )
-        placed = null_safe_join(parsed, in_reply_order(linked), _MESSAGE)
-        return placed.select("conv_id", "position", "turn", "role", "text", "reply_to", "by_quotation")
-
-    return materialise_outcome(messages.sparkSession, "threads", threaded)
+    text = or_empty("text")
+    identity = F.struct("conv_id", "turn", F.xxhash64(F.isnull("role"), "role", text).alias("tie"))
+    named = messages.select(identity.alias("message"), "role", text.alias("text"))
+    threads = materialise_outcome(messages.sparkSession, "threads", lambda: in_reply_order(_replies(named, min_words)))
+    own = named.withColumn("text", _own_text(F.col("text"))).dropDuplicates(["message"])
+    columns = ("conv_id", "position", "message.turn", "role", "text", "reply_to", "by_quotation")
+    return own.join(threads, "message").select(*columns)
 
 
 def format_conversations(threaded: DataFrame, template: str = CHAT_ML, messages_per_row: int = 1000) -> DataFrame:

@@ -39,7 +39,9 @@ class SpacedSeeds:
         if not all(mask.startswith("#") and mask.endswith("#") and set(mask) <= set("#-") for mask in self.masks):
             raise ValueError("A mask consists of # and -, with # at both ends")
         placements = [
-            {shift + offset for offset in offsets} for offsets in self.offsets for shift in range(self.window - offsets[-1])
+            {shift + offset for offset in offsets}
+            for offsets in self.offsets
+            for shift in range(self.window - offsets[-1])
         ]
         for replaced in combinations(range(self.window), self.max_substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
@@ -144,8 +146,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """
 
     def findings(found: Column) -> Column:
-        evidence = (found["first"][name].alias(name) for name in ("item_id", "start_token", "end_token", "substitutions"))
-        return F.struct(found.isNotNull().alias("contaminated"), F.zeroifnull(found["n_items"]).alias("n_items"), *evidence)
+        return F.struct(
+            found.isNotNull().alias("contaminated"),
+            F.zeroifnull(found["n_items"]).alias("n_items"),
+            *(found["first"][name].alias(name) for name in ("item_id", "start_token", "end_token", "substitutions")),
+        )
 
     return with_findings(docs, _contaminated(docs, benchmark, seeds), findings)
 

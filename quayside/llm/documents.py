@@ -28,11 +28,16 @@ def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _beside_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their key in spare columns, so that a join shuffles the text only if its result needs it."""
+    names = [_unused_name() for _ in KEY]
+    return docs.withColumns(dict(zip(names, document_key()))), names
+
+
 def among(docs: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose `KEY` is `listed`, unchanged, or with "left_anti" all others."""
-    names = [_unused_name() for _ in KEY]
-    equal = [F.col(name) == value for name, value in zip(names, document_key())]
-    return docs.join(listed.select(*KEY).toDF(*names), equal, how)
+    rows, names = _beside_key(docs)
+    return rows.join(listed.select(*KEY).toDF(*names), names, how).drop(*names)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -54,9 +59,10 @@ def with_findings(
     `found` is the matching row as a struct, or null without one. `also_on` names further columns of
     `findings` that must equal the given values.
     """
+    rows, names = _beside_key(docs)
     name = _unused_name()
     found = F.col(name)
-    equal = [found[field] == value for field, value in zip(KEY, document_key())]
+    equal = [found[field] == F.col(own) for field, own in zip(KEY, names)]
     equal += [found[field].eqNullSafe(value) for field, value in (also_on or {}).items()]
-    joined = docs.join(findings.select(F.struct(*findings.columns).alias(name)), equal, how)
-    return with_fields(joined, record(found)).drop(name)
+    joined = rows.join(findings.select(F.struct(*findings.columns).alias(name)), equal, how)
+    return with_fields(joined, record(found)).drop(name, *names)

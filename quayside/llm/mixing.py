@@ -68,7 +68,8 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int)
     weight, capacity = F.col("weight"), F.col("source_size") * max_epochs
     # Sources run dry in this order. Supposing any first few to be dry gives a lower bound on the virtual
     # time at which the budget is spent, and the right supposition gives that time itself.
-    drying = running_sums(sources.where(weight > 0), [], [capacity / weight, "source"], {"dry": capacity, "gone": weight})
+    order = [capacity / weight, "source"]
+    drying = running_sums(sources.where(weight > 0), [], order, {"dry": capacity, "gone": weight})
     still_active = F.col("gone_total") - F.col("gone") + weight
     end = drying.agg(F.max((budget - (F.col("dry") - capacity)) / still_active)).first()[0]
     return sources.withColumn("target", F.least(capacity.cast("double"), weight * (end or 0.0)))

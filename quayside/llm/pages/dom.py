@@ -15,7 +15,9 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader never sees as running text.
-_UNSEEN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 # Open blocks that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -43,6 +45,8 @@ _CUE_WORDS = {
 _CUE_OF = {word: cue for cue, listed in _CUE_WORDS.items() for word in listed.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert the longest of them.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass
@@ -77,7 +81,8 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and not self._inside_unseen_tag():
             self._end_text()
-            while (open_tag := self.nodes[self._stack[-1].block].tag) in _HOLDS_NO_BLOCKS or open_tag in _ENDED_BY.get(tag, ()):
+            ended = _HOLDS_NO_BLOCKS.union(_ENDED_BY.get(tag, ()))
+            while (open_tag := self.nodes[self._stack[-1].block].tag) in ended:
                 self.handle_endtag(open_tag)
         if tag == "br":
             self.handle_data(" ")
@@ -115,6 +120,10 @@ class _TreeBuilder(HTMLParser):
         if not self._stack[-1].unseen:
             self._pieces.append((data, self._stack[-1]))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read `<![...]>` as a comment. The base class fails on keywords that it does not know."""
+        return self.parse_bogus_comment(start)
+
     def _end_text(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join(data for data, _ in pieces).split())):
@@ -131,7 +140,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str | None) -> list[Node]:
     """The root and all nodes that hold text, in page order, so that parents come before their children."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html or ""))
     builder.close()
     for node in builder.nodes[:0:-1]:
         parent = builder.nodes[node.parent]

@@ -65,7 +65,8 @@ class _Page:
         if name in ("menu", "sharing"):
             inside = self.links()
         elif name == "header":
-            inside = self.rng.choice([f"<h1>{self.words(1, 2)}</h1>", self.link(), remark]) + self.links() * self.maybe(0.5)
+            inside = self.rng.choice([f"<h1>{self.words(1, 2)}</h1>", self.link(), remark])
+            inside += self.links() * self.maybe(0.5)
         elif name == "comments":
             inside = heading + "".join(self.comment() for _ in range(self.rng.choice([1, 2, 4, 10])))
         elif name in ("sidebar", "footer"):
@@ -112,7 +113,8 @@ class _Page:
 
     def html(self) -> str:
         middle = self.article() + self.some_of("sharing comments form", 0.35)
-        middle = self.rng.choice(["{}", "<main>{}</main>" if self.markup == "semantic" else "<div>{}</div>"]).format(middle)
+        wrapper = "<main>{}</main>" if self.markup == "semantic" else "<div>{}</div>"
+        middle = self.rng.choice(["{}", wrapper]).format(middle)
         middle = self.some_of("sidebar", 0.2) + middle + self.some_of("sidebar advert", 0.4)
         middle = self.rng.choice(["{}", "<div>{}</div>"]).format(middle)
         top, bottom = self.some_of("notice header menu advert", 0.55), self.some_of("footer", 0.9)

@@ -49,7 +49,9 @@ def _log_sum(scores: np.ndarray) -> np.ndarray:
     return top + np.log(sum(np.exp(part - top) for part in parts))
 
 
-def sum_product(forest: Forest, potentials: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def sum_product(
+    forest: Forest, potentials: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Each node's marginals, the expected count of each pair of parent and child states, and log Z."""
     beliefs, conditionals = potentials.astype(float), []
     for level in forest.levels[:0:-1]:
@@ -134,6 +136,7 @@ def fit(labelled: Sequence[tuple[str, str]], penalty: float = 1.0, steps: int =
         marginals, pairs, log_z = sum_product(forest, potentials, transitions)
         value = log_z - (potentials * truth).sum() - (transitions * true_pairs).sum()
         by_feature = _summed((marginals - truth)[forest.owners], forest.features, len(names))
-        return value + penalty * point @ point / 2, np.vstack([by_feature, pairs - true_pairs]).ravel() + penalty * point
+        gradient = np.vstack([by_feature, pairs - true_pairs]).ravel()
+        return value + penalty * point @ point / 2, gradient + penalty * point
 
     return ContentModel(feature_numbers, *unpacked(_minimum(loss, (len(names) + _STATES) * _STATES, steps)))

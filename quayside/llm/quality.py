@@ -9,13 +9,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import computed_once
-from quayside.llm.documents import with_fields
+from quayside.llm.documents import keyed, with_fields
 from quayside.llm.text import WHITE_SPACE, indexes, let, or_empty, words
 from quayside.operators.joins import null_safe_join
+from quayside.operators.ordering import top_k_per_group
 from quayside.runtime.scratch import materialise, scratch_scope
 
 # Lower-case letters, and the letters of scripts without case.
@@ -24,6 +25,11 @@ _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARK_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WORDS = 3
+_MARKS_IN_PROSE = 0.125
+# A text is copied in bulk if it fills over one in so many rows, so fewer than so many texts are.
+_BULK_TEXTS = 10_000
+# Weights are compared to this many decimals, so that the order of additions cannot change a reference.
+_DECIMALS = 8
 _REFERENCES_TYPE = "array<struct<lang: string, characters: array<double>, words: map<string, double>, rare: double>>"
 
 
@@ -69,6 +75,29 @@ def _class_counts(n_words: Column, word_chars: Column, marks: Column) -> list[Co
     return [word_chars - F.length(marks), n_words, *named, other]
 
 
+def _weighted_prose(docs: DataFrame, min_words: int) -> DataFrame:
+    """The `lang` and `words` of each text that is mostly letters, and the `weight` of each of those words.
+
+    Every text weighs the same, and one that is copied in bulk counts once, so that neither a huge nor
+    a much-copied piece of spam can become the norm of its language.
+    """
+    rows = keyed(docs, "lang", or_empty("text").alias("text"))
+    copies = rows.groupBy("version").count().where(F.col("count") > max(1, docs.count() / _BULK_TEXTS))
+    prose = rows.where(F.length(_marks(F.col("text"))) <= _MARKS_IN_PROSE * F.length("text"))
+    prose = prose.join(F.broadcast(materialise(copies, "bulk-copies")), "version", "left").fillna(1, ["count"])
+    prose = prose.withColumn("words", computed_once(words("text"))).where(F.size("words") >= max(1, min_words))
+    return prose.select("lang", "words", (1 / F.size("words") / F.col("count")).alias("weight"))
+
+
+def _reference(language: Row) -> LanguageReference:
+    def share(part: float, whole: float) -> float:
+        return round(part / whole, _DECIMALS)
+
+    common = {word: share(weight, language.weight) for word, weight in sorted(language.common)}
+    characters = [share(weight, sum(language.classes)) for weight in language.classes]
+    return LanguageReference(language.lang, characters, common, 1 - sum(common.values()))
+
+
 def fit_language_references(
     docs: DataFrame, common_words: int = 20, min_words: int = 50, max_languages: int = 256
 ) -> list[LanguageReference]:
@@ -77,29 +106,21 @@ def fit_language_references(
     Only documents of `min_words` words count. The model has room for the `max_languages` largest
     languages; documents of any other are still judged, against the nearest of those.
     """
-    text = or_empty("text")
-    prose = docs.where(F.length(_marks(text)) <= 0.125 * F.length(text))
-    prose = prose.select("lang", computed_once(words(text)).alias("words")).where(F.size("words") >= min_words)
+    weight, heaviest = F.col("weight"), F.round("weight", _DECIMALS).desc()
     with scratch_scope(docs.sparkSession):
-        counts = prose.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-        counts = materialise(counts, "word-counts").withColumn("marks", _marks(F.col("word")))
+        uses = _weighted_prose(docs, min_words).select("lang", "weight", F.explode("words").alias("word"))
+        vocabulary = materialise(uses.groupBy("lang", "word").agg(F.sum(weight).alias("weight")), "vocabulary")
         classes = _class_counts(F.lit(1), F.length("word"), F.col("marks"))
-        totals = counts.groupBy("lang").agg(
-            F.sum("count").alias("n_words"), F.array(*(F.sum(n * F.col("count")) for n in classes)).alias("classes")
-        )
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        common = counts.where(F.col("word").rlike(r"\p{L}")).withColumn("rank", rank).where(F.col("rank") <= common_words)
-        common = common.groupBy("lang").agg(F.collect_list(F.struct("word", "count")).alias("common"))
-        languages = null_safe_join(totals, common, ["lang"]).orderBy(F.desc("n_words"), "lang").take(max_languages)
-    return [
-        LanguageReference(
-            row.lang,
-            [count / sum(row.classes) for count in row.classes],
-            {word: count / row.n_words for word, count in sorted(row.common)},
-            1 - sum(count for _, count in row.common) / row.n_words,
+        totals = (
+            vocabulary.withColumn("marks", _marks(F.col("word")))
+            .groupBy("lang")
+            .agg(F.sum(weight).alias("weight"), F.array(*(F.sum(n * weight) for n in classes)).alias("classes"))
         )
-        for row in languages
-    ]
+        lettered = vocabulary.where(F.col("word").rlike(r"\p{L}"))
+        common = top_k_per_group(lettered, ["lang"], [heaviest, "word"], common_words, "rank")
+        common = common.groupBy("lang").agg(F.collect_list(F.struct("word", "weight")).alias("common"))
+        languages = null_safe_join(totals, common, ["lang"]).orderBy(heaviest, "lang").take(max_languages)
+    return list(map(_reference, languages))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -115,11 +136,13 @@ def _repeat_words(all_words: Column) -> Column:
             return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
 
         starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _REPEAT_WORDS - 1)))))
+        places = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _REPEAT_WORDS - 1)))
+        return F.size(F.array_distinct(places))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))
+        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
     def window_at(start: Column) -> Column:
         return F.xxhash64(*(F.get(all_words, start + shift) for shift in range(_REPEAT_WORDS)))

@@ -72,7 +72,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_toxicity_model(docs, load_corpus_table(spark, tables_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "neighbours", "cues")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "neighbours", "cues")
 
 
 def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:

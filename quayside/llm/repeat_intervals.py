@@ -46,7 +46,8 @@ def anchored_runs(text: bytes, window: int, anchor: int) -> Iterator[np.ndarray]
         lowest = _sliding_minimum(placed, window - anchor + 1)
         edges = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]))
         places = (lowest[edges[:-1]] & _POSITION_MASK).view(np.int64)
-        yield np.array((hashes[places].view(np.int64), edges[:-1] + base, places + base, edges[1:] + (base + window - 1))).T
+        offsets = edges[:-1] + base, places + base, edges[1:] + (base + window - 1)
+        yield np.array((hashes[places].view(np.int64), *offsets)).T
 
 
 def common_prefix(left: bytes, right: bytes) -> int:

@@ -20,23 +20,25 @@ def _summed_to_the_root(steps: DataFrame) -> DataFrame:
         if not unfinished:
             return steps.drop("target")
         onward = steps.toDF("target", "beyond", "further")
-        moved = spread_join(steps.where("target IS NOT NULL"), onward, ["target"], "left")
+        moved = spread_join(steps.where("target IS NOT NULL"), onward, ["target"], "left", rows_per_key=unfinished)
         moved = moved.select("node", "beyond", F.col("offset") + F.zeroifnull("further"))
         steps = steps.where("target IS NULL").union(moved)
 
 
-def _branch_offsets(branched: DataFrame) -> DataFrame:
+def _branch_offsets(branched: DataFrame, n_forks: int) -> DataFrame:
     """For each branch but a conversation's first, what turns its messages' places into positions."""
     branches = branched.groupBy("node").agg(
         F.count("*").alias("size"), F.min("place").alias("head"), F.min("parent").alias("place")
     )
     branches = materialise(branches.withColumn("conv_id", F.col("node.conv_id")), "branches")
     answered = branched.select("conv_id", "place", F.col("node").alias("target"))
-    forks = materialise(spread_join(branches.drop("size"), answered, ["conv_id", "place"]), "forks")
+    forks = spread_join(branches.drop("size").where("place > 0"), answered, ["conv_id", "place"], rows_per_key=n_forks)
+    forks = materialise(forks, "forks")
     subtrees = materialise(sum_upward(branches.select("node", "size"), forks.select("node", "target")), "subtrees")
     # The forks follow their whole branch, beginning with those that leave it last.
-    forks = running_sums(forks.join(subtrees, "node"), ["target"], [F.desc("place"), "head"], {"through": F.col("size")})
-    forks = spread_join(forks, branches.select(F.col("node").alias("target"), F.col("size").alias("trunk")), ["target"])
+    order = [F.desc("place"), "head"]
+    forks = running_sums(forks.join(subtrees, "node"), ["target"], order, {"through": F.col("size")})
+    forks = spread_join(forks, branches.selectExpr("node AS target", "size AS trunk"), ["target"], rows_per_key=n_forks)
     starts = _summed_to_the_root(forks.selectExpr("node", "target", "trunk + through - size AS offset"))
     return starts.join(branches, "node").selectExpr("node", "offset - head + 1 AS offset")
 
@@ -48,10 +50,10 @@ def in_reply_order(replies: DataFrame) -> DataFrame:
     that a message answers, or 0 for the first.
     """
     forks = F.col("parent") != F.col("place") - 1
-    replies, any_forks = materialise_counted(replies, "replies", F.count_if(forks))
-    if not any_forks:
+    replies, n_forks = materialise_counted(replies, "replies", F.count_if(forks))
+    if not n_forks:
         return replies.withColumn("position", F.col("place"))
     branched = running_sums(replies, ["conv_id"], ["place"], {"branch": forks.cast("int")})
     branched = materialise(branched.withColumn("node", F.struct("conv_id", "branch")), "branched")
-    placed = spread_join(branched, _branch_offsets(branched), ["node"], "left")
+    placed = spread_join(branched, _branch_offsets(branched, n_forks), ["node"], "left")
     return placed.select(*replies.columns, (F.col("place") + F.zeroifnull("offset")).alias("position"))

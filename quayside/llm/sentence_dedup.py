@@ -34,7 +34,7 @@ def _spans(docs: DataFrame, rules: SpanRules) -> DataFrame:
     """Each span's `start` and `length` in sentences, and two hashes of its words: of all, and of its `opening`."""
 
     def digest(sentence: Column) -> Column:
-        return let(words(sentence), lambda found: F.struct(F.xxhash64(found).alias("hash"), F.size(found).alias("size")))
+        return let(words(sentence), lambda own: F.struct(F.xxhash64(own).alias("hash"), F.size(own).alias("size")))
 
     def span(length: int) -> Column:
         run = [F.get("digests", F.col("start") + offset) for offset in range(length)]

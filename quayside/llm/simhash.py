@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, hash_bucket
-from quayside.llm.batches import whole_groups
+from quayside.llm.batches import values_of, whole_groups
 from quayside.llm.documents import KEY, among, keyed, with_findings
 from quayside.llm.text import indexes, or_empty
 from quayside.operators.graphs import connected_components
@@ -47,7 +47,7 @@ def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array((_fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
+        return pa.array((_fingerprint(text, shingle_words) for text in values_of(texts)), pa.int64())
 
     return fingerprints(or_empty(text).cast("binary"))
 

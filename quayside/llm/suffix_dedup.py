@@ -33,7 +33,9 @@ from quayside.runtime.scratch import materialise, materialise_counted, materiali
 _ORIGIN = ("copies", "first_doc", "first_start")
 _CONTEXT_KEY = ("anchor", "digest")
 _GROUP = ("length", "group_id", "occurrences", "first_doc", "first_start")
-_CONTEXTS = pa.schema([*((name, pa.int64()) for name in (*KEY, *_ORIGIN, "anchor", "start", "lead")), ("bytes", pa.binary())])
+_CONTEXTS = pa.schema(
+    [*((name, pa.int64()) for name in (*KEY, *_ORIGIN, "anchor", "start", "lead")), ("bytes", pa.binary())]
+)
 _MEMBERS = pa.schema([(name, pa.int64()) for name in (*_CONTEXT_KEY, "offset", *_GROUP)])
 
 
@@ -60,13 +62,13 @@ def _repeated_contexts(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The `bytes` of each run whose anchor occurs again. They lie at `start`, the anchor `lead` bytes in."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc, version, copies, first_doc, first_start, text, lone in rows_of(batches):
+        for *owner, text, lone in rows_of(batches):
             lone, passed = np.array(lone or (), np.int64), 0
             for runs in anchored_runs(text, window, anchor):
                 low, high = np.searchsorted(lone, (passed, passed + len(runs)))
                 if high - low < len(runs):
                     for hashed, start, place, end in np.delete(runs, lone[low:high] - passed, axis=0).tolist():
-                        yield doc, version, copies, first_doc, first_start, hashed, start, place - start, text[start:end]
+                        yield *owner, hashed, start, place - start, text[start:end]
                 passed += len(runs)
 
     lone = materialise(_lone_runs(texts, window, anchor), "lone-runs")
@@ -101,7 +103,10 @@ def _occurrences(texts: DataFrame, window: int, anchor: int, max_entries: int) -
     contexts = materialise(_repeated_contexts(texts, window, anchor), "contexts")
     first = F.min(F.struct("first_doc", (F.col("first_start") + F.col("start")).alias("first_start")))
     entries = contexts.groupBy(*_CONTEXT_KEY).agg(
-        F.first("lead").alias("lead"), F.first("bytes").alias("bytes"), F.sum("copies").alias("copies"), first.alias("first")
+        F.first("lead").alias("lead"),
+        F.first("bytes").alias("bytes"),
+        F.sum("copies").alias("copies"),
+        first.alias("first"),
     )
     entries = materialise(entries.select("*", "first.*").drop("first"), "entries")
     crowded = entries.groupBy("anchor").count().where(F.col("count") > max_entries)
@@ -186,5 +191,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, max_entries: in
     spans = materialise_outcome(
         docs.sparkSession, "spans", lambda: _later_spans(maximal_repeats(docs, min_bytes, max_entries), min_bytes)
     )
-    none = F.array().cast(spans.schema["spans"].dataType)
-    return with_findings(docs, spans, lambda found: let(_utf8(), lambda text: _cut(text, F.coalesce(found["spans"], none))))
+
+    def findings(found: Column) -> Column:
+        own_spans = F.coalesce(found["spans"], F.array().cast(spans.schema["spans"].dataType))
+        return let(_utf8(), lambda text: _cut(text, own_spans))
+
+    return with_findings(docs, spans, findings)

@@ -16,6 +16,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import values_of
 from quayside.llm.text import or_empty
 
 _REMEMBERED_COUNTS = 300_000
@@ -139,6 +140,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lengths = _Lengths(kind(content), whole)
         for texts in batches:
-            yield pa.array((lengths.of_text(text.as_py()) for text in texts), pa.int64())
+            yield pa.array(map(lengths.of_text, values_of(texts)), pa.int64())
 
     return docs.withColumn("n_tokens", token_count(or_empty("text")))

@@ -2,9 +2,8 @@
 
 A few abusive words hardly move a cosine that is taken over hundreds of harmless ones. The TF-IDF
 vectors therefore have one dimension for each term that the labels tie to toxicity, and one for all
-other words together. Terms are words and their beginnings, so that inflected forms count as well.
-Neighbours vote with a weight that falls with their distance, and the vote is calibrated on how the
-examples fare when they are left out themselves.
+words together. Neighbours vote with a weight that falls with their distance, and the vote is
+calibrated on how the examples fare when they are left out themselves. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,19 +12,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quayside.functions.columns import computed_once
+from quayside.llm.batches import values_of
 from quayside.llm.block_max import BlockMaxIndex, Vector
-from quayside.llm.documents import keyed, with_findings
-from quayside.llm.text import tokens
-from quayside.runtime.scratch import materialise, materialise_outcome, scratch_scope
-
-_OTHER_WORDS = 0
-_STEM_LENGTHS = (4, 6)
+from quayside.llm.documents import KEY, keyed, with_fields
+from quayside.llm.telling_terms import ANY_WORD, TermCounter, telling_terms
+from quayside.llm.text import or_empty
+from quayside.operators.joins import spread_join
+from quayside.runtime.scratch import materialise, scratch_scope
+
+# Added to every cosine distance, so that an identical example cannot outvote all others.
+_LEAST_DISTANCE = 0.25
 _EXAMPLES_SHOWN = 3
+_TERM_COUNTS = pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 _NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])
 _VERDICT = pa.struct([("score", pa.float64()), ("neighbours", pa.list_(_NEIGHBOUR)), ("cues", pa.list_(pa.string()))])
 
@@ -39,7 +41,7 @@ def tf_idf(terms: Sequence[int], counts: Sequence[int], idf: np.ndarray) -> Vect
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `terms` with their `idf`, and the indexed examples.
+    """The telling `terms`, the `idf` of each dimension, and the indexed examples.
 
     Labelled texts with equal vectors are one example, with the smallest of their `ids`, their number
     in `sizes` and the number of `toxic` ones. `calibration` turns a vote into log odds.
@@ -63,7 +65,7 @@ class ToxicityModel:
     def vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
         """The toxic share among the `k` nearest labelled texts, each weighted by its inverse distance."""
         seats = np.clip(self.k - (sizes.cumsum() - sizes), 0, sizes)
-        weights = seats / (1.25 - cosines)
+        weights = seats / (1 - cosines + _LEAST_DISTANCE)
         return float(weights @ (toxic / np.maximum(sizes, 1)) / weights.sum()) if seats.any() else 0.0
 
     def verdict(self, terms: Sequence[int], counts: Sequence[int]) -> dict:
@@ -75,7 +77,7 @@ class ToxicityModel:
         return {
             "score": float(1 / (1 + np.exp(-slope * self.vote(cosines, sizes, toxic) - intercept))),
             "neighbours": [(self.ids[example], cosine, share) for example, cosine, share in shown],
-            "cues": [self.terms[term] for term in terms if term != _OTHER_WORDS],
+            "cues": [self.terms[term - 1] for term in terms if term != ANY_WORD],
         }
 
     def vote_without_itself(self, example: int, label: int, terms: Sequence[int], counts: Sequence[int]) -> float:
@@ -85,66 +87,34 @@ class ToxicityModel:
         return self.vote(cosines, self.sizes[found] - own, self.toxic[found] - own * label)
 
 
-def _terms_of(token: Column) -> list[Column]:
-    return [token, *(F.when(F.length(token) >= n, F.concat(F.left(token, F.lit(n)), F.lit("-"))) for n in _STEM_LENGTHS)]
-
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The `KEY` and `label` of at most `max_examples` distinct texts, chosen by their hash."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("label")).dropna()
+    texts = spread_join(keyed(docs, "doc_id"), known, ["doc_id"]).groupBy("version")
+    return texts.agg(F.min("doc").alias("doc"), F.max("label").alias("label")).orderBy("version").limit(max_examples)
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int, min_evidence: float) -> list[str]:
-    """The terms most clearly over-represented in toxic examples, by the G-test on their document counts."""
-    if not 0 < n_toxic < n_examples:
-        return []
-    own_terms = F.transform(F.array_distinct(tokens("text")), lambda token: F.array(*_terms_of(token)))
-    uses = examples.select("toxic", F.explode(F.array_distinct(F.flatten(own_terms))).alias("term")).dropna()
-    counts = uses.groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic, rate = F.col("texts"), F.col("toxic"), n_toxic / n_examples
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, 2 * seen * F.ln(seen / expected)).otherwise(0.0)
+def _term_counts(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per row: its `KEY`, the numbers of its `terms`, and their `counts`."""
 
-    cells = ((toxic, texts), (n_toxic - toxic, n_examples - texts))
-    evidence = sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for hits, size in cells)
-    telling = counts.where((toxic >= texts * (1 + rate) / 2) & (evidence >= min_evidence))
-    return [row.term for row in telling.orderBy(F.desc(evidence), "term").take(max_terms)]
+    @F.arrow_udf(from_arrow_type(_TERM_COUNTS))
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = TermCounter(terms)
+        for texts in batches:
+            yield pa.array(map(counter, values_of(texts)), _TERM_COUNTS)
 
+    return keyed(docs, counted(or_empty("text")).alias("vector")).select(*KEY, "vector.*")
 
-def _term_counts(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Per row's key: the numbers of its `terms` in order, and their `counts`.
 
-    Every text has the dimension of other words, once more than it has words, so no vector is zero.
-    """
-    vocabulary = pa.table({"term": pa.array(terms, pa.string()), "number": pa.array(range(len(terms)), pa.int32())})
-    texts = keyed(docs, "text").withColumn("row", F.monotonically_increasing_id())
-    texts = texts.withColumn("tokens", computed_once(tokens("text")))
-    owner = ["row", "doc", "version", "n_tokens"]
-    uses = texts.withColumn("n_tokens", F.size("tokens")).select(*owner, F.explode(F.array_append("tokens", "")).alias("token"))
-    uses = uses.select(*owner, F.explode(F.array(*_terms_of(F.col("token")))).alias("term"))
-    tallies = uses.join(F.broadcast(docs.sparkSession.createDataFrame(vocabulary)), "term").groupBy(*owner, "number").count()
-    count = F.when(F.col("number") == _OTHER_WORDS, F.col("n_tokens") + 1).otherwise(F.col("count")).alias("count")
-    vectors = tallies.groupBy("doc", "version").agg(F.sort_array(F.collect_set(F.struct("number", count))).alias("vector"))
-    # A vector with one dimension points the same way whatever its count.
-    counts = F.when(F.size("vector") > 1, F.col("vector.count")).otherwise(F.array(F.lit(1)))
-    return vectors.select("doc", "version", F.col("vector.number").alias("terms"), counts.alias("counts"))
-
-
-def _inverse_document_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
+def _inverse_document_frequencies(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    frequencies = np.zeros(dimensions)
     for term, count in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         frequencies[term] = count
-    return 1 + np.log((1 + frequencies[_OTHER_WORDS]) / (1 + frequencies))
-
+    return 1 + np.log((1 + frequencies[ANY_WORD]) / (1 + frequencies))
 
-def _calibration(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]:
-    """Platt's scaling of the leave-one-out votes: a logistic curve, fitted to smoothed labels by Newton's method."""
-
-    @F.arrow_udf("double")
-    def left_out(example: pa.Array, label: pa.Array, terms: pa.Array, counts: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (example, label, terms, counts))
-        return pa.array(map(model.vote_without_itself, *columns), pa.float64())
 
-    outcomes = F.create_map(F.lit(0), F.col("size") - F.col("toxic"), F.lit(1), F.col("toxic"))
-    cases = examples.repartition("example").select("*", F.explode(outcomes).alias("label", "texts")).where("texts > 0")
-    voted = cases.select(F.round(left_out("example", "label", "terms", "counts"), 3).alias("vote"), "label", "texts")
-    votes, labels, texts = np.array(sorted(voted.groupBy("vote", "label").sum("texts").collect())).T
+def _logistic_curve(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
+    """Platt's scaling: the slope and intercept that fit smoothed labels, found by damped Newton steps."""
     n_toxic, n_clean = texts @ labels, texts @ (1 - labels)
     targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs, line, ridge = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2), 1e-3
@@ -156,10 +126,24 @@ def _calibration(model: ToxicityModel, examples: DataFrame) -> tuple[float, floa
     return float(line[0]), float(line[1])
 
 
+def _calibration(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]:
+    """Fit the curve to a histogram of the leave-one-out votes, which has at most 2,002 rows."""
+
+    @F.arrow_udf("double")
+    def left_out(example: pa.Array, label: pa.Array, terms: pa.Array, counts: pa.Array) -> pa.Array:
+        columns = map(values_of, (example, label, terms, counts))
+        return pa.array(map(model.vote_without_itself, *columns), pa.float64())
+
+    outcomes = F.create_map(F.lit(0), F.col("size") - F.col("toxic"), F.lit(1), F.col("toxic"))
+    cases = examples.select("*", F.explode(outcomes).alias("label", "texts")).where("texts > 0")
+    voted = cases.select(F.round(left_out("example", "label", "terms", "counts"), 3).alias("vote"), "label", "texts")
+    return _logistic_curve(*np.array(sorted(voted.groupBy("vote", "label").sum("texts").collect())).T)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    k: int = 5,
+    k: int = 11,
     max_examples: int = 50_000,
     max_terms: int = 2_000,
     min_evidence: float = 15.0,
@@ -167,25 +151,23 @@ def fit_toxicity_model(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Copies of a text count once, as toxic if any of them is. At most `max_examples` texts are used,
-    chosen by hash. The model keeps at most `max_terms` terms, each with a G statistic of
-    `min_evidence` or more; their document frequencies are counted over all of `docs`. Null labels and
+    chosen by hash, and at most `max_terms` terms, each with a G statistic of `min_evidence` or more.
+    Those two bound the model. Document frequencies are counted over all of `docs`. Null labels and
     ids teach nothing, and without any label every score is 0.5.
     """
     spark = docs.sparkSession
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     with scratch_scope(spark):
-        texts = keyed(docs, "doc_id").join(known, "doc_id").groupBy("version")
-        sample = texts.agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic")).orderBy("version").limit(max_examples)
-        sample = F.broadcast(materialise(sample, "examples"))
-        n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        sampled_texts = keyed(docs, "text").join(sample, ["doc", "version"]).distinct()
-        terms = ["", *_telling_terms(sampled_texts, n_examples, n_toxic, max_terms, min_evidence)]
+        sample = materialise(_labelled_sample(docs, labels, max_examples), "examples")
+        n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        texts = keyed(docs, "text").join(F.broadcast(sample), list(KEY)).distinct()
+        terms = telling_terms(texts, n_examples, n_toxic, max_terms, min_evidence)
         vectors = materialise(_term_counts(docs, terms), "term-counts")
-        idf = _inverse_document_frequencies(vectors, len(terms))
-        facts = F.min("doc").alias("doc"), F.count("*").alias("size"), F.sum("toxic").alias("toxic")
-        rows = sorted(vectors.join(sample, ["doc", "version"]).groupBy("terms", "counts").agg(*facts).collect())
+        idf = _inverse_document_frequencies(vectors, len(terms) + 1)
+        alike = vectors.join(F.broadcast(sample), list(KEY)).distinct().groupBy("terms", "counts")
+        facts = F.min("doc").alias("doc"), F.count("*").alias("size"), F.sum("label").alias("toxic")
+        rows = sorted(alike.agg(*facts).collect())
     sizes, toxic = (np.array([row[name] for row in rows], np.int64) for name in ("size", "toxic"))
-    index = BlockMaxIndex([tf_idf(row.terms, row.counts, idf) for row in rows], len(terms)) if rows else None
+    index = BlockMaxIndex([tf_idf(row.terms, row.counts, idf) for row in rows], len(idf)) if rows else None
     model = ToxicityModel(terms, idf, index, [row.doc for row in rows], sizes, toxic, k)
     if not rows:
         return model
@@ -196,17 +178,15 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's `score` from 0 to 1, its nearest examples as `neighbours`, and its telling terms as `cues`.
 
-    The score depends on the text alone. A null or empty text scores like any other without telling
-    terms, and equally near examples are taken in the order of their vectors.
+    The score depends on the text alone, and a stray term weighs less in a long text than in a short
+    one. A null or empty text scores like any other without telling terms, and equally near examples
+    are taken in the order of their vectors.
     """
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
-    def verdicts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        verdict = lru_cache(maxsize=10_000)(model.verdict)
-        for terms, counts in batches:
-            yield pa.array(map(verdict, map(tuple, terms.to_pylist()), map(tuple, counts.to_pylist())), _VERDICT)
-
-    def scores() -> DataFrame:
-        return _term_counts(docs, model.terms).select("doc", "version", verdicts("terms", "counts").alias("verdict"))
+    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter, verdict = TermCounter(model.terms), lru_cache(maxsize=10_000)(model.verdict)
+        for texts in batches:
+            yield pa.array((verdict(*counter(text)) for text in values_of(texts)), _VERDICT)
 
-    return with_findings(docs, materialise_outcome(docs.sparkSession, "toxicity", scores), lambda found: found["verdict"])
+    return with_fields(docs, verdicts(or_empty("text")))

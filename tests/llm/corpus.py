@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.tables import CORPUS_TABLES
+from tests.builders import frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -35,7 +36,7 @@ def prose(rng: random.Random, sentences: int) -> str:
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """Rows dealt over several partitions."""
-    return spark.createDataFrame(rows, schema).repartition(3)
+    return frame(spark, rows, schema).repartition(3)
 
 
 def stored_rows(tables_dir: str, name: str) -> list[dict]:

@@ -74,8 +74,10 @@ def test_tiles_of_crowded_buckets_lose_no_link(spark, tile_rows):
 
 def test_odd_rows(spark):
     text, long_text = prose(random.Random(2), 40), prose(random.Random(3), 9000)
-    rows = [(5, None), (3, ""), (9, " \t"), (7, text), (7, text), (None, text), (8, "É one"), (1, long_text), (8, "two")]
-    docs = documents(spark, [(*row, "mine", 1) for row in rows], "doc_id long, text string, fingerprint string, doc int")
+    rows = [(5, None), (3, ""), (9, " \t"), (7, text), (7, text), (None, text)]
+    rows += [(8, "É one"), (1, long_text), (8, "two")]
+    columns = "doc_id long, text string, fingerprint string, doc int"
+    docs = documents(spark, [(*row, "mine", 1) for row in rows], columns)
     groups = near_duplicate_groups(docs).collect()
     names = {None: 3, "": 3, " \t": 3, text: 7, long_text: 1, "É one": 8, "two": 8}
     assert len(groups) == len(rows)
