@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _UNQUOTED = r'[^",]*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+_FIELD = f'(?:"{INSIDE_QUOTES}"|{_UNQUOTED})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_AND_COMMA = f'"?((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?,'
+_CONTENT_AND_COMMA = f'"?((?<="){INSIDE_QUOTES}|{_UNQUOTED})"?,'
 _BYTE_ORDER_MARK = "\ufeff"
 
 

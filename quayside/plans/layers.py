@@ -6,7 +6,7 @@ Each job replaces its output, so it can be rerun at will, and lets any failure r
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,8 @@ from quayside.operators.ordering import sample_rows, top_k
 from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS
-from quayside.sources.csv_files import apply_types, csv_sink, csv_text, infer_csv_schema
-from quayside.sources.csv_splitting import split_csv_files, worth_splitting
+from quayside.sources.csv_files import csv_sink, csv_text, stored_csv_text
+from quayside.sources.csv_types import apply_types, inferred_schema, kinds_of_values
 from quayside.sources.parquet import parquet_scan, parquet_sink
 
 log = logging.getLogger(__name__)
@@ -36,38 +36,36 @@ class BronzeReport:
 
 
 @dataclass(frozen=True)
-class SilverReport:
-    """The schema of the new silver table, and a few of its rows."""
+class TableReport:
+    """What a job has written: how many rows, under which schema, and a few of them."""
 
+    rows: int
     schema: StructType
     sample: list[Row]
 
+    @property
+    def schema_text(self) -> str:
+        """The columns in order, each with its type."""
+        return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schema)
+
 
 def ingest_bronze(
-    spark: SparkSession,
-    source: str,
-    lake: Lake,
-    schema: StructType | None = None,
-    encoding: str = "utf-8",
-    multiline: bool = True,
+    spark: SparkSession, source: str, lake: Lake, schema: StructType | None = None, encoding: str = "utf-8"
 ) -> BronzeReport:
     """Land a headered CSV file or folder as bronze and report how many rows arrived.
 
     Every row is kept. Text loses its outer padding and empty text becomes null; nothing else is
-    respelled. Column types are inferred, unless `schema` gives them and saves that pass, and are
-    stored beside bronze so that later jobs need not infer them again.
-
-    A file too large for one task is cut up first. If no field holds a line break, `multiline=False`
-    lets Spark read it in parallel without that step.
+    respelled. Unless `schema` gives the column types, they are inferred while bronze is written, and
+    either way stored beside it. A malformed source is refused before the old bronze is touched.
     """
     require_apart(spark, source, lake.bronze)
     with scratch_scope(spark):
-        if multiline and worth_splitting(spark, source, encoding):
-            source = split_csv_files(spark, source)
-        text = csv_text(spark, source, encoding, multiline)
+        text, kinds = csv_text(spark, source, encoding), Observation()
         if schema is None:
-            schema = infer_csv_schema(spark, source, encoding, multiline)
+            text = text.observe(kinds, *kinds_of_values(text))
         rows = csv_sink(text, lake.bronze, strip=True)
+    if schema is None:
+        schema = inferred_schema(text, kinds.get)
     write_record(spark, f"{lake.bronze}/{_BRONZE_TYPES}", schema.jsonValue())
     log.info("Landed %d rows in %s", rows, lake.bronze)
     return BronzeReport(rows, schema)
@@ -78,21 +76,21 @@ def read_bronze(spark: SparkSession, lake: Lake, schema: StructType | None = Non
 
     The types come from `schema`, else from what landing stored, else from inference.
     """
-    text = csv_text(spark, lake.bronze)
+    text = stored_csv_text(spark, lake.bronze)
     if schema is None:
         stored = read_record(spark, f"{lake.bronze}/{_BRONZE_TYPES}")
-        schema = StructType.fromJson(stored) if stored else infer_csv_schema(spark, lake.bronze)
+        schema = StructType.fromJson(stored) if stored else inferred_schema(text)
     return apply_types(text, StructType([field for field in schema if field.name.lower() not in FIGURE_COLUMNS]))
 
 
 def build_silver(
     spark: SparkSession, lake: Lake, rules: CleaningRules = MONEY_RULES, schema: StructType | None = None
-) -> SilverReport:
-    """Type, normalise and filter bronze into silver, and report its schema and five of its rows."""
+) -> TableReport:
+    """Type, normalise and filter bronze into silver, and report its size, its schema and five of its rows."""
     require_apart(spark, lake.bronze, lake.silver)
     silver = parquet_sink(clean(read_bronze(spark, lake, schema), rules), lake.silver)
-    report = SilverReport(silver.schema, sample_rows(silver).collect())
-    log.info("Wrote %s as %s; sample: %s", lake.silver, report.schema.simpleString(), report.sample)
+    report = TableReport(silver.count(), silver.schema, sample_rows(silver).collect())
+    log.info("Wrote %s as %s; sample: %s", lake.silver, report.schema_text, report.sample)
     return report
 
 

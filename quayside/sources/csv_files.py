@@ -1,91 +1,81 @@
 """Headered CSV in one dialect: RFC 4180 quoting, null as an empty field, empty text as `""`."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quayside.functions.columns import ColumnOrName, quoted
 from quayside.functions.times import EXACT_TIME_FORMATS
-from quayside.runtime.session import session_settings
+from quayside.sources.csv_records import checked_records
+from quayside.sources.csv_types import apply_types, inferred_schema
 
 # By default Spark reads `""` as null and takes NUL for an escape character. Giving both roles to
 # Unicode noncharacters, which no interchanged text holds, lets values through unchanged.
-READ_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "multiLine": True,
-    "escape": '"',
-    "nullValue": "\ufdd0",
-    "charToEscapeQuoteEscaping": "\ufdd1",
-}
-
-# A file with quoted line breaks is read by one task, so files are kept to about a task's worth of rows.
+_DIALECT = {"escape": '"', "nullValue": "\ufdd0", "charToEscapeQuoteEscaping": "\ufdd1"}
+READ_OPTIONS = {**_DIALECT, "header": True, "enforceSchema": False, "multiLine": True}
+
+# Spark's reader gives a file with quoted line breaks to one task, so files get about a task's worth of rows.
 ROWS_PER_FILE = 1_000_000
 
 
-def _read(spark: SparkSession, path: str, encoding: str, multiline: bool, **options: bool) -> DataFrame:
-    return spark.read.options(**READ_OPTIONS).csv(path, encoding=encoding, multiLine=multiline, **options)
+def _decoded(line: Column, encoding: str) -> Column:
+    if "\n".encode(encoding) != b"\n":
+        raise ValueError(f"{encoding} does not extend ASCII, so its lines cannot be found")
+    return F.make_valid_utf8(line) if encoding.lower() == "utf-8" else F.decode(line.cast("binary"), encoding)
 
 
-def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder with every column as verbatim text.
-
-    Files whose headers disagree are an error. A file that may hold line breaks inside quotes has to
-    be read from its start by one task; pass `multiline=False` to let Spark split large files.
-    """
-    text = _read(spark, path, encoding, multiline)
-    if not text.columns:
-        raise ValueError(f"{path} has no CSV header")
-    # Spark appends its position to a nameless or repeated column, and no header would then match.
-    if any(name.endswith(str(place)) for place, name in enumerate(text.columns)):
-        return _read(spark, path, encoding, multiline, enforceSchema=True)
-    return text
+def _column_names(header: Sequence[str | None]) -> list[str]:
+    """The names in a header without their padding. A nameless or repeated column gets its position appended."""
+    names = [(name or "").strip() or f"_c{place}" for place, name in enumerate(header)]
+    uses = Counter(name.lower() for name in names)
+    return [f"{name}{place}" if uses[name.lower()] > 1 else name for place, name in enumerate(names)]
 
 
-def infer_csv_schema(
-    spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = True
-) -> StructType:
-    """Infer column types in one pass over the data. Times without a zone stay without one.
+def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """Read a CSV file or folder with every column as verbatim text, in parallel whatever the files' sizes.
 
-    Columns that look like decimals or booleans remain text, since Spark would take `12,5` for 125.
+    All of it is checked at once, and kept in scratch space. Headers that disagree, bad quoting and
+    records of another width raise a ValueError that names the file. Blank lines are skipped.
     """
-    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        inferred = _read(spark, path, encoding, multiline, inferSchema=True).schema
-    doubtful = (DecimalType, BooleanType)
-    return StructType(
-        [
-            StructField(field.name, StringType()) if isinstance(field.dataType, doubtful) else field
-            for field in inferred
-        ]
-    )
-
-
-def apply_types(text: DataFrame, schema: StructType) -> DataFrame:
-    """Cast the text columns that `schema` names, in any order or case. Malformed values give null."""
-    types = {field.name.lower(): field.dataType for field in schema}
-    return text.select(
-        [F.col(quoted(name)).try_cast(types.get(name.lower(), "string")).alias(name) for name in text.columns]
+    width = len(spark.read.options(**READ_OPTIONS).csv(path, encoding=encoding, recursiveFileLookup=True).columns)
+    if not width:
+        raise ValueError(f"{path} has no CSV header")
+    text = spark.read.text(path, lineSep="\n")
+    folders = {f"folder_{number}": name for number, name in enumerate(text.columns[1:])}
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _decoded(F.col("value"), encoding).alias("line"),
+        *(F.col(quoted(name)).cast("string").alias(alias) for alias, name in folders.items()),
     )
+    places = [f"field_{place}" for place in range(width)]
+    record = F.from_csv(F.rtrim("line", F.lit("\r")), ", ".join(f"{place} string" for place in places), _DIALECT)
+    fields = F.transform(F.array(record), lambda parsed: F.array(*(parsed[place] for place in places)))[0]
+    header, records = checked_records(lines, width, fields)
+    names = _column_names(header)
+    folders = {alias: name for alias, name in folders.items() if name.lower() not in map(str.lower, names)}
+    return records.withColumn("record", record).select("record.*", *folders).toDF(*names, *folders.values())
+
+
+def stored_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder that `csv_sink` wrote, lazily and as text. A damaged file fails the job that reads it."""
+    text = spark.read.options(**READ_OPTIONS).csv(path, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
+    if not text.columns:
+        raise ValueError(f"{path} has no CSV header")
+    return text
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    encoding: str = "utf-8",
-    multiline: bool = True,
-) -> DataFrame:
-    """Read a CSV file or folder as typed columns.
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, encoding: str = "utf-8") -> DataFrame:
+    """Read a CSV file or folder as typed columns, with the checks of `csv_text`.
 
     Without `schema` the types are inferred, which costs a pass and reads the code `007` as 7.
     Columns that a given schema does not name pass through as text.
     """
-    text = csv_text(spark, path, encoding, multiline)
-    if schema is None:
-        schema = infer_csv_schema(spark, path, encoding, multiline)
-    return apply_types(text, schema)
+    text = csv_text(spark, path, encoding)
+    return apply_types(text, inferred_schema(text) if schema is None else schema)
 
 
 def csv_sink(df: DataFrame, path: str, strip: bool = False, rows_per_file: int | None = ROWS_PER_FILE) -> int:
@@ -118,7 +108,7 @@ def single_csv_sink(df: DataFrame, path: str, order_by: Sequence[ColumnOrName])
 
 def numbered_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The records of a single-file export, with their position from 1 as `line_no`."""
-    records = csv_scan(spark, path, schema)
+    records = apply_types(stored_csv_text(spark, path), schema)
     if len(records.inputFiles()) != 1:
         raise ValueError(f"{path} does not hold exactly one CSV file")
     return records.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")

@@ -10,14 +10,13 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.runtime.filesystem import exists, read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_folder, scratch_scope
 from quayside.runtime.session import session_settings
-from quayside.sources.csv_files import csv_scan, csv_sink, csv_text, numbered_records, single_csv_sink
-from quayside.sources.csv_splitting import split_csv_files, worth_splitting
+from quayside.sources.csv_files import csv_scan, csv_sink, csv_text, numbered_records, single_csv_sink, stored_csv_text
 from quayside.sources.documents import document_sink, json_documents, read_documents
 from quayside.sources.parquet import parquet_sink
 from tests.builders import bag, files_in, frame, listed
@@ -37,32 +36,60 @@ def random_texts(count: int) -> list[tuple]:
 def test_any_text_survives_csv(spark, tmp_path):
     rows = random_texts(5000)
     assert csv_sink(frame(spark, rows, "a string, b string"), str(tmp_path)) == len(rows)
-    assert bag(csv_text(spark, str(tmp_path))) == Counter(rows)
+    assert bag(csv_text(spark, str(tmp_path))) == bag(stored_csv_text(spark, str(tmp_path))) == Counter(rows)
 
 
 def test_stripping_removes_only_outer_spaces_and_controls(spark, tmp_path):
     rows, padding = random_texts(5000), "".join(map(chr, range(0x21)))
     csv_sink(frame(spark, rows, "a string, b string"), str(tmp_path), strip=True)
     stripped = Counter(tuple((text or "").strip(padding) or None for text in row) for row in rows)
-    assert bag(csv_text(spark, str(tmp_path))) == stripped
+    assert bag(stored_csv_text(spark, str(tmp_path))) == stripped
+
+
+def in_blocks_of(spark, size: int):
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
 
 
 @pytest.mark.parametrize(("encoding", "ending"), [("utf-8", "\n"), ("iso-8859-1", "\r\n")])
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_a_file_cut_into_parts_has_the_same_records(spark, tmp_path, encoding, ending, quoted_line_breaks):
-    rows = random_texts(4000)[:-1] if quoted_line_breaks else [(number, "\xe9") for number in range(6000)]
-    if quoted_line_breaks:
-        rows.insert(2000, ("spans several blocks", "looks like,a record\n" * 900))
+def test_files_read_in_many_blocks_have_the_records_that_were_written(spark, tmp_path, encoding, ending):
+    def writable(text):
+        return (text or "-").encode(encoding, "replace").decode(encoding)
+
+    rows = [tuple(map(writable, row)) for row in random_texts(3000)]
+    rows = [*rows[:2000], ("spans several blocks", "looks like,a record\n\n" * 900), *rows[2000:-1]]
     for name in ("one.csv", "two.csv"):
-        with open(tmp_path / name, "w", encoding=encoding, errors="replace", newline="") as file:
-            csv.writer(file, lineterminator=ending).writerows([("a", "b"), *rows])
+        with open(tmp_path / name, "w", encoding=encoding, newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([(), ("two\nlines", "b"), *rows])
+
+    with in_blocks_of(spark, 8000):
+        text = csv_text(spark, str(tmp_path), encoding)
+
+    assert text.columns == ["two\nlines", "b"]
+    assert bag(text) == Counter(rows + rows)
+
+
+def test_an_early_line_break_or_inch_mark_leaves_a_file_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n"two\nlines",1\n12" pizza,2\n' + "plain,3\n" * 12_000)
+    with in_blocks_of(spark, 8000):
+        text = csv_text(spark, str(tmp_path))
+        assert max(bag(text.select(F.spark_partition_id())).values()) <= 1001
+    assert bag(text) == {("two\nlines", "1"): 1, ('12" pizza', "2"): 1, ("plain", "3"): 12_000}
+
+
+@pytest.mark.parametrize("block", [4000, 2**27])
+@pytest.mark.parametrize("line", ['x,"open', '"open,1\nx,"two\nlines"', "x,1,234.5", "short"])
+def test_a_malformed_record_is_refused_at_every_block_size(spark, tmp_path, line, block):
+    (tmp_path / "made-up.csv").write_text("a,b\n" + "x,1\n" * 1500 + line + "\nx,1" * 1500)
+    with in_blocks_of(spark, block), pytest.raises(ValueError, match="made-up.csv has a record"):
+        csv_text(spark, str(tmp_path))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        parts = csv_text(spark, split_csv_files(spark, str(tmp_path)), encoding)
 
-    assert len(parts.inputFiles()) > 10
-    assert bag(parts) == bag(csv_text(spark, str(tmp_path), encoding))
-    assert not worth_splitting(spark, str(tmp_path))
+def test_folder_names_become_columns(spark, tmp_path):
+    for office in ("north", "south"):
+        (tmp_path / f"office={office}").mkdir()
+        (tmp_path / f"office={office}" / "in.csv").write_text('line\n1\n"2\n"\n')
+    found = bag(csv_text(spark, str(tmp_path)), "line", "office")
+    assert found == Counter((line, office) for line in ("1", "2\n") for office in ("north", "south"))
 
 
 def test_any_text_survives_documents(spark, tmp_path):
@@ -85,20 +112,20 @@ def test_types_are_inferred_or_declared(spark, tmp_path):
     assert listed(csv_scan(spark, str(source), StructType.fromDDL("AMOUNT double")), "code", "amount") == [("007", 1.5)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(("written_as", "read_as"), [("iso-8859-1", "iso-8859-1"), ("utf-8-sig", "utf-8")])
-def test_encodings(spark, tmp_path, written_as, read_as, multiline):
+def test_encodings(spark, tmp_path, written_as, read_as):
     source = tmp_path / "in.csv"
     source.write_bytes('name,note\r\nS\xe3o,""\r\n'.encode(written_as))
-    text = csv_text(spark, str(source), read_as, multiline)
+    text = csv_text(spark, str(source), read_as)
     assert listed(text, "name", "note") == [("S\xe3o", "")]
 
 
-def test_files_with_other_headers_are_not_misread(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_text(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("third", ["c", "HS2", "", "a"])
+def test_files_with_other_headers_are_not_misread(spark, tmp_path, third):
+    (tmp_path / "1.csv").write_text(f"a,b,{third}\n1,2,3\n")
+    (tmp_path / "2.csv").write_text(f"b,a,{third}\n2,1,3\n")
+    with pytest.raises(ValueError, match="1.csv and .*2.csv disagree"):
+        csv_text(spark, str(tmp_path))
 
 
 def test_nameless_and_repeated_columns_get_numbered_names(spark, tmp_path):
