@@ -10,7 +10,7 @@ from quayside.functions.numbers import lenient_double, nan_to_null
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
 from quayside.operators.revisions import is_withdrawal, latest_revisions, revised_figures
 from quayside.operators.running import with_neighbours
-from quayside.plans.yearly import open_by_year
+from quayside.plans.yearly import open_by_year, seen_revisions_folder
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.sources.parquet import parquet_scan, parquet_sink
 
@@ -26,7 +26,7 @@ def merge_revisions(revisions: DataFrame, path: str, rules: CleaningRules = MONE
     table = open_by_year(spark, path)
     if "revision_id" not in table.schema.names:
         table = replace(table, schema=StructType([*table.schema, StructField("revision_id", LongType())]))
-    seen = f"{path}/_revisions/seen"
+    seen = seen_revisions_folder(path)
     latest_revisions(revisions).write.parquet(seen, mode="append")
     with scratch_scope(spark):
         contenders = parquet_scan(spark, seen).join(revisions.select("record_id").distinct(), "record_id")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.marts import totals_by
 from quayside.runtime.filesystem import require_apart
-from quayside.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from quayside.runtime.scratch import materialise, scratch_scope
+from quayside.sources.keyed import KeyedTable
 from quayside.sources.parquet import parquet_sink
 
 DOCUMENT_KEY = ("commodity", "country")
@@ -15,23 +16,22 @@ def _documents(silver: DataFrame) -> DataFrame:
     return totals_by(silver, DOCUMENT_KEY, "total").toDF(*DOCUMENT_KEY, "total")
 
 
-def _collection(documents: DataFrame, path: str, buckets: int) -> KeyedTable:
-    return KeyedTable(documents.sparkSession, path, documents.schema, DOCUMENT_KEY, "json", buckets)
+def _collection(documents: DataFrame, path: str) -> KeyedTable:
+    return KeyedTable(documents.sparkSession, path, documents.schema, DOCUMENT_KEY, "json", backlog=0)
 
 
-def publish_supply_totals(silver: DataFrame, collection: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def publish_supply_totals(silver: DataFrame, collection: str) -> None:
     """Replace a folder of JSON lines with one document per commodity and country."""
-    documents = _documents(silver)
-    _collection(documents, collection, buckets).create(documents)
+    with scratch_scope(silver.sparkSession):
+        documents = materialise(_documents(silver), "documents")
+        _collection(documents, collection).create(documents)
 
 
-def sync_supply_totals(
-    silver: DataFrame, collection: str, change_set: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def sync_supply_totals(silver: DataFrame, collection: str, change_set: str) -> DataFrame:
     """Bring the collection in line with `silver`; write and return the inserts, updates and deletes."""
     require_apart(silver.sparkSession, collection, change_set)
     wanted = _documents(silver)
-    published = _collection(wanted, collection, buckets)
+    published = _collection(wanted, collection)
     published.recover()
 
     old, new = F.col("old_total"), F.col("new_total")

@@ -6,10 +6,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZTyp
 
 from quayside.functions.columns import quoted
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
+from quayside.operators.joins import around_keys, spread_join
 from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS, schema_of
-from quayside.sources.deliveries import field_named, check_lines, sound_lines, sound_records
+from quayside.sources.deliveries import check_lines, field_named, sound_lines, sound_records
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.partitioned import PartitionedTable
 
@@ -22,7 +23,6 @@ LEDGER = schema_of(
     received_at=TimestampNTZType(),
     digest=StringType(),
 )
-MAX_COLUMNS = 10_000
 
 
 def _finished_runs(spark: SparkSession, ledger: str) -> int:
@@ -35,6 +35,14 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return entries.where(F.col("run_no") <= _finished_runs(spark, ledger))
 
 
+def new_files(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    """The deliveries whose `file_id` is not `known`. Ids are compared first, and bytes read only around new ones."""
+    unseen = materialise(deliveries.select("file_id", "received_at").join(known, "file_id", "left_anti"), "unseen")
+    since = F.lit(unseen.agg(F.min("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = around_keys(deliveries.where(F.col("received_at") >= since), unseen, "file_id")
+    return recent.join(unseen, "file_id", "left_semi")
+
+
 def load_new_files(deliveries: DataFrame, bronze: str, ledger: str) -> DataFrame:
     """Append the sound lines of files not seen before to bronze, and return the ledger.
 
@@ -46,21 +54,21 @@ def load_new_files(deliveries: DataFrame, bronze: str, ledger: str) -> DataFrame
     require_apart(spark, bronze, ledger)
     run_no = _finished_runs(spark, ledger) + 1
     known = read_ledger(spark, ledger).select("file_id", "run_no", "received_at", "digest")
-    offered = deliveries.select(
-        "file_id", F.lit(run_no).alias("run_no"), "received_at", F.sha2("file_bytes", 256).alias("digest")
-    )
     with scratch_scope(spark):
-        arrivals = materialise(offered.join(known, "file_id", "left_anti"), "arrivals")
+        marks = {"run_no": F.lit(run_no), "digest": F.sha2("file_bytes", 256)}
+        files = materialise(new_files(deliveries, known).withColumns(marks), "arrivals")
+        arrivals = files.select(known.columns)
         earliest = F.min(F.struct("run_no", "received_at", "file_id")).alias("original")
-        originals = materialise(known.union(arrivals).groupBy("digest").agg(earliest), "originals")
+        contents = known.union(arrivals).groupBy("digest").agg(earliest, F.max("run_no").alias("last_run"))
+        originals = materialise(contents.where(F.col("last_run") == run_no), "originals")
 
         wanted = originals.where(F.col("original.run_no") == run_no).select("original.file_id")
-        lines = check_lines(deliveries.join(wanted, "file_id", "left_semi"))
+        lines = check_lines(files.join(wanted, "file_id", "left_semi"))
         landed = parquet_sink(sound_records(lines), f"{bronze}/run_no={run_no}")
 
         resent = F.col("original.file_id") != F.col("file_id")
         entries = (
-            arrivals.join(originals, "digest")
+            spread_join(arrivals, originals, ["digest"])
             .join(landed.groupBy("file_id").count(), "file_id", "left")
             .select(
                 "file_id",
@@ -88,10 +96,8 @@ def quarantine_csv_lines(deliveries: DataFrame, bronze: str, quarantine: str) ->
 def _contributed_columns(lines: DataFrame, rules: CleaningRules) -> set[str]:
     """The header names of all files that have a row which survives cleaning."""
     survivors = clean(lines.select("names", *map(field_named, FIGURE_COLUMNS)), rules)
-    names = survivors.select("names").distinct().select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The headers name over {MAX_COLUMNS} columns, too many for one table")
-    return {name for (name,) in names if name}
+    names = survivors.select("names").distinct().select(F.explode("names")).distinct()
+    return {name for (name,) in names.collect() if name}
 
 
 def evolve_silver_schema(deliveries: DataFrame, path: str, rules: CleaningRules = MONEY_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType
 from quayside.functions import retractable
 from quayside.functions.numbers import round_measure
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
-from quayside.operators.joins import spread_join
+from quayside.operators.joins import around_keys, spread_join
 from quayside.operators.revisions import ranked_revision, revised_figures
 from quayside.runtime.filesystem import exists
 from quayside.runtime.scratch import materialise, scratch_scope
@@ -50,7 +50,8 @@ def _accept(revisions: DataFrame, folder: str, step: int) -> DataFrame:
     offered = revisions.select("record_id", ranked_revision().alias("winner"), F.lit(step).alias("step"))
     earlier = F.col("step") < step
     accepted = PartitionedTable(revisions.sparkSession, folder, "step", offered.schema.toNullable()).read()
-    holders = accepted.where(earlier).join(revisions.select("record_id").distinct(), "record_id", "left_semi")
+    records = revisions.select("record_id").distinct()
+    holders = around_keys(accepted.where(earlier), revisions, "record_id").join(records, "record_id", "left_semi")
     contest = (
         offered.unionByName(holders)
         .groupBy("record_id")
@@ -65,7 +66,8 @@ def _movements(silver: DataFrame, accepted: DataFrame, rules: CleaningRules) ->
     signed = accepted.select(F.explode(F.create_map(F.lit(1), "winner", F.lit(-1), "displaced")).alias("sign", "row"))
     revised = revised_figures(signed.select("sign", "row.*"), rules)
     first_revised = accepted.where(F.col("displaced").isNull()).select("record_id")
-    originals = spread_join(silver, first_revised, ["record_id"], "left_semi").withColumn("sign", F.lit(-1))
+    nearby = around_keys(silver, first_revised, "record_id")
+    originals = spread_join(nearby, first_revised, ["record_id"], "left_semi").withColumn("sign", F.lit(-1))
     columns = [*TREND_GROUP, "foodvalue", "sign"]
     return revised.select(columns).union(originals.select(columns))
 
@@ -75,7 +77,8 @@ def update_trend_mart(
 ) -> DataFrame:
     """Apply a batch of revisions to the groups of the trend mart that it affects; return the mart.
 
-    `silver` is the unrevised table that the mart started from. Each revision that becomes its
+    `silver` is the unrevised table that the mart started from; stored in the order of `record_id`, as
+    `store_by_year` does, it is read only around the revised records. Each revision that becomes its
     record's latest adds its figure and takes out the one it displaces. Accepted revisions count
     only once the mart has taken them, so a replayed or stopped batch is never applied twice.
     """

@@ -1,22 +1,34 @@
 """Silver stored with one folder per year, so that single years can be rebuilt, extended or corrected."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.numbers import rounded_sum
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules, clean
 from quayside.operators.marts import TOTAL
-from quayside.runtime.scratch import materialise
-from quayside.schemas import SILVER
+from quayside.operators.revisions import apply_revisions, latest_revisions
+from quayside.runtime.filesystem import exists
+from quayside.runtime.scratch import materialise, scratch_scope
+from quayside.schemas import REVISIONS, SILVER
 from quayside.sources import catalog
 from quayside.sources.partitioned import PartitionedTable
 
 
+def _table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+    order = tuple(name for name in schema.names if name.lower() == "record_id")
+    return PartitionedTable(spark, path, "yearnum", schema, order=order)
+
+
 def _table_for(silver: DataFrame, path: str) -> PartitionedTable:
-    return PartitionedTable(silver.sparkSession, path, "yearnum", silver.schema)
+    return _table(silver.sparkSession, path, silver.schema)
+
+
+def seen_revisions_folder(path: str) -> str:
+    """Where the silver table at `path` keeps the revisions that were merged into it."""
+    return f"{path}/_revisions/seen"
 
 
 def open_by_year(spark: SparkSession, path: str) -> PartitionedTable:
@@ -24,7 +36,7 @@ def open_by_year(spark: SparkSession, path: str) -> PartitionedTable:
     table = PartitionedTable(spark, path, "yearnum", SILVER)
     table.recover()
     if table.partitions():
-        return replace(table, schema=spark.read.parquet(path, mergeSchema=True).schema)
+        return _table(spark, path, spark.read.parquet(path, mergeSchema=True).schema)
     if spark.read.schema(SILVER).parquet(path).inputFiles():
         raise ValueError(f"{path} is not stored by year")
     return table
@@ -59,11 +71,16 @@ def backfill_years(
     """Rebuild chosen years from the raw figures, and report every year's rows before and after.
 
     The files of other years are not touched, and a chosen year without figures ends up empty.
-    Rebuilt years hold the figures as first delivered, so merge any revisions again afterwards.
+    Revisions that were merged into the table are applied to the rebuilt years again.
     """
     table = open_by_year(raw.sparkSession, path)
     before = _row_counts(table.read())
-    table.overwrite_partitions(clean(raw, rules), years)
+    silver, seen = clean(raw, rules), seen_revisions_folder(path)
+    with scratch_scope(table.spark):
+        if exists(table.spark, seen):
+            winners = materialise(latest_revisions(table.spark.read.schema(REVISIONS).parquet(seen)), "winners")
+            silver = apply_revisions(silver, winners, rules)
+        table.overwrite_partitions(silver, years)
     return _compared(before, table.read())
 
 

@@ -1,21 +1,27 @@
 """Tables and document folders that take updates and deletes by key."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from quayside.functions.columns import hash_bucket
+from quayside.operators.joins import null_safe_join
+from quayside.runtime.filesystem import read_record, write_record
+from quayside.schemas import schema_of
 from quayside.sources.partitioned import PartitionedTable
 
-DEFAULT_BUCKETS = 8
+_MAX_WAITING_BATCHES = 64
 
 
 class KeyedTable:
-    """Rows spread over `bucket=number` folders by a hash of their key.
+    """Rows in `bucket=number` folders by a hash of their key, and recent changes in a log beside them.
 
-    A change rewrites only the buckets that it touches, so more buckets make small changes cheaper.
-    Their number does not limit parallelism, and may differ from one run to the next.
+    A batch of changes is only appended to the log, so it costs what it changes. The log is merged into
+    the buckets once it has more keys than the share `backlog` of their rows; `read` applies it until
+    then. With a backlog of 0 the buckets are always current, for readers that know nothing of the log.
     """
 
     def __init__(
@@ -25,25 +31,65 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         file_format: str = "parquet",
-        buckets: int = DEFAULT_BUCKETS,
+        backlog: float = 1.0,
     ):
-        bucketed = StructType([*schema.toNullable(), StructField("bucket", IntegerType())])
-        self._folders = PartitionedTable(spark, path, "bucket", bucketed, file_format)
-        self._keys = list(keys)
-        self._bucket = hash_bucket(keys, buckets)
+        self._spark, self._columns, self._keys, self._backlog = spark, schema.names, list(keys), backlog
+        bucketed = StructType([*schema.toNullable(), *schema_of(bucket=IntegerType())])
+        logged = StructType([*schema.toNullable(), *schema_of(tombstone=BooleanType(), version=IntegerType())])
+        self._buckets = PartitionedTable(spark, path, "bucket", bucketed, file_format, tuple(keys))
+        self._log = PartitionedTable(spark, f"{path}/_changes/log", "version", logged, order=tuple(keys))
+        self._log_record = f"{path}/_changes/batches.json"
 
     def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        return self._folders.read().drop("bucket")
+        """The current rows; none if nothing was written yet."""
+        stored = self._buckets.read().drop("bucket")
+        if not self._waiting():
+            return stored
+        keys, rows = self._net_effect(self._logged_changes())
+        return null_safe_join(stored, keys, self._keys, "left_anti").unionByName(rows)
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with `rows`."""
-        self._folders.create(rows.withColumn("bucket", self._bucket))
+        self._buckets.create(self._bucketed(rows, rows.count()))
 
     def upsert(self, changed: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in `changed` by `rows`. A key without new rows is deleted."""
-        self._folders.merge(changed.select(self._keys), rows.withColumn("bucket", self._bucket), version)
+        version = max(self.recover() + 1, version or 0)
+        keys, rows = changed.select(self._keys), rows.select(self._columns)
+        earlier, size = self._waiting(), self._buckets.read().count()
+        waiting = {**earlier, version: keys.count()}
+        if not waiting[version]:
+            return
+        changes = keys.withColumn("tombstone", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+        changes = changes.withColumn("version", F.lit(version)).to(self._log.schema)
+        if sum(waiting.values()) <= self._backlog * size and len(waiting) <= _MAX_WAITING_BATCHES:
+            self._log.overwrite_partitions(changes, [version])
+            write_record(self._spark, self._log_record, list(waiting.items()))
+            return
+        if earlier:
+            keys, rows = self._net_effect(self._logged_changes().unionByName(changes))
+        self._buckets.merge(keys, self._bucketed(rows, max(size, *waiting.values())), version)
+        if earlier:
+            self._log.create(changes.limit(0))
 
     def recover(self) -> int:
         """Finish an upsert that was stopped halfway, and return the table's version."""
-        return self._folders.recover()
+        return max([self._buckets.recover(), *self._waiting()])
+
+    def _waiting(self) -> dict[int, int]:
+        """The number of keys in each logged version that is complete and not yet in the buckets."""
+        merged = self._buckets.version()
+        return {version: keys for version, keys in read_record(self._spark, self._log_record) or [] if version > merged}
+
+    def _logged_changes(self) -> DataFrame:
+        return self._log.read().where(F.col("version").isin(list(self._waiting())))
+
+    def _net_effect(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys that `changes` touch, and the rows that the last change to each of them leaves."""
+        last = changes.withColumn("_last", F.max("version").over(Window.partitionBy(*self._keys)))
+        rows = last.where("version = _last AND tombstone IS NULL")
+        return changes.where("tombstone").select(self._keys), rows.select(self._columns)
+
+    def _bucketed(self, rows: DataFrame, size: int) -> DataFrame:
+        """Buckets grow in number and in rows with the root of `size`, so one is an ever smaller share of all."""
+        return rows.withColumn("bucket", hash_bucket(self._keys, 2 ** (math.isqrt(size) // 4).bit_length()))

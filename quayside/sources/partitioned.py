@@ -17,7 +17,8 @@ class PartitionedTable:
     """A folder with one `column=number` subfolder per partition, which any Spark reader can open.
 
     `column` is an integer that is never null, such as a year or a hash bucket, and is part of
-    `schema`. The table takes one writer at a time.
+    `schema`. Files are sorted by `order`, so that lookups can skip most of them. The table takes
+    one writer at a time.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class PartitionedTable:
     column: str
     schema: StructType
     file_format: str = "parquet"
+    order: tuple[str, ...] = ()
 
     def partitions(self) -> list[int]:
         """The partitions that have a folder."""
@@ -75,14 +77,22 @@ class PartitionedTable:
         version, chosen = self.recover(), list(partitions)
         self._rewrite(self.read().where(F.col(self.column).isin(chosen)), chosen, version)
 
+    def version(self) -> int:
+        """The version that the last recorded merge gave the table: 0 before any."""
+        return self._recorded()["version"]
+
     def recover(self) -> int:
-        """Finish a merge that was stopped halfway, and return the table's version: 0 before any merge."""
-        state = read_record(self.spark, self._state) or {"version": 0, "pending": []}
+        """Finish a merge that was stopped halfway, and return the table's version."""
+        state = self._recorded()
         if state["pending"]:
             self._install(self.spark.read.parquet(self._staged_rows), state["pending"])
             write_record(self.spark, self._state, {**state, "pending": []})
+            self._no_rows().write.parquet(self._staged_rows, mode="overwrite")
         return state["version"]
 
+    def _recorded(self) -> dict:
+        return read_record(self.spark, self._state) or {"version": 0, "pending": []}
+
     @property
     def _state(self) -> str:
         return f"{self.path}/_merge/state.json"
@@ -104,7 +114,7 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer whose folder names spell the column as this table does, whatever case `rows` use."""
-        spelled = rows.withColumnRenamed(self.column, self.column)
+        spelled = rows.withColumnRenamed(self.column, self.column).sortWithinPartitions(self.column, *self.order)
         return spelled.write.format(self.file_format).partitionBy(self.column)
 
     def _rewrite(self, rows: DataFrame, partitions: list[int], version: int) -> None:

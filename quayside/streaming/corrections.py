@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from quayside.functions.times import time_slot
+from quayside.operators.joins import around_keys
 from quayside.operators.revisions import is_withdrawal, latest_revisions
 from quayside.schemas import FIGURE_COLUMNS, REVISIONS, schema_of
-from quayside.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from quayside.sources.keyed import KeyedTable
 from quayside.streaming.landing import first_arrivals
 from quayside.streaming.runner import StreamRun, for_each_batch
 
@@ -23,20 +24,23 @@ BURSTS = schema_of(
 )
 
 
-def current_figures(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def current_figures(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_apply_revisions` maintains."""
-    return KeyedTable(spark, path, CURRENT_FIGURES, ["record_id"], buckets=buckets)
+    return KeyedTable(spark, path, CURRENT_FIGURES, ["record_id"])
 
 
-def stream_apply_revisions(
-    revisions: DataFrame, path: str, run: StreamRun, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def read_current_figures(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every corrected figure, as `stream_apply_revisions` has left it."""
+    return current_figures(spark, path).read()
+
+
+def stream_apply_revisions(revisions: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep the current version of every corrected figure in a table, by upserts and deletes.
 
     The stream's state remembers each record's latest revision, withdrawals included, so an older
     one that arrives late neither overrides nor revives anything.
     """
-    table = current_figures(revisions.sparkSession, path, buckets)
+    table = current_figures(revisions.sparkSession, path)
 
     def apply(winners: DataFrame, _: int) -> None:
         table.upsert(winners, winners.where(~is_withdrawal()))
@@ -44,9 +48,14 @@ def stream_apply_revisions(
     return for_each_batch(latest_revisions(revisions), apply, run, "update")
 
 
-def revision_bursts(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def revision_bursts(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_revision_bursts` maintains."""
-    return KeyedTable(spark, path, BURSTS, ["record_id"], buckets=buckets)
+    return KeyedTable(spark, path, BURSTS, ["record_id"])
+
+
+def read_revision_bursts(spark: SparkSession, path: str) -> DataFrame:
+    """The bursts of corrections, as `stream_revision_bursts` has left them."""
+    return revision_bursts(spark, path).read()
 
 
 def _spans(revisions: DataFrame, quiet: timedelta) -> DataFrame:
@@ -69,23 +78,21 @@ def _joined_up(spans: DataFrame, quiet: timedelta) -> DataFrame:
     )
 
 
-def stream_revision_bursts(
-    revisions: DataFrame, path: str, run: StreamRun, quiet_days: int = 7, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def stream_revision_bursts(revisions: DataFrame, path: str, run: StreamRun, quiet_days: int = 7) -> StreamingQuery:
     """Group each figure's corrections into bursts, which end after more than `quiet_days` without one.
 
     Bursts are never closed: a late revision can extend one or join two. However many revisions a
     record has, they reach its window as at most one span per `quiet_days`.
     """
-    table = revision_bursts(revisions.sparkSession, path, buckets)
+    table = revision_bursts(revisions.sparkSession, path)
     quiet = timedelta(days=quiet_days)
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
         if table.recover() > batch_no:
             return
         records = batch.select("record_id").distinct()
-        stored = table.read().join(records, "record_id", "left_semi")
+        stored = around_keys(table.read(), records, "record_id").join(records, "record_id", "left_semi")
         table.upsert(records, _joined_up(stored.union(_spans(batch, quiet)), quiet), version=batch_no + 1)
 
-    distinct = first_arrivals(revisions.select("revision_id", "record_id", "revised_at"), F.col("revision_id"))
-    return for_each_batch(distinct, absorb, run)
+    distinct = first_arrivals(revisions.select("revision_id", "record_id", "revised_at"))
+    return for_each_batch(distinct, absorb, run, "update")

@@ -9,54 +9,63 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.times import time_slot
 from quayside.operators.cleaning import ALL_UNIT_RULES, MONEY, clean
 from quayside.operators.joins import spread_join
-from quayside.sources.parquet import parquet_sink
-from quayside.streaming.runner import StreamRun, for_each_batch_with_history
+from quayside.streaming.runner import StreamRun, append_batch, for_each_batch
 
 _FIGURE = ["commodity", "country", "yearnum"]
 
 
-def _pairs_completed_by(figures: DataFrame, batch_no: int, within: timedelta) -> DataFrame:
-    """The pairs of a money row and a quantity row, filed close together, whose later half is in this batch.
+def _pairs(with_money: DataFrame, with_quantities: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of a money row of one table and a quantity row of another that were filed close together.
 
     Time slots are part of the join key, so rows filed far apart never meet. A slot is as long as
     the span that a quantity can match, which therefore touches exactly two of them.
     """
-    money = figures.where(F.col("uom") == MONEY).select(
+    money = with_money.where(F.col("uom") == MONEY).select(
         *_FIGURE,
         time_slot("reported_at", 2 * within).alias("slot"),
         F.col("record_id").alias("value_record_id"),
         F.col("foodvalue").alias("value_millionusd"),
         F.col("reported_at").alias("valued_at"),
-        F.col("batch_no").alias("value_batch_no"),
     )
     earliest, latest = F.col("reported_at") - F.lit(within), F.col("reported_at") + F.lit(within)
     quantities = (
-        figures.where(F.col("uom") != MONEY)
+        with_quantities.where(F.col("uom") != MONEY)
         .withColumn("slot", F.explode(F.array(time_slot(earliest, 2 * within), time_slot(latest, 2 * within))))
         .withColumnsRenamed({"record_id": "quantity_record_id", "foodvalue": "quantity"})
     )
     return (
         spread_join(money, quantities, [*_FIGURE, "slot"], hot_right=True)
-        .where(F.col("valued_at").between(earliest, latest) & (F.greatest("value_batch_no", "batch_no") == batch_no))
+        .where(F.col("valued_at").between(earliest, latest))
         .select(*_FIGURE, "value_record_id", "value_millionusd", "quantity_record_id", "uom", "quantity")
     )
 
 
+def pairs_completed_by(figures: DataFrame, batch_no: int, within: timedelta) -> DataFrame:
+    """The pairs whose later half came in one batch of `figures`.
+
+    New money meets all quantities and earlier money meets new quantities, so one side of each join is
+    the batch. Of the other side only the rows filed around the batch's times are read.
+    """
+    batch, filed = F.col("batch_no"), F.col("reported_at")
+    new = figures.where(batch == batch_no)
+    reach = new.agg((F.min(filed) - F.lit(within)).cast("string"), (F.max(filed) + F.lit(within)).cast("string"))
+    earliest, latest = (F.lit(end).cast(new.select(filed).schema[0].dataType) for end in reach.first())
+    near = figures.where(filed.between(earliest, latest))
+    return _pairs(new, near.where(batch <= batch_no), within).union(_pairs(near.where(batch < batch_no), new, within))
+
+
 def stream_pair_value_quantity(raw: DataFrame, path: str, run: StreamRun, within_days: int = 14) -> StreamingQuery:
     """Append each pair of a money figure and its quantity to `path` once both have arrived.
 
-    No pair may be lost to lateness, so every figure has to be kept. They are kept as Parquet, not
-    in a state store: the join then reads only the years that a batch mentions, and can split hot
-    keys. Each batch writes its own `batch_no=` folder, which a replay overwrites.
+    No pair may be lost to lateness, so the cleaned figures are appended to a table beside the
+    checkpoint, in order of filing, and each batch is joined with that table.
     """
-    within = timedelta(days=within_days)
+    spark, within, arrived = raw.sparkSession, timedelta(days=within_days), f"{run.checkpoint}/figures"
 
-    def append_pairs(history: DataFrame, batch_no: int) -> None:
-        arrived = history.where(F.col("batch_no") == batch_no)
-        years = [year for (year,) in arrived.select("yearnum").distinct().collect()]
-        pairs = _pairs_completed_by(history.where(F.col("yearnum").isin(years)), batch_no, within)
-        parquet_sink(pairs, f"{path}/batch_no={batch_no}")
+    def append_pairs(batch: DataFrame, batch_no: int) -> None:
+        append_batch(batch.sortWithinPartitions("reported_at"), arrived, batch_no)
+        figures = spark.read.schema(batch.schema).parquet(arrived)
+        append_batch(pairs_completed_by(figures, batch_no, within), path, batch_no)
 
-    figures = clean(raw, ALL_UNIT_RULES).dropna(subset=["commodity", "reported_at"])
-    kept = figures.select(*_FIGURE, "record_id", "uom", "foodvalue", "reported_at")
-    return for_each_batch_with_history(kept, append_pairs, run, sort_by="yearnum")
+    usable = clean(raw, ALL_UNIT_RULES).dropna(subset=["commodity", "reported_at"])
+    return for_each_batch(usable.select(*_FIGURE, "record_id", "uom", "foodvalue", "reported_at"), append_pairs, run)

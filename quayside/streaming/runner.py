@@ -109,19 +109,12 @@ def for_each_batch(
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(store_and_handle), run)
 
 
-def for_each_batch_with_history(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun, sort_by: str
-) -> StreamingQuery:
-    """After each batch, call `handle` with all rows so far, each with its `batch_no`, and the batch's number.
-
-    Batches are kept beside the checkpoint, sorted so that filters on `sort_by` skip most of them.
-    """
-    spark = stream.sparkSession
-    history = f"{run.checkpoint}/history"
+def append_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
+    """Add rows to a Parquet table as the folder `batch_no=`, which a replay overwrites; return them as stored."""
+    return parquet_sink(rows, f"{path}/batch_no={batch_no}")
 
-    def store_and_handle(batch: DataFrame, batch_no: int) -> None:
-        parquet_sink(batch.sortWithinPartitions(sort_by), f"{history}/batch_no={batch_no}")
-        with scratch_scope(spark):
-            handle(spark.read.schema(batch.schema).parquet(history), batch_no)
 
-    return _start(spark, stream.writeStream.foreachBatch(store_and_handle), run)
+def append_batches(stream: DataFrame, path: str, run: StreamRun, mode: str) -> StreamingQuery:
+    """Append what a stream puts out in any `mode` to a Parquet table, exactly once across restarts."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: append_batch(rows, path, number))
+    return _start(stream.sparkSession, writer, run)

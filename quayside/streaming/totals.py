@@ -22,7 +22,7 @@ def _with_small_state(run: StreamRun) -> StreamRun:
 
 def country_collection(spark: SparkSession, path: str) -> KeyedTable:
     """The folder of JSON lines that holds one document per country."""
-    return KeyedTable(spark, path, COUNTRY_MART, ["Country"], "json")
+    return KeyedTable(spark, path, COUNTRY_MART, ["Country"], "json", backlog=0)
 
 
 def stream_country_documents(

@@ -57,6 +57,15 @@ def test_the_trend_mart_equals_a_rebuild_despite_stops_and_replays(spark, tmp_pa
     assert files_in(tmp_path / "yearnum=2018") == untouched
 
 
+def test_a_backfill_keeps_merged_corrections(spark, tmp_path):
+    raw, path = raw_of(spark, *FACTS), str(tmp_path)
+    yearly.store_by_year(raw, path)
+    merged = corrections.merge_revisions(revisions_of(spark, *NEWER), path)
+    corrected = bag(merged)
+    yearly.backfill_years(raw, path, [2019, 2020])
+    assert bag(yearly.open_by_year(spark, path).read(), *merged.columns) == corrected
+
+
 def test_a_second_sync_finds_no_change(spark, tmp_path):
     folders = str(tmp_path / "collection"), str(tmp_path / "changes")
     before = silver_of(spark, fact(), fact(commodity=None), fact(commodity=""))

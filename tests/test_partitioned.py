@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import yearly
 from quayside.runtime.session import session_settings
-from quayside.sources import catalog, partitioned
+from quayside.sources import catalog, keyed, partitioned
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.partitioned import PartitionedTable
@@ -38,6 +38,7 @@ def test_merge_moves_and_deletes_and_leaves_other_partitions_alone(spark, table,
     assert bag(spark.read.parquet(table.path), "key", "part", "value") == Counter(MERGED)
     assert files_in(tmp_path / "part=3") == untouched
     assert table.recover() == 1
+    assert spark.read.parquet(f"{table.path}/_merge/rows").isEmpty()
 
 
 def test_merge_stopped_before_its_record_changes_nothing(table):
@@ -61,13 +62,47 @@ def test_create_replaces_everything_whatever_the_session_says(spark, table):
     assert listed(table.read()) == STORED[:1]
 
 
-def test_the_number_of_buckets_may_change(spark, tmp_path):
-    rows = frame(spark, [(str(number), 0) for number in range(20)], "key string, value int")
-    KeyedTable(spark, str(tmp_path), rows.schema, ["key"], "json", buckets=2).create(rows)
-    wider = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], "json", buckets=3)
-    updated = rows.withColumn("value", F.lit(1))
-    wider.upsert(updated, updated)
-    assert bag(wider.read()) == bag(updated)
+def numbered(spark, count: int, step: int = 1, value: int = 0):
+    return spark.range(0, count, step).withColumn("value", F.lit(value))
+
+
+def test_a_growing_table_gets_more_buckets_and_loses_no_update(spark, tmp_path):
+    few, many = numbered(spark, 20), numbered(spark, 400, value=1)
+    documents = KeyedTable(spark, str(tmp_path), few.schema, ["id"], "json", backlog=0)
+    documents.create(few)
+    buckets = len(list(tmp_path.glob("bucket=*")))
+    documents.upsert(many, many)
+    assert len(list(tmp_path.glob("bucket=*"))) > buckets
+    assert bag(spark.read.json(str(tmp_path)), "id", "value") == bag(many)
+
+
+@pytest.mark.parametrize(("file_format", "backlog", "untouched_share"), [("parquet", 1.0, 1.0), ("json", 0, 0.65)])
+def test_a_few_changed_keys_leave_most_files_untouched(spark, tmp_path, file_format, backlog, untouched_share):
+    rows, changed = numbered(spark, 200_000), numbered(spark, 200_000, step=5000, value=1)
+    keyed_table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], file_format, backlog)
+    keyed_table.create(rows)
+    before = files_in(tmp_path)
+    keyed_table.upsert(changed, changed.where("id > 0"))
+    assert len(before.items() & files_in(tmp_path).items()) >= untouched_share * len(before)
+    assert dict(listed(keyed_table.read().groupBy("value").count())) == {0: 199_960, 1: 39}
+
+
+def test_logged_changes_count_once_recorded_and_are_merged_in_time(spark, tmp_path):
+    keyed_table = KeyedTable(spark, str(tmp_path), numbered(spark, 0).schema, ["id"])
+    keyed_table.create(numbered(spark, 6))
+
+    def upsert(keys: int, rows: int, value: int):
+        keyed_table.upsert(numbered(spark, keys), numbered(spark, rows, value=value))
+
+    upsert(3, 1, value=1)
+    with stopped_at(keyed, "write_record"):
+        upsert(3, 3, value=9)
+    assert sorted(listed(keyed_table.read())) == [(0, 1), (3, 0), (4, 0), (5, 0)]
+    upsert(2, 2, value=2)
+    assert sorted(listed(keyed_table.read())) == [(0, 2), (1, 2), (3, 0), (4, 0), (5, 0)]
+    keyed_table.upsert(numbered(spark, 6, step=5), numbered(spark, 1, value=3))
+    assert sorted(listed(spark.read.parquet(str(tmp_path)), "id", "value")) == [(0, 3), (1, 2), (3, 0), (4, 0)]
+    assert (keyed_table.recover(), files_in(tmp_path / "_changes")) == (3, {})
 
 
 def test_backfill_replaces_only_the_chosen_years(spark, tmp_path):
