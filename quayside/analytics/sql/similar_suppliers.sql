@@ -1,8 +1,9 @@
 WITH baskets AS (
     SELECT country, commodity, round(sum(foodvalue), 2) AS total
-    FROM silver WHERE commodity IS NOT NULL GROUP BY ALL HAVING total > 0
+    FROM silver WHERE commodity IS NOT NULL GROUP BY ALL HAVING total > 0 AND isfinite(total)
 ),
-scaled AS (SELECT country, commodity, total / sqrt(sum(total * total) OVER (PARTITION BY country)) AS weight FROM baskets),
+parts AS (SELECT country, commodity, total / max(total) OVER (PARTITION BY country) AS part FROM baskets),
+scaled AS (SELECT country, commodity, part / sqrt(sum(part * part) OVER (PARTITION BY country)) AS weight FROM parts),
 cosines AS (
     SELECT a.country, b.country AS other_country, sum(a.weight * b.weight) AS similarity
     FROM scaled a JOIN scaled b ON a.commodity = b.commodity AND a.country <> b.country GROUP BY ALL

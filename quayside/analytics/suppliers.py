@@ -29,15 +29,17 @@ def top_suppliers_per_commodity(silver: DataFrame, k: int = 5) -> DataFrame:
 
 def supplier_concentration(silver: DataFrame) -> DataFrame:
     """The Herfindahl-Hirschman index and the largest supplier of every commodity and year."""
-    total = F.col(TOTAL)
+    total, part = F.col(TOTAL), F.col("part")
     return (
         _positive_cells(silver)
+        # Measured against the largest, no total overflows when it is squared.
+        .withColumn("part", total / F.max(total).over(Window.partitionBy("commodity", "yearnum")))
         .groupBy("commodity", "yearnum")
         .agg(
             F.count("*").alias("supplier_count"),
-            (F.sum(total * total) / (F.sum(total) * F.sum(total))).alias("hhi"),
+            (F.sum(part * part) / (F.sum(part) * F.sum(part))).alias("hhi"),
             F.min(F.struct(-total, "country"))["country"].alias("top_country"),
-            (F.max(total) / F.sum(total)).alias("top_share"),
+            (1 / F.sum(part)).alias("top_share"),
         )
     )
 
@@ -99,7 +101,11 @@ def supplier_turnover(silver: DataFrame) -> DataFrame:
 
 def similar_suppliers(silver: DataFrame, k: int = 5) -> DataFrame:
     """For each country, the `k` countries whose baskets of commodities have the highest exact cosine."""
-    baskets = sparse_vectors(commodity_weights(silver, "country"), "commodity", "country", TOTAL)
+    totals = materialise(commodity_weights(silver, "country"), "totals")
+    largest = totals.groupBy("country").agg(F.max(TOTAL).alias("largest"))
+    # Between these bounds, the product of two weights neither overflows nor vanishes.
+    weight = F.greatest(F.col(TOTAL) / F.col("largest"), F.lit(1e-150))
+    baskets = sparse_vectors(spread_join(totals, largest, ["country"]), "commodity", "country", weight)
     products = gram_matrix(baskets).toDF("country", "other_country", "product")
     itself = F.col("country") == F.col("other_country")
     lengths = products.where(itself).select("country", F.sqrt("product").alias("length"))

@@ -22,11 +22,12 @@ def _margin(amounts: DataFrame, keys: list[str], axis: str) -> DataFrame:
     return materialise(numbered, "margin")
 
 
-def _fit_rows(cells: DataFrame, factors: DataFrame) -> DataFrame:
+def _fit_rows(cells: DataFrame, factors: DataFrame, longest_column: int) -> DataFrame:
     """Give each cell its seed, `scaled` so that, times the column factors, every row meets its target."""
     row_sum = F.sum(F.col("seed_value") * F.col("factor")).over(Window.partitionBy("row_id"))
     scaled = F.col("seed_value") * F.try_divide(F.col("row_target"), row_sum)
-    return spread_join(cells, factors, ["column_id"]).withColumn("scaled", scaled).drop("factor")
+    joined = spread_join(cells, factors, ["column_id"], rows_per_key=longest_column)
+    return joined.withColumn("scaled", scaled).drop("factor")
 
 
 def _fit_columns(fitted: DataFrame) -> DataFrame:
@@ -52,15 +53,17 @@ def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     seeds = amounts.withColumns({"yearnum": F.try_add("yearnum", F.lit(1)), "seed_value": round_measure("amount")})
     placed = spread_join(seeds.where(is_positive("seed_value")), columns, _COLUMN).join(rows, _ROW)
     cells, size = materialise_counted(placed.drop("amount", "column_target"), "cells", F.count("*"))
+    longest = cells.groupBy("column_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
     tasks = max(silver.sparkSession.sparkContext.defaultParallelism, size // _CELLS_PER_TASK)
     numbers = cells.drop(*_ROW, "country").repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     factors = columns.drop(*_COLUMN).withColumn("factor", F.lit(1.0))
     try:
         for _ in range(sweeps):
-            earlier, factors = factors, materialise(_fit_columns(_fit_rows(numbers, factors)), "factors")
+            earlier, factors = factors, materialise(_fit_columns(_fit_rows(numbers, factors, longest)), "factors")
     finally:
         numbers.unpersist()
-    return spread_join(_fit_rows(cells, earlier), factors.drop("column_target"), ["column_id"]).select(
+    fitted = _fit_rows(cells, earlier, longest)
+    return spread_join(fitted, factors.drop("column_target"), ["column_id"], rows_per_key=longest).select(
         *_ROW, "country", "seed_value", (F.col("scaled") * F.col("factor")).alias("balanced_value")
     )

@@ -11,14 +11,14 @@ from quayside.operators.similarity import nearest_neighbours, sparse_vectors, un
 from quayside.runtime.scratch import materialise
 
 
-def similar_commodities(silver: DataFrame, k: int = 5, quality: float = 0.95) -> DataFrame:
+def similar_commodities(silver: DataFrame, k: int = 5, orders: int = 8, bucket_rows: int = 32) -> DataFrame:
     """Each commodity's `k` nearest by the cosine of their supplier mixes: those that share its supply risk.
 
-    Single neighbours may be missed. An exact search takes over unless an audit shows that the similarities
-    add up to well over `quality` of the best possible.
+    Commodities are sorted in several `orders` and compared in buckets of `bucket_rows`, so single
+    neighbours may be missed. More of either finds more, and the time stays linear.
     """
     mixes = sparse_vectors(commodity_weights(silver, "country"), "commodity", "country", TOTAL)
-    neighbours = nearest_neighbours(mixes, k, quality).select("id", "rank", "other", "similarity")
+    neighbours = nearest_neighbours(mixes, k, orders, bucket_rows).select("id", "rank", "other", "similarity")
     return neighbours.toDF("commodity", "similarity_rank", "other_commodity", "similarity")
 
 

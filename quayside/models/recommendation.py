@@ -1,58 +1,44 @@
 """New supplier countries for each commodity, learned from which countries supply the same goods."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import spread_join
-from quayside.operators.matrix_blocks import dense
+from quayside.operators.ordering import top_k_per_group
+from quayside.operators.running import running_sums
 from quayside.operators.similarity import gram_matrix, sparse_vectors
 from quayside.runtime.scratch import materialise
 
-# The model is a square matrix over the official countries; this bound keeps it within 32 MB.
-MAX_COUNTRIES = 2000
-
-
-def _fit(baskets: DataFrame, shrinkage: float) -> tuple[list[str], np.ndarray]:
-    """The countries, commonest first, and how strongly supplying from one predicts each other one."""
-    products = gram_matrix(baskets)
-    counts = products.where(F.col("feature") == F.col("other")).orderBy(F.desc("product"), "feature")
-    names = [row.feature for row in counts.take(MAX_COUNTRIES + 1)]
-    if len(names) > MAX_COUNTRIES:
-        raise ValueError(f"The official list has over {MAX_COUNTRIES} present-day suppliers")
-    place = {name: number for number, name in enumerate(names)}
-    together = shrinkage * np.eye(len(names))
-    for country, other, commodities in products.collect():
-        together[place[country], place[other]] += commodities
-    precision = np.linalg.inv(together)
-    return names, np.eye(len(names)) - precision / np.diag(precision)
-
 
 def recommend_suppliers(
-    silver: DataFrame, countries: DataFrame, last_year: int = 2015, k: int = 5, shrinkage: float = 50.0
+    silver: DataFrame, countries: DataFrame, last_year: int = 2015, k: int = 5, damping: float = 0.25
 ) -> DataFrame:
     """Suggest `k` present-day countries for each commodity that did not supply it up to `last_year`.
 
-    Every country is regressed on all the others at once (Steck, "Embarrassingly shallow autoencoders
-    for sparse data", 2019). That needs only how many commodities each two countries share, which
-    Spark counts in one pass; a second pass scores the commodities block by block.
+    Each supplier votes for every other country with the share of its own commodities that the other
+    supplies too. Votes are divided by the other's number of commodities to the power `damping`, so
+    that countries which sell everything do not always win. Ties go to the commoner country.
     """
     present = countries.where(F.col("successor").isNull()).select("country")
     past = silver.where(F.col("commodity").isNotNull() & (F.col("yearnum") <= last_year))
-    supplied = spread_join(past.select("commodity", "country"), present, ["country"], "left_semi").distinct()
-    baskets = materialise(sparse_vectors(supplied, "commodity", "country", F.lit(1.0)), "baskets")
-    names, weights = _fit(baskets, shrinkage)
-
-    def suggest(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = pa.array(names, pa.string())
-        for block in blocks:
-            used = dense(block, candidates)
-            best = np.argsort(np.where(used > 0, np.inf, -np.round(used @ weights, 12)), kind="stable")[:, :k]
-            rows, ranks = np.nonzero(np.take_along_axis(used, best, axis=1) == 0)
-            columns = [block["id"].take(rows), (ranks + 1).astype("int32"), candidates.take(best[rows, ranks])]
-            yield pa.record_batch(columns, names=["commodity", "suggestion_rank", "country"])
-
-    return baskets.mapInArrow(suggest, "commodity string, suggestion_rank int, country string")
+    supplied = materialise(past.select("commodity", "country").distinct(), "supplies")
+    official = spread_join(supplied, present, ["country"], "left_semi")
+    baskets = materialise(sparse_vectors(official, "commodity", "country", F.lit(1.0)), "baskets")
+
+    together = gram_matrix(baskets).toDF("supplier", "country", "shared")
+    ranges = together.where("supplier = country").selectExpr("country", "shared AS goods")
+    ranges = materialise(running_sums(ranges, [], [F.desc("goods"), "country"], {"place": F.lit(1)}), "ranges")
+    pairs = together.join(ranges, "country").join(ranges.selectExpr("country AS supplier", "goods AS own"), "supplier")
+    affinities = pairs.withColumn("vote", F.col("shared") / F.col("own") / F.col("goods") ** damping)
+
+    votes = spread_join(baskets.select("id", F.explode("features").alias("supplier")), affinities, ["supplier"])
+    # So many of the commonest countries hold `k` unused ones, for commodities whose suppliers suggest too few.
+    commonest = baskets.select("id", F.explode(F.sequence(F.lit(1), k + F.size("features"))).alias("place"))
+    candidates = (
+        votes.unionByName(spread_join(commonest, ranges, ["place"]), allowMissingColumns=True)
+        .groupBy(F.col("id").alias("commodity"), "country", "place")
+        .agg(F.sum("vote").alias("score"), F.count_if(F.col("supplier") == F.col("country")).alias("used"))
+        .where("used = 0")
+    )
+    ranked = top_k_per_group(candidates, ["commodity"], [F.round("score", 12).desc(), "place"], k, "suggestion_rank")
+    return ranked.select("commodity", "suggestion_rank", "country")

@@ -60,12 +60,12 @@ def feature_products(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, names=["feature", "other", "product"])
 
 
-def best_matches(seekers: Block, candidates: Block, k: int) -> pa.Table:
-    """For each seeker, the `k` other candidates with the largest positive cosine. All have length 1."""
-    features = features_of(seekers)
-    scores = dense(seekers, features) @ dense(candidates, features).T
-    itself = np.asarray(pc.index_in(seekers["id"], candidates["id"]).fill_null(-1))
-    scores[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0.0
+def best_matches(block: Block, k: int) -> pa.Table:
+    """For each vector of length 1 in a block, the `k` others there with the largest positive cosine."""
+    block = block.sort_by("id")
+    matrix = dense(block, features_of(block))
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, 0.0)
     rows, columns = _best_per_row(scores, k)
-    matches = [seekers["id"].take(rows), candidates["id"].take(columns), np.minimum(scores[rows, columns], 1.0)]
+    matches = [block["id"].take(rows), block["id"].take(columns), np.minimum(scores[rows, columns], 1.0)]
     return pa.table(matches, names=["id", "other", "similarity"])

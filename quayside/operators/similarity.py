@@ -4,22 +4,18 @@ Spark forms bounded blocks of vectors and each task multiplies its blocks as mat
 never shuffled one by one.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, as_column, hash_bucket
-from quayside.operators.joins import spread_join
 from quayside.operators.matrix_blocks import best_matches, feature_products
 from quayside.operators.ordering import top_k_per_group
-from quayside.runtime.scratch import materialise, materialise_counted
+from quayside.operators.running import running_sums
+from quayside.runtime.scratch import materialise
 
-BLOCK_ROWS = 2000
-AUDITED_ROWS = 500
-_MATCHES = "id string, other string, similarity double"
+_LEADING_FEATURES = 3
+# In every order but the first, each feature's weights count up to this many times over.
+_GREATEST_EMPHASIS = 12.0
 
 
 def sparse_vectors(entries: DataFrame, key: str, feature: str, weight: ColumnOrName) -> DataFrame:
@@ -40,112 +36,46 @@ def gram_matrix(vectors: DataFrame) -> DataFrame:
     return upper.union(upper.where(F.col("feature") != F.col("other")).select("other", "feature", "product"))
 
 
-def _squared_length(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight)
+def _divided(vectors: DataFrame, divisor: Column) -> DataFrame:
+    divisors = F.array_repeat(divisor, F.size("weights"))
+    return vectors.withColumn("weights", F.zip_with("weights", divisors, F.try_divide))
 
 
 def unit_length(vectors: DataFrame) -> DataFrame:
-    """The vectors scaled to Euclidean length 1."""
-    measured = vectors.withColumn("length", F.sqrt(_squared_length(F.col("weights"))))
-    lengths = F.array_repeat("length", F.size("weights"))
-    return measured.withColumn("weights", F.zip_with("weights", lengths, F.try_divide)).drop("length")
+    """The vectors scaled to Euclidean length 1: first by their heaviest weight, so that no square overflows."""
+    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    return _divided(_divided(vectors, F.array_max("weights")), F.sqrt(squares))
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int = 5, quality: float = 0.95, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Up to `k` neighbours per vector by cosine: `id`, `other`, exact `similarity` and `rank`.
+def candidate_buckets(units: DataFrame, orders: int, bucket_rows: int) -> DataFrame:
+    """Each vector once per `order`, in a `bucket` of at most `bucket_rows` vectors that sort next to each other.
 
-    Weights are positive. A first pass compares vectors that sort close together, in linear time.
-    It is audited by searching a random sample exactly. If its similarities add up to well over
-    `quality` of the true ones, only vectors short of `k` neighbours go on to an exact search.
-    Otherwise every vector does whose neighbours average less than `quality`, which secures that
-    share because no cosine exceeds 1. So `quality=1` gives the exact answer, in quadratic time.
+    Vectors sort by their heaviest features. Each order emphasises other features and cuts at other
+    places, so close vectors that one order parts meet in another.
     """
-    units = materialise(unit_length(vectors), "vectors")
-    nearby = materialise(_best(_nearby_matches(units, k, block_rows), k), "nearby")
-    complete = F.count("*") == k
-    trusted = _audited_loss(units, nearby, k, block_rows) < (1 - quality) / 2
-    standing = nearby.groupBy("id").agg(
-        (complete if trusted else complete & (F.avg("similarity") >= quality)).alias("settled"),
-        F.when(complete, F.min("similarity")).alias("to_beat"),
-    )
-    unsettled = units.join(standing, "id", "left").fillna({"settled": False, "to_beat": 0.0}).where(~F.col("settled"))
-    seekers, remaining = materialise_counted(unsettled, "seekers", F.count("*"))
-    if not remaining:
-        return nearby
-    both = nearby.drop("rank").unionByName(_exact_matches(seekers, units, k, block_rows))
-    return _best(both.groupBy("id", "other").agg(F.max("similarity").alias("similarity")), k)
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(matches, ["id"], [F.desc("similarity"), "other"], k, "rank")
-
-
-def _nearby_matches(units: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Sort the vectors by their heaviest features and match each against those around it."""
-    step = max(1, block_rows // 4)
-
-    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                around = batch[max(0, start - step) : start + 2 * step]
-                yield from best_matches(batch[start : start + step], around, k).to_batches()
-
-    order = [*(F.get("features", place) for place in range(3)), F.get("weights", 0), "id"]
-    return units.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(slide, _MATCHES)
-
+    order = F.col("order")
 
-def _audited_loss(units: DataFrame, found: DataFrame, k: int, block_rows: int) -> float:
-    """The share of the best possible similarity that `found` misses, on a random sample of vectors."""
-    lot = F.xxhash64("id")
-    sample = units.withColumn("lot", lot).orderBy("lot").limit(AUDITED_ROWS).toArrow()
+    def emphasised(weight: Column, feature: Column) -> Column:
+        lot = F.least(order, F.lit(1)) * hash_bucket([order, feature], 1024) / 1024
+        return F.struct((weight * F.pow(F.lit(_GREATEST_EMPHASIS), lot)).alias("weight"), feature.alias("feature"))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                yield from best_matches(sample, batch[start : start + block_rows], k).to_batches()
+    heaviest = F.sort_array(F.zip_with("weights", "features", emphasised), asc=False)["feature"]
+    copies = units.withColumn("order", F.explode(F.lit(list(range(orders)))))
+    copies = copies.withColumns({"leading": F.slice(heaviest, 1, _LEADING_FEATURES), "peak": F.array_max("weights")})
+    ranked = running_sums(copies, ["order"], ["leading", "peak", "id"], {"place": F.lit(1)})
+    bucket = F.floor((F.col("place") - 1 + F.floor(order * bucket_rows / orders)) / bucket_rows)
+    return ranked.select(*units.columns, order, bucket.alias("bucket"))
 
-    def total(matches: DataFrame) -> float:
-        return matches.agg(F.sum("similarity")).first()[0] or 0.0
 
-    possible = total(_best(units.mapInArrow(search, _MATCHES), k))
-    return 1 - total(found.where(lot <= pc.max(sample["lot"]).as_py())) / possible if possible else 0.0
-
-
-def _exact_matches(seekers: DataFrame, units: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Match each seeker against every vector that could exceed its similarity `to_beat`.
+def nearest_neighbours(vectors: DataFrame, k: int = 5, orders: int = 8, bucket_rows: int = 32) -> DataFrame:
+    """Up to `k` neighbours per vector by cosine: `id`, `other`, exact `similarity` and `rank`.
 
-    Such a vector has one of the seeker's heavy features, as the light rest is too short to give
-    that cosine. Both sides of a feature are cut into tiles, however many vectors have it.
+    Weights are positive. A vector meets fewer than `orders` times `bucket_rows` others, whatever the
+    size of the table and however it is partitioned. Neighbours outside its buckets are missed.
     """
-
-    def is_heavy(_: Column, place: Column) -> Column:
-        rest = F.slice("weights", place + 1, F.size("weights"))
-        return _squared_length(rest) >= F.col("to_beat") * F.col("to_beat")
-
-    def entries(vectors: DataFrame, features: ColumnOrName, seeks: bool) -> DataFrame:
-        return vectors.select(*units.columns, F.explode(features).alias("feature"), F.lit(seeks).alias("seeks"))
-
-    def match_tile(tile: pa.Table) -> pa.Table:
-        return best_matches(tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"])), k)
-
-    seeks = F.col("seeks")
-    probes = entries(seekers, F.filter("features", is_heavy), True)
-    sides = probes.unionByName(entries(units, "features", False))
-    grid = sides.groupBy("feature").agg(
-        F.ceil(F.count_if(seeks) / block_rows).cast("int").alias("tile_rows"),
-        F.ceil(F.count_if(~seeks) / block_rows).cast("int").alias("tile_columns"),
-    )
-
-    def tiles(own_axis: Column, count: str) -> Column:
-        own = F.array(hash_bucket(["id"], F.col(count)))
-        return F.explode(F.when(own_axis, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    return (
-        spread_join(sides, materialise(grid.where(F.col("tile_rows") > 0), "grid"), ["feature"])
-        .withColumn("tile_row", tiles(seeks, "tile_rows"))
-        .withColumn("tile_column", tiles(~seeks, "tile_columns"))
-        .groupBy("feature", "tile_row", "tile_column")
-        .applyInArrow(match_tile, _MATCHES)
+    buckets = candidate_buckets(materialise(unit_length(vectors), "vectors"), orders, bucket_rows)
+    matches = buckets.groupBy("order", "bucket").applyInArrow(
+        lambda bucket: best_matches(bucket, k), "id string, other string, similarity double"
     )
+    distinct = matches.repartition("id").groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+    return top_k_per_group(distinct, ["id"], [F.desc("similarity"), "other"], k, "rank")

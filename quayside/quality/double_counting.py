@@ -2,19 +2,26 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.analytics.commodities import commodity_tree_rollup
-from quayside.functions import retractable
 from quayside.functions.numbers import round_measure, rounded_sum, rounded_sum_where
 from quayside.operators.cleaning import MONEY_RULES, REST_OF_WORLD, WORLD, CleaningRules, clean
+from quayside.operators.joins import ROWS_PER_TASK, salt_hot_keys
 from quayside.operators.marts import TOTAL, totals_by
 
+SUBTOTAL_PREFIX = "Total "
 
-def totals_without_subtotals(silver: DataFrame, subtotal_prefix: str = "Total ") -> DataFrame:
+
+def is_subtotal(prefix: str = SUBTOTAL_PREFIX) -> Column:
+    """True for a commodity that is a heading's subtotal, and false for any other or for none."""
+    return F.coalesce(F.col("commodity").startswith(prefix), F.lit(False))
+
+
+def totals_without_subtotals(silver: DataFrame, subtotal_prefix: str = SUBTOTAL_PREFIX) -> DataFrame:
     """Each country's total with and without the commodity subtotals that repeat their own lines."""
-    subtotal = F.coalesce(F.col("commodity").startswith(subtotal_prefix), F.lit(False))
+    subtotal = is_subtotal(subtotal_prefix)
     return silver.groupBy("country").agg(
         rounded_sum("foodvalue").alias("gross_total"),
         rounded_sum_where(~subtotal, "foodvalue").alias("net_total"),
@@ -22,27 +29,35 @@ def totals_without_subtotals(silver: DataFrame, subtotal_prefix: str = "Total ")
     )
 
 
-def latest_figures(silver: DataFrame) -> DataFrame:
-    """The last figure filed per commodity, country and year, and what the earlier ones add to the marts."""
-    keys = ["commodity", "country", "yearnum"]
-    groups = (
-        silver.where(F.col("commodity").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.max(F.struct("reported_at", "record_id", "foodvalue")).alias("latest"),
-            *retractable.sum_as_parts("foodvalue"),
-        )
-    )
-    superseded = groups.withColumns(
-        {name: F.col(name) - part for name, part in retractable.parts_of("latest.foodvalue").items()}
+def filing() -> Column:
+    """A figure as one value that sorts by time of filing, record and amount: the greatest one counts."""
+    return F.struct("reported_at", "record_id", "foodvalue")
+
+
+def _settled(filings: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the `latest` of each group, and add the values of the others to its `overcount`."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("latest")))
+    marked = filings.withColumn("superseded", F.when(place > 1, F.col("latest.foodvalue")).otherwise(0.0))
+    return marked.groupBy(*keys).agg(
+        F.max("latest").alias("latest"),
+        F.sum("fact_rows").alias("fact_rows"),
+        F.sum(F.col("overcount") + F.col("superseded")).alias("overcount"),
     )
-    return superseded.select(
-        *keys,
-        "latest.record_id",
-        "latest.foodvalue",
-        (F.col("fact_rows") + 1).alias("fact_rows"),
-        round_measure(retractable.total_of_parts()).alias("overcount"),
+
+
+def latest_figures(silver: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The last figure filed per commodity, country and year, and what the earlier ones add to the marts.
+
+    A group of more than `rows_per_task` rows is settled in pieces first.
+    """
+    keys = ["commodity", "country", "yearnum"]
+    filings = silver.where(F.col("commodity").isNotNull()).select(
+        *keys, filing().alias("latest"), F.lit(1).alias("fact_rows"), F.lit(0.0).alias("overcount")
     )
+    filings, pieces = salt_hot_keys(filings, keys, rows_per_task)
+    groups = _settled(filings if pieces == keys else _settled(filings, pieces), keys)
+    overcount = round_measure("overcount").alias("overcount")
+    return groups.select(*keys, "latest.record_id", "latest.foodvalue", "fact_rows", overcount)
 
 
 def reconcile_world_totals(raw: DataFrame, rules: CleaningRules = MONEY_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from quayside.analytics import suppliers
 from quayside.models import classification, clustering, forecasting, imputation, queries, recommendation, sampling
 from quayside.schemas import COUNTRIES, FIGURE_COLUMNS
 from quayside.sources.tables import load_silver, load_table
@@ -103,11 +104,14 @@ def test_each_row_of_a_stratum_is_equally_likely(spark):
     assert drawn == pytest.approx({(1,): 250, (2,): 250, (3,): 500}, abs=60)
 
 
-def test_similar_commodities_come_close_to_the_best(spark, tables, silver):
+@pytest.mark.parametrize("bucket_rows", [32, 10])
+def test_similar_commodities_come_close_to_the_best(spark, tables, silver, bucket_rows):
+    # Eight buckets of ten give a commodity at most 72 candidates: under 2% of the larger catalogue.
+    result = clustering.similar_commodities(load_silver(spark, tables), bucket_rows=bucket_rows)
     mixes = unit_profiles(silver, "country")
     cosines = mixes.to_numpy() @ mixes.to_numpy().T
     np.fill_diagonal(cosines, 0)
-    found = pandas_of(queries.similar_commodities(spark, tables)).sort_values(["commodity", "similarity_rank"])
+    found = pandas_of(result).sort_values(["commodity", "similarity_rank"])
     pairs = mixes.index.get_indexer(found.commodity), mixes.index.get_indexer(found.other_commodity)
     np.testing.assert_allclose(found.similarity, cosines[pairs], rtol=0, atol=1e-9)
     assert found.groupby("commodity").similarity.is_monotonic_decreasing.all()
@@ -131,6 +135,17 @@ def test_equal_courses_of_any_size_share_a_cluster(spark):
     assert sorted(listed(clustering.cluster_commodity_trends(silver))) == [("A", 0, 0.0), ("B", 0, 0.0)]
 
 
+def test_huge_finite_totals_do_not_overflow(spark):
+    totals = {("Tea", "A"): 3e200, ("Tea", "B"): 4e200, ("Nuts", "A"): 4e200}
+    silver = silver_of(spark, *(fact(commodity=c, country=name, foodvalue=v) for (c, name), v in totals.items()))
+    concentration = dict(listed(suppliers.supplier_concentration(silver), "commodity", "hhi"))
+    assert concentration == pytest.approx({"Tea": 25 / 49, "Nuts": 1})
+    for similar in (suppliers.similar_suppliers, clustering.similar_commodities):
+        assert [row.similarity for row in similar(silver).collect()] == pytest.approx([0.6, 0.6])
+    with_a_small_one = silver.union(silver_of(spark, fact(commodity="Figs")))
+    assert bag(clustering.cluster_commodity_trends(with_a_small_one, starts=1), "cluster_id") == {(0,): 3}
+
+
 def test_forecasts_beat_repeating_the_last_year(spark, large_tables):
     found = pandas_of(queries.forecast_next_year(spark, large_tables))
     scored = np.log1p(found[found.actual_total > 0][["last_total", "forecast", "actual_total"]])
@@ -215,3 +230,12 @@ def test_only_present_unused_countries_are_suggested(spark):
     rows = [fact(country=country, yearnum=2010) for country in ("A", "B", "OLD", "UNLISTED")]
     silver = silver_of(spark, *rows, fact(commodity="Nuts", country="A", yearnum=2015), fact(country="LATE"))
     assert listed(recommendation.recommend_suppliers(silver, countries)) == [("Nuts", 1, "B")]
+
+
+def test_suggestions_among_thousands_of_countries_that_share_nothing(spark):
+    names = [f"C{number:04}" for number in range(2500)]
+    silver = silver_of(spark, *(fact(commodity=name, country=name, yearnum=2010) for name in names))
+    found = recommendation.recommend_suppliers(silver, frame(spark, zip(names), COUNTRIES), k=2)
+    assert sorted(listed(found, "commodity", "country")) == [
+        (name, other) for name in names for other in [first for first in names[:3] if first != name][:2]
+    ]

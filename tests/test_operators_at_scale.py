@@ -15,6 +15,7 @@ from quayside.operators.quantiles import exact_percentiles
 from quayside.operators.running import running_sums, with_neighbours
 from quayside.operators.similarity import gram_matrix, nearest_neighbours, sparse_vectors
 from quayside.operators.spelling import closest_names
+from quayside.runtime import scratch
 from quayside.runtime.session import session_settings
 from tests.builders import bag, frame, listed
 
@@ -123,6 +124,27 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, chance):
     assert sorted(listed(found, "nodes")) == sorted((sorted(family),) for family in families if len(family) > 1)
 
 
+def test_a_hub_is_spread_over_tasks_and_only_the_result_stays_in_scratch_space(spark, tmp_path, monkeypatch):
+    rows_per_key_and_task = []
+
+    def watched_join(left, right, keys, *more, **options):
+        joined = spread_join(left, right, keys, *more, **options)
+        rows_per_key_and_task.extend(bag(joined.select(*keys, F.spark_partition_id())).values())
+        return joined
+
+    monkeypatch.setattr(graphs, "spread_join", watched_join)
+    star = spark.range(0, 3000, 1, 8).selectExpr("id AS node", "least(0, id - 1) AS target")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    with session_settings(spark, settings):
+        assert list(bag(graphs.connected_components(star, rows_per_task=100), "component").values()) == [3001]
+        assert bag(graphs.chain_ends(star, rows_per_task=100), "target") == {(-1,): 3000}
+        assert len(list(tmp_path.iterdir())) == 2
+        totals = graphs.sum_upward(star.select("node", F.lit(1).alias("amount")), star, rows_per_task=100)
+        assert dict(listed(totals))[-1] == 3000
+    assert max(rows_per_key_and_task) < 2000
+
+
 def edit_distance(left: str, right: str) -> int:
     row = list(range(len(right) + 1))
     for done, letter in enumerate(left, 1):
@@ -176,15 +198,20 @@ def test_wide_blocks_are_multiplied_in_parts(matrix, monkeypatch):
     np.testing.assert_allclose(found, np.triu(matrix.T @ matrix))
 
 
-@pytest.mark.parametrize("quality", [0.1, 0.95, 1.0])
-def test_neighbours_are_complete_and_good_enough_even_with_tiny_blocks(spark, matrix, quality):
+def test_neighbours_are_good_and_the_same_under_any_batches_and_partitions(spark, matrix):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, 0)
+    scattered = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
 
-    found = nearest_neighbours(vectors_of(spark, matrix), k=5, quality=quality, block_rows=32).collect()
+    found = nearest_neighbours(vectors_of(spark, matrix)).collect()
+    with session_settings(spark, scattered):
+        assert sorted(nearest_neighbours(vectors_of(spark, matrix)).collect()) == sorted(found)
 
     assert [row.similarity for row in found] == pytest.approx([cosines[int(row.id), int(row.other)] for row in found])
     assert len({(row.id, row.other) for row in found}) == len({(row.id, row.rank) for row in found}) == len(found)
-    assert len(found) == np.minimum((cosines > 0).sum(axis=1), 5).sum()
-    assert sum(row.similarity for row in found) >= quality * np.sort(cosines)[:, -5:].sum() - 1e-9
+    assert sum(row.similarity for row in found) >= 0.95 * np.sort(cosines)[:, -5:].sum()

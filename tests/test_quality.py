@@ -34,6 +34,13 @@ def test_overcount_is_unaffected_by_an_infinite_latest_figure(spark):
     assert listed(double_counting.latest_figures(silver), "foodvalue", "fact_rows", "overcount") == [(math.inf, 2, 2.5)]
 
 
+def test_overcount_is_the_sum_of_the_earlier_figures_also_in_a_group_that_is_split(spark):
+    values = {"TIE": [1.005, 1000], "HUGE": [2e10, 1e30], "HOT": [2] * 600}
+    rows = [fact(n, country=name, foodvalue=value) for name, own in values.items() for n, value in enumerate(own)]
+    found = double_counting.latest_figures(silver_of(spark, *rows).repartition(4), rows_per_task=100)
+    assert dict(listed(found, "country", "overcount")) == {"TIE": 1.01, "HUGE": 2e10, "HOT": 1198.0}
+
+
 def test_only_unambiguous_values_are_salvaged(spark):
     readable = {"1,234.5": 1234.5, "1,234": 1234.0, " -12,5 ": -12.5, "7.5*": 7.5, "0,25*": 0.25}
     rows = [fact(foodvalue=text) for text in (*readable, "0,125", "1,234,5", "withheld", "NaN", "3.5")]
