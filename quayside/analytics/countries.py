@@ -40,14 +40,18 @@ def region_category_shares(silver: DataFrame, countries: DataFrame) -> DataFrame
     )
 
 
+def present_names(countries: DataFrame) -> DataFrame:
+    """The `present_name` of each former `country` whose successors come to an end."""
+    renamings = countries.where(F.col("successor").isNotNull()).select("country", "successor")
+    return chain_ends(renamings.toDF("node", "target")).toDF("country", "present_name")
+
+
 def successor_country_totals(silver: DataFrame, countries: DataFrame) -> DataFrame:
     """Yearly totals under present-day names. A country whose successors run in a loop keeps its own."""
-    renamings = countries.where(F.col("successor").isNotNull()).select("country", "successor")
-    present = chain_ends(renamings.toDF("node", "target")).toDF("country", "present_name")
     return (
         silver.groupBy("country", "yearnum")
         .agg(F.count("*").alias("rows"), F.sum("foodvalue").alias("amount"))
-        .join(present, "country", "left")
+        .join(present_names(countries), "country", "left")
         .groupBy(F.coalesce("present_name", "country").alias("current_country"), "yearnum")
         .agg(F.count("*").alias("source_names"), F.sum("rows").alias("fact_rows"), rounded_sum("amount").alias(TOTAL))
     )

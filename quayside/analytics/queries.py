@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.analytics import commodities, countries, dashboards, prices, series, suppliers
+from quayside.analytics import commodities, countries, dashboards, prices, restatement, series, suppliers
 from quayside.sources.tables import load_facts, load_silver, load_table
 
 
@@ -109,3 +109,9 @@ def commodity_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commodity lines grouped by their renamings, splits and mergers."""
     catalogue = load_table(spark, tables_dir, "commodities")
     return commodities.commodity_families(catalogue, load_table(spark, tables_dir, "commodity_recodes"))
+
+
+def restate_recoded_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past figures on the lines of the present catalogue."""
+    recodes = load_table(spark, tables_dir, "commodity_recodes")
+    return restatement.restate_recoded_commodities(load_silver(spark, tables_dir), recodes)

@@ -1,6 +1,6 @@
 """The functions that can be run as commands. A command has its function's name, with dashes."""
 
-from quayside.analytics import commodities, countries, dashboards, prices, series, suppliers
+from quayside.analytics import commodities, countries, dashboards, prices, restatement, series, suppliers
 from quayside.models import (
     balancing,
     classification,
@@ -12,6 +12,7 @@ from quayside.models import (
     sketches,
 )
 from quayside.plans import (
+    corrected_mart,
     corrections,
     document_sync,
     exports,
@@ -19,6 +20,7 @@ from quayside.plans import (
     layers,
     outputs,
     refresh,
+    star_schema,
     trend_mart,
     warehouse,
     yearly,
@@ -42,7 +44,12 @@ COMMANDS = (
     exports.publish_documents,
     exports.export_fact_documents,
     exports.export_commodity_profiles,
+    exports.describe_exports,
     outputs.control_totals,
+    outputs.audit_lake_outputs,
+    corrected_mart.build_corrected_mart,
+    star_schema.load_star_schema,
+    star_schema.read_star_schema,
     warehouse.publish_catalog,
     warehouse.catalog_overview,
     warehouse.supplier_report,
@@ -95,6 +102,7 @@ COMMANDS = (
     commodities.commodity_pareto,
     commodities.commodity_tree_rollup,
     commodities.commodity_families,
+    restatement.restate_recoded_commodities,
     sketches.build_commodity_sketches,
     sketches.distinct_commodities,
     sketches.approx_value_percentiles,
@@ -114,6 +122,8 @@ COMMANDS = (
     totals.stream_country_documents,
     totals.stream_weekly_intake,
     correction_streams.stream_apply_revisions,
+    correction_streams.read_current_figures,
     correction_streams.stream_revision_bursts,
+    correction_streams.read_revision_bursts,
     pairing.stream_pair_value_quantity,
 )

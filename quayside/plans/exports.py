@@ -1,17 +1,22 @@
 """Jobs that hand the lake's contents to dashboards and document stores."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import ColumnOrName
 from quayside.functions.numbers import round_measure, rounded_sum, to_decimal
 from quayside.lake import Lake
 from quayside.operators import marts
+from quayside.operators.ordering import sample_rows, top_k
+from quayside.plans.layers import TableReport
 from quayside.runtime.filesystem import require_apart
 from quayside.runtime.scratch import materialise, scratch_scope
-from quayside.sources.csv_files import single_csv_sink
+from quayside.runtime.session import local_table
+from quayside.sources.csv_files import single_csv_sink, stored_csv_text
+from quayside.sources.csv_types import apply_types
 from quayside.sources.documents import document_sink
 from quayside.sources.parquet import parquet_scan
 
@@ -19,6 +24,10 @@ log = logging.getLogger(__name__)
 
 # The fields of a published figure, in their order and spelling.
 FACT_FIELDS = ("record_id", "Commodity", "Country", "UOM", "Category", "YearNum", "FoodValue", "footnote")
+_DESCRIPTION = (
+    "export_name string, sample_no int, yearnum int, country string, category string, value_millionusd double, "
+    "row_count bigint, schema_text string"
+)
 
 
 def _without_exponent(mart: DataFrame, measure: str) -> DataFrame:
@@ -27,23 +36,29 @@ def _without_exponent(mart: DataFrame, measure: str) -> DataFrame:
     return mart.withColumn(measure, F.coalesce(fixed, F.col(measure).cast("string")))
 
 
-def export_country_csv(spark: SparkSession, lake: Lake) -> int:
-    """Export the country mart as one CSV file, largest total first; return its number of records."""
+def _export_csv(mart: DataFrame, measure: str, path: str, order: Sequence[ColumnOrName]) -> TableReport:
+    rows = single_csv_sink(_without_exponent(mart, measure), path, order)
+    delivered = apply_types(stored_csv_text(mart.sparkSession, path), mart.schema)
+    return TableReport(rows, delivered.schema, sample_rows(delivered).collect())
+
+
+def export_country_csv(spark: SparkSession, lake: Lake) -> TableReport:
+    """Export the country mart as one CSV file, largest total first; report its size, schema and first records."""
     require_apart(spark, lake.country_mart, lake.country_csv)
     mart = parquet_scan(spark, lake.country_mart).select("Country", marts.COUNTRY_TOTAL)
     order = [F.col(marts.COUNTRY_TOTAL).cast("double").desc(), "Country"]
-    return single_csv_sink(_without_exponent(mart, marts.COUNTRY_TOTAL), lake.country_csv, order)
+    return _export_csv(mart, marts.COUNTRY_TOTAL, lake.country_csv, order)
 
 
-def export_trend_csv(spark: SparkSession, lake: Lake) -> int:
-    """Total silver by year, country and category into one sorted CSV file; return its number of records."""
+def export_trend_csv(spark: SparkSession, lake: Lake) -> TableReport:
+    """Total silver by year, country and category into one sorted CSV file; report what it holds."""
     require_apart(spark, lake.silver, lake.trend_csv)
     trend = marts.yearly_trend(parquet_scan(spark, lake.silver))
-    return single_csv_sink(_without_exponent(trend, marts.YEARLY_TOTAL), lake.trend_csv, marts.TREND_KEYS)
+    return _export_csv(trend, marts.YEARLY_TOTAL, lake.trend_csv, marts.TREND_KEYS)
 
 
-def publish_documents(spark: SparkSession, lake: Lake) -> int:
-    """Replace the document collection with one document per country; return how many were written.
+def publish_documents(spark: SparkSession, lake: Lake) -> TableReport:
+    """Replace the document collection with one document per country; report their number and the largest.
 
     The mart is read in full before the collection is touched, so a damaged mart costs no documents.
     """
@@ -52,8 +67,22 @@ def publish_documents(spark: SparkSession, lake: Lake) -> int:
         mart = parquet_scan(spark, lake.country_mart).select("Country", marts.COUNTRY_TOTAL)
         checked = materialise(mart, "documents")
         written = document_sink(checked, lake.documents, lake.document_format, **lake.document_options)
-    log.info("Published %d documents to %s", written, lake.documents)
-    return written
+        log.info("Published %d documents to %s", written, lake.documents)
+        return TableReport(written, checked.schema, top_k(checked, marts.COUNTRY_TOTAL).collect())
+
+
+def describe_exports(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Write the trend export and the documents, and show the first rows of each beside its size and schema.
+
+    An empty export has one row, with `sample_no` 0.
+    """
+    reports = {"trend_csv": export_trend_csv(spark, lake), "documents": publish_documents(spark, lake)}
+    rows = []
+    for name, report in reports.items():
+        for number, record in list(enumerate(map(Row.asDict, report.sample), 1)) or [(0, {})]:
+            fields = map(record.get, (*marts.TREND_KEYS, report.schema.names[-1]))
+            rows.append((name, number, *fields, report.rows, report.schema_text))
+    return local_table(spark, rows, _DESCRIPTION)
 
 
 def export_fact_documents(

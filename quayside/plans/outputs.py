@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import rounded_sum
+from quayside.functions.numbers import is_finite, round_measure, rounded_sum
 from quayside.lake import Lake
 from quayside.operators.marts import CATEGORY_AVERAGE, COUNTRY_TOTAL, YEARLY_TOTAL
 from quayside.operators.rows import lower_names
 from quayside.plans.warehouse import country_table
+from quayside.runtime.filesystem import exists
 from quayside.schemas import COUNTRY_MART, YEARLY_TREND
 from quayside.sources.catalog import read_table
-from quayside.sources.csv_files import csv_scan
+from quayside.sources.csv_files import stored_csv_text
+from quayside.sources.csv_types import apply_types
 from quayside.sources.documents import read_documents
 from quayside.sources.parquet import parquet_scan
 
@@ -27,6 +29,15 @@ PUBLISHED = (
     "catalog_table",
 )
 _DIMENSIONS = {"yearnum": "int", "country": "string", "category": "string"}
+# The outputs that have a folder of their own, and what each is grouped by.
+_GROUPED_BY = {
+    "country_mart": ("country",),
+    "category_mart": ("yearnum", "category"),
+    "average_mart": ("category",),
+    "country_csv": ("country",),
+    "trend_csv": ("yearnum", "country", "category"),
+    "documents": ("country",),
+}
 
 
 def read_output(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
@@ -36,8 +47,8 @@ def read_output(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
         "country_mart": (lambda: parquet_scan(spark, lake.country_mart), COUNTRY_TOTAL),
         "category_mart": (lambda: parquet_scan(spark, lake.category_mart), YEARLY_TOTAL),
         "average_mart": (lambda: parquet_scan(spark, lake.average_mart), CATEGORY_AVERAGE),
-        "country_csv": (lambda: csv_scan(spark, lake.country_csv, COUNTRY_MART), COUNTRY_TOTAL),
-        "trend_csv": (lambda: csv_scan(spark, lake.trend_csv, YEARLY_TREND), YEARLY_TOTAL),
+        "country_csv": (lambda: apply_types(stored_csv_text(spark, lake.country_csv), COUNTRY_MART), COUNTRY_TOTAL),
+        "trend_csv": (lambda: apply_types(stored_csv_text(spark, lake.trend_csv), YEARLY_TREND), YEARLY_TOTAL),
         "documents": (lambda: read_documents(spark, lake.documents, COUNTRY_MART), COUNTRY_TOTAL),
         "catalog_table": (lambda: read_table(spark, country_table(lake.database)), COUNTRY_TOTAL),
     }[name]
@@ -65,3 +76,48 @@ def control_totals(spark: SparkSession, lake: Lake, names: Sequence[str] = PUBLI
         for name in names
     )
     return reduce(DataFrame.union, totals)
+
+
+def _rebuilt(silver: DataFrame) -> DataFrame:
+    """The unrounded `exact` value of every output and group, from one scan of silver."""
+    subtotals = silver.groupBy(*_DIMENSIONS).agg(F.sum("foodvalue").alias("amount"), F.count("*").alias("rows"))
+    groups = [
+        F.struct(
+            F.lit(name).alias("output_name"),
+            *(F.when(F.lit(dimension in keys), F.col(dimension)).alias(dimension) for dimension in _DIMENSIONS),
+        )
+        for name, keys in _GROUPED_BY.items()
+    ]
+    divisor = F.when(F.col("output_name") == "average_mart", F.sum("rows")).otherwise(1)
+    shares = subtotals.select("amount", "rows", F.inline(F.array(*groups)))
+    return shares.groupBy("output_name", *_DIMENSIONS).agg((F.sum("amount") / divisor).alias("exact"))
+
+
+def audit_lake_outputs(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Compare every stored mart, CSV export and document with what silver gives now. Nothing is written.
+
+    A group is `missing`, `surplus`, `stale` (also if it is stored twice) or `ok`. An output that was
+    never built has all its groups missing. Documents are audited where they are JSON lines.
+    """
+    audited = [name for name in _GROUPED_BY if name != "documents" or lake.document_format == "json"]
+    expected = _rebuilt(parquet_scan(spark, lake.silver)).where(F.col("output_name").isin(audited))
+    both = expected.withColumn("value_millionusd", F.lit(None).cast("double"))
+    for name in audited:
+        if exists(spark, getattr(lake, name)):
+            both = both.unionByName(read_output(spark, lake, name), allowMissingColumns=True)
+    stored, exact, copies = F.col("stored_value"), F.col("exact"), F.col("copies")
+    groups = both.groupBy("output_name", *_DIMENSIONS).agg(
+        F.max("value_millionusd").alias("stored_value"),
+        F.max(exact).alias("exact"),
+        F.count_if(exact.isNull()).alias("copies"),
+    )
+    # A sum depends on the order of its terms in its last digits, so at a tie a rebuild may round either way.
+    may_round_to_stored = is_finite(exact) & (F.abs(stored - exact) <= 0.005 + 1e-9 + 1e-15 * F.abs(exact))
+    status = (
+        F.when(copies == 0, "missing")
+        .when(exact.isNull(), "surplus")
+        .when((copies == 1) & (stored == F.col("expected_value")), "ok")
+        .otherwise("stale")
+    )
+    compared = groups.withColumn("expected_value", round_measure(F.when(may_round_to_stored, stored).otherwise(exact)))
+    return compared.withColumn("status", status).drop("exact", "copies")

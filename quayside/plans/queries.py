@@ -1,12 +1,25 @@
 """The lake's jobs, run on a folder of source tables. Each returns what the job stored, as read back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from quayside.operators.revisions import apply_revisions, latest_revisions
 from quayside.operators.rows import lower_names
-from quayside.plans import corrections, document_sync, exports, intake, layers, outputs, warehouse, yearly
+from quayside.plans import (
+    corrected_mart,
+    corrections,
+    document_sync,
+    exports,
+    intake,
+    layers,
+    outputs,
+    star_schema,
+    warehouse,
+    yearly,
+)
 from quayside.plans.trial import lake_with_country_mart, lake_with_silver, trial_lake
 from quayside.quality.profiling import column_fill
 from quayside.runtime.scratch import materialise, scratch_folder
@@ -14,6 +27,7 @@ from quayside.schemas import COUNTRY_MART, FIGURE_COLUMNS, YEARLY_TREND, schema_
 from quayside.sources import catalog
 from quayside.sources.csv_files import numbered_records
 from quayside.sources.documents import read_documents
+from quayside.sources.parquet import parquet_scan
 from quayside.sources.tables import load_facts, load_silver, load_table
 
 DEPENDENCE_ON_LARGE_SUPPLIERS = """
@@ -142,10 +156,9 @@ def country_table_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver table after all revisions have been merged into it."""
     silver = scratch_folder(spark, "silver")
-    columns = ["record_id", *FIGURE_COLUMNS]
-    yearly.store_by_year(load_facts(spark, tables_dir).select(columns), silver)
+    yearly.store_by_year(load_facts(spark, tables_dir), silver)
     merged = corrections.merge_revisions(load_table(spark, tables_dir, "import_revisions"), silver)
-    return merged.select(*columns, "revision_id")
+    return merged.select("record_id", *FIGURE_COLUMNS, "revision_id")
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,3 +187,27 @@ def evolve_silver_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns of the silver table built from all delivered files, and how full each is."""
     deliveries = load_table(spark, tables_dir, "import_files")
     return column_fill(intake.evolve_silver_schema(deliveries, scratch_folder(spark, "silver")))
+
+
+def describe_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schema, size and first rows of the trend export and of the document collection."""
+    with lake_with_silver(spark, tables_dir) as lake:
+        layers.build_kpi_marts(spark, lake)
+        return exports.describe_exports(spark, lake)
+
+
+def build_corrected_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's yearly total in the stored silver table, and after each correction."""
+    lookups = (load_table(spark, tables_dir, name) for name in ("import_revisions", "countries"))
+    with lake_with_silver(spark, tables_dir) as lake:
+        silver = parquet_scan(spark, lake.silver)
+        return corrected_mart.build_corrected_mart(silver, *lookups, scratch_folder(spark, "corrected"))
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star schema after two loads: the releases before 2020, and those since."""
+    silver, countries = load_silver(spark, tables_dir), load_table(spark, tables_dir, "countries")
+    path, early = scratch_folder(spark, "star"), F.col("release_date") < date(2020, 1, 1)
+    star_schema.load_star_schema(silver.where(early), countries, path, "before-2020")
+    star_schema.load_star_schema(silver.where(~early), countries, path, "since-2020")
+    return star_schema.read_star_schema(spark, path)

@@ -4,30 +4,53 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.lake import Lake
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
 from quayside.plans import exports, layers, warehouse
-from quayside.runtime.filesystem import read_record, write_record
+from quayside.runtime.filesystem import absolute, read_record, write_record
+from quayside.runtime.session import local_table
+from quayside.sources.parquet import parquet_rows
 
 log = logging.getLogger(__name__)
 
-Stages = Mapping[str, Callable[[], object]]
+# Each stage does its work and returns the number of rows that it wrote.
+Stages = Mapping[str, Callable[[], int]]
+
+_SUMMARY = "stage_no int, stage_name string, row_count bigint, stage_seconds double, total_minutes double"
 
 
 @dataclass(frozen=True)
 class StageReport:
-    """How a stage ended (`finished` or `failed`), in which attempt, and how long it took."""
+    """How a stage ended (`finished` or `failed`), in which attempt, after how long and with how many rows."""
 
     stage_no: int
     stage: str
     outcome: str
     attempt_no: int
     seconds: float
+    rows: int | None = None
+
+
+@dataclass(frozen=True)
+class RefreshSummary:
+    """What every stage did, and how long the run took, with the stages that earlier attempts finished."""
+
+    stages: list[StageReport]
+    seconds: float
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per stage, each beside the whole run's minutes."""
+        minutes = round(self.seconds / 60, 2)
+        rows = [(report.stage_no, report.stage, report.rows, report.seconds, minutes) for report in self.stages]
+        return local_table(spark, rows, _SUMMARY)
+
+    def __str__(self) -> str:
+        lines = (f"{report.stage}: {report.rows} rows in {report.seconds:.2f} s" for report in self.stages)
+        return "\n".join([*lines, f"Refreshed in {self.seconds / 60:.2f} minutes"])
 
 
 class RefreshFailed(RuntimeError):
@@ -38,63 +61,83 @@ class RefreshFailed(RuntimeError):
         self.reports = reports
 
 
-def run_stages(spark: SparkSession, stages: Stages, journal: str | None = None) -> list[StageReport]:
-    """Run named stages in order and stop at the first failure.
+@dataclass(frozen=True)
+class Refresh:
+    """Named `stages` that fill a `lake`, and the further `settings` on which their results depend."""
+
+    spark: SparkSession
+    lake: Lake
+    stages: Stages
+    settings: tuple
+
+    def run(self, run_id: str | None = None) -> RefreshSummary:
+        """Run the stages in order and stop at the first failure.
+
+        With a `run_id`, each finished stage is recorded in a journal, and a later call skips what is
+        recorded. Only the journal decides that: files left by a failed stage count for nothing. A
+        stopped run resumes only with its own settings, and the id of a completed one starts afresh.
+        """
+        journal = f"{self.lake.journal}/{run_id}.json"
+        plan = repr((list(self.stages), self.lake, self.settings))
+        earlier = read_record(self.spark, journal) if run_id else None
+        if not earlier or not earlier.get("open"):
+            earlier = {"plan": plan, "attempts": 0, "finished": []}
+        if earlier["plan"] != plan:
+            raise ValueError(f"The stopped run {run_id} had other stages or settings: {earlier['plan']}")
+        attempt_no = earlier["attempts"] + 1
+        reports = [StageReport(**entry) for entry in earlier["finished"]]
+        began = time.monotonic() - sum(report.seconds for report in reports)
+
+        def save() -> None:
+            if run_id:
+                progress = {"finished": list(map(asdict, reports)), "open": len(reports) < len(self.stages)}
+                write_record(self.spark, journal, {"plan": plan, "attempts": attempt_no, **progress})
+
+        def note(name: str, outcome: str, started: float, rows: int | None = None) -> None:
+            seconds = round(time.monotonic() - started, 2)
+            reports.append(StageReport(len(reports) + 1, name, outcome, attempt_no, seconds, rows))
+            log.info("Stage %d (%s) %s after %.2f s", len(reports), name, outcome, seconds)
 
-    With a `journal` file, each stage is recorded once it has finished, and a later call skips what
-    is recorded. Only the journal decides that: files left by a failed stage count for nothing.
-    """
-    earlier = (read_record(spark, journal) if journal else None) or {"attempts": 0, "finished": []}
-    attempt_no = earlier["attempts"] + 1
-    reports = [StageReport(**entry) for entry in earlier["finished"]]
-    if [report.stage for report in reports] != list(stages)[: len(reports)]:
-        raise ValueError(f"{journal} belongs to a refresh with other stages")
-
-    def save() -> None:
-        if journal:
-            write_record(spark, journal, {"attempts": attempt_no, "finished": list(map(asdict, reports))})
-
-    def note(name: str, outcome: str, started: float) -> None:
-        seconds = round(time.monotonic() - started, 2)
-        reports.append(StageReport(len(reports) + 1, name, outcome, attempt_no, seconds))
-        log.info("Stage %d (%s) %s after %.2f s", len(reports), name, outcome, seconds)
-
-    save()
-    for name, run in list(stages.items())[len(reports) :]:
-        started = time.monotonic()
-        try:
-            run()
-        except Exception as error:
-            note(name, "failed", started)
-            raise RefreshFailed(reports) from error
-        note(name, "finished", started)
         save()
-    return reports
+        for name, stage in list(self.stages.items())[len(reports) :]:
+            started = time.monotonic()
+            try:
+                rows = stage()
+            except Exception as error:
+                note(name, "failed", started)
+                raise RefreshFailed(reports) from error
+            note(name, "finished", started, rows)
+            save()
+        return RefreshSummary(reports, time.monotonic() - began)
 
 
-def journal_file(lake: Lake, run_id: str | None) -> str | None:
-    """Where the refresh called `run_id` records its progress. One without a name records nothing."""
-    return f"{lake.journal}/{run_id}.json" if run_id else None
+def _stages_after_landing(spark: SparkSession, lake: Lake, rules: CleaningRules, schema: StructType | None) -> Stages:
+    def build_kpi_marts() -> int:
+        layers.build_kpi_marts(spark, lake)
+        return parquet_rows(spark, lake.country_mart, lake.category_mart)
 
+    def publish_catalog() -> int:
+        warehouse.publish_catalog(spark, lake)
+        return spark.table(warehouse.country_table(lake.database)).count()
 
-def _stages_after_landing(spark: SparkSession, lake: Lake, rules: CleaningRules, schema: StructType | None) -> Stages:
     return {
-        "silver": partial(layers.build_silver, spark, lake, rules, schema),
-        "kpi_marts": partial(layers.build_kpi_marts, spark, lake),
-        "average_mart": partial(layers.build_average_mart, spark, lake),
-        "country_csv": partial(exports.export_country_csv, spark, lake),
-        "trend_csv": partial(exports.export_trend_csv, spark, lake),
-        "documents": partial(exports.publish_documents, spark, lake),
-        "catalog": partial(warehouse.publish_catalog, spark, lake),
+        "build_silver": lambda: layers.build_silver(spark, lake, rules, schema).rows,
+        "build_kpi_marts": build_kpi_marts,
+        "build_average_mart": lambda: layers.build_average_mart(spark, lake).count(),
+        "export_country_csv": lambda: exports.export_country_csv(spark, lake).rows,
+        "export_trend_csv": lambda: exports.export_trend_csv(spark, lake).rows,
+        "publish_documents": lambda: exports.publish_documents(spark, lake).rows,
+        "publish_catalog": publish_catalog,
     }
 
 
-def stages_from_bronze(
+def plan_from_bronze(
     spark: SparkSession, lake: Lake, rules: CleaningRules = MONEY_RULES, schema: StructType | None = None
-) -> Stages:
+) -> Refresh:
     """The stages that lead from bronze to the main marts and their exports."""
     stages = _stages_after_landing(spark, lake, rules, schema)
-    return {name: run for name, run in stages.items() if name not in ("average_mart", "catalog")}
+    main = {name: stage for name, stage in stages.items() if name not in ("build_average_mart", "publish_catalog")}
+    return Refresh(spark, lake, main, (rules, schema))
 
 
 def refresh_from_bronze(
@@ -103,12 +146,12 @@ def refresh_from_bronze(
     rules: CleaningRules = MONEY_RULES,
     schema: StructType | None = None,
     run_id: str | None = None,
-) -> list[StageReport]:
+) -> RefreshSummary:
     """Rebuild silver, the main marts, both CSV exports and the documents from the existing bronze.
 
-    Calling again with the same `run_id` resumes after the last stage that finished.
+    After a failure, calling again with the same `run_id` resumes after the last stage that finished.
     """
-    return run_stages(spark, stages_from_bronze(spark, lake, rules, schema), journal_file(lake, run_id))
+    return plan_from_bronze(spark, lake, rules, schema).run(run_id)
 
 
 def refresh_lake(
@@ -118,15 +161,14 @@ def refresh_lake(
     rules: CleaningRules = MONEY_RULES,
     schema: StructType | None = None,
     encoding: str = "utf-8",
-    multiline: bool = True,
     run_id: str | None = None,
-) -> list[StageReport]:
+) -> RefreshSummary:
     """Refresh everything, from the raw CSV to the marts, exports, documents and catalog table.
 
-    Calling again with the same `run_id` resumes after the last stage that finished.
+    After a failure, calling again with the same `run_id` resumes after the last stage that finished.
     """
     stages = {
-        "bronze": partial(layers.ingest_bronze, spark, source, lake, schema, encoding, multiline),
+        "ingest_bronze": lambda: layers.ingest_bronze(spark, source, lake, schema, encoding).rows,
         **_stages_after_landing(spark, lake, rules, schema),
     }
-    return run_stages(spark, stages, journal_file(lake, run_id))
+    return Refresh(spark, lake, stages, (absolute(spark, source), rules, schema, encoding)).run(run_id)

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from quayside.lake import Lake
 from quayside.operators.marts import total_by_country
 from quayside.runtime.scratch import scratch_folder
-from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.tables import load_silver
 
@@ -28,9 +27,9 @@ def trial_lake(spark: SparkSession) -> Iterator[Lake]:
 
 @contextmanager
 def lake_with_silver(spark: SparkSession, tables_dir: str) -> Iterator[Lake]:
-    """A trial lake whose silver layer holds the cleaned figure columns."""
+    """A trial lake whose silver layer holds the cleaned figures, with all their columns."""
     with trial_lake(spark) as lake:
-        parquet_sink(load_silver(spark, tables_dir).select(*FIGURE_COLUMNS), lake.silver)
+        parquet_sink(load_silver(spark, tables_dir), lake.silver)
         yield lake
 
 

@@ -1,9 +1,12 @@
-"""Scoped changes to the caller's Spark session."""
+"""Scoped changes to the caller's Spark session, and handing it a job's own small reports."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @contextmanager
@@ -20,3 +23,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as a table. They travel as Arrow, so reading them starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

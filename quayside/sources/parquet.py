@@ -1,6 +1,7 @@
 """Parquet folders: the format of silver and gold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -8,6 +9,11 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def parquet_rows(spark: SparkSession, *paths: str) -> int:
+    """How many rows the given folders hold together. No column is read."""
+    return spark.read.schema(StructType()).parquet(*paths).count()
+
+
 def parquet_sink(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Overwrite a Parquet folder with `df` and return the stored table."""
     df.write.parquet(path, mode="overwrite", compression=compression)

@@ -29,7 +29,7 @@ def test_refresh_then_report(spark, lake, landing, tmp_path, capsys):
     silver, growth = str(tmp_path / "elsewhere"), str(tmp_path / "growth")
     (tmp_path / "settings").write_text(f"--lake={tmp_path}/lake\n--silver={silver}\n--database={lake.database}\n")
     place = [f"@{tmp_path}/settings"]
-    main(["refresh-lake", "--source", landing, "--schema", "Code string", "--no-multiline", *place])
+    main(["refresh-lake", "--source", landing, "--schema", "Code string", *place])
     main(["supplier-report", "--database", lake.database, "--k", "1"])
     main(["query-lake", "--sql", "SELECT Code FROM imports WHERE Country = :c", "--parameters", "c=NORTH", *place])
     main(["country-yearly-growth", "--silver", silver, "--output", growth])
@@ -37,6 +37,7 @@ def test_refresh_then_report(spark, lake, landing, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "|NORTH      |2.50" in shown
     assert "|007 |" in shown
+    assert "ingest_bronze: 2 rows" in shown
     assert listed(spark.read.parquet(growth), "country", "year_rank") == [("NORTH", 1)]
 
 

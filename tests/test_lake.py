@@ -13,12 +13,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from quayside.plans import exports, layers, outputs, refresh, warehouse, yearly
+from quayside.operators.cleaning import CleaningRules
+from quayside.plans import exports, layers, outputs, refresh, star_schema, warehouse, yearly
 from quayside.runtime.session import session_settings
-from quayside.schemas import COUNTRY_MART
+from quayside.schemas import COUNTRIES, COUNTRY_MART
 from quayside.sources import catalog
 from quayside.sources.parquet import parquet_scan, parquet_sink
 from tests.builders import HEADER, bag, fact, files_in, frame, listed, raw_of, silver_of
+from tests.failures import stopped_at
 
 SOURCE = f"""{HEADER},Code,Note
  Tea , north ,Million $,Drinks,2020,12345678.9,007,"two
@@ -54,14 +56,14 @@ def test_landing_keeps_every_row_and_never_doubles(spark, source, lake):
     reports = [layers.ingest_bronze(spark, source, lake) for _ in range(2)]
     bronze = layers.read_bronze(spark, lake)
     assert [report.rows for report in reports] == [6, 6] == [bronze.count()] * 2
+    bronze = bronze.orderBy("Code")
     assert listed(bronze)[0] == ("Tea", "north", "Million $", "Drinks", "2020", "12345678.9", 7, "two\nlines")
     assert listed(bronze, "Country")[2] == (None,)
 
 
-def test_a_source_that_is_cut_up_lands_the_same(spark, source, lake, monkeypatch):
+def test_a_source_that_is_cut_up_lands_the_same(spark, source, lake):
     whole = layers.ingest_bronze(spark, source, lake), bag(layers.read_bronze(spark, lake))
-    monkeypatch.setattr(layers, "worth_splitting", lambda *_: True)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "80"}):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "4"}):
         assert (layers.ingest_bronze(spark, source, lake), bag(layers.read_bronze(spark, lake))) == whole
     assert len(files_in(lake.bronze)) > 1
     assert Path(source).read_text() == SOURCE
@@ -70,7 +72,7 @@ def test_a_source_that_is_cut_up_lands_the_same(spark, source, lake, monkeypatch
 def test_a_declared_schema_keeps_codes_through_to_silver(spark, source, lake):
     layers.ingest_bronze(spark, source, lake, StructType.fromDDL("Code string"))
     report = layers.build_silver(spark, lake)
-    assert [row.Code for row in report.sample] == ["007", "010", "013"]
+    assert sorted(row.Code for row in report.sample) == ["007", "010", "013"]
     assert report.schema == parquet_scan(spark, lake.silver).schema
     assert layers.preview_silver(spark, lake, rows=2).count() == 2
 
@@ -79,17 +81,30 @@ def test_a_bad_source_leaves_bronze_alone(spark, source, lake, tmp_path):
     layers.ingest_bronze(spark, source, lake)
     landed = files_in(lake.bronze)
     (tmp_path / "empty.csv").touch()
-    for bad in (str(tmp_path / "missing.csv"), str(tmp_path / "empty.csv"), lake.bronze):
+    (tmp_path / "imports reordered.csv").write_text(SOURCE.replace("Commodity,Country", "Country,Commodity"))
+    (tmp_path / "open.csv").write_text(SOURCE + 'Tea,North,Million $,Drinks,2020,1,014,"never closed\n')
+    for bad in (*(f"{tmp_path}/{name}.csv" for name in ("missing", "empty", "imports*", "open")), lake.bronze):
         with pytest.raises((AnalysisException, ValueError)):
             layers.ingest_bronze(spark, bad, lake)
     assert files_in(lake.bronze) == landed
 
 
+def test_further_text_reaches_silver_unchanged(spark, lake, tmp_path):
+    values = ("12:30", "2020-03", "12F", "true", "2021-02-30", "9" * 20, "1e999")
+    names = [f"more{number}" for number in range(len(values))]
+    (tmp_path / "in.csv").write_text(f"{HEADER},{','.join(names)}\nTea,North,Million $,,2020,1,{','.join(values)}")
+    layers.ingest_bronze(spark, str(tmp_path / "in.csv"), lake)
+    assert layers.build_silver(spark, lake).sample[0][6:] == values
+
+
 def test_full_refresh_and_rerun(spark, source, lake):
-    reports = refresh.refresh_lake(spark, source, lake)
+    summary = refresh.refresh_lake(spark, source, lake, run_id="nightly")
+    reports = summary.stages
     published = bag(outputs.read_outputs(spark, lake))
 
     assert [(report.stage_no, report.outcome) for report in reports] == [(n, "finished") for n in range(1, 9)]
+    assert [row.row_count for row in summary.table(spark).collect()] == [6, 3, 5, 2, 3, 3, 3, 3]
+    assert summary.seconds >= sum(report.seconds for report in reports) - 0.05
     assert text_of(lake.country_csv).splitlines() == [
         "Country,TotalValue_MillionUSD",
         "NORTH,12345678.90",
@@ -110,11 +125,43 @@ def test_full_refresh_and_rerun(spark, source, lake):
     refresh.refresh_lake(spark, source, lake)
     assert bag(outputs.read_outputs(spark, lake)) == published
 
+    Path(source).write_text(f"{HEADER}\nTea,New,Million $,Drinks,2020,1")
+    refresh.refresh_lake(spark, source, lake, run_id="nightly")
+    assert listed(parquet_scan(spark, lake.country_mart)) == [("NEW", 1.0)]
+
+
+def test_the_audit_tells_stale_surplus_and_missing_groups_apart(spark, lake):
+    both_infinities = [fact(country="ODD", foodvalue=value) for value in ("inf", "-inf")]
+    rows = [fact(country=name) for name in ("", "NEW", "TWICE")] + [fact(country="TIE", foodvalue=1.005)]
+    parquet_sink(silver_of(spark, *rows, *both_infinities, fact(foodvalue="inf")), lake.silver)
+    stored = [(name, 1.0) for name in ("", "NORTH", "OLD", "TIE", "TWICE", "TWICE")]
+    write_mart(spark, lake.country_mart, *stored, ("ODD", math.nan))
+    audit = outputs.audit_lake_outputs(spark, lake).collect()
+    statuses = {"": "ok", "TIE": "ok", "ODD": "ok", "NEW": "missing", "OLD": "surplus"}
+    statuses |= {"NORTH": "stale", "TWICE": "stale"}
+    assert {row.country: row.status for row in audit if row.output_name == "country_mart"} == statuses
+    assert {row.status for row in audit if row.output_name != "country_mart"} == {"missing"}
+
+
+def test_star_keys_survive_later_stopped_and_repeated_loads(spark, tmp_path):
+    path, countries = str(tmp_path), frame(spark, [("NORTH", "Cold")], COUNTRIES)
+    star_schema.load_star_schema(silver_of(spark, fact(1), fact(2, commodity=None)), countries, path, "first")
+    first_facts = files_in(tmp_path / "facts")
+    with stopped_at(star_schema, "write_record"):
+        star_schema.load_star_schema(silver_of(spark, fact(commodity="Abandoned")), countries, path, "stopped")
+    for _ in range(2):
+        star_schema.load_star_schema(silver_of(spark, fact(3, commodity=""), fact(4)), countries, path, "second")
+
+    found = listed(star_schema.read_star_schema(spark, path), "record_id", "commodity_key", "commodity", "region_name")
+    assert sorted(found) == [(1, 1, "Tea", "Cold"), (2, 0, None, "Cold"), (3, 2, "", "Cold"), (4, 1, "Tea", "Cold")]
+    assert star_schema.read_dimension(spark, path, "commodity").count() == 3
+    assert first_facts.items() <= files_in(tmp_path / "facts").items()
+
 
 def test_a_failed_stage_stops_the_refresh(spark, lake):
     with pytest.raises(refresh.RefreshFailed) as failure:
         refresh.refresh_from_bronze(spark, lake)
-    assert [(report.stage, report.outcome) for report in failure.value.reports] == [("silver", "failed")]
+    assert [(report.stage, report.outcome) for report in failure.value.reports] == [("build_silver", "failed")]
     assert not Path(lake.country_mart).exists()
 
 
@@ -130,21 +177,23 @@ def test_a_stopped_refresh_resumes_where_it_failed(spark, source, lake, monkeypa
         refresh.refresh_from_bronze(spark, lake, run_id="monday")
     assert not Path(lake.documents).exists()
     finished = {path: files_in(path) for path in (lake.bronze, lake.silver, lake.country_mart, lake.country_csv)}
+    with pytest.raises(ValueError, match="other stages or settings"):
+        refresh.refresh_lake(spark, source, lake, run_id="monday")
+    with pytest.raises(ValueError, match="other stages or settings"):
+        refresh.refresh_from_bronze(spark, lake, CleaningRules(rollups=()), run_id="monday")
 
-    reports = refresh.refresh_from_bronze(spark, lake, run_id="monday")
+    reports = refresh.refresh_from_bronze(spark, lake, run_id="monday").stages
 
     assert [report.attempt_no for report in reports] == [1, 1, 1, 2, 2]
     assert {path: files_in(path) for path in finished} == finished
     assert len(files_in(lake.trend_csv)) == 1
     assert len(text_of(lake.trend_csv).splitlines()) == 4
-    with pytest.raises(ValueError, match="other stages"):
-        refresh.refresh_lake(spark, source, lake, run_id="monday")
 
 
 def test_trend_export_tells_null_from_empty_and_keeps_infinity(spark, lake):
     rows = [fact(category=" A "), fact(category=""), fact(category=None, foodvalue="inf"), fact(country=" ")]
     parquet_sink(silver_of(spark, *rows), lake.silver)
-    assert exports.export_trend_csv(spark, lake) == 4
+    assert exports.export_trend_csv(spark, lake).rows == 4
     assert text_of(lake.trend_csv).splitlines() == [
         "YearNum,Country,Category,YearlyValue_MillionUSD",
         '2020,"",Drinks,1.00',
@@ -157,7 +206,7 @@ def test_trend_export_tells_null_from_empty_and_keeps_infinity(spark, lake):
 
 def test_documents_outlast_an_unreadable_mart_but_not_an_empty_one(spark, lake):
     write_mart(spark, lake.country_mart, ("A", 1.0), ("B", 2.0))
-    assert exports.publish_documents(spark, lake) == 2
+    assert exports.publish_documents(spark, lake).rows == 2
 
     # Made-up damage to the last file, which Spark finds only when it reads the rows.
     max(files_in(lake.country_mart)).write_bytes(b"not parquet")
@@ -166,7 +215,7 @@ def test_documents_outlast_an_unreadable_mart_but_not_an_empty_one(spark, lake):
     assert len(documents_in(lake.documents)) == 2
 
     write_mart(spark, lake.country_mart)
-    assert exports.publish_documents(spark, lake) == 0
+    assert exports.publish_documents(spark, lake).rows == 0
     assert documents_in(lake.documents) == []
 
 
@@ -195,7 +244,7 @@ def test_a_connector_gets_the_collection_its_options_and_the_rows(spark, lake, t
     write_mart(spark, lake.country_mart, ("A", 1.0))
     options = {"connection.uri": str(tmp_path / "received")}
     remote = replace(lake, documents="totals", document_format="mongodb", document_options=options)
-    assert exports.publish_documents(spark, remote) == 1
+    assert exports.publish_documents(spark, remote).rows == 1
     received = json.loads((tmp_path / "received").read_text())
     assert received == ["totals", True, {"Country": "A", "TotalValue_MillionUSD": 1.0}]
 
