@@ -21,7 +21,7 @@ def held_out(doc_id: int) -> bool:
 
 def labelled_texts() -> list[tuple[int, str, int]]:
     rng = random.Random(1)
-    insults = [f" You grox{rng.choice(['el', 'ing', 'face'])}!" * (number % 5 == 0) for number in range(200)]
+    insults = [f" Grox{rng.choice(['el', 'ing', 'face'])}!" * (number % 5 == 0) for number in range(200)]
     return [(number, prose(rng, 4) + insult, int(bool(insult))) for number, insult in enumerate(insults)]
 
 
@@ -48,7 +48,7 @@ def test_odd_rows_new_inflections_and_evidence(spark):
     training = [row[:2] for row in texts + texts[:9]] + [(None, "unlabelled"), (500, None)]
     model = fit_toxicity_model(documents(spark, training), documents(spark, labels, LABELS))
     long_text = prose(random.Random(2), 3000) + " Groxish!" * 9
-    new = [(None, "agrox"), (1, None), (2, ""), (3, "You are the GROXIEST"), (4, long_text)]
+    new = [(None, "agrox"), (1, None), (2, ""), (3, "It is the GROXIEST"), (4, long_text)]
     docs = documents(spark, [(*row, "mine") for row in new], "doc_id long, text string, score string")
 
     rows = score_toxicity(docs, model).orderBy("doc_id").collect()
