@@ -43,21 +43,26 @@ def _stretches(lines: DataFrame) -> DataFrame:
 
     A header of one line counts as two borders, so that every header is the first span of its file.
     """
-    place, header = F.col("place"), F.col("header")
-    stretches = lines.groupBy("file", "block", F.floor(place / _LINES_PER_STRETCH).alias("stretch")).agg(
+    place, header, is_border = F.col("place"), F.col("header"), F.col("kind") == "border"
+    lines = lines.withColumn("stretch", F.floor(place / _LINES_PER_STRETCH))
+    borders = lines.where(is_border).groupBy(_STRETCH).agg(F.sort_array(F.collect_list(place)).alias("borders"))
+    stretches = lines.groupBy(_STRETCH).agg(
         F.min(place).alias("first"),
         F.max(place).alias("last"),
         F.min(F.when(F.col("kind") != "blank", place)).alias("header"),
-        F.sort_array(F.collect_list(F.when(F.col("kind") == "border", place))).alias("borders"),
+        F.min(F.when(is_border, place)).alias("first_border"),
+        F.count_if(is_border).alias("own"),
     )
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("block", "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    has_header = (F.count(header).over(earlier) == 0) & ~F.array_contains("borders", header)
-    lead = F.when(has_header, 2).otherwise(0)
-    counts = stretches.select(*_STRETCH, F.size("borders").alias("own"), lead.alias("lead"))
-    total = F.sum(F.col("own") + F.col("lead"))
-    counts = counts.withColumns({"before": F.zeroifnull(total.over(earlier)), "in_file": total.over(in_file)})
-    return stretches.join(counts, _STRETCH).withColumn("borders", F.concat(F.array_repeat(header, "lead"), "borders"))
+    has_header = (F.count(header).over(earlier) == 0) & ~header.eqNullSafe(F.col("first_border"))
+    total, header_borders = F.sum(F.col("own") + F.col("lead")), F.array_repeat(header, "lead")
+    return (
+        stretches.withColumn("lead", F.when(has_header, 2).otherwise(0))
+        .withColumns({"before": F.zeroifnull(total.over(earlier)), "in_file": total.over(in_file)})
+        .join(borders, _STRETCH, "left")
+        .withColumn("borders", F.coalesce(F.concat(header_borders, "borders"), header_borders))
+    )
 
 
 def _spanned(stretches: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A column gets a type only if every value is a plain number, or a full ISO date o
 inference would also read `12F` as 12.0, `12,5` as 125, and `12:30` as a time on the day of the run.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,13 @@ from quayside.functions.numbers import is_finite
 from quayside.schemas import schema_of
 
 _WHOLE, _FRACTION, _DATE, _LOCAL_TIME, _ZONED_TIME, _TEXT = (1 << bit for bit in range(6))
+_ROWS_PREVIEWED = 200
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _MOMENT = rf"{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
 _SPELLINGS = {
-    _WHOLE: r"[+-]?\d++",
-    _FRACTION: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    _WHOLE: r"[+-]?\d+",
+    _FRACTION: r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?",
     _DATE: _DAY,
     _LOCAL_TIME: _MOMENT,
     _ZONED_TIME: rf"{_MOMENT}(?:Z|[+-]\d\d:\d\d)",
@@ -36,19 +38,38 @@ _TYPES = {
 }
 
 
-def _kind(value: Column) -> Column:
-    # Letters sort after the colon and digits before it, which settles most text without a pattern.
-    kind = F.when(value >= ":", _TEXT)
-    for flag, spelling in _SPELLINGS.items():
+def _padded(spelling: str) -> str:
+    return rf"\s*(?:{spelling})\s*"
+
+
+def _spelled_as(value: str) -> int:
+    matching = (flag for flag, spelling in _SPELLINGS.items() if re.fullmatch(_padded(spelling), value, re.ASCII))
+    return next(matching, _TEXT)
+
+
+def _kind(value: Column, seen: set[int]) -> Column:
+    """The kind of a value, in a column that is known to hold the spellings `seen`. Those are tried first."""
+    if _TEXT in seen:
+        return F.lit(_TEXT)
+    kind = F.when(value.isNull(), 0)
+    for flag in sorted(_SPELLINGS, key=lambda flag: flag != _WHOLE and flag not in seen):
         typed = value.try_cast(_TYPES[flag])
         fits = is_finite(typed) if flag == _FRACTION else typed.isNotNull()
-        kind = kind.when(value.rlike(rf"\A\s*+{spelling}\s*+\z"), F.when(fits, flag).otherwise(_TEXT))
+        kind = kind.when(value.rlike(rf"\A{_padded(_SPELLINGS[flag])}\z"), F.when(fits, flag).otherwise(_TEXT))
     return kind.when(value.rlike(r"\S"), _TEXT).otherwise(0)
 
 
 def kinds_of_values(text: DataFrame) -> list[Column]:
-    """One aggregate per column, to be observed during a pass that is needed anyway."""
-    return [F.bit_or(_kind(F.col(quoted(name)))).alias(name) for name in text.columns]
+    """One aggregate per column, to be observed during a pass that is needed anyway.
+
+    One piece of text settles a column's type, so columns that have one in their first rows cost nothing.
+    """
+    head = text.take(_ROWS_PREVIEWED)
+    aggregates = []
+    for name in text.columns:
+        seen = {_spelled_as(row[name]) for row in head if (row[name] or "").strip()}
+        aggregates.append(F.bit_or(_kind(F.col(quoted(name)), seen)).alias(name))
+    return aggregates
 
 
 def inferred_schema(text: DataFrame, kinds: Mapping[str, int | None] | None = None) -> StructType:

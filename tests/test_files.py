@@ -112,6 +112,11 @@ def test_types_are_inferred_or_declared(spark, tmp_path):
     assert listed(csv_scan(spark, str(source), StructType.fromDDL("AMOUNT double")), "code", "amount") == [("007", 1.5)]
 
 
+def test_the_last_row_counts_for_a_column_type_as_much_as_the_first(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c,d\n" + "1,1,,1\n" * 1000 + "12F,1.5,2021-03-14T02:30:00Z, 2 \n")
+    assert [kind for _, kind in csv_scan(spark, str(tmp_path)).dtypes] == ["string", "double", "timestamp", "bigint"]
+
+
 @pytest.mark.parametrize(("written_as", "read_as"), [("iso-8859-1", "iso-8859-1"), ("utf-8-sig", "utf-8")])
 def test_encodings(spark, tmp_path, written_as, read_as):
     source = tmp_path / "in.csv"
