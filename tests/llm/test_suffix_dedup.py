@@ -52,7 +52,7 @@ def test_dense_and_periodic_repeats_with_crowded_anchors(spark, max_entries):
 def test_long_texts_and_the_exact_length_of_a_repeat(spark):
     long_text, line = prose(random.Random(2), 3000), "".join(random.Random(3).choices("abcdefgh", k=100))
     texts = {1: long_text, 2: f"x{long_text[:150_000]}y{long_text[90_000:]}"}
-    texts |= {3: line, 4: f"<{line}>", 5: f"<{line[:99]}>"}
+    texts |= {3: line, 4: f"<{line}>", 5: f"[{line[:99]}]"}
     result = removal(spark, texts)
     assert result == plain_removal(texts, 100)
     assert (result[4][0], result[5][0]) == ([(1, 101)], [])
