@@ -19,7 +19,7 @@ from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS
 from quayside.sources.csv_files import csv_sink, csv_text, stored_csv_text
-from quayside.sources.csv_types import apply_types, inferred_schema, kinds_of_values
+from quayside.sources.csv_types import apply_types, inferred_schema, observe_kinds
 from quayside.sources.parquet import parquet_scan, parquet_sink
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def ingest_bronze(
     with scratch_scope(spark):
         text, kinds = csv_text(spark, source, encoding), Observation()
         if schema is None:
-            text = text.observe(kinds, *kinds_of_values(text))
+            text = observe_kinds(text, kinds)
         rows = csv_sink(text, lake.bronze, strip=True)
     if schema is None:
         schema = inferred_schema(text, kinds.get)

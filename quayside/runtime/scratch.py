@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,8 +65,8 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return _stored(df, scratch_folder(df.sparkSession, label))
 
 
-def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[DataFrame, int]:
-    """Like `materialise`, and evaluate a counting aggregate over the rows as they are written."""
+def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[DataFrame, Any]:
+    """Like `materialise`, and evaluate an aggregate, such as a count, over the rows as they are written."""
     observation = Observation()
     table = materialise(df.observe(observation, counter.alias("counted")), label)
     return table, observation.get["counted"]

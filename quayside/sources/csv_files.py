@@ -52,7 +52,9 @@ def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFra
         *(F.col(quoted(name)).cast("string").alias(alias) for alias, name in folders.items()),
     )
     places = [f"field_{place}" for place in range(width)]
-    record = F.from_csv(F.rtrim("line", F.lit("\r")), ", ".join(f"{place} string" for place in places), _DIALECT)
+    # Trimming walks the whole line, so only lines that need it pay for it.
+    line = F.when(F.col("line").endswith("\r"), F.rtrim("line", F.lit("\r"))).otherwise(F.col("line"))
+    record = F.from_csv(line, ", ".join(f"{place} string" for place in places), _DIALECT)
     fields = F.transform(F.array(record), lambda parsed: F.array(*(parsed[place] for place in places)))[0]
     header, records = checked_records(lines, width, fields)
     names = _column_names(header)

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import INSIDE_QUOTES
-from quayside.runtime.scratch import materialise
+from quayside.runtime.scratch import materialise, materialise_counted
 
 # RFC 4180, except that an unquoted field may hold quotes between its first and last character. Under
 # these rules a line that opens or closes a quoted field can be told without knowing the lines before it.
 _FIELD = rf'(?>"{INSIDE_QUOTES}"|[^",\r\n]++(?:"++[^",\r\n]++)*+|)'
 _OPENS_OR_CLOSES = rf'\A(?:(?:{_FIELD},)*+"{INSIDE_QUOTES}|{INSIDE_QUOTES}"(?:,{_FIELD})*+\r?)\z'
 
-_STRETCH = ["file", "block", "stretch"]
 _LINES_PER_STRETCH = 2**16
 _HEADER = 0
 
@@ -44,25 +43,19 @@ def _stretches(lines: DataFrame) -> DataFrame:
     A header of one line counts as two borders, so that every header is the first span of its file.
     """
     place, header, is_border = F.col("place"), F.col("header"), F.col("kind") == "border"
-    lines = lines.withColumn("stretch", F.floor(place / _LINES_PER_STRETCH))
-    borders = lines.where(is_border).groupBy(_STRETCH).agg(F.sort_array(F.collect_list(place)).alias("borders"))
-    stretches = lines.groupBy(_STRETCH).agg(
+    stretches = lines.groupBy("file", "block", F.floor(place / _LINES_PER_STRETCH).alias("stretch")).agg(
         F.min(place).alias("first"),
         F.max(place).alias("last"),
         F.min(F.when(F.col("kind") != "blank", place)).alias("header"),
-        F.min(F.when(is_border, place)).alias("first_border"),
-        F.count_if(is_border).alias("own"),
+        F.sort_array(F.collect_list(F.when(is_border, place))).alias("borders"),
     )
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("block", "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    has_header = (F.count(header).over(earlier) == 0) & ~header.eqNullSafe(F.col("first_border"))
-    total, header_borders = F.sum(F.col("own") + F.col("lead")), F.array_repeat(header, "lead")
-    return (
-        stretches.withColumn("lead", F.when(has_header, 2).otherwise(0))
-        .withColumns({"before": F.zeroifnull(total.over(earlier)), "in_file": total.over(in_file)})
-        .join(borders, _STRETCH, "left")
-        .withColumn("borders", F.coalesce(F.concat(header_borders, "borders"), header_borders))
-    )
+    has_header = (F.count(header).over(earlier) == 0) & ~header.eqNullSafe(F.get("borders", 0))
+    borders = F.concat(F.array_repeat(header, F.when(has_header, 2).otherwise(0)), "borders")
+    total = F.sum(F.size("borders"))
+    counts = {"before": F.zeroifnull(total.over(earlier)), "in_file": total.over(in_file)}
+    return stretches.withColumn("borders", borders).withColumns(counts)
 
 
 def _spanned(stretches: DataFrame) -> DataFrame:
@@ -96,12 +89,13 @@ def checked_records(lines: DataFrame, width: int, fields: Column) -> tuple[list[
     groups = pieces.where("span IS NOT NULL OR kind != 'blank'").groupBy(
         *carried, span, F.when(span.isNull(), F.col("place")).alias("alone")
     )
-    joined = materialise(groups.agg(F.array_join(in_order["line"], "\n").alias("line")), "records")
+    joined = groups.agg(F.array_join(in_order["line"], "\n").alias("line"))
 
     spelling = F.transform(fields, lambda name: F.lower(name))
     header = F.when(span == _HEADER, F.struct(spelling.alias("spelling"), "file", fields.alias("names")))
     fault = F.when(~_is_record(line, width), F.struct("file", F.substring(line, 1, 200).alias("start")))
-    one, other, fault = joined.agg(F.min(header), F.max(header), F.min(fault)).first()
+    checks = F.struct(F.min(header), F.max(header), F.min(fault))
+    joined, (one, other, fault) = materialise_counted(joined, "records", checks)
     if one and one.spelling != other.spelling:
         raise ValueError(f"The headers of {one.file} and {other.file} disagree")
     if fault:

@@ -7,7 +7,7 @@ inference would also read `12F` as 12.0, `12,5` as 125, and `12:30` as a time on
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampNTZType, TimestampType
 
@@ -59,23 +59,36 @@ def _kind(value: Column, seen: set[int]) -> Column:
     return kind.when(value.rlike(r"\S"), _TEXT).otherwise(0)
 
 
-def kinds_of_values(text: DataFrame) -> list[Column]:
-    """One aggregate per column, to be observed during a pass that is needed anyway.
+def _classified(text: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The text followed by the kind of each value, and for each column the aggregate of its kinds.
 
     One piece of text settles a column's type, so columns that have one in their first rows cost nothing.
     """
     head = text.take(_ROWS_PREVIEWED)
-    aggregates = []
-    for name in text.columns:
-        seen = {_spelled_as(row[name]) for row in head if (row[name] or "").strip()}
-        aggregates.append(F.bit_or(_kind(F.col(quoted(name)), seen)).alias(name))
-    return aggregates
+    values, kinds, aggregates = [], {}, []
+    for place, name in enumerate(text.columns):
+        seen = {_spelled_as(row[place]) for row in head if (row[place] or "").strip()}
+        values.append(f"value_{place}")
+        kinds[f"kind_{place}"] = _kind(F.col(values[-1]), seen)
+        aggregates.append(F.bit_or(f"kind_{place}").alias(name))
+    return text.toDF(*values).withColumns(kinds), aggregates
+
+
+def observe_kinds(text: DataFrame, kinds: Observation) -> DataFrame:
+    """The same rows, which report the `kinds` of value in each column during a pass that is needed anyway.
+
+    Spark interprets observed expressions, so the values are classified beforehand, in compiled code.
+    """
+    classified, aggregates = _classified(text)
+    values = classified.columns[: len(text.columns)]
+    return classified.observe(kinds, *aggregates).select(values).toDF(*text.columns)
 
 
 def inferred_schema(text: DataFrame, kinds: Mapping[str, int | None] | None = None) -> StructType:
-    """The column types that follow from the observed `kinds_of_values`, or else from a pass of its own."""
+    """The column types that follow from what `observe_kinds` saw, or else from a pass of its own."""
     if kinds is None:
-        kinds = text.agg(*kinds_of_values(text)).first().asDict()
+        classified, aggregates = _classified(text)
+        kinds = classified.agg(*aggregates).first().asDict()
     return schema_of(**{name: _TYPES.get(kinds[name], StringType()) for name in text.columns})
 
 
