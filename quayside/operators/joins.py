@@ -24,13 +24,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
+def _overfull_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     """The keys that a sample shows to overfill a task, each with the number of `_pieces` it needs."""
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.least(F.ceil(F.count("*") / (fraction * rows_per_task)), F.lit(tasks)).cast("int")
     sampled = rows.select(keys).sample(fraction, seed=1).groupBy(keys).agg(pieces.alias("_pieces"))
-    hottest = sampled.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(_HOTTEST_KEYS)
+    return sampled.where(F.col("_pieces") > 1)
+
+
+def has_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether any key overfills a task. If none does, no join of some of these rows on `keys` needs salt."""
+    return _overfull_keys(rows, list(keys), rows_per_task).count() > 0
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
+    hottest = _overfull_keys(rows, keys, rows_per_task).orderBy(F.desc("_pieces")).limit(_HOTTEST_KEYS)
     hot, found = materialise_counted(hottest, "hot-keys", F.count("*"))
     return hot if found else None
 

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import time_slot
 from quayside.operators.cleaning import ALL_UNIT_RULES, MONEY, clean
-from quayside.operators.joins import spread_join
+from quayside.operators.joins import has_hot_keys, spread_join
 from quayside.streaming.runner import StreamRun, append_batch, for_each_batch
 
 _FIGURE = ["commodity", "country", "yearnum"]
 
 
-def _pairs(with_money: DataFrame, with_quantities: DataFrame, within: timedelta) -> DataFrame:
+def _pairs(with_money: DataFrame, with_quantities: DataFrame, within: timedelta, salted: bool) -> DataFrame:
     """The pairs of a money row of one table and a quantity row of another that were filed close together.
 
     Time slots are part of the join key, so rows filed far apart never meet. A slot is as long as
@@ -33,25 +33,26 @@ def _pairs(with_money: DataFrame, with_quantities: DataFrame, within: timedelta)
         .withColumn("slot", F.explode(F.array(time_slot(earliest, 2 * within), time_slot(latest, 2 * within))))
         .withColumnsRenamed({"record_id": "quantity_record_id", "foodvalue": "quantity"})
     )
-    return (
-        spread_join(money, quantities, [*_FIGURE, "slot"], hot_right=True)
-        .where(F.col("valued_at").between(earliest, latest))
-        .select(*_FIGURE, "value_record_id", "value_millionusd", "quantity_record_id", "uom", "quantity")
-    )
+    keys = [*_FIGURE, "slot"]
+    met = spread_join(money, quantities, keys, hot_right=True) if salted else money.join(quantities, keys)
+    close = met.where(F.col("valued_at").between(earliest, latest))
+    return close.select(*_FIGURE, "value_record_id", "value_millionusd", "quantity_record_id", "uom", "quantity")
 
 
 def pairs_completed_by(figures: DataFrame, batch_no: int, within: timedelta) -> DataFrame:
     """The pairs whose later half came in one batch of `figures`.
 
     New money meets all quantities and earlier money meets new quantities, so one side of each join is
-    the batch. Of the other side only the rows filed around the batch's times are read.
+    the batch. Of the other side only the rows filed around the batch's times are read. One sample
+    of those rows tells for both joins whether any figure is frequent enough to need salt.
     """
     batch, filed = F.col("batch_no"), F.col("reported_at")
     new = figures.where(batch == batch_no)
     reach = new.agg((F.min(filed) - F.lit(within)).cast("string"), (F.max(filed) + F.lit(within)).cast("string"))
     earliest, latest = (F.lit(end).cast(new.select(filed).schema[0].dataType) for end in reach.first())
-    near = figures.where(filed.between(earliest, latest))
-    return _pairs(new, near.where(batch <= batch_no), within).union(_pairs(near.where(batch < batch_no), new, within))
+    near = figures.where(filed.between(earliest, latest) & (batch <= batch_no))
+    salted = has_hot_keys(near, _FIGURE)
+    return _pairs(new, near, within, salted).union(_pairs(near.where(batch < batch_no), new, within, salted))
 
 
 def stream_pair_value_quantity(raw: DataFrame, path: str, run: StreamRun, within_days: int = 14) -> StreamingQuery:

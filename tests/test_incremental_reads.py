@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import DataFrame
 
 from quayside import schemas
@@ -66,6 +67,16 @@ def test_one_side_of_each_pairing_join_is_the_current_batch(spark, tmp_path, cap
     assert pairs.count() == 3 * 3 - 2 * 2
 
 
+@pytest.mark.parametrize(("copies", "salted"), [(3, False), (150_000, True)])
+def test_pairing_is_salted_only_for_a_figure_that_overfills_a_task(spark, capsys, copies, salted):
+    figures = clean(raw_of(spark, fact(1), fact(2, uom=TONNES)), ALL_UNIT_RULES)
+    resent = figures.selectExpr("*", f"explode(array_repeat(record_id, if(record_id = 1, {copies}, 1))) AS batch_no")
+    pairs = pairing.pairs_completed_by(resent, 2, timedelta(days=14))
+    pairs.explain()
+    assert ("_salt" in capsys.readouterr().out) == salted
+    assert pairs.count() == copies
+
+
 def test_resent_figures_are_merged_before_the_shuffle_and_without_python(spark, tmp_path, capsys):
     raw_of(spark, *[fact()] * 100).write.parquet(f"{tmp_path}/in")
     stream = watch_table(spark, f"{tmp_path}/in", schemas.FACTS)
