@@ -13,21 +13,29 @@ from quayside.runtime.scratch import materialise, materialise_counted
 _ROW = ["yearnum", "commodity"]
 _COLUMN = ["yearnum", "country"]
 _CELLS_PER_TASK = 2_000_000
+_SWEEPS_PER_PLAN = 4
 
+# A factor is three numbers, so this many make a broadcast of about 10 MB.
+BROADCAST_FACTORS = 200_000
 
-def _margin(amounts: DataFrame, keys: list[str], axis: str) -> DataFrame:
-    """The positive targets along one axis, numbered so that the sweeps need not compare names."""
+
+def _margin(amounts: DataFrame, keys: list[str], axis: str) -> tuple[DataFrame, int]:
+    """The positive targets along one axis, numbered so that the sweeps need not compare names, and their count."""
     targets = amounts.groupBy(*keys).agg(rounded_sum("amount").alias(f"{axis}_target"))
     numbered = targets.where(is_positive(f"{axis}_target")).withColumn(f"{axis}_id", F.monotonically_increasing_id())
-    return materialise(numbered, "margin")
+    return materialise_counted(numbered, "margin", F.count("*"))
+
+
+def _with_factors(cells: DataFrame, factors: DataFrame, few: bool) -> DataFrame:
+    """Each cell with its column's factor. A `few` factors go to the cells; more meet them in a salted join."""
+    return cells.join(F.broadcast(factors), "column_id") if few else spread_join(cells, factors, ["column_id"])
 
 
-def _fit_rows(cells: DataFrame, factors: DataFrame, longest_column: int) -> DataFrame:
+def _fit_rows(cells: DataFrame) -> DataFrame:
     """Give each cell its seed, `scaled` so that, times the column factors, every row meets its target."""
     row_sum = F.sum(F.col("seed_value") * F.col("factor")).over(Window.partitionBy("row_id"))
     scaled = F.col("seed_value") * F.try_divide(F.col("row_target"), row_sum)
-    joined = spread_join(cells, factors, ["column_id"], rows_per_key=longest_column)
-    return joined.withColumn("scaled", scaled).drop("factor")
+    return cells.withColumn("scaled", scaled).drop("factor")
 
 
 def _fit_columns(fitted: DataFrame) -> DataFrame:
@@ -37,33 +45,39 @@ def _fit_columns(fitted: DataFrame) -> DataFrame:
     return fitted.groupBy("column_id").agg(target.alias("column_target"), factor.alias("factor"))
 
 
-def balance_trade_matrix(silver: DataFrame, sweeps: int = 20) -> DataFrame:
+def balance_trade_matrix(silver: DataFrame, sweeps: int = 20, broadcast_factors: int = BROADCAST_FACTORS) -> DataFrame:
     """Scale last year's commodity-by-country totals until they meet this year's margins.
 
     Each sweep fits the commodities' totals, then the countries'. A balanced cell is its seed times
     one factor per commodity and one per country, so the cells stay where they are, gathered by
-    commodity, and only the country factors pass from sweep to sweep.
+    commodity, and only the country factors pass from sweep to sweep. Up to `broadcast_factors` of
+    them are broadcast, which lets several sweeps run as one plan; the result is the same either way.
     """
     if sweeps < 1:
         raise ValueError("Balancing needs at least one sweep")
     groups = silver.where(F.col("commodity").isNotNull()).groupBy(*_ROW, "country")
     amounts = materialise(groups.agg(F.sum("foodvalue").alias("amount")), "amounts")
-    rows, columns = _margin(amounts, _ROW, "row"), _margin(amounts, _COLUMN, "column")
+    (rows, _), (columns, n_columns) = _margin(amounts, _ROW, "row"), _margin(amounts, _COLUMN, "column")
+    few = n_columns <= broadcast_factors
 
     seeds = amounts.withColumns({"yearnum": F.try_add("yearnum", F.lit(1)), "seed_value": round_measure("amount")})
     placed = spread_join(seeds.where(is_positive("seed_value")), columns, _COLUMN).join(rows, _ROW)
     cells, size = materialise_counted(placed.drop("amount", "column_target"), "cells", F.count("*"))
-    longest = cells.groupBy("column_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
     tasks = max(silver.sparkSession.sparkContext.defaultParallelism, size // _CELLS_PER_TASK)
     numbers = cells.drop(*_ROW, "country").repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     factors = columns.drop(*_COLUMN).withColumn("factor", F.lit(1.0))
+
+    def swept(before: DataFrame) -> DataFrame:
+        return _fit_columns(_fit_rows(_with_factors(numbers, before, few)))
+
     try:
-        for _ in range(sweeps):
-            earlier, factors = factors, materialise(_fit_columns(_fit_rows(numbers, factors, longest)), "factors")
+        for left in reversed(range(sweeps - 1)):
+            factors = swept(factors)
+            if not few or left % _SWEEPS_PER_PLAN == 0:
+                factors = materialise(factors, "factors")
+        last = materialise(swept(factors).drop("column_target"), "factors")
     finally:
         numbers.unpersist()
-    fitted = _fit_rows(cells, earlier, longest)
-    return spread_join(fitted, factors.drop("column_target"), ["column_id"], rows_per_key=longest).select(
-        *_ROW, "country", "seed_value", (F.col("scaled") * F.col("factor")).alias("balanced_value")
-    )
+    fitted = _with_factors(_fit_rows(_with_factors(cells, factors, few)), last, few)
+    return fitted.select(*_ROW, "country", "seed_value", (F.col("scaled") * F.col("factor")).alias("balanced_value"))

@@ -9,6 +9,7 @@ import pytest
 
 from quayside.analytics import suppliers
 from quayside.models import classification, clustering, forecasting, imputation, queries, recommendation, sampling
+from quayside.models.balancing import balance_trade_matrix
 from quayside.schemas import COUNTRIES, FIGURE_COLUMNS
 from quayside.sources.tables import load_silver, load_table
 from tests.builders import MONDAY, bag, fact, frame, listed, raw_of, silver_of
@@ -239,3 +240,17 @@ def test_suggestions_among_thousands_of_countries_that_share_nothing(spark):
     assert sorted(listed(found, "commodity", "country")) == [
         (name, other) for name in names for other in [first for first in names[:3] if first != name][:2]
     ]
+
+
+@pytest.mark.parametrize(("sweeps", "broadcast_factors"), [(1, 2), (6, 2), (2, 1)])
+def test_balancing_equals_scaling_a_matrix_whether_or_not_factors_are_broadcast(spark, sweeps, broadcast_factors):
+    matrix, actual = np.array([[1.0, 90.0], [3.0, 4.0]]), np.array([[50.0, 2.0], [7.0, 30.0]])
+    facts = [
+        fact(yearnum=year, commodity=str(row), country=str(column), foodvalue=float(value))
+        for year, cells in ((2020, matrix), (2021, actual))
+        for (row, column), value in np.ndenumerate(cells)
+    ]
+    for axis in (1, 0) * sweeps:
+        matrix *= actual.sum(axis, keepdims=True) / matrix.sum(axis, keepdims=True)
+    balanced = balance_trade_matrix(silver_of(spark, *facts), sweeps, broadcast_factors).orderBy("commodity", "country")
+    assert [row.balanced_value for row in balanced.collect()] == pytest.approx(list(matrix.flat), rel=1e-12)
