@@ -62,6 +62,8 @@ COMMANDS = (
     yearly.compact_years,
     yearly.declare_by_year,
     corrections.merge_revisions,
+    corrections.record_revisions,
+    corrections.corrected_silver,
     corrections.build_revision_history,
     trend_mart.start_trend_mart,
     trend_mart.update_trend_mart,

@@ -44,6 +44,8 @@ def _protect_inputs(spark: SparkSession, options: Namespace) -> None:
     targets = list(filter(None, map(vars(options).get, [*written, "output", "checkpoint"])))
     for name in inputs:
         require_apart(spark, getattr(options, name), *targets)
+    if "path" in options and vars(options).get("output"):
+        require_apart(spark, options.path, options.output)
 
 
 def _present(result: object, options: Namespace) -> None:

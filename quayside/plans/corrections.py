@@ -2,17 +2,58 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.functions.numbers import lenient_double, nan_to_null
 from quayside.operators.cleaning import MONEY_RULES, CleaningRules
-from quayside.operators.revisions import is_withdrawal, latest_revisions, revised_figures
+from quayside.operators.revisions import apply_revisions, is_withdrawal, latest_revisions, revised_figures
 from quayside.operators.running import with_neighbours
 from quayside.plans.yearly import open_by_year, seen_revisions_folder
+from quayside.runtime.filesystem import exists
 from quayside.runtime.scratch import materialise, scratch_scope
-from quayside.sources.parquet import parquet_scan, parquet_sink
+from quayside.schemas import REVISIONS
+from quayside.sources.parquet import parquet_sink
+from quayside.sources.partitioned import PartitionedTable
+
+# A logged revision is pending until the table has reached the version in `due_version`.
+_LOGGED = StructType([*REVISIONS, StructField("due_version", LongType())])
+
+
+def _revisable(spark: SparkSession, path: str) -> PartitionedTable:
+    table = open_by_year(spark, path)
+    if "revision_id" in table.schema.names:
+        return table
+    return replace(table, schema=StructType([*table.schema, StructField("revision_id", LongType())]))
+
+
+def _log(revisions: DataFrame, table: PartitionedTable) -> None:
+    entries = latest_revisions(revisions).withColumn("due_version", F.lit(table.version() + 1))
+    entries.to(_LOGGED).write.parquet(seen_revisions_folder(table.path), mode="append")
+
+
+def _pending_winners(table: PartitionedTable) -> DataFrame:
+    """The latest revision ever seen of each record that has a pending one."""
+    seen = table.spark.read.schema(_LOGGED).parquet(seen_revisions_folder(table.path))
+    records = seen.where(F.col("due_version") > table.version()).select("record_id").distinct()
+    return materialise(latest_revisions(seen.drop("due_version").join(records, "record_id")), "winners")
+
+
+def record_revisions(revisions: DataFrame, path: str) -> None:
+    """Log revisions beside silver stored by year, at the cost of the batch alone: no file of silver changes.
+
+    `corrected_silver` shows them at once. Other readers see them after the next `merge_revisions`.
+    """
+    _log(revisions, open_by_year(revisions.sparkSession, path))
+
+
+def corrected_silver(spark: SparkSession, path: str, rules: CleaningRules = MONEY_RULES) -> DataFrame:
+    """Silver stored by year as it will be once the revisions recorded since the last merge are merged."""
+    table = _revisable(spark, path)
+    if not exists(spark, seen_revisions_folder(path)):
+        return table.read()
+    return apply_revisions(table.read(), _pending_winners(table), rules).to(table.schema)
 
 
 def merge_revisions(revisions: DataFrame, path: str, rules: CleaningRules = MONEY_RULES) -> DataFrame:
@@ -20,17 +61,13 @@ def merge_revisions(revisions: DataFrame, path: str, rules: CleaningRules = MONE
 
     A record's latest revision replaces all its rows and leaves its id in `revision_id`; columns that
     revisions lack become null. The table remembers the revisions it has seen, so they may come in any
-    order and any number of merges, and a merge that was stopped can simply be run again.
+    order and any number of merges. Whatever `record_revisions` or a stopped merge left pending is
+    merged as well. Every year that changes is rewritten, so record small batches and merge now and then.
     """
-    spark = revisions.sparkSession
-    table = open_by_year(spark, path)
-    if "revision_id" not in table.schema.names:
-        table = replace(table, schema=StructType([*table.schema, StructField("revision_id", LongType())]))
-    seen = seen_revisions_folder(path)
-    latest_revisions(revisions).write.parquet(seen, mode="append")
-    with scratch_scope(spark):
-        contenders = parquet_scan(spark, seen).join(revisions.select("record_id").distinct(), "record_id")
-        winners = materialise(latest_revisions(contenders), "winners")
+    table = _revisable(revisions.sparkSession, path)
+    _log(revisions, table)
+    with scratch_scope(table.spark):
+        winners = _pending_winners(table)
         table.merge(winners.select("record_id"), revised_figures(winners, rules))
     return table.read()
 

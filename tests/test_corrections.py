@@ -38,6 +38,23 @@ def test_merges_in_any_order_give_the_same_silver(spark, tmp_path, batches):
     assert files_in(tmp_path / "yearnum=2018") == untouched
 
 
+def test_recorded_revisions_show_at_once_and_rewrite_nothing_until_a_merge(spark, tmp_path):
+    path, columns = str(tmp_path), ("record_id", "yearnum", "foodvalue", "revision_id")
+    expected = Counter([(1, 2021, 7.0, 10), (3, 2018, 1.0, None), *[(5, 2020, 1.0, None)] * 2, (9, 2020, 3.0, 14)])
+    yearly.store_by_year(raw_of(spark, *FACTS), path)
+    stored = {year: files_in(year) for year in tmp_path.glob("yearnum=*")}
+    assert corrections.corrected_silver(spark, path).count() == len(FACTS)
+
+    for batch in (NEWER, OLDER):
+        corrections.record_revisions(revisions_of(spark, *batch), path)
+    assert bag(corrections.corrected_silver(spark, path), *columns) == expected
+    assert {year: files_in(year) for year in tmp_path.glob("yearnum=*")} == stored
+
+    corrections.merge_revisions(revisions_of(spark), path)
+    assert bag(spark.read.parquet(path, mergeSchema=True), *columns) == expected
+    assert bag(corrections.corrected_silver(spark, path), *columns) == expected
+
+
 @pytest.mark.parametrize(("batches", "committed"), [((NEWER, OLDER), False), ((OLDER, NEWER), True)])
 def test_the_trend_mart_equals_a_rebuild_despite_stops_and_replays(spark, tmp_path, batches, committed):
     silver, path = silver_of(spark, *FACTS), str(tmp_path)
