@@ -17,6 +17,9 @@ from quayside.runtime.scratch import materialise, materialise_counted, materiali
 
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
+# A list of conversations is broadcast as hashes of 8 bytes, and only up to this many.
+BROADCAST_CONVERSATIONS = 1_000_000
+
 # A fenced block of code counts as one line, so that a prompt such as >>> inside it is no quotation.
 _LINE = r"(?dms)^```.*?^```[^\n]*|^[^\n]*"
 _QUOTE_MARKS = r"^(?:[ \t]*>)++"
@@ -71,10 +74,26 @@ def _passages(messages: DataFrame, min_words: int) -> DataFrame:
     return hashed.where(F.col("words") >= min_words)
 
 
-def _quotation_links(passages: DataFrame) -> DataFrame:
+def _sifted(messages: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages whose `conv_id` may be `listed`, and those whose id surely is not, parted without a shuffle.
+
+    A list that is too long to broadcast rules nothing out.
+    """
+    hashes = listed.select(F.xxhash64("conv_id").alias("listed")).distinct()
+    hashes, count = materialise_counted(hashes, "conversations", F.count("*"))
+    if count > BROADCAST_CONVERSATIONS:
+        return messages, messages.limit(0)
+    hashes, same = F.broadcast(hashes), F.xxhash64("message.conv_id") == F.col("listed")
+    return messages.join(hashes, same, "left_semi"), messages.join(hashes, same, "left_anti")
+
+
+def _quotation_links(messages: DataFrame, min_words: int) -> DataFrame:
     """For each quoting `message` the `origin` that it quotes at the outermost level, then the most, then the latest."""
-    written = passages.where("depth = 0").groupBy("conv_id", "passage").agg(F.min("message").alias("origin"))
-    quoted = materialise(passages.where("depth > 0").distinct(), "quotations")
+    quoted = _passages(messages.where(F.col("text").contains(">")), min_words).where("depth > 0")
+    quoted = materialise(quoted.distinct(), "quotations")
+    quotable, _ = _sifted(messages, quoted)
+    own = _passages(quotable, min_words).where("depth = 0")
+    written = own.groupBy("conv_id", "passage").agg(F.min("message").alias("origin"))
     matches = spread_join(quoted, written, ["conv_id", "passage"]).where("origin < message")
     shares = matches.groupBy("message", "origin", "depth").agg(F.sum("words").alias("words"))
     return shares.groupBy("message").agg(F.max(F.struct(-F.col("depth"), "words", "origin"))["origin"].alias("origin"))
@@ -85,8 +104,7 @@ def _replies(messages: DataFrame, min_words: int) -> DataFrame:
     order = ["turn", "tie"]
     in_time = with_neighbours(messages.select("message", "message.*").distinct(), ["conv_id"], order)
     places = materialise(in_time.selectExpr("message", "conv_id", "position AS place", "previous"), "places")
-    links = _quotation_links(materialise(_passages(messages, min_words), "passages"))
-    links, n_links = materialise_counted(links, "links", F.count("*"))
+    links, n_links = materialise_counted(_quotation_links(messages, min_words), "links", F.count("*"))
     origins = places.selectExpr("message AS origin", "place AS quoted_place")
     by_quotation = F.col("origin").isNotNull()
     return places.join(spread_join(links, origins, ["origin"], rows_per_key=n_links), "message", "left").select(
@@ -99,12 +117,29 @@ def _replies(messages: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def thread_messages(messages: DataFrame, min_words: int = 3) -> DataFrame:
+def _gathered_by_part(own: DataFrame, threads: DataFrame, part_size: int) -> DataFrame:
+    """Each text beside its place in the thread, partitioned by `conv_id` and `part`.
+
+    A conversation of few rows is one part, so its texts are shuffled once. Only the texts of longer
+    ones are first freed of copies and look up their part, so no task gathers more than a part of each.
+    """
+    threads = threads.withColumn("part", F.floor((F.col("position") - 1) / part_size))
+    long, short = _sifted(own, own.groupBy("message.conv_id").count().where(F.col("count") > part_size))
+    looked_up = long.dropDuplicates(["message"]).join(threads.select("message", "part"), "message")
+    texts = looked_up.unionByName(short.withColumn("part", F.lit(0))).withColumn("conv_id", F.col("message.conv_id"))
+    # A join would shuffle by message again, whereas an aggregate accepts the partitioning by part.
+    halves = texts.unionByName(threads, allowMissingColumns=True).repartition("conv_id", "part")
+    fields = ("position", "role", "text", "reply_to", "by_quotation")
+    return halves.groupBy("conv_id", "part", "message").agg(*(F.max(name).alias(name) for name in fields))
+
+
+def thread_messages(messages: DataFrame, min_words: int = 3, part_size: int = 1000) -> DataFrame:
     """One row per message: `conv_id`, `turn`, `role`, its own `text`, and its place in the thread.
 
     `reply_to` is the turn that it answers: the one it quotes (`by_quotation`), else the one before.
     A quoted passage needs `min_words` words and belongs to the first message that wrote it.
     `position` counts from 1 and lists every message's answers, oldest first, before its later siblings.
+    `part` counts from 0 and goes up after every `part_size` positions.
 
     Repeated rows are one message, and other columns are ignored. A null text is empty, a null
     `conv_id` is one conversation, a null turn comes first, and equal turns go by a hash of role and
@@ -114,20 +149,18 @@ def thread_messages(messages: DataFrame, min_words: int = 3) -> DataFrame:
     identity = F.struct("conv_id", "turn", F.xxhash64(F.isnull("role"), "role", text).alias("tie"))
     named = messages.select(identity.alias("message"), "role", text.alias("text"))
     threads = materialise_outcome(messages.sparkSession, "threads", lambda: in_reply_order(_replies(named, min_words)))
-    own = named.withColumn("text", _own_text(F.col("text"))).dropDuplicates(["message"])
-    columns = ("conv_id", "position", "message.turn", "role", "text", "reply_to", "by_quotation")
-    return own.join(threads, "message").select(*columns)
+    gathered = _gathered_by_part(named.withColumn("text", _own_text(F.col("text"))), threads, part_size)
+    return gathered.select("conv_id", "part", "position", "message.turn", "role", "text", "reply_to", "by_quotation")
 
 
-def format_conversations(threaded: DataFrame, template: str = CHAT_ML, messages_per_row: int = 1000) -> DataFrame:
+def format_conversations(threaded: DataFrame, template: str = CHAT_ML) -> DataFrame:
     """Render the result of `thread_messages` as training text, with `template` taking each role and text.
 
-    A conversation of more than `messages_per_row` messages continues in further rows, numbered by
-    `part` from 0. `turns` and `reply_to` list the messages as rendered. A null role reads "unknown".
+    There is one row for each `part` of a conversation. `turns` and `reply_to` list the messages as
+    rendered. A null role reads "unknown".
     """
     rendered = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("rendered")
-    part = F.floor((F.col("position") - 1) / messages_per_row).alias("part")
-    parts = threaded.groupBy("conv_id", part).agg(
+    parts = threaded.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_messages"),
         F.count_if("by_quotation").alias("n_quotation_links"),
         F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", rendered))).alias("messages"),

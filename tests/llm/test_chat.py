@@ -4,7 +4,9 @@ import random
 import textwrap
 from collections import defaultdict
 
-from quayside.llm import queries
+import pytest
+
+from quayside.llm import chat, queries
 from quayside.llm.chat import format_conversations, thread_messages
 from tests.llm.corpus import documents, prose, stored_rows
 
@@ -18,7 +20,9 @@ def test_query_renders_conversations_without_quotations_in_turn_order(spark, sma
     assert dict(queries.formatted_chats(spark, small_tables).select("conv_id", "text").collect()) == expected
 
 
-def test_reply_trees_are_recovered_from_nested_and_rewrapped_quotations(spark):
+@pytest.mark.parametrize(("broadcast_limit", "part_size"), [(3, 25), (0, 10)])
+def test_reply_trees_are_recovered_from_nested_and_rewrapped_quotations(spark, monkeypatch, broadcast_limit, part_size):
+    monkeypatch.setattr(chat, "BROADCAST_CONVERSATIONS", broadcast_limit)
     rng, rows, expected = random.Random(1), [], []
     for conversation in (1, 2, None):
         own = [prose(rng, 2) for _ in range(25)]
@@ -30,8 +34,9 @@ def test_reply_trees_are_recovered_from_nested_and_rewrapped_quotations(spark):
             ways.append([*ways[parent], turn])
         rows += [(conversation, turn, "user", quotations[turn] + own[turn]) for turn in range(25)]
         for position, (*_, turn) in enumerate(sorted(ways), 1):
-            expected.append((conversation, position, turn, "user", own[turn], parents[turn], turn > 0))
-    found = thread_messages(documents(spark, rows + rows[:5], MESSAGES)).collect()
+            part = (position - 1) // part_size
+            expected.append((conversation, part, position, turn, "user", own[turn], parents[turn], turn > 0))
+    found = thread_messages(documents(spark, rows + rows[:5], MESSAGES), part_size=part_size).collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
@@ -45,8 +50,17 @@ def test_odd_rows_code_blocks_and_long_conversations(spark):
         (2, 0, "user", "said in another conversation"),
         (2, 0, "user", "the same turn again"),
     ]
-    threaded = thread_messages(documents(spark, [(*row, 7, 7) for row in rows], f"{MESSAGES}, message int, place int"))
-    parts = format_conversations(threaded, "[%s]%s", messages_per_row=3).orderBy("conv_id", "part").collect()
+    messages = documents(spark, [(*row, 7, 7, 7) for row in rows], f"{MESSAGES}, message int, place int, part int")
+    parts = format_conversations(thread_messages(messages, part_size=3), "[%s]%s").orderBy("conv_id", "part").collect()
     assert [(row.turns, row.n_quotation_links) for row in parts] == [([None, 1, 2], 0), ([3], 0), ([0, 0], 0)]
     assert parts[0].text == f"[unknown][user]{code}[assistant]Before\n\nafter"
     assert parts[1].text == f"[user]{long_text}"
+
+
+def test_rendering_needs_no_shuffle_of_its_own(spark, small_tables, capsys):
+    threaded = thread_messages(spark.read.parquet(f"{small_tables}/conversations.parquet"))
+    exchanges = []
+    for result in (threaded, format_conversations(threaded)):
+        result.explain()
+        exchanges.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+    assert exchanges[0] == exchanges[1]
