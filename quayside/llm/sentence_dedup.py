@@ -20,33 +20,52 @@ from quayside.runtime.scratch import materialise, materialise_outcome
 class SpanRules:
     """Which runs of sentences are spans.
 
-    A run of `sentences` sentences is one if it has `min_words` words, because a few very short
-    sentences recur by chance. A shorter run is one if it has `long_words` words, so that a passage
-    made of one or two long sentences is caught as well.
+    A run of `sentences` sentences is one if it has `min_words` words. A few very short sentences recur
+    by chance, so otherwise the run goes on to `min_words` sentences. A shorter run is a span if it has
+    `long_words` words, so that a passage made of one or two long sentences is caught as well.
+
+    A whole passage can hide inside a sentence of more than `run_on_bytes`. Each clause of such a
+    sentence therefore counts as a sentence, and ends after `long_words` words at the latest.
     """
 
     sentences: int = 3
     min_words: int = 10
     long_words: int = 25
+    run_on_bytes: int = 200
+
+
+def _sentences(rules: SpanRules) -> Column:
+    """The sentences of `text`, with run-on ones cut into clauses. Joined together they are the text."""
+    clause = rf"(?!\z)\s*+(?:\S++(?<![,;:])\s++){{0,{rules.long_words - 1}}}+\S*+\s*+"
+
+    def clauses(sentence: Column) -> Column:
+        runs_on = F.octet_length(sentence) > rules.run_on_bytes
+        return F.when(runs_on, F.regexp_extract_all(sentence, F.lit(clause), 0)).otherwise(F.array(sentence))
+
+    return F.flatten(F.transform(sentences("text"), clauses))
 
 
 def _spans(docs: DataFrame, rules: SpanRules) -> DataFrame:
     """Each span's `start` and `length` in sentences, and two hashes of its words: of all, and of its `opening`."""
+    start = F.col("start")
 
     def digest(sentence: Column) -> Column:
         return let(words(sentence), lambda own: F.struct(F.xxhash64(own).alias("hash"), F.size(own).alias("size")))
 
-    def span(length: int) -> Column:
-        run = [F.get("digests", F.col("start") + offset) for offset in range(length)]
-        needed = rules.min_words if length == rules.sentences else rules.long_words
-        fields = {"length": F.lit(length), "span": F.xxhash64(*(one["hash"] for one in run)), "opening": run[0]["hash"]}
-        # The size of a run that passes the end of the text is null.
-        return F.when(sum(one["size"] for one in run) >= needed, F.struct(*(v.alias(k) for k, v in fields.items())))
+    def words_in(length: int) -> Column:
+        """Null for a run that passes the end of the text."""
+        return sum(F.get("digests", start + offset)["size"] for offset in range(length))
+
+    lengths = [F.when(words_in(length) >= rules.long_words, length) for length in range(1, rules.sentences)]
+    full = F.when(words_in(rules.sentences) >= rules.min_words, rules.sentences)
+    longest = max(rules.sentences, rules.min_words)
+    lengths.append(full.when(start + longest <= F.size("digests"), longest))
 
-    digested = keyed(docs, "text").select(*KEY, computed_once(F.transform(sentences("text"), digest)).alias("digests"))
+    digested = keyed(docs, "text").select(*KEY, computed_once(F.transform(_sentences(rules), digest)).alias("digests"))
     placed = digested.withColumn("start", F.explode(indexes(F.size("digests"))))
-    runs = F.array(*(span(length) for length in range(1, rules.sentences + 1)))
-    return placed.select(*KEY, "start", F.inline(runs)).where(F.col("span").isNotNull())
+    runs = placed.withColumn("length", F.explode(F.array(*lengths))).where(F.col("length").isNotNull())
+    span = F.xxhash64(F.slice("digests", start + 1, F.col("length"))).alias("span")
+    return runs.select(*KEY, "start", "length", span, F.get("digests", start)["hash"].alias("opening"))
 
 
 def _repeated_sentences(docs: DataFrame, rules: SpanRules) -> DataFrame:
@@ -79,6 +98,6 @@ def remove_repeated_sentences(docs: DataFrame, rules: SpanRules = SpanRules()) -
         )
 
     def findings(found: Column) -> Column:
-        return let(sentences("text"), lambda parts: cut(parts, F.coalesce(found["numbers"], indexes(F.lit(0)))))
+        return let(_sentences(rules), lambda parts: cut(parts, F.coalesce(found["numbers"], indexes(F.lit(0)))))
 
     return with_findings(docs, repeats, findings)

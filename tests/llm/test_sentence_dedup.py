@@ -5,22 +5,37 @@ import random
 from quayside.llm import queries
 from quayside.llm.sentence_dedup import remove_repeated_sentences
 from quayside.llm.text import sentences
-from tests.llm.corpus import documents, prose, sentence, write_corpus
+from tests.llm.corpus import documents, invented_words, prose, sentence, write_corpus
+
+
+def clauses(whole: str) -> list[str]:
+    if len(f"{whole} ".encode()) <= 200:
+        return [whole]
+    found = [[]]
+    for word in whole.split():
+        found[-1].append(word)
+        if word.endswith(",") or len(found[-1]) == 25:
+            found.append([])
+    return [" ".join(clause) for clause in found if clause]
 
 
 def test_query_matches_remembering_every_run(spark, tmp_path):
     rng = random.Random(1)
-    pool = [sentence(rng, words) for words in (1, 2, 3, 5, 8, 12, 14, 30)]
+    pool = [sentence(rng, words) for words in (1, 2, 3, 5, 8, 12, 14, 30, 70)]
+    pool.append(", ".join(part.rstrip(".") for part in pool[2:8]) + ".")
     texts = [rng.choices(pool, k=rng.randint(0, 9)) for _ in range(120)]
+    texts += [rng.choices(pool[:2], k=rng.randint(9, 20)) for _ in range(40)]
     seen, expected = set(), []
-    for number, parts in enumerate(texts):
-        removed = set()
+    for number, text in enumerate(texts):
+        parts, removed = [clause for whole in text for clause in clauses(whole)], set()
         for start in range(len(parts)):
-            for end in range(start + 1, min(start + 3, len(parts)) + 1):
-                run = " ".join(parts[start:end])
-                if run in seen and len(run.split()) >= (10 if end - start == 3 else 25):
-                    removed.update(range(start, end))
-                seen.add(run)
+            one, two, three = (len(" ".join(parts[start : start + length]).split()) for length in (1, 2, 3))
+            for length, is_span in {1: one >= 25, 2: two >= 25, 3: three >= 10, 10: three < 10}.items():
+                run = tuple(parts[start : start + length])
+                if is_span and len(run) == length:
+                    if run in seen:
+                        removed.update(range(start, start + length))
+                    seen.add(run)
         kept = "".join(f"{part} " for at, part in enumerate(parts) if at not in removed)
         expected.append((number, len(parts), len(removed), kept))
     rows = [(number, "".join(f"{part} " for part in parts)) for number, parts in enumerate(texts)]
@@ -28,6 +43,16 @@ def test_query_matches_remembering_every_run(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_passages_of_tiny_sentences_and_inside_run_on_sentences_are_caught(spark):
+    rng = random.Random(4)
+    shouted = "".join(f"{word}!! " for word in invented_words(rng, 60))
+    before, after, *shared = (" ".join(invented_words(rng, 15)) + ", " for _ in range(6))
+    passage = "".join(shared)
+    texts = [shouted, f"Read this. {shouted}", passage, before + passage + after, "again " * 100]
+    rows = remove_repeated_sentences(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == [shouted, "Read this. ", passage, before + after, "again " * 25]
+
+
 def test_sentences_join_up_to_their_text(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices('ab .!?"\n\r。\xa0', k=rng.randrange(12))) for _ in range(2000)]
