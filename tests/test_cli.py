@@ -5,7 +5,7 @@ import pytest
 from quayside.cli.commands import COMMANDS
 from quayside.cli.main import build_parser, main
 from quayside.plans.refresh import RefreshFailed
-from tests.builders import HEADER, listed
+from tests.builders import HEADER, fact, listed, raw_of, revision, revisions_of
 
 
 @pytest.fixture
@@ -64,6 +64,18 @@ def test_an_input_is_never_overwritten(spark, landing):
         main(["store-by-year", "--raw", landing, "--raw-format", "csv", "--path", landing])
 
 
+def test_recorded_revisions_are_exported_but_never_over_their_table(spark, tmp_path):
+    table = ["--path", f"{tmp_path}/silver"]
+    raw_of(spark, fact(1), fact(2)).write.parquet(f"{tmp_path}/raw")
+    revisions_of(spark, revision(1, 2, foodvalue=5)).write.parquet(f"{tmp_path}/revisions")
+    main(["store-by-year", "--raw", f"{tmp_path}/raw", *table])
+    main(["record-revisions", "--revisions", f"{tmp_path}/revisions", *table])
+    with pytest.raises(ValueError, match="overlaps"):
+        main(["corrected-silver", *table, "--output", f"{tmp_path}/silver"])
+    main(["corrected-silver", *table, "--output", f"{tmp_path}/current"])
+    assert sorted(listed(spark.read.parquet(f"{tmp_path}/current"), "record_id", "foodvalue")) == [(1, 1.0), (2, 5.0)]
+
+
 def test_a_failure_is_not_swallowed(spark, tmp_path):
     with pytest.raises(RefreshFailed):
         main(["refresh-lake", "--source", f"{tmp_path}/missing.csv", "--lake", f"{tmp_path}/lake"])
