@@ -40,8 +40,8 @@ def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFra
     All of it is checked at once, and kept in scratch space. Headers that disagree, bad quoting and
     records of another width raise a ValueError that names the file. Blank lines are skipped.
     """
-    width = len(spark.read.options(**READ_OPTIONS).csv(path, encoding=encoding, recursiveFileLookup=True).columns)
-    if not width:
+    expected = spark.read.options(**READ_OPTIONS).csv(path, encoding=encoding, recursiveFileLookup=True).columns
+    if not expected:
         raise ValueError(f"{path} has no CSV header")
     text = spark.read.text(path, lineSep="\n")
     folders = {f"folder_{number}": name for number, name in enumerate(text.columns[1:])}
@@ -51,12 +51,12 @@ def csv_text(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFra
         _decoded(F.col("value"), encoding).alias("line"),
         *(F.col(quoted(name)).cast("string").alias(alias) for alias, name in folders.items()),
     )
-    places = [f"field_{place}" for place in range(width)]
+    places = [f"field_{place}" for place in range(len(expected))]
     # Trimming walks the whole line, so only lines that need it pay for it.
     line = F.when(F.col("line").endswith("\r"), F.rtrim("line", F.lit("\r"))).otherwise(F.col("line"))
     record = F.from_csv(line, ", ".join(f"{place} string" for place in places), _DIALECT)
     fields = F.transform(F.array(record), lambda parsed: F.array(*(parsed[place] for place in places)))[0]
-    header, records = checked_records(lines, width, fields)
+    header, records = checked_records(lines, expected, fields)
     names = _column_names(header)
     folders = {alias: name for alias, name in folders.items() if name.lower() not in map(str.lower, names)}
     return records.withColumn("record", record).select("record.*", *folders).toDF(*names, *folders.values())

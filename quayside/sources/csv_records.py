@@ -6,6 +6,9 @@ Most lines are a whole record and stay where they are. A running count of the li
 close a quoted field tells which of the others belong together, and only those are shuffled.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,22 +22,33 @@ _OPENS_OR_CLOSES = rf'\A(?:(?:{_FIELD},)*+"{INSIDE_QUOTES}|{INSIDE_QUOTES}"(?:,{
 
 _LINES_PER_STRETCH = 2**16
 _HEADER = 0
+_HEADER_WORDS = 20
 
 
 def _is_record(line: Column, width: int) -> Column:
     return line.rlike(rf"\A(?!\r?\z){_FIELD}(?:,{_FIELD}){{{width - 1}}}+\r?\z")
 
 
-def _numbered(lines: DataFrame, width: int) -> DataFrame:
-    """Store each line with its `kind`, and with a `place` that counts up within its block."""
-    line = F.col("line")
+def _resembles_header(line: Column, names: Sequence[str]) -> Column:
+    words = re.findall(r"\w+", " ".join(names), re.ASCII)[:_HEADER_WORDS]
+    return line.rlike(r"\W*+".join([r"(?i)\A", *words, r"\z" if len(words) < _HEADER_WORDS else ""]))
+
+
+def _numbered(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Store each line with its `kind`, and with a `place` that counts up within its block.
+
+    Whole records stay in `line`. Likely headers and all other lines move to the column `piece`, so that
+    checking them does not read the records.
+    """
+    line, is_whole = F.col("line"), F.col("kind") == "whole"
     kind = (
-        F.when(_is_record(line, width), "whole")
+        F.when(_is_record(line, len(names)), F.when(_resembles_header(line, names), "piece").otherwise("whole"))
         .when(line.rlike(_OPENS_OR_CLOSES), "border")
         .when(line.rlike(r"\S"), "piece")
         .otherwise("blank")
     )
-    return materialise(lines.withColumns({"place": F.monotonically_increasing_id(), "kind": kind}), "lines")
+    marked = lines.withColumns({"place": F.monotonically_increasing_id(), "kind": kind})
+    return materialise(marked.withColumns({"line": F.when(is_whole, line), "piece": F.when(~is_whole, line)}), "lines")
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
@@ -70,20 +84,30 @@ def _spanned(stretches: DataFrame) -> DataFrame:
     return closed.select(F.explode(F.sequence("col.ends", "col.until")).alias("place"), span.alias("span"))
 
 
-def checked_records(lines: DataFrame, width: int, fields: Column) -> tuple[list[str | None], DataFrame]:
+def _sorted_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are a record by themselves, and all others with the `span` that they lie in, if any."""
+    whole = lines.where("kind = 'whole'").drop("piece")
+    broken = lines.where("kind != 'whole'").drop("line").withColumnRenamed("piece", "line")
+    pieces = broken.join(_spanned(_stretches(lines)), "place", "full")
+    # An unexpected header, or a line inside a quoted field, can look like a record.
+    is_lookalike = F.isnull("kind")
+    pieces, any_lookalike = materialise_counted(pieces, "pieces", F.count_if(is_lookalike))
+    if not any_lookalike:
+        return whole, pieces
+    lookalikes = materialise(pieces.where(is_lookalike).select("place", "span"), "lookalikes")
+    pieces = pieces.where(~is_lookalike).unionByName(whole.join(lookalikes, "place"))
+    return whole.join(lookalikes, "place", "left_anti"), pieces
+
+
+def checked_records(lines: DataFrame, names: Sequence[str], fields: Column) -> tuple[list[str | None], DataFrame]:
     """The fields of the header that all files share, and every further record as one `line`.
 
     `lines` has the `file`, `block` and `line` of a text scan; further columns must depend on the file
     alone. `fields` parses a `line`. A ValueError names a file with another header, or with a record
-    that is badly quoted or does not have `width` fields.
+    that is badly quoted or does not have one field for each of the expected `names`.
     """
-    carried = lines.drop("block", "line").columns
-    lines = _numbered(lines, width)
-    whole, broken = lines.where("kind = 'whole'"), lines.where("kind != 'whole'")
-    spanned = materialise(_spanned(_stretches(lines)), "spans")
-    # Headers, and the rare lines inside a quoted field that look like a record.
-    lookalikes = materialise(spanned.join(broken, "place", "left_anti"), "lookalikes")
-    pieces = broken.join(spanned, "place", "left").unionByName(whole.join(lookalikes, "place"))
+    carried, width = lines.drop("block", "line").columns, len(names)
+    plain, pieces = _sorted_out(_numbered(lines, names))
     span, line = F.col("span"), F.col("line")
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", line)))
     groups = pieces.where("span IS NOT NULL OR kind != 'blank'").groupBy(
@@ -102,5 +126,5 @@ def checked_records(lines: DataFrame, width: int, fields: Column) -> tuple[list[
         raise ValueError(f"{fault.file} has a record that is badly quoted or not {width} fields wide: {fault.start!r}")
     if not one:
         raise ValueError("There is no CSV header")
-    plain = whole.join(lookalikes, "place", "left_anti")
-    return one.names, plain.select(*carried, line).union(joined.where(span != _HEADER).select(*carried, line))
+    rejoined = joined.where(~span.eqNullSafe(_HEADER))
+    return one.names, plain.select(*carried, line).union(rejoined.select(*carried, line))

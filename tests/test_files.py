@@ -76,6 +76,14 @@ def test_an_early_line_break_or_inch_mark_leaves_a_file_spread_over_tasks(spark,
     assert bag(text) == {("two\nlines", "1"): 1, ('12" pizza', "2"): 1, ("plain", "3"): 12_000}
 
 
+def test_plain_records_meet_no_join_and_a_record_may_equal_the_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('unit price,b\n"two\nlines",1\nunit price,b\nx,2\n')
+    (tmp_path / "2.csv").write_text('"Unit Price","B"\r\ny,3\r\n')
+    text = csv_text(spark, str(tmp_path))
+    assert bag(text) == Counter([("two\nlines", "1"), ("unit price", "b"), ("x", "2"), ("y", "3")])
+    assert "Join" not in text._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("block", [4000, 2**27])
 @pytest.mark.parametrize("line", ['x,"open', '"open,1\nx,"two\nlines"', "x,1,234.5", "short"])
 def test_a_malformed_record_is_refused_at_every_block_size(spark, tmp_path, line, block):
