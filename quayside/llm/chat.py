@@ -5,7 +5,7 @@ quotations, one level for each mark. Their passages are hashed and joined with t
 earlier messages of the conversation wrote themselves, which tells what each message answers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import computed_once
@@ -87,10 +87,8 @@ def _sifted(messages: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFram
     return messages.join(hashes, same, "left_semi"), messages.join(hashes, same, "left_anti")
 
 
-def _quotation_links(messages: DataFrame, min_words: int) -> DataFrame:
+def _quotation_links(messages: DataFrame, quoted: DataFrame, min_words: int) -> DataFrame:
     """For each quoting `message` the `origin` that it quotes at the outermost level, then the most, then the latest."""
-    quoted = _passages(messages.where(F.col("text").contains(">")), min_words).where("depth > 0")
-    quoted = materialise(quoted.distinct(), "quotations")
     quotable, _ = _sifted(messages, quoted)
     own = _passages(quotable, min_words).where("depth = 0")
     written = own.groupBy("conv_id", "passage").agg(F.min("message").alias("origin"))
@@ -99,12 +97,12 @@ def _quotation_links(messages: DataFrame, min_words: int) -> DataFrame:
     return shares.groupBy("message").agg(F.max(F.struct(-F.col("depth"), "words", "origin"))["origin"].alias("origin"))
 
 
-def _replies(messages: DataFrame, min_words: int) -> DataFrame:
+def _replies(messages: DataFrame, quoted: DataFrame, min_words: int) -> DataFrame:
     """Per distinct `message`, its `place` in time and the `parent` place that it answers. No text is shuffled."""
     order = ["turn", "tie"]
     in_time = with_neighbours(messages.select("message", "message.*").distinct(), ["conv_id"], order)
     places = materialise(in_time.selectExpr("message", "conv_id", "position AS place", "previous"), "places")
-    links, n_links = materialise_counted(_quotation_links(messages, min_words), "links", F.count("*"))
+    links, n_links = materialise_counted(_quotation_links(messages, quoted, min_words), "links", F.count("*"))
     origins = places.selectExpr("message AS origin", "place AS quoted_place")
     by_quotation = F.col("origin").isNotNull()
     return places.join(spread_join(links, origins, ["origin"], rows_per_key=n_links), "message", "left").select(
@@ -117,14 +115,33 @@ def _replies(messages: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _gathered_by_part(own: DataFrame, threads: DataFrame, part_size: int) -> DataFrame:
-    """Each text beside its place in the thread, partitioned by `conv_id` and `part`.
+def _threads(messages: DataFrame, long_ids: DataFrame, min_words: int) -> DataFrame:
+    """The replies, with their `position`, of all conversations that quote something or are too long for one task."""
+    quoted = _passages(messages.where(F.col("text").contains(">")), min_words).where("depth > 0")
+    quoted = materialise(quoted.distinct(), "quotations")
+    intricate, _ = _sifted(messages, quoted.select("conv_id").union(long_ids))
+    return in_reply_order(_replies(intricate, quoted, min_words))
+
+
+def _otherwise_in_turn(gathered: DataFrame) -> DataFrame:
+    """In a conversation that needed no thread, each message answers the one before it."""
+    in_time, threaded = Window.partitionBy("conv_id", "part").orderBy("message"), F.col("position").isNotNull()
+    plain = {
+        "position": F.row_number().over(in_time),
+        "reply_to": F.lag("message.turn").over(in_time),
+        "by_quotation": F.lit(False),
+    }
+    return gathered.withColumns({name: F.when(threaded, F.col(name)).otherwise(value) for name, value in plain.items()})
+
+
+def _gathered_by_part(own: DataFrame, threads: DataFrame, long_ids: DataFrame, part_size: int) -> DataFrame:
+    """Each text beside its place in the thread, if it has one, partitioned by `conv_id` and `part`.
 
     A conversation of few rows is one part, so its texts are shuffled once. Only the texts of longer
     ones are first freed of copies and look up their part, so no task gathers more than a part of each.
     """
     threads = threads.withColumn("part", F.floor((F.col("position") - 1) / part_size))
-    long, short = _sifted(own, own.groupBy("message.conv_id").count().where(F.col("count") > part_size))
+    long, short = _sifted(own, long_ids)
     looked_up = long.dropDuplicates(["message"]).join(threads.select("message", "part"), "message")
     texts = looked_up.unionByName(short.withColumn("part", F.lit(0))).withColumn("conv_id", F.col("message.conv_id"))
     # A join would shuffle by message again, whereas an aggregate accepts the partitioning by part.
@@ -148,8 +165,11 @@ def thread_messages(messages: DataFrame, min_words: int = 3, part_size: int = 10
     text = or_empty("text")
     identity = F.struct("conv_id", "turn", F.xxhash64(F.isnull("role"), "role", text).alias("tie"))
     named = messages.select(identity.alias("message"), "role", text.alias("text"))
-    threads = materialise_outcome(messages.sparkSession, "threads", lambda: in_reply_order(_replies(named, min_words)))
-    gathered = _gathered_by_part(named.withColumn("text", _own_text(F.col("text"))), threads, part_size)
+    sizes = messages.groupBy("conv_id").count()
+    long_ids = materialise(sizes.where(F.col("count") > part_size).select("conv_id"), "long-conversations")
+    threads = materialise_outcome(messages.sparkSession, "threads", lambda: _threads(named, long_ids, min_words))
+    own = named.withColumn("text", _own_text(F.col("text")))
+    gathered = _otherwise_in_turn(_gathered_by_part(own, threads, long_ids, part_size))
     return gathered.select("conv_id", "part", "position", "message.turn", "role", "text", "reply_to", "by_quotation")
 
 

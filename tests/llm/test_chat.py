@@ -64,3 +64,15 @@ def test_rendering_needs_no_shuffle_of_its_own(spark, small_tables, capsys):
         result.explain()
         exchanges.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
     assert exchanges[0] == exchanges[1]
+
+
+def test_conversations_that_skip_threading_come_out_as_if_they_had_not(spark, monkeypatch):
+    rng = random.Random(3)
+    turns = [None, 0, 1, 1, 2, 5]
+    rows = [(number or None, turn, rng.choice(["user", None]), prose(rng, 1)) for number in range(9) for turn in turns]
+    rows += [*rows[:8], (3, 6, "user", f"> {rows[19][3]}\nAgreed.")]
+    messages = documents(spark, rows, MESSAGES)
+    direct = thread_messages(messages).collect()
+    monkeypatch.setattr(chat, "BROADCAST_CONVERSATIONS", 0)
+    assert sorted(direct, key=str) == sorted(thread_messages(messages).collect(), key=str)
+    assert [(row.conv_id, row.turn, row.reply_to) for row in direct if row.by_quotation] == [(3, 6, 0)]
