@@ -42,11 +42,14 @@ _CUE_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond responses",
     "sharing": "share sharing social",
 }
-_CUE_OF = {word: cue for cue, listed in _CUE_WORDS.items() for word in listed.split()}
+# How such a word is run together with another, as in "sitefooter" or "adbox".
+_COMPOUNDS = "{} main{} site{} top{} {}area {}bar {}box {}list {}slot {}wrap".split()
+_CUE_OF = {form.format(word): cue for cue, words in _CUE_WORDS.items() for word in words.split() for form in _COMPOUNDS}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert the longest of them.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 @dataclass
@@ -125,7 +128,13 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start)
 
     def _end_text(self) -> None:
-        pieces, self._pieces = self._pieces, []
+        """End the running block. An advert set into its lines is a leaf of its own, to be judged apart."""
+        if self._pieces:
+            pieces, self._pieces = self._pieces, []
+            self._add_leaf([piece for piece in pieces if "advert" not in piece[1].inline_cues])
+            self._add_leaf([piece for piece in pieces if "advert" in piece[1].inline_cues])
+
+    def _add_leaf(self, pieces: list[tuple[str, _Open]]) -> None:
         if pieces and (text := " ".join("".join(data for data, _ in pieces).split())):
             sizes = [(len(data.strip()), within) for data, within in pieces]
             longest = max(sizes, key=lambda piece: piece[0])[1]
@@ -133,6 +142,9 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(longest.block, TEXT, longest.inline_cues, text, chars, link_chars))
 
     def close(self) -> None:
+        """A tag or comment that the end of the page cuts off is no text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_text()
 
@@ -164,16 +176,23 @@ def way_up(nodes: list[Node], number: int) -> list[int]:
 
 
 def _landmarks(nodes: list[Node]) -> tuple[int, int, int]:
-    """The headline, the nearest element around it that has paragraphs, and the one with the most paragraph text."""
+    """The headline, the nearest element around it that has paragraphs, and the one with the most paragraph text.
+
+    Readers can write more than the author did, so their comments do not count as paragraph text.
+    """
+    headlines = [number for number, node in enumerate(nodes) if node.tag == "h1"]
+    headline = max(headlines, key=lambda number: nodes[number].chars - nodes[number].link_chars, default=-1)
+    around = way_up(nodes, headline)
+    wrappers, in_comments = set(around), [False] * len(nodes)
+    for number, node in enumerate(nodes):
+        if number and number not in wrappers and node.tag not in ("body", "main"):
+            in_comments[number] = in_comments[node.parent] or "comments" in node.cues
     paragraph_chars, explicit_chars = Counter(), [0] * len(nodes)
     for number in range(len(nodes) - 1, 0, -1):
         node = nodes[number]
-        if node.tag == TEXT:
+        if node.tag == TEXT and not in_comments[number]:
             paragraph_chars[max(nodes[node.parent].parent, 0)] += node.chars - node.link_chars
         explicit_chars[node.parent] += node.chars if node.tag == "p" else explicit_chars[number]
-    headlines = [number for number, node in enumerate(nodes) if node.tag == "h1"]
-    headline = max(headlines, key=lambda number: nodes[number].chars - nodes[number].link_chars, default=-1)
-    around = way_up(nodes, headline)
     story = next((number for number in around if explicit_chars[number] and nodes[number].tag != "header"), -1)
     return headline, story, max(paragraph_chars, key=paragraph_chars.get, default=-1)
 
@@ -190,6 +209,8 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     for number, node in enumerate(nodes):
         above, nearest, in_story, below_densest = contexts[node.parent] if number else (frozenset(), "", False, -1)
         cues = node.cues & {"article", "content"} if number in wrappers or node.tag == "body" else node.cues
+        if "comments" in above:
+            cues -= {"article", "content"}
         in_story |= number == story
         below_densest = 0 if number == densest else below_densest + (0 <= below_densest < 3 and node.tag != TEXT)
         above |= cues

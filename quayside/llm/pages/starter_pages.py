@@ -81,7 +81,8 @@ class _Page:
     def block(self, tag: str, least: int, most: int) -> str:
         text, linked = self.words(least, most), self.words(1, 6) * self.maybe(0.15 * (tag in ("p", "li")))
         self.content.append(f"{text} {linked}".strip())
-        return f'<{tag}>{text} <a href="/">{linked}</a></{tag}>'
+        advert = f'<span class="ad">{self.words(1, 12)}</span>' * self.maybe(0.04 * (tag == "p"))
+        return f'<{tag}>{text} {advert}<a href="/">{linked}</a></{tag}>'
 
     def passage(self, paragraph: str, longest: int) -> str:
         if self.maybe(0.8):
@@ -111,7 +112,13 @@ class _Page:
         body = self.rng.choice(["{}", "{}", "<div>{}</div>"]).format(body)
         return self.part("article", headline + body + self.some_of("footer comments", 0.15 * marked))
 
+    def bare_text(self) -> str:
+        self.content.append(self.words(1, self.rng.choice([10, 200])))
+        return self.rng.choice(["{}", "<body>{}</body>", "<div>{}</div>"]).format(self.content[-1])
+
     def html(self) -> str:
+        if self.maybe(0.04):
+            return self.bare_text()
         middle = self.article() + self.some_of("sharing comments form", 0.35)
         wrapper = "<main>{}</main>" if self.markup == "semantic" else "<div>{}</div>"
         middle = self.rng.choice(["{}", wrapper]).format(middle)

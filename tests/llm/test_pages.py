@@ -23,6 +23,7 @@ LAYOUTS = [
     <section id="comments"><h3>Replies</h3><article><p>{ASIDE * 5}</p></article></section></main><footer>{ASIDE}""",
     f"""<div class="cookie-bar">{ASIDE}</div><div id="menu">{MENU}</div><div class="post">{STORY}
     <div class="ad">{ASIDE}</div><form><p>Sign up here</p></form></div><div class="sidebar"><p>{ASIDE}</p></div>""",
+    f'<main><article>{STORY}<section id="comments"><article><p>{ASIDE * 9}</p></article></section></article></main>',
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights reserved</div>",
     f"<table><tr><td>{MENU}</td><td>{STORY}</td></tr></table><div>All rights reserved</div>",
 ]
@@ -58,6 +59,11 @@ def test_odd_pages(spark):
         "<article>" + f"<p>{FIRST}</p>" * 3000: "\n\n".join([FIRST] * 3000),
         "<div>" * 3000 + f"<article><p>{FIRST}</p><![odd]></article>": FIRST,
         f"<article><p>{FIRST}&#{'9' * 5000};": FIRST + "\ufffd",
+        f"<article><p>{FIRST}</p><!-- cut off": FIRST,
+        f'<article><p>{FIRST} <a href="/cut': FIRST,
+        f"<article><p>{FIRST} 1 < 2": f"{FIRST} 1 < 2",
+        f'<article><p>{FIRST} <span class="ad">Buy this now</span> {SECOND}</p></article>': f"{FIRST} {SECOND}",
+        FIRST: FIRST,
     }
     assert texts_of(spark, list(pages), starter_model()) == list(pages.values())
 
