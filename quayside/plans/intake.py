@@ -10,7 +10,7 @@ from quayside.operators.joins import around_keys, spread_join
 from quayside.runtime.filesystem import read_record, require_apart, write_record
 from quayside.runtime.scratch import materialise, scratch_scope
 from quayside.schemas import FIGURE_COLUMNS, schema_of
-from quayside.sources.deliveries import check_lines, field_named, sound_lines, sound_records
+from quayside.sources.deliveries import DELIVERED_COLUMNS, check_lines, field_named, sound_lines, sound_records
 from quayside.sources.parquet import parquet_sink
 from quayside.sources.partitioned import PartitionedTable
 
@@ -85,12 +85,18 @@ def load_new_files(deliveries: DataFrame, bronze: str, ledger: str) -> DataFrame
 
 
 def quarantine_csv_lines(deliveries: DataFrame, bronze: str, quarantine: str) -> DataFrame:
-    """Land the sound lines in `bronze`; write and return the broken ones with their place and reason."""
+    """Land the sound lines in `bronze`; write and return the broken ones with their place and reason.
+
+    Each file is decoded and split once, into a scratch table from which both outputs take their columns.
+    """
     require_apart(deliveries.sparkSession, bronze, quarantine)
-    lines = check_lines(deliveries)
-    parquet_sink(sound_records(lines), bronze)
-    broken = lines.where(F.col("reason").isNotNull())
-    return parquet_sink(broken.select("file_id", "line_no", "reason", "raw_line"), quarantine)
+    broken = F.col("reason").isNotNull()
+    evidence = [F.when(broken, F.col(name)).alias(name) for name in ("line_no", "reason", "raw_line")]
+    columns = ["file_id", *evidence, *map(field_named, DELIVERED_COLUMNS)]
+    with scratch_scope(deliveries.sparkSession):
+        lines = materialise(check_lines(deliveries).select(columns), "lines")
+        parquet_sink(sound_lines(lines).select("file_id", *DELIVERED_COLUMNS), bronze)
+        return parquet_sink(lines.where(broken).drop(*DELIVERED_COLUMNS), quarantine)
 
 
 def _contributed_columns(lines: DataFrame, rules: CleaningRules) -> set[str]:
@@ -106,8 +112,9 @@ def evolve_silver_schema(deliveries: DataFrame, path: str, rules: CleaningRules
     The table has every named column of every file that contributes a row; those beyond the figure
     columns stay text. Without any such file it is empty and has just the figure columns.
     """
-    lines = sound_lines(check_lines(deliveries))
-    contributed = _contributed_columns(lines, rules) or set(FIGURE_COLUMNS)
-    columns = [*FIGURE_COLUMNS, *sorted(contributed.difference(FIGURE_COLUMNS))]
-    silver = clean(lines.select(*map(field_named, columns)), rules)
-    return parquet_sink(silver.select([quoted(name) for name in columns if name in contributed]), path)
+    with scratch_scope(deliveries.sparkSession):
+        lines = materialise(sound_lines(check_lines(deliveries)).select("names", "fields"), "lines")
+        contributed = _contributed_columns(lines, rules) or set(FIGURE_COLUMNS)
+        columns = [*FIGURE_COLUMNS, *sorted(contributed.difference(FIGURE_COLUMNS))]
+        silver = clean(lines.select(*map(field_named, columns)), rules)
+        return parquet_sink(silver.select([quoted(name) for name in columns if name in contributed]), path)
