@@ -69,3 +69,10 @@ def best_matches(block: Block, k: int) -> pa.Table:
     rows, columns = _best_per_row(scores, k)
     matches = [block["id"].take(rows), block["id"].take(columns), np.minimum(scores[rows, columns], 1.0)]
     return pa.table(matches, names=["id", "other", "similarity"])
+
+
+def best_matches_by_bucket(vectors: pa.Table, k: int) -> pa.Table:
+    """`best_matches` within each `bucket` of the vectors."""
+    vectors = vectors.sort_by("bucket")
+    _, starts, sizes = np.unique(vectors["bucket"].to_numpy(), return_index=True, return_counts=True)
+    return pa.concat_tables(best_matches(vectors.slice(start, size), k) for start, size in zip(starts, sizes))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, as_column, hash_bucket
-from quayside.operators.matrix_blocks import best_matches, feature_products
+from quayside.operators.matrix_blocks import best_matches_by_bucket, feature_products
 from quayside.operators.ordering import top_k_per_group
 from quayside.operators.running import running_sums
 from quayside.runtime.scratch import materialise
@@ -16,6 +16,8 @@ from quayside.runtime.scratch import materialise
 _LEADING_FEATURES = 3
 # In every order but the first, each feature's weights count up to this many times over.
 _GREATEST_EMPHASIS = 12.0
+# Each hand-over to Python has a fixed cost, which this many buckets share.
+_BUCKETS_AT_ONCE = 64
 
 
 def sparse_vectors(entries: DataFrame, key: str, feature: str, weight: ColumnOrName) -> DataFrame:
@@ -74,8 +76,9 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, orders: int = 8, bucket_r
     size of the table and however it is partitioned. Neighbours outside its buckets are missed.
     """
     buckets = candidate_buckets(materialise(unit_length(vectors), "vectors"), orders, bucket_rows)
-    matches = buckets.groupBy("order", "bucket").applyInArrow(
-        lambda bucket: best_matches(bucket, k), "id string, other string, similarity double"
+    batches = buckets.withColumn("batch", F.floor(F.col("bucket") / _BUCKETS_AT_ONCE)).groupBy("order", "batch")
+    matches = batches.applyInArrow(
+        lambda batch: best_matches_by_bucket(batch, k), "id string, other string, similarity double"
     )
     distinct = matches.repartition("id").groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
     return top_k_per_group(distinct, ["id"], [F.desc("similarity"), "other"], k, "rank")
