@@ -6,19 +6,23 @@ closing hyphen and stands for all inflected forms.
 
 import unicodedata
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.near_copies import near_copy_groups
 from quayside.llm.text import tokens
+from quayside.runtime.scratch import materialise
 
 ANY_WORD = 0
 
 TermCounts = tuple[tuple[int, ...], tuple[int, ...]]
 
 _STEM_LENGTHS = range(3, 8)
+# Weights are summed to this many decimals, so that the order of additions cannot break a tie.
+_DECIMALS = 6
 
 
 def _terms_of(text: Column) -> Column:
@@ -29,21 +33,45 @@ def _terms_of(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array_distinct(tokens(text)), forms)))
 
 
-def _covers(stem: str, term: str) -> bool:
-    return stem.endswith("-") and term.startswith(stem[:-1])
+def _strongest_of_nested(ranked: Iterable[str]) -> list[str]:
+    """Each term, strongest first, unless a chosen one is among its stems or has it as a stem."""
+    chosen, taken, above_taken = [], set(), set()
+    for term in ranked:
+        letters = term.removesuffix("-")
+        stems = [f"{letters[:n]}-" for n in _STEM_LENGTHS if n <= len(letters)]
+        if term not in above_taken and taken.isdisjoint(stems):
+            chosen.append(term)
+            taken.add(term)
+            above_taken.update(stems)
+    return chosen
+
+
+def _total(weight: Column) -> Column:
+    return F.round(F.sum(weight), _DECIMALS)
 
 
-def telling_terms(
-    examples: DataFrame, n_examples: int, n_marked: int, max_terms: int, min_evidence: float
-) -> list[str]:
-    """The terms most clearly over-represented in the `text` of the examples whose `label` is 1.
+def _weights(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each example's `weight`, such that near copies with the same `label` weigh 1 together."""
+    grouped = examples.join(near_copy_groups(texts), "version", "left")
+    grouped = grouped.select("version", "label", F.coalesce("group", "version").alias("group"))
+    sized = grouped.join(grouped.groupBy("group", "label").count(), ["group", "label"])
+    return sized.select("version", "label", (1 / F.col("count")).alias("weight"))
 
-    The evidence is the G statistic of a term's document counts. Of nested terms only the strongest stays.
+
+def telling_terms(examples: DataFrame, example_texts: DataFrame, min_evidence: float) -> list[str]:
+    """All terms that are clearly over-represented in the examples whose `label` is 1, strongest first.
+
+    `example_texts` has the `text` of each example's `version`. The evidence is the G statistic of a term's
+    document counts, in which near copies with the same label count once. Of nested terms only the strongest stays.
     """
-    if not 0 < n_marked < n_examples:
+    if examples.select("label").distinct().count() < 2:
         return []
-    uses = examples.select("label", F.explode(_terms_of(F.col("text"))).alias("term")).dropna()
-    counts = uses.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("marked"))
+    weights, weight = materialise(_weights(examples, example_texts), "example-weights"), F.col("weight")
+    totals = _total(weight).alias("texts"), _total(weight * F.col("label")).alias("marked")
+    n_examples, n_marked = weights.agg(*totals).first()
+    weighted = example_texts.select("version", "text").distinct().join(weights, "version")
+    uses = weighted.select("label", "weight", F.explode(_terms_of(F.col("text"))).alias("term")).dropna()
+    counts = uses.groupBy("term").agg(*totals)
     texts, marked, rate = F.col("texts"), F.col("marked"), n_marked / n_examples
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -52,11 +80,8 @@ def telling_terms(
     cells = ((marked, texts), (n_marked - marked, n_examples - texts))
     evidence = sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for hits, size in cells)
     telling = counts.where((marked >= texts * (1 + rate) / 2) & (evidence >= min_evidence))
-    chosen = []
-    for row in telling.orderBy(F.desc(evidence), F.desc(F.length("term")), "term").take(max_terms):
-        if not any(_covers(other, row.term) or _covers(row.term, other) for other in chosen):
-            chosen.append(row.term)
-    return chosen
+    ranked = telling.orderBy(F.desc(evidence), F.desc(F.length("term")), "term").select("term")
+    return _strongest_of_nested(row.term for row in ranked.collect())
 
 
 def _in_token(text: str, place: int) -> bool:

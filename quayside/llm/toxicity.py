@@ -145,22 +145,20 @@ def fit_toxicity_model(
     labels: DataFrame,
     k: int = 11,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     min_evidence: float = 15.0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Copies of a text count once, as toxic if any of them is. At most `max_examples` texts are used,
-    chosen by hash, and at most `max_terms` terms, each with a G statistic of `min_evidence` or more.
-    Those two bound the model. Document frequencies are counted over all of `docs`. Null labels and
-    ids teach nothing, and without any label every score is 0.5.
+    chosen by hash, which bounds the model. It has every term with a G statistic of `min_evidence` or
+    more, in which near copies count once too. Document frequencies are counted over all of `docs`.
+    Null labels and ids teach nothing, and without any label every score is 0.5.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
         sample = materialise(_labelled_sample(docs, labels, max_examples), "examples")
-        n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        texts = keyed(docs, "text").join(F.broadcast(sample), list(KEY)).distinct()
-        terms = telling_terms(texts, n_examples, n_toxic, max_terms, min_evidence)
+        texts = keyed(docs, "text").join(F.broadcast(sample), list(KEY))
+        terms = telling_terms(sample, texts, min_evidence)
         vectors = materialise(_term_counts(docs, terms), "term-counts")
         idf = _inverse_document_frequencies(vectors, len(terms) + 1)
         alike = vectors.join(F.broadcast(sample), list(KEY)).distinct().groupBy("terms", "counts")

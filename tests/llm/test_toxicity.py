@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from quayside.llm import queries
 from quayside.llm.block_max import BlockMaxIndex
 from quayside.llm.telling_terms import TermCounter
 from quayside.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpus import documents, prose, stored_rows, write_corpus
+from tests.llm.corpus import documents, invented_words, prose, stored_rows, write_corpus
 
 LABELS = "doc_id long, toxic int"
 
@@ -59,6 +60,33 @@ def test_odd_rows_new_inflections_and_evidence(spark):
     assert all(neighbour.doc_id % 5 == 0 for neighbour in rows[3].neighbours)
 
 
+def fitted(spark, texts: list[tuple[int, str, int]]):
+    labels = documents(spark, [(number, toxic) for number, _, toxic in texts], LABELS)
+    return fit_toxicity_model(documents(spark, [row[:2] for row in texts]), labels)
+
+
+def test_every_term_with_enough_evidence_is_kept(spark):
+    rng = random.Random(4)
+    insults = ["".join(letters) for letters in product("bcdfgjklmnpqrs", repeat=3)]
+    # The stem "zon-" is weaker than "zonk" and stronger than "zonx", and must take neither with it.
+    toxic = [" ".join(rng.sample(insults, len(insults))) + " zonk" + " zonx" * (number < 5) for number in range(8)]
+    clean = [prose(rng, 4) + " zone" * (number == 0) for number in range(60)]
+    model = fitted(spark, [(number, text, int(number < 8)) for number, text in enumerate(toxic + clean)])
+    assert sorted(model.terms) == [f"{insult}-" for insult in (*insults, "zonk", "zonx")]
+
+
+def test_labelled_near_copies_of_a_long_toxic_text_cost_no_held_out_recall(spark):
+    rng = random.Random(5)
+    texts, original = labelled_texts(), invented_words(rng, 5000)
+    copies = [" ".join(word[::-1] if rng.random() < 0.01 else word for word in original) for _ in range(150)]
+    training = [row for row in texts if not held_out(row[0])]
+    model = fitted(spark, training + [(number, f"{copy} Groxel!", 1) for number, copy in enumerate(copies, 1000)])
+    unseen = [row for row in texts if held_out(row[0])]
+    scored = score_toxicity(documents(spark, [row[:2] for row in unseen]), model).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.7} == {number for number, _, toxic in unseen if toxic}
+    assert model.terms == ["grox-"]
+
+
 def test_terms_match_only_whole_tokens_or_their_beginnings():
     counter = TermCounter(["ab", "cd-"])
     assert counter("Ab, abc éab _ab_ cd CDE xcd") == ((0, 1, 2), (7, 2, 2))
