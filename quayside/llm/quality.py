@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import computed_once
 from quayside.llm.documents import keyed, with_fields
 from quayside.llm.text import WHITE_SPACE, indexes, let, or_empty, words
-from quayside.operators.joins import null_safe_join
+from quayside.operators.joins import null_safe_join, spread_join
 from quayside.operators.ordering import top_k_per_group
 from quayside.runtime.scratch import materialise, scratch_scope
 
@@ -26,8 +26,6 @@ _MARK_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WORDS = 3
 _MARKS_IN_PROSE = 0.125
-# A text is copied in bulk if it fills over one in so many rows, so fewer than so many texts are.
-_BULK_TEXTS = 10_000
 # Weights are compared to this many decimals, so that the order of additions cannot change a reference.
 _DECIMALS = 8
 _REFERENCES_TYPE = "array<struct<lang: string, characters: array<double>, words: map<string, double>, rare: double>>"
@@ -78,13 +76,13 @@ def _class_counts(n_words: Column, word_chars: Column, marks: Column) -> list[Co
 def _weighted_prose(docs: DataFrame, min_words: int) -> DataFrame:
     """The `lang` and `words` of each text that is mostly letters, and the `weight` of each of those words.
 
-    Every text weighs the same, and one that is copied in bulk counts once, so that neither a huge nor
+    Every text weighs the same, and all its copies together count once, so that neither a huge nor
     a much-copied piece of spam can become the norm of its language.
     """
     rows = keyed(docs, "lang", or_empty("text").alias("text"))
-    copies = rows.groupBy("version").count().where(F.col("count") > max(1, docs.count() / _BULK_TEXTS))
-    prose = rows.where(F.length(_marks(F.col("text"))) <= _MARKS_IN_PROSE * F.length("text"))
-    prose = prose.join(F.broadcast(materialise(copies, "bulk-copies")), "version", "left").fillna(1, ["count"])
+    copies = rows.groupBy("version").count().where(F.col("count") > 1)
+    counted = spread_join(rows, materialise(copies, "copies"), ["version"], "left").fillna(1, ["count"])
+    prose = counted.where(F.length(_marks(F.col("text"))) <= _MARKS_IN_PROSE * F.length("text"))
     prose = prose.withColumn("words", computed_once(words("text"))).where(F.size("words") >= max(1, min_words))
     return prose.select("lang", "words", (1 / F.size("words") / F.col("count")).alias("weight"))
 

@@ -67,6 +67,14 @@ def test_junk_goes_and_prose_stays_beside_odd_rows_and_spam_in_bulk(spark):
     assert [row.kept for row in drop_low_quality(untagged, references).collect()] == ["mine"] * len(clean)
 
 
+def test_copies_count_once_in_a_corpus_of_any_size(spark):
+    rng, schema = random.Random(2), "doc_id long, text string, lang string"
+    rows = [(number, prose(rng, 25), "xx") for number in range(4)]
+    copied = documents(spark, rows + [(number, rows[0][1], "xx") for number in (4, 5)], schema)
+    too_short = spark.range(10, 40_000).select("id", F.col("id").cast("string"), F.lit("xx"))
+    assert fit_language_references(copied.union(too_short)) == fit_language_references(documents(spark, rows, schema))
+
+
 def test_without_references_the_base_rules_decide(spark):
     docs = documents(spark, [(number, " ".join(map(str, range(number)))) for number in (49, 50)])
     assert dict(judge_quality(docs, []).select("doc_id", "kept").collect()) == {49: False, 50: True}
