@@ -5,12 +5,13 @@ matches where a word was swapped. Training seeds are joined with benchmark seeds
 around each hit are then compared one by one. Everything runs on built-in functions.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import computed_once, hash_bucket
@@ -19,6 +20,8 @@ from quayside.llm.text import indexes, tokens
 from quayside.operators.joins import spread_join
 from quayside.runtime.scratch import materialise, materialise_counted, materialise_outcome
 
+log = logging.getLogger(__name__)
+
 SEEDS_PER_BROADCAST = 4_000_000
 
 
@@ -92,6 +95,17 @@ def _hits(docs: DataFrame, index: DataFrame, seeds: SpacedSeeds, seeds_per_broad
     return reduce(DataFrame.union, map(hits_in, range(blocks)))
 
 
+def count_short_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> Row:
+    """How many `items` there are, how many are too short for a seed (`unsearched`), and how many `exact_only`."""
+    size, shortest = F.col("size"), min(map(len, seeds.masks))
+    sizes = benchmark.select(F.size(tokens("text")).alias("size"))
+    return sizes.agg(
+        F.count("*").alias("items"),
+        F.count_if(size < shortest).alias("unsearched"),
+        F.count_if(size.between(shortest, seeds.window - 1)).alias("exact_only"),
+    ).first()
+
+
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -103,7 +117,11 @@ def benchmark_overlaps(
     The document has id `doc` and text hash `version`. Its overlaps with the item lie between
     `start_token` and `end_token`, and the closest has `substitutions` replaced tokens. Case, spacing
     and punctuation do not count. A passage that many items share may be credited to the smallest id only.
+    A warning gives the counts of `count_short_items` if any item is shorter than the window.
     """
+    short = count_short_items(benchmark, seeds)
+    if short.unsearched or short.exact_only:
+        log.warning("Of %d benchmark items, %d are too short to be searched and %d are found only if exact", *short)
     items = _seeded(benchmark.select("item_id", "text"), seeds)
     length = F.least(F.size("hashes"), F.lit(seeds.window)).alias("length")
     index = items.groupBy("seed", _surroundings(seeds).alias("wanted"), length).agg(F.min("item_id").alias("item_id"))

@@ -56,6 +56,14 @@ def test_odd_rows_short_items_and_evidence(spark):
     assert (rows[1].start_token, rows[1].end_token, rows[1].substitutions, rows[1].seed) == (2, 22, 0, "mine")
 
 
+def test_items_too_short_for_a_full_search_are_reported(spark, caplog):
+    rng = random.Random(3)
+    texts = [(size, " ".join(invented_words(rng, size))) for size in (1, 6, 7, 9, 12, 13)]
+    flagged = flag_contamination(documents(spark, texts), documents(spark, texts, ITEMS)).where("contaminated")
+    assert {row.doc_id for row in flagged.collect()} == {7, 9, 12, 13}
+    assert "Of 6 benchmark items, 2 are too short to be searched and 3 are found only if exact" in caplog.messages
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would be missed"):
         SpacedSeeds(masks=("######",))
