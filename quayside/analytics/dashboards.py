@@ -12,27 +12,53 @@ from quayside.operators.quantiles import percentile_of_ranked, ranked_values
 from quayside.operators.revisions import ranked_revision, revised_figures
 from quayside.runtime.scratch import materialise
 
+_CUBE_BITS = {"yearnum": 4, "country": 2, "category": 1}
+# Every grouping by one or two dimensions is the start of one of these orders.
+_CUBE_ORDERS = (("yearnum", "country"), ("country", "category"), ("category", "yearnum"))
+_SORTS_PER_INPUT_TASK = 4
+
+
+def _commodity_counts() -> dict[int, Column]:
+    """By `rolled_up`, a flag that is set on exactly one of a commodity's cells in each group."""
+    flags = {0: F.lit(True)}
+    for order in _CUBE_ORDERS:
+        in_order = Window.partitionBy("commodity").orderBy(*order)
+        flags.setdefault(7, F.row_number().over(in_order) == 1)
+        opens, rolled_up = F.row_number().over(in_order) == 1, 7
+        for name in order:
+            opens |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            rolled_up -= _CUBE_BITS[name]
+            flags[rolled_up] = opens
+    return {rolled_up: flag & F.col("commodity").isNotNull() for rolled_up, flag in sorted(flags.items())}
+
 
 def imports_cube(silver: DataFrame) -> DataFrame:
     """Rows, distinct commodities and value for every subset of year, country and category.
 
     `rolled_up` adds 4, 2 and 1 for a year, country and category that is summed over. Spark's `cube`
-    would shuffle eight copies of the rows to count distinct commodities. Here the rows are summed
-    and gathered by commodity first, and each commodity is counted into its groups where it lies.
+    would shuffle eight copies of the rows to count distinct commodities. Here each commodity's cells
+    are sorted, by a number of tasks that follows the input, and its first cell in each group is
+    flagged. Flags add up, so only the subtotals by year, country and category are copied eight times.
     """
-    bits = {"yearnum": 4, "country": 2, "category": 1}
-    per_commodity = (
-        silver.groupBy("commodity", *bits)
+    flags = {f"counts_{rolled_up}": flag for rolled_up, flag in _commodity_counts().items()}
+    subtotals = (
+        silver.groupBy("commodity", *_CUBE_BITS)
         .agg(F.count("*").alias("fact_rows"), F.sum("foodvalue").alias("amount"))
-        .repartition("commodity")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
-        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
-        .groupBy("commodity", "rolled_up", *bits)
-        .agg(F.sum("fact_rows").alias("fact_rows"), F.sum("amount").alias("amount"))
+        .repartition(max(1, _SORTS_PER_INPUT_TASK * silver.rdd.getNumPartitions()), "commodity")
+        .withColumns(flags)
+        .groupBy(*_CUBE_BITS)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum("amount").alias("amount"),
+            F.array(*map(F.count_if, flags)).alias("counts"),
+        )
+    )
+    copies = subtotals.select("*", F.posexplode("counts").alias("rolled_up", "commodities")).withColumns(
+        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()}
     )
-    return per_commodity.groupBy("rolled_up", *bits).agg(
+    return copies.groupBy("rolled_up", *_CUBE_BITS).agg(
         F.sum("fact_rows").alias("fact_rows"),
-        F.count("commodity").alias("commodity_count"),
+        F.sum("commodities").alias("commodity_count"),
         rounded_sum("amount").alias(TOTAL),
     )
 
