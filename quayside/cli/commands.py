@@ -129,3 +129,10 @@ COMMANDS = (
     correction_streams.read_revision_bursts,
     pairing.stream_pair_value_quantity,
 )
+
+# Streams with state for every row or record, which take a backlog in batches of bounded size.
+PACED_STREAMS = (
+    landing.stream_drop_resent,
+    correction_streams.stream_apply_revisions,
+    correction_streams.stream_revision_bursts,
+)

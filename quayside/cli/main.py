@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.cli.commands import COMMANDS
+from quayside.cli.commands import COMMANDS, PACED_STREAMS
 from quayside.cli.options import declare
 from quayside.runtime.filesystem import require_apart
 from quayside.runtime.scratch import scratch_scope
@@ -29,7 +29,7 @@ def build_parser() -> ArgumentParser:
         purpose, signature = inspect.getdoc(job), inspect.signature(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose)
         builders = {name: declare(command, parameter) for name, parameter in signature.parameters.items()}
-        command.set_defaults(job=job, builders=builders)
+        command.set_defaults(job=job, builders=builders, paced=job in PACED_STREAMS)
         if signature.return_annotation is DataFrame:
             command.add_argument("--output", metavar="PATH", help="write the result as Parquet instead of showing it")
             command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: %(default)s")

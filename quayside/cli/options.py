@@ -68,13 +68,17 @@ def _declare_rules(parser: ArgumentParser) -> ValueBuilder:
     return lambda _, options: CleaningRules(tuple(options.units), tuple(options.rollups))
 
 
+def _run(options: Namespace) -> StreamRun:
+    return StreamRun(options.checkpoint, options.interval, options.state_partitions)
+
+
 def _declare_run(parser: ArgumentParser) -> ValueBuilder:
     group = parser.add_argument_group("stream")
     group.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress and state")
     group.add_argument("--interval", help="keep running and look for input this often, such as '1 minute'")
     group.add_argument("--files-per-batch", type=int)
     group.add_argument("--state-partitions", type=int)
-    return lambda _, options: StreamRun(options.checkpoint, options.interval, options.state_partitions)
+    return lambda _, options: _run(options)
 
 
 def _declare_input(parser: ArgumentParser, name: str) -> ValueBuilder:
@@ -91,7 +95,8 @@ def _declare_input(parser: ArgumentParser, name: str) -> ValueBuilder:
         if "checkpoint" in options:
             if loose_files:
                 return watch_csv_files(spark, path, options.charset, options.files_per_batch)
-            return watch_table(spark, path, schema, options.files_per_batch, file_format)
+            bytes_per_batch = _run(options).bytes_per_batch(spark) if options.paced else None
+            return watch_table(spark, path, schema, options.files_per_batch, file_format, bytes_per_batch)
         if loose_files:
             return read_delivery_folder(spark, path, options.charset)
         return csv_scan(spark, path, schema) if file_format == "csv" else parquet_scan(spark, path)

@@ -1,11 +1,15 @@
 """Jobs run as commands."""
 
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
+from quayside import schemas
 from quayside.cli.commands import COMMANDS
 from quayside.cli.main import build_parser, main
 from quayside.plans.refresh import RefreshFailed
-from tests.builders import HEADER, fact, listed, raw_of, revision, revisions_of
+from tests.builders import HEADER, arrow_table, bag, fact, listed, raw_of, revision, revisions_of
 
 
 @pytest.fixture
@@ -59,6 +63,19 @@ def test_a_stream_takes_the_schema_of_its_own_csv(spark, landing, tmp_path):
     assert listed(spark.read.parquet(f"{tmp_path}/silver"), "Country", "Code") == [("NORTH", "007")]
 
 
+def test_a_backlog_is_cut_into_batches_that_fit_the_state_partitions(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in (1, 2):
+        # A made-up footnote that does not compress, so that each file has 3 MB.
+        rows = [fact(0), fact(number, footnote=random.Random(number).randbytes(1_500_000).hex())]
+        pq.write_table(arrow_table(rows, schemas.FACTS), tmp_path / "in" / f"{number}.parquet")
+    paths = ["--raw", f"{tmp_path}/in", "--path", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
+    main(["stream-drop-resent", *paths, "--state-partitions", "1"])
+    passed_on = spark.read.parquet(f"{tmp_path}/out")
+    assert bag(passed_on, "batch_no") == {(0,): 2, (1,): 1}
+    assert bag(passed_on, "record_id") == {(0,): 1, (1,): 1, (2,): 1}
+
+
 def test_an_input_is_never_overwritten(spark, landing):
     with pytest.raises(ValueError, match="overlaps"):
         main(["store-by-year", "--raw", landing, "--raw-format", "csv", "--path", landing])
