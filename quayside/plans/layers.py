@@ -24,6 +24,7 @@ from quayside.sources.parquet import parquet_scan, parquet_sink
 
 log = logging.getLogger(__name__)
 
+BRONZE_COMPRESSION = "gzip"
 _BRONZE_TYPES = "_types.json"
 
 
@@ -50,20 +51,26 @@ class TableReport:
 
 
 def ingest_bronze(
-    spark: SparkSession, source: str, lake: Lake, schema: StructType | None = None, encoding: str = "utf-8"
+    spark: SparkSession,
+    source: str,
+    lake: Lake,
+    schema: StructType | None = None,
+    encoding: str = "utf-8",
+    compression: str = BRONZE_COMPRESSION,
 ) -> BronzeReport:
     """Land a headered CSV file or folder as bronze and report how many rows arrived.
 
     Every row is kept. Text loses its outer padding and empty text becomes null; nothing else is
     respelled. Unless `schema` gives the column types, they are inferred while bronze is written, and
     either way stored beside it. A malformed source is refused before the old bronze is touched.
+    Bronze is headered CSV in gzip files, or in plain ones with the `compression` "none".
     """
     require_apart(spark, source, lake.bronze)
     with scratch_scope(spark):
         text, kinds = csv_text(spark, source, encoding), Observation()
         if schema is None:
             text = observe_kinds(text, kinds)
-        rows = csv_sink(text, lake.bronze, strip=True)
+        rows = csv_sink(text, lake.bronze, strip=True, compression=compression)
     if schema is None:
         schema = inferred_schema(text, kinds.get)
     write_record(spark, f"{lake.bronze}/{_BRONZE_TYPES}", schema.jsonValue())

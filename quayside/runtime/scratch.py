@@ -54,15 +54,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def _stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into a scratch table and return that table."""
-    return _stored(df, scratch_folder(df.sparkSession, label))
+def materialise(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+    """Compute `df` once into a scratch table, by default with the session's codec, and return that table."""
+    return _stored(df, scratch_folder(df.sparkSession, label), compression)
 
 
 def materialise_counted(df: DataFrame, label: str, counter: Column) -> tuple[DataFrame, Any]:

@@ -20,6 +20,8 @@ READ_OPTIONS = {**_DIALECT, "header": True, "enforceSchema": False, "multiLine":
 # Spark's reader gives a file with quoted line breaks to one task, so files get about a task's worth of rows.
 ROWS_PER_FILE = 1_000_000
 
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 
 def _decoded(line: Column, encoding: str) -> Column:
     if "\n".encode(encoding) != b"\n":
@@ -80,11 +82,13 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, e
     return apply_types(text, inferred_schema(text) if schema is None else schema)
 
 
-def csv_sink(df: DataFrame, path: str, strip: bool = False, rows_per_file: int | None = ROWS_PER_FILE) -> int:
+def csv_sink(
+    df: DataFrame, path: str, strip: bool = False, rows_per_file: int | None = ROWS_PER_FILE, compression: str = "none"
+) -> int:
     """Overwrite a folder with UTF-8 CSV and return the number of rows written.
 
     Text is written verbatim. With `strip` it loses outer characters up to U+0020 (spaces, tabs and
-    line breaks), and becomes null if nothing is left.
+    line breaks), and becomes null if nothing is left. Readers tell a `compression` such as "gzip" by the file names.
     """
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.options(
@@ -94,6 +98,8 @@ def csv_sink(df: DataFrame, path: str, strip: bool = False, rows_per_file: int |
         ignoreTrailingWhiteSpace=strip,
         emptyValue="" if strip else '""',
         maxRecordsPerFile=rows_per_file or 0,
+        compression=compression,
+        **_FAST_GZIP,
         **EXACT_TIME_FORMATS,
     )
     writer.csv(path, mode="overwrite")

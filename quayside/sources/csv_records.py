@@ -48,7 +48,8 @@ def _numbered(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .otherwise("blank")
     )
     marked = lines.withColumns({"place": F.monotonically_increasing_id(), "kind": kind})
-    return materialise(marked.withColumns({"line": F.when(is_whole, line), "piece": F.when(~is_whole, line)}), "lines")
+    parted = marked.withColumns({"line": F.when(is_whole, line), "piece": F.when(~is_whole, line)})
+    return materialise(parted, "lines", "zstd")
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
