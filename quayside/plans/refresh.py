@@ -162,13 +162,15 @@ def refresh_lake(
     schema: StructType | None = None,
     encoding: str = "utf-8",
     run_id: str | None = None,
+    compression: str = layers.BRONZE_COMPRESSION,
 ) -> RefreshSummary:
     """Refresh everything, from the raw CSV to the marts, exports, documents and catalog table.
 
     After a failure, calling again with the same `run_id` resumes after the last stage that finished.
+    `compression` is that of bronze; the exports are always plain text.
     """
     stages = {
-        "ingest_bronze": lambda: layers.ingest_bronze(spark, source, lake, schema, encoding).rows,
+        "ingest_bronze": lambda: layers.ingest_bronze(spark, source, lake, schema, encoding, compression).rows,
         **_stages_after_landing(spark, lake, rules, schema),
     }
     return Refresh(spark, lake, stages, (absolute(spark, source), rules, schema, encoding)).run(run_id)

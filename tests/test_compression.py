@@ -5,7 +5,7 @@ import gzip
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.plans import layers
+from quayside.plans import layers, refresh
 from quayside.sources.csv_files import csv_text
 from tests.builders import HEADER, bag, files_in
 
@@ -34,3 +34,10 @@ def test_bronze_is_headered_csv_at_a_fraction_of_the_size(spark, source, lake):
 def test_the_checked_lines_are_kept_tightly_compressed(spark, source):
     files = [name.removeprefix("file://") for name in csv_text(spark, source).inputFiles() if "-lines-" in name]
     assert {pq.read_metadata(name).row_group(0).column(0).compression for name in files} == {"ZSTD"}
+
+
+def test_a_refresh_compresses_bronze_but_not_its_exports(spark, source, lake):
+    refresh.refresh_lake(spark, source, lake)
+    assert bytes_in(lake.bronze) < len(SOURCE) / 3
+    (export,) = files_in(lake.country_csv)
+    assert export.read_text("utf-8").splitlines() == ["Country,TotalValue_MillionUSD", "NORTH,3000.00", "S\xc3O,2.00"]
