@@ -7,7 +7,7 @@ import pytest
 
 from quayside.plans import layers, refresh
 from quayside.sources.csv_files import csv_text
-from tests.builders import HEADER, bag, files_in
+from tests.builders import HEADER, bag, files_in, listed
 
 SOURCE = f'{HEADER}\n"Tea,\ngreen",S\xe3o,Million $,,2021,2\n' + "Tea,North,Million $,Drinks,2020,1.5\n" * 2000
 
@@ -41,3 +41,10 @@ def test_a_refresh_compresses_bronze_but_not_its_exports(spark, source, lake):
     assert bytes_in(lake.bronze) < len(SOURCE) / 3
     (export,) = files_in(lake.country_csv)
     assert export.read_text("utf-8").splitlines() == ["Country,TotalValue_MillionUSD", "NORTH,3000.00", "S\xc3O,2.00"]
+
+
+@pytest.mark.parametrize(("compression", "suffix"), [("gzip", ".gz"), ("none", ".csv")])
+def test_the_summary_counts_the_same_however_bronze_is_stored(spark, source, lake, compression, suffix):
+    summary = refresh.refresh_lake(spark, source, lake, compression=compression).table(spark)
+    assert {path.suffix for path in files_in(lake.bronze)} == {suffix}
+    assert [rows for (rows,) in listed(summary, "row_count")] == [2001, 2001, 4, 2, 2, 2, 2, 2]
