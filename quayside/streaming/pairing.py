@@ -9,28 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.times import time_slot
 from quayside.operators.cleaning import ALL_UNIT_RULES, MONEY, clean
 from quayside.operators.joins import has_hot_keys, spread_join
-from quayside.streaming.runner import StreamRun, append_batch, for_each_batch
+from quayside.runtime.scratch import scratch_scope
+from quayside.streaming.runner import StreamRun, append_batch, consume_batches
 
 _FIGURE = ["commodity", "country", "yearnum"]
+_SPANS_PER_SLOT = 12
 
 
 def _pairs(with_money: DataFrame, with_quantities: DataFrame, within: timedelta, salted: bool) -> DataFrame:
     """The pairs of a money row of one table and a quantity row of another that were filed close together.
 
-    Time slots are part of the join key, so rows filed far apart never meet. A slot is as long as
-    the span that a quantity can match, which therefore touches exactly two of them.
+    Time slots are part of the join key, so rows filed far apart never meet. A quantity is shuffled once
+    for each slot touched by the span that it can match. Slots are many spans long, so that is rarely
+    twice. Only where a figure is frequent enough for salt are they one span, which compares fewer rows.
     """
+    length = 2 * within * (1 if salted else _SPANS_PER_SLOT)
     money = with_money.where(F.col("uom") == MONEY).select(
         *_FIGURE,
-        time_slot("reported_at", 2 * within).alias("slot"),
+        time_slot("reported_at", length).alias("slot"),
         F.col("record_id").alias("value_record_id"),
         F.col("foodvalue").alias("value_millionusd"),
         F.col("reported_at").alias("valued_at"),
     )
     earliest, latest = F.col("reported_at") - F.lit(within), F.col("reported_at") + F.lit(within)
+    touched = F.array_distinct(F.array(time_slot(earliest, length), time_slot(latest, length)))
     quantities = (
         with_quantities.where(F.col("uom") != MONEY)
-        .withColumn("slot", F.explode(F.array(time_slot(earliest, 2 * within), time_slot(latest, 2 * within))))
+        .withColumn("slot", F.explode(touched))
         .withColumnsRenamed({"record_id": "quantity_record_id", "foodvalue": "quantity"})
     )
     keys = [*_FIGURE, "slot"]
@@ -59,14 +64,15 @@ def stream_pair_value_quantity(raw: DataFrame, path: str, run: StreamRun, within
     """Append each pair of a money figure and its quantity to `path` once both have arrived.
 
     No pair may be lost to lateness, so the cleaned figures are appended to a table beside the
-    checkpoint, in order of filing, and each batch is joined with that table.
+    checkpoint, in order of filing, and each batch is joined with that table. That is their only copy.
     """
     spark, within, arrived = raw.sparkSession, timedelta(days=within_days), f"{run.checkpoint}/figures"
 
     def append_pairs(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch.sortWithinPartitions("reported_at"), arrived, batch_no)
+        append_batch(batch.sortWithinPartitions("reported_at"), arrived, batch_no, "zstd")
         figures = spark.read.schema(batch.schema).parquet(arrived)
-        append_batch(pairs_completed_by(figures, batch_no, within), path, batch_no)
+        with scratch_scope(spark):
+            append_batch(pairs_completed_by(figures, batch_no, within), path, batch_no)
 
     usable = clean(raw, ALL_UNIT_RULES).dropna(subset=["commodity", "reported_at"])
-    return for_each_batch(usable.select(*_FIGURE, "record_id", "uom", "foodvalue", "reported_at"), append_pairs, run)
+    return consume_batches(usable.select(*_FIGURE, "record_id", "uom", "foodvalue", "reported_at"), append_pairs, run)

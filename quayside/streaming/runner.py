@@ -108,6 +108,13 @@ def append_to_folder(stream: DataFrame, path: str, run: StreamRun) -> StreamingQ
     return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), run)
 
 
+def consume_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], run: StreamRun, mode: str = "append"
+) -> StreamingQuery:
+    """Like `for_each_batch` without storing the rows, for a `handle` that reads them exactly once."""
+    return _start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), run)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun, mode: str = "append"
 ) -> StreamingQuery:
@@ -123,15 +130,14 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(spark.read.schema(batch.schema).parquet(latest), batch_no)
 
-    return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(store_and_handle), run)
+    return consume_batches(stream, store_and_handle, run, mode)
 
 
-def append_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
+def append_batch(rows: DataFrame, path: str, batch_no: int, compression: str = "snappy") -> DataFrame:
     """Add rows to a Parquet table as the folder `batch_no=`, which a replay overwrites; return them as stored."""
-    return parquet_sink(rows, f"{path}/batch_no={batch_no}")
+    return parquet_sink(rows, f"{path}/batch_no={batch_no}", compression)
 
 
 def append_batches(stream: DataFrame, path: str, run: StreamRun, mode: str) -> StreamingQuery:
     """Append what a stream puts out in any `mode` to a Parquet table, exactly once across restarts."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: append_batch(rows, path, number))
-    return _start(stream.sparkSession, writer, run)
+    return consume_batches(stream, lambda rows, number: append_batch(rows, path, number), run, mode)

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside import schemas
-from quayside.operators.cleaning import LITERS, TONNES
+from quayside.operators.cleaning import ALL_UNIT_RULES, LITERS, TONNES, clean
+from quayside.runtime.session import session_settings
 from quayside.sources import partitioned
 from quayside.sources.csv_files import csv_sink
 from quayside.streaming import corrections, landing, pairing, totals
@@ -135,3 +136,26 @@ def test_pairs_form_within_and_across_batches(rig):
     never = [fact(2, commodity=None), fact(14, uom=TONNES, commodity=None), fact(15, uom=TONNES, reported_at=None)]
     rig.feed(pairing.stream_pair_value_quantity, schemas.FACTS, [first, second + never])
     assert bag(rig.stored(), "value_record_id", "quantity_record_id") == {(1, 10): 2, (1, 12): 2}
+
+
+def test_pairing_stores_each_figure_once(rig):
+    rig.deliver([fact(1), fact(2, uom=TONNES)], schemas.FACTS)
+    rig.start(pairing.stream_pair_value_quantity, schemas.FACTS)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(rig.run.checkpoint).rglob("part-*.parquet")) == 2
+    assert listed(rig.stored(), "value_record_id", "quantity_record_id") == [(1, 2)]
+
+
+def rows_shuffled(plan) -> int:
+    own = plan.longMetric("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_few_quantities_are_shuffled_twice_and_no_pair_is_lost_between_slots(spark):
+    days = range(700)
+    rows = [fact(day, reported_at=after(day), **unit) for day in days for unit in ({}, {"uom": TONNES})]
+    figures = clean(raw_of(spark, *rows), ALL_UNIT_RULES).selectExpr("*", "0 AS batch_no")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = pairing.pairs_completed_by(figures, 0, timedelta(days=14))
+        found = Counter((row.value_record_id, row.quantity_record_id) for row in pairs.collect())
+    assert found == Counter((one, other) for one in days for other in days if abs(one - other) <= 14)
+    assert len(rows) <= rows_shuffled(pairs._jdf.queryExecution().executedPlan()) <= 1.1 * len(rows)
